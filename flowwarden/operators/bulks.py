@@ -1,0 +1,64 @@
+"""Bulk transfers: four or more data packets in a row from one end, at most a second apart."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from flowwarden.functions.times import MICROS
+
+BULK_PACKETS = 4
+BULK_GAP_SECONDS = 1
+
+
+def _join_runs(parts: DataFrame, within: Sequence[str], order: Sequence[str], may_join: Column) -> DataFrame:
+    """Join each part to the one before it, if that came from the same end just before."""
+    in_order = Window.partitionBy(*within).orderBy(*order)
+    continues = (
+        may_join
+        & (F.lag("from_a").over(in_order) == F.col("from_a"))
+        & (F.col("first") - F.lag("last").over(in_order) <= BULK_GAP_SECONDS * MICROS)
+    )
+    return (
+        parts.withColumn("starts_run", ~F.coalesce(continues, F.lit(False)))
+        .withColumn("run", F.count_if("starts_run").over(in_order))
+        .groupBy(*within, "run", "from_a")
+        .agg(
+            F.min("slice").alias("first_slice"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("packets").alias("packets"),
+            F.sum("bytes").alias("bytes"),
+        )
+    )
+
+
+def bulk_totals(packets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number, packets, payload bytes and time of the bulks that start in each slice and direction.
+
+    Runs are found slice by slice. Only a slice's first and last run can reach beyond it, so only those
+    meet the rest of their conversation. Packets that one end sent in the same microsecond stay together.
+    """
+    instants = (
+        packets.where(F.col("payload_len") > 0)
+        .groupBy(*keys, "slice", "from_a", F.col("micros").alias("first"))
+        .agg(F.min("packet_id").alias("packet_id"), F.count("*").alias("packets"), F.sum("payload_len").alias("bytes"))
+        .withColumn("last", F.col("first"))
+    )
+    opens_slice = F.col("run") == 1
+    closes_slice = F.col("run") == F.max("run").over(Window.partitionBy(*keys, "slice"))
+    runs = _join_runs(instants, [*keys, "slice"], ["first", "packet_id"], F.lit(True)).withColumn(
+        "at_edge", opens_slice | closes_slice
+    )
+    long_runs = _join_runs(runs.where("at_edge"), keys, ["slice", "run"], opens_slice)
+    return (
+        long_runs.unionByName(runs.where("NOT at_edge").select(*long_runs.columns))
+        .where(F.col("packets") >= BULK_PACKETS)
+        .groupBy(*keys, F.col("first_slice").alias("slice"), "from_a")
+        .agg(
+            F.count("*").alias("bulk_count"),
+            F.sum("packets").alias("bulk_packets"),
+            F.sum("bytes").alias("bulk_bytes"),
+            F.sum(F.col("last") - F.col("first")).alias("bulk_micros"),
+        )
+    )
