@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import both_ways, or_zero
 from flowwarden.operators.captures import CAPTURE_SUFFIX, csv_name, only_captures
+from flowwarden.operators.flow_features import TOTALS
 from flowwarden.operators.flows import flow_records
 from flowwarden.schema import RECORD_COLUMNS
 from flowwarden.sources.folders import read_folder, write_named_files
@@ -17,13 +18,18 @@ from flowwarden.sources.pcap import decode_packets, is_capture
 from flowwarden.workspace import checkpoint
 
 _log = logging.getLogger(__name__)
+_FLOW_SUMMARY = ("file_name", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp", *TOTALS.columns)
 _NO_CAPTURE = f"the capture folder has no file whose name ends in {CAPTURE_SUFFIX}"
 
 
-def capture_records(captures: DataFrame, timeout_seconds: int | None = None) -> DataFrame:
-    """The flow records of each capture, after its ``file_name``. Flows never span files."""
-    packets = checkpoint(decode_packets(only_captures(captures)).withColumnRenamed("frame_no", "packet_id"))
-    return checkpoint(flow_records(packets, timeout_seconds, within=["file_name"]))
+def capture_packets(captures: DataFrame) -> DataFrame:
+    """The packets of the finished captures. A packet's id is its frame's number within its ``file_name``."""
+    return decode_packets(only_captures(captures)).withColumnRenamed("frame_no", "packet_id")
+
+
+def capture_records(captures: DataFrame) -> DataFrame:
+    """The flow records of each capture, after its ``file_name``: one for each of the file's conversations."""
+    return checkpoint(flow_records(capture_packets(captures), timeout_seconds=None, per_file=True))
 
 
 def _write_records(records: DataFrame, csv_dir: str, keep_finished: bool) -> int:
@@ -69,7 +75,7 @@ def convert_all(captures: DataFrame, csv_dir: str) -> DataFrame:
 
 
 def convert_latest(captures: DataFrame, csv_dir: str, archived: DataFrame | None = None) -> DataFrame:
-    """Convert the newest capture and return its records; none if it has a finished CSV file already.
+    """Convert the newest capture and return its flows' totals; none if it has a finished CSV file already.
 
     ``archived`` lists the ``file_name`` and ``byte_count`` of CSV files that are kept outside ``csv_dir``.
     """
@@ -82,11 +88,11 @@ def convert_latest(captures: DataFrame, csv_dir: str, archived: DataFrame | None
         raise FileNotFoundError(_NO_CAPTURE)
     if not csv_sizes.where((F.col("file_name") == newest.csv_name) & (F.col("byte_count") > 0)).isEmpty():
         _log.info("%s has been converted already", newest.file_name)
-        return capture_records(captures.limit(0))
+        return capture_records(captures.limit(0)).select(*_FLOW_SUMMARY)
 
     records = capture_records(captures.where(F.col("file_name") == newest.file_name))
     if _write_records(records, csv_dir, keep_finished=True):
         _log.info("Converted %s into %s", newest.file_name, newest.csv_name)
     else:
         _log.warning("%s is unreadable or holds no packet; nothing was written", newest.file_name)
-    return records
+    return records.select(*_FLOW_SUMMARY)

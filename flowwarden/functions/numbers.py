@@ -19,6 +19,11 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def floor_divide(value: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down for negative values too."""
+    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
+
+
 def both_ways(forward: str, backward: str) -> Column:
     """The sum of a flow's two directions in 64 bits, null counting as 0."""
     return or_zero(F.col(forward).try_cast("long")) + or_zero(F.col(backward).try_cast("long"))

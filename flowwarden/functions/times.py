@@ -1,10 +1,12 @@
 """Times are ``timestamp_ntz`` values that mean UTC. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowwarden.functions.numbers import floor_divide
+
 MICROS = 1_000_000
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
@@ -17,12 +19,18 @@ _DAY_FIRST = rf"\A[0-9]{{2}}/[0-9]{{2}}/{_YEAR} {_CLOCK}"
 
 
 def time_literal(moment: datetime) -> Column:
-    """A naive datetime as a constant time."""
+    """A datetime as a constant time. One without a zone is taken as UTC."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _epoch() -> Column:
-    return time_literal(datetime(1970, 1, 1))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
 
 
 def year_first_time(text: Column) -> Column:
@@ -59,12 +67,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return (seconds_between(_epoch(), time) * MICROS).cast("long")
+    return F.call_function("div", time - _epoch(), _microsecond())
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The time that lies so many microseconds after 1970."""
-    return _epoch() + micros * F.expr("INTERVAL '0.000001' SECOND")
+    return _epoch() + micros * _microsecond()
 
 
 def to_instant(time: Column) -> Column:
@@ -79,8 +87,7 @@ def from_instant(instant: Column) -> Column:
 
 def period_number(time: Column, seconds: int) -> Column:
     """Number the epoch-aligned periods of the given length; a null time gives null."""
-    micros, length = epoch_micros(time), F.lit(seconds * MICROS)
-    return F.call_function("div", micros - F.pmod(micros, length), length)
+    return floor_divide(epoch_micros(time), seconds * MICROS)
 
 
 def period_start(time: Column | str, seconds: int) -> Column:

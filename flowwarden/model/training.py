@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
@@ -19,7 +21,8 @@ from flowwarden.workspace import cached
 
 HOLD_OUT_EVERY = 5
 _SEED = 1883
-_ROWS_PER_PARTITION = 500_000
+# Every partition sends the same amount of split statistics, however few rows it has, so none should be small.
+_FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 4_000, 250_000
 
 
 class ForestSize(NamedTuple):
@@ -29,6 +32,9 @@ class ForestSize(NamedTuple):
     depth: int = 12
 
 
+DEFAULT_SIZE = ForestSize()
+
+
 class Split(NamedTuple):
     """Flows to learn from, and flows to test on."""
 
@@ -72,43 +78,53 @@ def label_numbering(labelled: DataFrame) -> DataFrame:
 def train_forests(
     flows: DataFrame, sizes: Sequence[ForestSize], *, class_order: Sequence[str] | None = None
 ) -> list[FlowClassifier]:
-    """Train a classifier of each size on usable flows, preparing them only once.
+    """Train a classifier of each size on usable flows, side by side, preparing the flows only once.
 
     Classes are numbered by falling frequency unless ``class_order`` fixes their numbers.
     """
-    row_count = flows.count()
+    spark = flows.sparkSession
+    row_count, has_one_class = flows.agg(F.count("*"), F.min("label") == F.max("label")).first()
     if not row_count:
         raise NoTrainingRowsError("no labelled flow is usable for training")
-    if class_order:
-        numbering = StringIndexerModel.from_labels(list(class_order), inputCol="label", outputCol="class_no")
-    else:
-        numbering = StringIndexer(inputCol="label", outputCol="class_no", stringOrderType="frequencyDesc")
-    preparation = Pipeline(
-        stages=[
-            numbering,
-            VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="scaled", withMean=False, withStd=True),
-        ]
+    partitions = max(
+        min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_PARTITION_ROWS) + 1),
+        math.ceil(row_count / _MOST_PARTITION_ROWS),
     )
     # Bootstrap samples are drawn per partition. Placing rows by id makes them independent of the file layout,
     # and the same again when a lost partition is recomputed.
-    partitions = max(flows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_PARTITION))
     examples = (
         flows.select("record_id", "label", *feature_columns(flows))
         .repartition(partitions, "record_id")
         .sortWithinPartitions("record_id")
     )
-    with cached(examples):
-        prepare = preparation.fit(examples)
+    with cached(examples), ThreadPoolExecutor() as pool:
+        prepare = _preparation(class_order, has_one_class).fit(examples)
         vectors = prepare.transform(examples).select("class_no", "scaled")
-        return [FlowClassifier(PipelineModel([*prepare.stages, _forest(size).fit(vectors)])) for size in sizes]
+        fits = [pool.submit(inheritable_thread_target(spark)(_forest(size).fit), vectors) for size in sizes]
+        return [FlowClassifier(PipelineModel([*prepare.stages, fit.result()])) for fit in fits]
 
 
-def train(flows: DataFrame, size: ForestSize = ForestSize(), *, class_order: Sequence[str] | None = None) -> FlowClassifier:
+def train(
+    flows: DataFrame, size: ForestSize = DEFAULT_SIZE, *, class_order: Sequence[str] | None = None
+) -> FlowClassifier:
     """Train one classifier on usable flows."""
     return train_forests(flows, [size], class_order=class_order)[0]
 
 
+def _preparation(class_order: Sequence[str] | None, has_one_class: bool) -> Pipeline:
+    if class_order:
+        numbering = StringIndexerModel.from_labels(list(class_order), inputCol="label", outputCol="class_no")
+    else:
+        # A forest needs two classes. If there is only one, the number reserved for unseen labels is the other.
+        unseen = "keep" if has_one_class else "error"
+        numbering = StringIndexer(
+            inputCol="label", outputCol="class_no", stringOrderType="frequencyDesc", handleInvalid=unseen
+        )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
+    scaler = StandardScaler(inputCol="unscaled", outputCol="scaled", withMean=False, withStd=True)
+    return Pipeline(stages=[numbering, assembler, scaler])
+
+
 def _forest(size: ForestSize) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="scaled",

@@ -28,9 +28,11 @@ def latest(log: DataFrame, count: int = 20) -> DataFrame:
     return log.select(*columns).orderBy(F.desc("id")).limit(count)
 
 
-def in_time_range(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The alerts whose window lies wholly within the range."""
-    return log.where((F.col("window_start") >= time_literal(start)) & (F.col("window_end") <= time_literal(end)))
+def in_time_range(log: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The alerts whose window lies wholly within the range. Either end may be left open."""
+    if start:
+        log = log.where(F.col("window_start") >= time_literal(start))
+    return log.where(F.col("window_end") <= time_literal(end)) if end else log
 
 
 def of_attack(log: DataFrame, attack_name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructType
 
 from flowwarden.functions.cells import cells, header_line, is_number, lines, plain_names, typed_cell
+from flowwarden.functions.evaluation import once
 from flowwarden.functions.numbers import or_zero
 from flowwarden.operators.normalize import ADDRESS_COLUMNS, timed
 from flowwarden.schema import FEATURES, RECORD_COLUMNS
@@ -141,6 +142,22 @@ def unify_files(files: DataFrame) -> DataFrame:
     return timed(rows).select("file_name", "line_no", "ts", *addresses, features.alias("features"))
 
 
+def typed_lines(files: DataFrame, schema: StructType) -> DataFrame:
+    """Every data line with its cells bound to the schema by position, whatever its file's header says.
+
+    Empty and missing cells are null. So are those that do not fit their type; with any beyond the schema's
+    last column, they make up the line's ``lost_cells``.
+    """
+    split = data_lines(files, "file_name").select("file_name", "line_no", once(cells(F.col("line"))).alias("cells"))
+    values = (
+        typed_cell(F.expr(f"nullif(get(cells, {position}), '')"), field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    )
+    typed = split.select("file_name", "line_no", *values, F.size(F.array_remove("cells", "")).alias("lost_cells"))
+    kept = F.array_remove(F.array(*(F.isnotnull(name) for name in schema.names)), False)
+    return typed.withColumn("lost_cells", F.col("lost_cells") - F.size(kept))
+
+
 def type_losses(files: DataFrame, schema: StructType) -> DataFrame:
     """Per numeric column of a stored schema, the cells that become null when files are read with it."""
     numeric = {position: field for position, field in enumerate(schema) if isinstance(field.dataType, NumericType)}

@@ -1,8 +1,11 @@
 """Statistics of the model's input: its health, its scaling and its drift."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import is_infinite, or_zero
@@ -11,28 +14,44 @@ from flowwarden.schema import FEATURES
 from flowwarden.sources.tables import constant_table
 
 
-def feature_table(spark: SparkSession) -> DataFrame:
-    """The number, from 1, and the name of each feature."""
-    return constant_table(spark, enumerate(FEATURES, 1), "feature_no int, feature_name string")
+class FeatureSummary(NamedTuple):
+    """One feature's cleaned values. The deviation is the sample's, and exactly 0 for a constant."""
 
-
-def _values(flows: DataFrame, features: Column) -> DataFrame:
-    """One row per flow and feature. Aggregates reduce these to 72 rows per task before anything is shuffled."""
-    values = flows.select(F.posexplode(features).alias("position", "value"))
-    return values.select((F.col("position") + 1).alias("feature_no"), "value")
+    row_count: int = 0
+    mean: float | None = None
+    deviation: float = 0.0
+    least: float = float("-inf")
+    most: float = float("inf")
+    zero_share: float | None = None
 
 
-def _for_every_feature(statistics: DataFrame) -> DataFrame:
-    return feature_table(statistics.sparkSession).join(statistics, "feature_no", "left")
+def summarise(flows: DataFrame) -> list[FeatureSummary]:
+    """Summarise each feature of flows without infinities, in one pass and as the model's scaler does."""
+    metrics = Summarizer.metrics("count", "mean", "std", "min", "max", "numNonZeros")
+    # The summarizer fails on no rows. Grouping by a constant gives no group instead.
+    groups = flows.groupBy(F.lit("all flows")).agg(metrics.summary(array_to_vector(feature_array(flows)))).collect()
+    if not groups:
+        return [FeatureSummary()] * len(FEATURES)
+    count, *vectors = groups[0][1]
+    return [
+        FeatureSummary(count, mean, deviation if least < most else 0.0, least, most, (count - non_zeros) / count)
+        for mean, deviation, least, most, non_zeros in zip(*(vector.tolist() for vector in vectors), strict=True)
+    ]
 
 
-def _deviation() -> Column:
-    """The sample standard deviation; exactly 0 for a constant, where rounding might leave a trace."""
-    return F.when(F.min("value") < F.max("value"), F.stddev_samp("value")).otherwise(0.0)
+def fit_scaling(flows: DataFrame) -> DataFrame:
+    """Per feature, the mean and the standard deviation of its cleaned values; both are 0 without flows."""
+    rows = [
+        (position + 1, FEATURES[position], summary.row_count, summary.mean or 0.0, summary.deviation)
+        for position, summary in enumerate(summarise(flows))
+    ]
+    schema = "feature_no int, feature_name string, row_count bigint, mean_value double, std_value double"
+    return constant_table(flows.sparkSession, rows, schema)
 
 
-def _zero_share() -> Column:
-    return F.avg((F.col("value") == 0).cast("int"))
+def _values(flows: DataFrame, features: Column) -> DataFrame:
+    """One row per flow and feature. Aggregates reduce these to 72 rows per task before anything is shuffled."""
+    return flows.select(features.alias("features")).select(F.posexplode_outer("features").alias("position", "value"))
 
 
 def health_profile(flows: DataFrame) -> DataFrame:
@@ -49,7 +68,7 @@ def health_profile(flows: DataFrame) -> DataFrame:
     profile = (
         _values(flows, raw_feature_array(flows))
         .withColumn("finite", F.when(~F.isnan(value) & ~is_infinite(value), value))
-        .groupBy("feature_no")
+        .groupBy((F.col("position") + 1).alias("feature_no"))
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             F.min(finite).alias("min_value"),
@@ -57,70 +76,40 @@ def health_profile(flows: DataFrame) -> DataFrame:
             F.avg(finite).alias("mean_value"),
         )
     )
-    return _for_every_feature(profile).fillna(0, list(counts))
-
-
-def fit_scaling(flows: DataFrame) -> DataFrame:
-    """Per feature, the mean and the standard deviation of its cleaned values."""
-    scaling = (
-        _values(flows, feature_array(flows))
-        .groupBy("feature_no")
-        .agg(F.count("*").alias("row_count"), F.avg("value").alias("mean_value"), _deviation().alias("std_value"))
-    )
-    return _for_every_feature(scaling).fillna(0)
-
-
-def deviations(scaling: DataFrame) -> list[float]:
-    """The 72 deviations of a fitted scaling, in feature order."""
-    return [deviation for _, deviation in sorted(scaling.select("feature_no", "std_value").collect())]
-
-
-def scaled_features(flows: DataFrame, divisors: Sequence[float]) -> Column:
-    """The cleaned features, each divided by its deviation and not centred; 0 where the deviation is 0."""
-    return F.zip_with(
-        feature_array(flows),
-        F.lit(list(divisors)),
-        lambda value, divisor: F.when(divisor != 0, value / divisor).otherwise(0.0),
-    )
+    features = constant_table(flows.sparkSession, enumerate(FEATURES, 1), "feature_no int, feature_name string")
+    return features.join(profile, "feature_no", "left").fillna(0, list(counts))
 
 
 def drift(training: DataFrame, live: DataFrame) -> DataFrame:
     """Per feature, how the finite live values differ from the values that the model was trained on."""
-    value = F.col("value")
-    trained = (
-        _values(training, feature_array(training))
-        .groupBy("feature_no")
-        .agg(
-            F.avg(value).alias("train_mean"),
-            _zero_share().alias("train_zero_share"),
-            _deviation().alias("deviation"),
-            F.min(value).alias("least"),
-            F.max(value).alias("most"),
-        )
-    )
-    # At most 72 rows, needed twice: fetching them saves a second scan of the training flows.
-    trained = constant_table(training.sparkSession, trained.collect(), trained.schema)
+    summaries = summarise(training)
+    value, position = F.col("value"), F.col("position")
+    least = F.lit([summary.least for summary in summaries])[position]
+    most = F.lit([summary.most for summary in summaries])[position]
     seen = (
         _values(live, feature_array(live))
         .where(~is_infinite(value))
-        .join(F.broadcast(trained), "feature_no", "left")
-        .groupBy("feature_no")
+        .groupBy("position")
         .agg(
             F.avg(value).alias("live_mean"),
-            _zero_share().alias("live_zero_share"),
-            F.count_if(~value.between(F.col("least"), F.col("most"))).alias("out_of_range_count"),
+            F.avg((value == 0).cast("int")).alias("live_zero_share"),
+            F.count_if(~value.between(least, most)).alias("out_of_range_count"),
         )
     )
-    return (
-        _for_every_feature(trained)
-        .join(seen, "feature_no", "left")
-        .select(
-            "feature_name",
-            "train_mean",
-            "live_mean",
-            "train_zero_share",
-            "live_zero_share",
-            F.try_divide(F.col("live_mean") - F.col("train_mean"), "deviation").alias("mean_shift"),
-            or_zero("out_of_range_count").alias("out_of_range_count"),
-        )
+    trained = constant_table(
+        live.sparkSession,
+        [
+            (place, FEATURES[place], summary.mean, summary.zero_share, summary.deviation)
+            for place, summary in enumerate(summaries)
+        ],
+        "position int, feature_name string, train_mean double, train_zero_share double, deviation double",
+    )
+    return trained.join(seen, "position", "left").select(
+        "feature_name",
+        "train_mean",
+        "live_mean",
+        "train_zero_share",
+        "live_zero_share",
+        F.try_divide(F.col("live_mean") - F.col("train_mean"), "deviation").alias("mean_shift"),
+        or_zero("out_of_range_count").alias("out_of_range_count"),
     )

@@ -1,8 +1,8 @@
 """The families of flow features, as SQL in two steps that ``flows.assemble_flows`` runs.
 
-*Partials* are sums, minima and maxima over packets. They merge in any order, so they are taken per short
-slice of a conversation's direction. *Columns* are aggregates over the slices of one flow. Besides their
-family's partials, they can use these of a slice:
+*Partials* are sums, minima, maxima and earliest values over packets. They merge in any order, so they are taken
+per short slice of a conversation's direction. *Columns* are aggregates over the slices of one flow. Besides
+their family's partials, they can use these of a slice:
 
 ``packets``, ``bytes``, ``first``, ``last``
     its number of packets, their total length, and its first and last time in microseconds;
@@ -13,11 +13,14 @@ family's partials, they can use these of a slice:
     first, and ``pause`` also for the direction that speaks second within a slice.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+# A longer gap than this is an idle period.
 IDLE_SECONDS = 5
+# A bulk transfer is at least this many data packets in a row from one end, at most this far apart.
+BULK_PACKETS = 4
+BULK_GAP_SECONDS = 1
 
 # The bit of each TCP flag, by the column that counts it.
 FLAG_BITS = {
@@ -33,7 +36,7 @@ FLAG_BITS = {
 
 
 class Partial(NamedTuple):
-    """A value per packet, and the aggregate function by which such values merge."""
+    """A value per packet, and how such values merge: ``sum``, ``min``, ``max`` or ``earliest``."""
 
     merge: str
     value: str
@@ -41,14 +44,17 @@ class Partial(NamedTuple):
 
 @dataclass(frozen=True)
 class Family:
-    """Features that belong together, and what the slices must provide for them."""
+    """Features that belong together, and what the slices must provide for them. ``|`` unites two families."""
 
-    columns: Mapping[str, str]
-    partials: Mapping[str, Partial] = field(default_factory=dict)
+    columns: dict[str, str]
+    partials: dict[str, Partial] = field(default_factory=dict)
     needs_idle_periods: bool = False
     needs_gaps: bool = False
     needs_bulks: bool = False
 
+    def __or__(self, other: "Family") -> "Family":
+        return Family(**{name: value | getattr(other, name) for name, value in vars(self).items()})
+
 
 _ALL, _FORWARD, _BACKWARD = "true", "forward", "NOT forward"
 _DIRECTIONS = {"fwd": _FORWARD, "bwd": _BACKWARD}
@@ -199,13 +205,13 @@ FLAGS = Family(
             for side, slices in _DIRECTIONS.items()
         },
         **{
-            f"init_{side}_win_byts": f"coalesce(min_by(first_window.win, if({slices}, first, NULL)), 0)"
+            f"init_{side}_win_byts": f"coalesce(min_by(first_window, if({slices}, first, NULL)), 0)"
             for side, slices in _DIRECTIONS.items()
         },
     },
     partials={
         **{flag: Partial("sum", f"int(tcp_flags & {bit} != 0)") for flag, bit in FLAG_BITS.items()},
-        "first_window": Partial("min", "struct(micros, packet_id, win)"),
+        "first_window": Partial("earliest", "win"),
     },
 )
 
@@ -234,4 +240,4 @@ BULKS_AND_SUBFLOWS = Family(
     needs_bulks=True,
 )
 
-ALL_FAMILIES = (TOTALS, SIZES, TIMING, FLAGS, ACTIVITY, BULKS_AND_SUBFLOWS)
+ALL_FEATURES = TOTALS | SIZES | TIMING | FLAGS | ACTIVITY | BULKS_AND_SUBFLOWS

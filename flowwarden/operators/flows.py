@@ -1,64 +1,42 @@
 """Group packets into two-way flows and compute their features.
 
-One conversation may hold most of the traffic, so its packets are never brought together. They are summed
-up per direction and *slice*, a period too short to contain a timeout. Only the summaries, whose number is
-bounded by time and not by traffic, are then put in order per conversation and cut into flows.
+Only the summaries of ``slices`` are put in order per conversation and cut into flows, never its packets.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.functions.times import MICROS, epoch_micros, from_epoch_micros, period_start
-from flowwarden.operators.bulks import bulk_totals
+from flowwarden.functions.times import MICROS, from_epoch_micros
 from flowwarden.operators.conversations import CONVERSATION, in_conversations
-from flowwarden.operators.flow_features import ALL_FAMILIES, IDLE_SECONDS, Family, Partial
+from flowwarden.operators.flow_features import ALL_FEATURES, IDLE_SECONDS, Family
+from flowwarden.operators.slices import last_of_same_side, summarise_slices
 from flowwarden.schema import RECORD_COLUMNS
 
-_LONGEST_SLICE_SECONDS = 120
-_SLICE_PARTIALS = {
-    "packets": Partial("sum", "1"),
-    "bytes": Partial("sum", "length"),
-    "opening": Partial("min", "struct(micros, packet_id)"),
-    "last": Partial("max", "micros"),
-}
-
 
 def assemble_flows(
-    packets: DataFrame, families: Sequence[Family], timeout_seconds: int | None, within: Sequence[str] = ()
+    packets: DataFrame, features: Family, timeout_seconds: int | None, *, per_file: bool = False
 ) -> DataFrame:
-    """One row per flow: its first packet's id, ends and protocol, its start and end, and the families' columns.
+    """One row per flow: its first packet's id, ends and protocol, its start and end, and the features.
 
-    Packets are ordered by ``ts`` and ``packet_id``. A flow ends at a gap above the timeout, if there is one,
-    and never spans different values of the columns ``within``. Its first packet defines *forward*.
+    Packets are ordered by ``ts`` and ``packet_id``, and the first defines *forward*. A flow ends at a gap above
+    the timeout, if there is one. With ``per_file`` it also stays within one ``file_name``, which is returned.
     """
-    needs_gaps = any(family.needs_gaps for family in families)
-    short_slices = needs_gaps or any(family.needs_idle_periods for family in families)
-    slice_seconds = IDLE_SECONDS if short_slices else _LONGEST_SLICE_SECONDS
-    slice_seconds = min(slice_seconds, timeout_seconds or slice_seconds)
-
+    file = ["file_name"] if per_file else []
     # Sorts compare the leading key first, and a hash tells conversations apart sooner than their addresses.
-    keys = ["conversation_hash", *within, *CONVERSATION]
-    packets = in_conversations(packets).select(
-        "*",
-        F.xxhash64(*keys[1:]).alias("conversation_hash"),
-        period_start("ts", slice_seconds).alias("slice"),
-        epoch_micros(F.col("ts")).alias("micros"),
-    )
-    partials = _SLICE_PARTIALS | {name: partial for family in families for name, partial in family.partials.items()}
-    slices = _summarise_slices(packets, keys, partials, needs_gaps)
-    if any(family.needs_bulks for family in families):
-        slices = slices.join(bulk_totals(packets, keys), [*keys, "slice", "from_a"], "left")
-
-    columns = {name: sql for family in families for name, sql in family.columns.items()}
+    keys = ["conversation_hash", *file, *CONVERSATION]
+    packets = in_conversations(packets).withColumn("conversation_hash", F.xxhash64(*keys[1:]))
+    if per_file:
+        # One task has read the whole file, so one can take any of its conversations. No later step shuffles.
+        packets = packets.repartition("conversation_hash")
     flows = (
-        _cut_into_flows(slices, keys, timeout_seconds)
+        _cut_into_flows(summarise_slices(packets, keys, features, timeout_seconds), keys, timeout_seconds)
         .groupBy(*keys, "flow_first", "first_packet_id", "opened_by_a")
-        .agg(F.max("last").alias("flow_last"), *(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+        .agg(F.max("last").alias("flow_last"), *(F.expr(f"{sql} AS {name}") for name, sql in features.columns.items()))
     )
     return flows.select(
-        *within,
+        *file,
         "first_packet_id",
         F.expr("if(opened_by_a, ip_a, ip_b) AS src_ip"),
         F.expr("if(opened_by_a, port_a, port_b) AS src_port"),
@@ -67,52 +45,15 @@ def assemble_flows(
         "protocol",
         from_epoch_micros(F.col("flow_first")).alias("flow_start"),
         from_epoch_micros(F.col("flow_last")).alias("flow_end"),
-        *columns,
+        *features.columns,
     )
 
 
-def flow_records(packets: DataFrame, timeout_seconds: int | None, within: Sequence[str] = ()) -> DataFrame:
-    """Complete flow records: the 82 record columns after ``within`` and ``first_packet_id``."""
-    flows = assemble_flows(packets, ALL_FAMILIES, timeout_seconds, within)
-    return flows.withColumnRenamed("flow_start", "timestamp").select(*within, "first_packet_id", *RECORD_COLUMNS)
-
-
-def _merge(parts: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) -> DataFrame:
-    return parts.groupBy(*keys).agg(*(F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()))
-
-
-def _last_of_same_side(in_order: WindowSpec) -> Column:
-    """The last time at which the end that sent this row had sent before."""
-    earlier, from_a = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("from_a")
-    last_of_a, last_of_b = (F.max(F.when(side, F.col("last"))).over(earlier) for side in (from_a, ~from_a))
-    return F.when(from_a, last_of_a).otherwise(last_of_b)
-
-
-def _summarise_slices(
-    packets: DataFrame, keys: Sequence[str], partials: Mapping[str, Partial], with_gaps: bool
-) -> DataFrame:
-    """One row per conversation, slice and direction, with the partials and optionally the gaps inside it."""
-    side = [*keys, "slice", "from_a"]
-    parts = packets.selectExpr(*side, "micros", *(f"{partial.value} AS {name}" for name, partial in partials.items()))
-    merges = {name: partial.merge for name, partial in partials.items()}
-    if not with_gaps:
-        return _merge(parts, side, merges)
-
-    # Gaps need the packets in order. Merging equal times first bounds a slice's rows, even under a flood of copies.
-    in_order = Window.partitionBy(*keys, "slice").orderBy("micros")
-    instants = _merge(parts, [*side, "micros"], merges).withColumns(
-        {
-            "gap": F.col("micros") - F.lag("micros").over(in_order),
-            "side_gap": F.col("micros") - _last_of_same_side(in_order),
-        }
-    )
-    gaps = {}
-    for gap in ("gap", "side_gap"):
-        gaps[f"{gap}_min"] = Partial("min", f"if(packets > 1, 0, {gap})")
-        gaps[f"{gap}_max"] = Partial("max", gap)
-        gaps[f"{gap}_squares"] = Partial("sum", f"{gap} * {gap}")
-    instants = instants.selectExpr("*", *(f"{partial.value} AS {name}" for name, partial in gaps.items()))
-    return _merge(instants, side, merges | {name: partial.merge for name, partial in gaps.items()})
+def flow_records(packets: DataFrame, timeout_seconds: int | None, *, per_file: bool = False) -> DataFrame:
+    """Complete flow records: the 82 record columns after ``file_name``, if ``per_file``, and ``first_packet_id``."""
+    flows = assemble_flows(packets, ALL_FEATURES, timeout_seconds, per_file=per_file)
+    file = ["file_name"] if per_file else []
+    return flows.withColumnRenamed("flow_start", "timestamp").select(*file, "first_packet_id", *RECORD_COLUMNS)
 
 
 def _cut_into_flows(slices: DataFrame, keys: Sequence[str], timeout_seconds: int | None) -> DataFrame:
@@ -128,8 +69,7 @@ def _cut_into_flows(slices: DataFrame, keys: Sequence[str], timeout_seconds: int
     previous_packet = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     timed_out = silence > timeout_seconds * MICROS if timeout_seconds else F.lit(False)
     marked = (
-        slices.withColumns({"first": F.col("opening.micros"), "packet_id": F.col("opening.packet_id")})
-        .withColumns(
+        slices.withColumns(
             {
                 "opens": previous_slice.isNull(),
                 "silence": F.when(previous_slice != F.col("slice"), first - previous_packet),
@@ -143,7 +83,7 @@ def _cut_into_flows(slices: DataFrame, keys: Sequence[str], timeout_seconds: int
             "flow_first": latest("starts_flow", "first"),
             "first_packet_id": latest("starts_flow", "packet_id"),
             "opened_by_a": latest("starts_flow", "from_a"),
-            "side_last": _last_of_same_side(in_order),
+            "side_last": last_of_same_side("last", in_order),
             "awake_since": latest("wakes", "first"),
             "falls_idle": F.lead("wakes", default=True).over(in_order),
             "last_so_far": F.max("last").over(so_far),

@@ -1,70 +1,12 @@
-"""Attacks as graphs of hosts. Both algorithms repeat a step until nothing changes, however long that takes."""
+"""Attacks as graphs of hosts. Both searches repeat a step until nothing changes, however long that takes."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.operators.components import connected_components
 from flowwarden.operators.skew import salted_join
 from flowwarden.schema import ALERT_KEY
-from flowwarden.sources.filesystem import join
-from flowwarden.sources.tables import write_table
-from flowwarden.workspace import checkpoint, scratch_folder
-
-
-@contextmanager
-def _step_store(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Store the steps of an iteration as tables, which cuts their lineage and tells Spark their true size."""
-    steps = count()
-    with scratch_folder(spark, "steps") as folder:
-        yield lambda rows: write_table(rows, join(folder, str(next(steps))))
-
-
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    hosts = links.groupBy("host").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
-    return salted_join(links, hosts, ["host"], size="degree", spread_by="neighbour")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, host, neighbour, neighbour, host) AS (host, neighbour)")
-
-
-def _contract(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step. Links always lead from a host to a lesser neighbour."""
-    host, neighbour, least = F.col("host"), F.col("neighbour"), F.col("least")
-    large = (
-        _with_least_neighbour(_both_ways(links))
-        .where(neighbour > host)
-        .select(neighbour.alias("host"), F.least(host, least).alias("neighbour"))
-    )
-    return (
-        _with_least_neighbour(large)
-        .select(F.when(neighbour == least, host).otherwise(neighbour).alias("host"), least.alias("neighbour"))
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every host that has a lesser neighbour has no other."""
-    hosts = _both_ways(links).groupBy("host").agg(F.expr("bool_or(neighbour < host) AND count(*) > 1 AS in_chain"))
-    return hosts.where("in_chain").isEmpty()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links of ``src_ip`` and ``dst_ip``, the least host of each ``host``'s component as ``root``.
-
-    The roots themselves get no row. This is the alternating algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014): it needs a logarithmic number of steps in practice, even for
-    long chains, and the number of links never grows.
-    """
-    ends = F.greatest("src_ip", "dst_ip").alias("host"), F.least("src_ip", "dst_ip").alias("neighbour")
-    with _step_store(links.sparkSession) as store:
-        links = store(links.where(F.col("src_ip") != F.col("dst_ip")).select(*ends).distinct())
-        while not _are_stars(links):
-            links = store(_contract(links))
-        return checkpoint(links.withColumnRenamed("neighbour", "root"))
+from flowwarden.workspace import checkpoint, step_store
 
 
 def campaigns(log: DataFrame) -> DataFrame:
@@ -91,7 +33,7 @@ def exposure(log: DataFrame, flows: DataFrame) -> DataFrame:
     A timed flow passes exposure on if its source was exposed by then. Each step follows only the flows of
     hosts whose exposure has just moved earlier.
     """
-    with _step_store(log.sparkSession) as store:
+    with step_store(log.sparkSession) as store:
         contacts = store(
             flows.where(F.col("src_ip") != F.col("dst_ip")).select(F.col("src_ip").alias("host_ip"), "dst_ip", "ts", "flow_id")
         )

@@ -1,5 +1,7 @@
 """Infer column types from flow CSV files, given as rows of ``file_name`` and ``content``."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -9,10 +11,18 @@ from flowwarden.functions.numbers import or_zero
 from flowwarden.operators.captures import CSV_SUFFIX
 from flowwarden.operators.csv_files import data_lines, filled_cells, with_header
 from flowwarden.schema import RECORD_COLUMNS
+from flowwarden.workspace import checkpoint
 
 _WIDEST_NUMBER = CELL_TYPES.index("double")
 
 
+class Inference(NamedTuple):
+    """A report with a row per column, and the schema that follows from it."""
+
+    columns: DataFrame
+    schema: StructType
+
+
 def _only_csv_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(CSV_SUFFIX))
 
@@ -71,15 +81,17 @@ def merged_column_types(files: DataFrame) -> DataFrame:
     return columns.join(types, "column_name", "left").select("column_name", _type_or_text(), "file_count", *counts)
 
 
-def file_schema(columns: DataFrame) -> StructType:
-    """The schema that ``first_file_column_types`` found for one file."""
-    return _as_schema(columns.orderBy("column_no"))
+def infer_from_first(files: DataFrame) -> Inference:
+    """The columns of the CSV file that sorts first, as that file names and orders them."""
+    columns = checkpoint(first_file_column_types(files)).orderBy("column_no")
+    return Inference(columns, _as_schema(columns))
 
 
-def merged_schema(columns: DataFrame) -> StructType:
-    """The schema that ``merged_column_types`` found: the record columns in their order, then any others."""
+def infer_from_all(files: DataFrame) -> Inference:
+    """The columns of all CSV files under their plain names: the record columns in their order, then any others."""
     place = F.nullifzero(F.array_position(F.lit(list(RECORD_COLUMNS)), F.col("column_name")))
-    return _as_schema(columns.orderBy(place.asc_nulls_last(), "column_name"))
+    columns = checkpoint(merged_column_types(files)).orderBy(place.asc_nulls_last(), "column_name")
+    return Inference(columns, _as_schema(columns))
 
 
 def _as_schema(columns: DataFrame) -> StructType:

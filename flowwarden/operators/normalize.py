@@ -1,10 +1,10 @@
 """Bring flow records into one shape: plain column names, one event time, complete numeric features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from flowwarden.functions.addresses import VALID_KINDS, address_kind
 from flowwarden.functions.cells import plain_name
@@ -93,14 +93,24 @@ def _cleaned_sql(flows: DataFrame, features: Sequence[str]) -> list[str]:
     return [f"nanvl(coalesce({value}, 0d), 0d)" for value in _doubles_sql(flows, features)]
 
 
+def _array(values_sql: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(values_sql)})")
+
+
 def raw_feature_array(flows: DataFrame) -> Column:
     """The features as they were delivered, as an array of doubles. A missing column gives null."""
-    return F.expr(f"array({', '.join(_doubles_sql(flows, FEATURES))})")
+    return _array(_doubles_sql(flows, FEATURES))
 
 
 def feature_array(flows: DataFrame) -> Column:
     """The cleaned features as an array of doubles; see ``feature_columns``."""
-    return F.expr(f"array({', '.join(_cleaned_sql(flows, FEATURES))})")
+    return _array(_cleaned_sql(flows, FEATURES))
+
+
+def scaled_feature_array(flows: DataFrame, deviations: Sequence[float]) -> Column:
+    """The cleaned features, each divided by its deviation and not centred; 0 where the deviation is 0."""
+    pairs = zip(_cleaned_sql(flows, FEATURES), deviations, strict=True)
+    return _array(f"{value} / double('{deviation!r}')" if deviation else "0d" for value, deviation in pairs)
 
 
 def feature_columns(flows: DataFrame, features: Sequence[str] = FEATURES) -> list[Column]:
@@ -110,4 +120,6 @@ def feature_columns(flows: DataFrame, features: Sequence[str] = FEATURES) -> lis
 
 def has_infinite_feature(flows: DataFrame) -> Column:
     """Whether any feature of a flow is infinite; never null."""
-    return F.arrays_overlap(feature_array(flows), F.lit([float("inf"), float("-inf")]))
+    whole = {field.name for field in flows.schema if isinstance(field.dataType, IntegralType)}
+    sizes = (f"abs({value})" for value in _cleaned_sql(flows, [name for name in FEATURES if name not in whole]))
+    return F.array_contains(_array(["0d", *sizes]), float("inf"))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flowwarden import conversion
 from flowwarden.operators import captures
 from flowwarden.operators.csv_files import file_sizes
-from flowwarden.operators.flow_features import TOTALS
 from flowwarden.settings import DEFAULTS, Settings
 from flowwarden.sources.pcap import decode_packets
 from flowwarden.sources.ring import CaptureRing
@@ -16,7 +15,8 @@ from flowwarden.workspace import lasting_folder, run_folder
 def capture_ring_buffer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the newest chunks of the TCP and UDP traffic of the device and its broker, in a folder per chunk."""
     ring = CaptureRing(spark, lasting_folder(spark, "capture_ring", settings.output_dir), settings)
-    return ring.add(read_table(spark, data_dir, "packets"))
+    ring.add(read_table(spark, data_dir, "packets"))
+    return ring.read()
 
 
 def fleet_capture_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,10 +45,8 @@ def convert_all_captures(spark: SparkSession, data_dir: str, settings: Settings
 
 def convert_latest_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Convert the newest capture into a flow CSV file and return its flows, unless that file exists already."""
-    records = conversion.convert_latest(
+    return conversion.convert_latest(
         read_table(spark, data_dir, "capture_files"),
         lasting_folder(spark, "csv", settings.output_dir),
         archived=file_sizes(read_table(spark, data_dir, "csv_files")),
     )
-    ends = ("src_ip", "src_port", "dst_ip", "dst_port", "protocol")
-    return records.select("file_name", *ends, "timestamp", *TOTALS.columns)

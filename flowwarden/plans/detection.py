@@ -8,7 +8,7 @@ from flowwarden.operators import rule_analysis, rules, traffic, windows
 from flowwarden.operators.flow_features import TOTALS
 from flowwarden.operators.flows import assemble_flows
 from flowwarden.operators.normalize import addressed, timed, to_devices
-from flowwarden.plans.model import deployed_classifier
+from flowwarden.plans.deployment import deployed_classifier
 from flowwarden.schema import ALERT_SCHEMA
 from flowwarden.settings import DEFAULTS, Settings
 from flowwarden.sources.tables import read_table, write_table
@@ -92,7 +92,7 @@ def detection_funnel(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def packets_to_rate_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Go from packets to a table of port-scan and flood alerts. A flow counts in the window in which it starts."""
-    flows = assemble_flows(read_table(spark, data_dir, "packets"), [TOTALS], settings.flow_timeout_seconds)
+    flows = assemble_flows(read_table(spark, data_dir, "packets"), TOTALS, settings.flow_timeout_seconds)
     flows = flows.withColumnRenamed("flow_start", "ts")
     alerts = traffic.rate_alerts(flows, settings.window_seconds, settings.thresholds)
     return write_table(alerts, run_folder(spark, "packet_alerts", settings.output_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.model.training import usable
 from flowwarden.operators import features
-from flowwarden.operators.normalize import feature_array, timed, to_device
+from flowwarden.operators.normalize import feature_array, scaled_feature_array, timed, to_device
 from flowwarden.settings import DEFAULTS, Settings
 from flowwarden.sources.tables import read_table, write_table
 from flowwarden.workspace import run_folder
@@ -28,14 +28,14 @@ def feature_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_scaler_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute and save the standard deviation by which each feature is scaled."""
     scaling = features.fit_scaling(_training_flows(spark, data_dir))
-    return write_table(scaling, run_folder(spark, "feature_scaling", settings.output_dir))
+    return write_table(scaling.coalesce(1), run_folder(spark, "feature_scaling", settings.output_dir))
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every live flow with the deviations of the labelled flows, giving the vectors that the forest sees."""
-    deviations = features.deviations(features.fit_scaling(_training_flows(spark, data_dir)))
+    deviations = [summary.deviation for summary in features.summarise(_training_flows(spark, data_dir))]
     flows = read_table(spark, data_dir, "flows")
-    return flows.select("flow_id", features.scaled_features(flows, deviations).alias("features"))
+    return flows.select("flow_id", scaled_feature_array(flows, deviations).alias("features"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

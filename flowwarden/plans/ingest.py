@@ -22,15 +22,15 @@ def _schema_path(spark: SparkSession, settings: Settings) -> str:
 
 def flow_schema_inference(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Infer the flow schema from the CSV file that sorts first, and store it as JSON for the detector."""
-    columns = checkpoint(inference.first_file_column_types(read_table(spark, data_dir, "csv_files")))
-    save_schema(spark, inference.file_schema(columns), _schema_path(spark, settings))
+    columns, schema = inference.infer_from_first(read_table(spark, data_dir, "csv_files"))
+    save_schema(spark, schema, _schema_path(spark, settings))
     return columns
 
 
 def schema_over_all_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Infer one schema from all CSV files, so that no column is typed too narrowly, and store it as JSON."""
-    columns = checkpoint(inference.merged_column_types(read_table(spark, data_dir, "csv_files", spread=True)))
-    save_schema(spark, inference.merged_schema(columns), _schema_path(spark, settings))
+    columns, schema = inference.infer_from_all(read_table(spark, data_dir, "csv_files", spread=True))
+    save_schema(spark, schema, _schema_path(spark, settings))
     return columns
 
 
@@ -46,6 +46,11 @@ def csv_naming_unify(spark: SparkSession, data_dir: str, settings: Settings = DE
     return csv_files.unify_files(read_table(spark, data_dir, "csv_files", spread=True))
 
 
+def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every data line as a schema inferred from one small sample would, and count the cells that it loses."""
+    return csv_files.typed_lines(read_table(spark, data_dir, "csv_files", spread=True), NARROW_RECORD_SCHEMA)
+
+
 def csv_type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that a schema inferred from one small sample silently turns into nulls."""
     return csv_files.type_losses(read_table(spark, data_dir, "csv_files", spread=True), NARROW_RECORD_SCHEMA)

@@ -10,13 +10,13 @@ from flowwarden.workspace import run_folder
 
 
 def _features(spark: SparkSession, data_dir: str, settings: Settings, family: Family) -> DataFrame:
-    flows = assemble_flows(read_table(spark, data_dir, "packets"), [family], settings.flow_timeout_seconds)
+    flows = assemble_flows(read_table(spark, data_dir, "packets"), family, settings.flow_timeout_seconds)
     return flows.select("first_packet_id", *family.columns)
 
 
 def packet_flow_assembly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write a table of two-way flows with their ends, duration, and packets and bytes per direction."""
-    flows = assemble_flows(read_table(spark, data_dir, "packets"), [TOTALS], settings.flow_timeout_seconds)
+    flows = assemble_flows(read_table(spark, data_dir, "packets"), TOTALS, settings.flow_timeout_seconds)
     return write_table(flows, run_folder(spark, "packet_flows", settings.output_dir))
 
 

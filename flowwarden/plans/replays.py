@@ -10,7 +10,7 @@ from flowwarden.functions.times import HOUR_SECONDS, epoch_micros, period_number
 from flowwarden.operators import alert_log
 from flowwarden.operators.csv_files import file_sizes
 from flowwarden.operators.normalize import addressed, timed, to_device
-from flowwarden.plans.model import deployed_model
+from flowwarden.plans.deployment import deployed_model
 from flowwarden.schema import ALERT_COLUMNS, NARROW_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from flowwarden.settings import DEFAULTS, Settings
 from flowwarden.sources.alert_table import open_alert_table, with_embedded_database

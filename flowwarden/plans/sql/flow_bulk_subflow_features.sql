@@ -1,12 +1,14 @@
-WITH placed AS {{flow_packets}}, marked AS (
+WITH placed AS {{flow_packets}}, data_packets AS (
+    -- Packets that one end sent in the same microsecond stay together.
+    SELECT *, (min(place) OVER (PARTITION BY first_packet_id, fwd, ts), place) AS turn FROM placed WHERE payload_len > 0
+), marked AS (
     SELECT *, fwd <> lag(fwd) OVER flow OR ts > lag(ts) OVER flow + INTERVAL 1 SECOND AS starts_run
-    FROM placed
-    WHERE payload_len > 0
-    WINDOW flow AS (PARTITION BY first_packet_id ORDER BY place)
+    FROM data_packets
+    WINDOW flow AS (PARTITION BY first_packet_id ORDER BY turn)
 ), bulks AS (
     SELECT first_packet_id, fwd, count(*) AS pkts, sum(payload_len) AS byts,
         (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS lasted
-    FROM (SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY first_packet_id ORDER BY place) AS run FROM marked)
+    FROM (SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY first_packet_id ORDER BY turn) AS run FROM marked)
     GROUP BY first_packet_id, fwd, run
     HAVING count(*) >= 4
 ), subflows AS (

@@ -1,7 +1,21 @@
-"""Names and types of the flow record, the model's input, the traffic classes and the alert table."""
+"""Names and types of the packet, the flow record, the model's input, the traffic classes and the alert table."""
 
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+PACKET_SCHEMA = StructType(
+    [
+        StructField("packet_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("src_ip", StringType()),
+        StructField("src_port", IntegerType()),
+        StructField("dst_ip", StringType()),
+        *(
+            StructField(name, IntegerType())
+            for name in ("dst_port", "protocol", "length", "header_len", "payload_len", "tcp_flags", "win")
+        ),
+    ]
+)
+
 # The 82 columns of a flow record, in the order in which the flow extractor writes them.
 RECORD_COLUMNS = tuple(
     """

@@ -1,21 +1,39 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Spark options that suit these jobs. Library functions give the same results in any session."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Detector state can outgrow the heap, and lineage cuts would otherwise pile up in the shared folder.
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# Flow records are so wide that a stage's generated method can outgrow the 8,000 bytes up to which the JVM
+# compiles one, which makes the stage four times slower. With this limit Spark splits the method instead.
+WIDE_ROW_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# A detector that remembers every window outgrows the heap, so its state is kept on disk.
+LARGE_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These can only be set when a session starts. Call-site capture makes plans over 82 columns slow to build.
+_STARTUP_OPTIONS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str, log_level: str = "WARN", options: dict[str, str] | None = None) -> SparkSession:
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Set those of the options for which the session has no value of its own."""
+    for option, value in options.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+
+
+def build_session(name: str, log_level: str = "WARN", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from ``spark-submit`` or ``options``."""
-    spark = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (options or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_OPTIONS, **(options or {})}).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
+    set_defaults(spark, WIDE_ROW_OPTIONS)
     return spark

@@ -1,5 +1,6 @@
 """Settings of all jobs. Each can be given as the environment variable ``FLOWWARDEN_<NAME>``."""
 
+import ipaddress
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass
@@ -7,6 +8,14 @@ from typing import get_args
 
 ENV_PREFIX = "FLOWWARDEN_"
 _SWITCHES = {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}
+_LEAST_VALUES = {
+    "window_seconds": 1,
+    "lateness_seconds": 0,
+    "max_files_per_batch": 1,
+    "chunk_seconds": 1,
+    "chunks_kept": 1,
+    "flow_timeout_seconds": 1,
+}
 
 
 class ConfigurationError(ValueError):
@@ -59,9 +68,15 @@ class Settings:
     log_level: str = "WARN"
 
     def __post_init__(self) -> None:
-        for name in ("window_seconds", "chunk_seconds", "chunks_kept", "flow_timeout_seconds"):
-            if getattr(self, name) < 1:
-                raise ConfigurationError(f"{name} must be at least 1, not {getattr(self, name)}")
+        for name, least in _LEAST_VALUES.items():
+            value = getattr(self, name)
+            if value is not None and value < least:
+                raise ConfigurationError(f"{name} must be at least {least}, not {value}")
+        for host in self.capture_hosts:
+            try:
+                ipaddress.ip_address(host)
+            except ValueError:
+                raise ConfigurationError(f"device_ip and broker_ip must be IP addresses, not {host!r}") from None
 
     @classmethod
     def from_env(cls, environ: Mapping[str, str] = os.environ) -> "Settings":

@@ -107,7 +107,9 @@ def table_definitions(name: str, dialect: Dialect) -> dict[str, list[str]]:
             f"inserted_at {dialect.instant} DEFAULT CURRENT_TIMESTAMP NOT NULL)",
             *(f"CREATE INDEX {name}_by_{lookup} ON {name} ({keys})" for lookup, keys in _INDEXES.items()),
         ],
-        f"{name}_staging": [f"CREATE TABLE {name}_staging ({columns}, delivery VARCHAR(32) NOT NULL)"],
+        f"{name}_staging": [
+            f"CREATE TABLE {name}_staging ({columns}, delivery VARCHAR(32) NOT NULL, key_hash BIGINT NOT NULL)"
+        ],
         f"{name}_batches": [
             f"CREATE TABLE {name}_batches (writer VARCHAR(200) NOT NULL, batch_no BIGINT NOT NULL, "
             "PRIMARY KEY (writer, batch_no))"
@@ -163,11 +165,14 @@ class JdbcAlertTable(AlertTable):
                 return
         delivery, columns = uuid.uuid4().hex, ", ".join(ALERT_COLUMNS)
         options = self._options | {"numPartitions": str(_MOST_CONNECTIONS)}
-        alerts.withColumn("delivery", F.lit(delivery)).write.jdbc(self._url, staging, "append", options)
+        # The hash keeps addresses apart that differ only in trailing blanks, which a database may ignore.
+        marks = {"delivery": F.lit(delivery), "key_hash": F.xxhash64(*ALERT_KEY)}
+        alerts.withColumns(marks).write.jdbc(self._url, staging, "append", options)
         with self._transaction() as connection:
             staged = f"FROM {staging} WHERE delivery = ?"
+            each_once = f"SELECT {columns} FROM (SELECT DISTINCT {columns}, key_hash {staged}) AS alerts"
             _execute(connection, f"INSERT INTO {batches} VALUES (?, ?)", *batch)
-            _execute(connection, f"INSERT INTO {self._name} ({columns}) SELECT DISTINCT {columns} {staged}", delivery)
+            _execute(connection, f"INSERT INTO {self._name} ({columns}) {each_once}", delivery)
             _execute(connection, f"DELETE {staged}", delivery)
 
     def read(self) -> DataFrame:

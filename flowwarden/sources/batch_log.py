@@ -32,9 +32,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows unless the batch is there already. Readers see all of them or none."""
         if not self.holds(batch):
-            with filesystem.OwnFolder(self._spark, self.path, "_draft") as draft:
+            with filesystem.drafting(self._spark, self._folder(batch)) as draft:
                 rows.write.parquet(draft)
-                filesystem.publish(self._spark, draft, self._folder(batch))
 
     def read(self, batch: Batch | None = None) -> DataFrame:
         """The rows of all batches, or of one."""

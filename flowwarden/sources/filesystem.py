@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,14 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their total size in bytes."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark treats as hidden. None if it is absent."""
+    """The sorted names in a folder, without those that Spark treats as hidden. An absent one has none."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
@@ -88,3 +90,11 @@ class OwnFolder:
 
     def __exit__(self, *_) -> None:
         self.remove()
+
+
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write to, which becomes the new folder ``path`` if the ``with`` block succeeds."""
+    with OwnFolder(spark, posixpath.dirname(path.rstrip("/")), "_draft") as draft:
+        yield draft
+        publish(spark, draft, path)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators.captures import retain_latest, traffic_filter
+from flowwarden.schema import PACKET_SCHEMA
 from flowwarden.settings import Settings
 from flowwarden.sources.filesystem import OwnFolder
-from flowwarden.sources.tables import write_table
+from flowwarden.sources.tables import constant_table, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -19,17 +20,20 @@ class CaptureRing:
     def __init__(self, spark: SparkSession, parent: str, settings: Settings) -> None:
         self._spark, self._parent, self._settings = spark, parent, settings
         self._folder: OwnFolder | None = None
-        self._packets: DataFrame | None = None
+        self._packets = constant_table(spark, [], f"chunk_start timestamp_ntz, {PACKET_SCHEMA.toDDL()}")
 
-    def add(self, packets: DataFrame) -> DataFrame:
-        """Take in more packets, drop the chunks that have become too old, and return all that is retained.
+    def read(self) -> DataFrame:
+        """The retained packets, each after the ``chunk_start`` of its chunk."""
+        return self._packets
+
+    def add(self, packets: DataFrame) -> None:
+        """Take in more packets and drop the chunks that have become too old.
 
         The ring is written anew before its last state is removed, so a failure midway loses nothing.
         """
         settings, folder = self._settings, OwnFolder(self._spark, self._parent, "ring")
-        captured = traffic_filter(packets, settings.capture_hosts)
-        if self._packets is not None:
-            captured = captured.unionByName(self._packets.drop("chunk_start"))
+        captured = traffic_filter(packets, settings.capture_hosts).select(*PACKET_SCHEMA.names)
+        captured = captured.unionByName(self._packets.drop("chunk_start"))
         # Ranges of time give each chunk few files, yet split a chunk that holds a flood.
         chunks = (
             retain_latest(captured, settings.chunk_seconds, settings.chunks_kept)
@@ -41,4 +45,3 @@ class CaptureRing:
             self._folder.remove()
         self._folder = folder
         _log.info("The capture ring is in %s", folder.path)
-        return self._packets

@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowwarden.session import WIDE_ROW_OPTIONS, set_defaults
 from flowwarden.sources import filesystem
 
-_BYTES_TO_BUSY_A_CORE = 32 * 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and let the session default to ``WIDE_ROW_OPTIONS``.
 
-    Jobs that do much work per row ask for ``spread``: a table too small for its scan to use every core is
-    then repartitioned. Larger tables are never shuffled for this.
+    Jobs that do much work per row ask for ``spread``: a table with too few files and row groups to busy half
+    the cores is then repartitioned. No other table is shuffled for this.
     """
+    set_defaults(spark, WIDE_ROW_OPTIONS)
     path = filesystem.join(data_dir, f"{name}.parquet")
-    table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and filesystem.total_bytes(spark, path) < cores * _BYTES_TO_BUSY_A_CORE:
-        return table.repartition(cores)
+    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if spread:
+        files, size = filesystem.usage(spark, path)
+        if max(files, size / _ROW_GROUP_BYTES) < cores / 2:
+            return table.repartition(cores)
     return table
 
 

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from flowwarden.functions.times import DAY_SECONDS, period_number
 from flowwarden.sources import filesystem
 from flowwarden.sources.batch_log import Batch
+from flowwarden.sources.days import split_by_day
 from flowwarden.sources.filesystem import OwnFolder, join
 from flowwarden.sources.tables import constant_table
-from flowwarden.workspace import scratch_folder
 
 # Takes the stored rows of some periods and a batch's rows, and gives the new content of those periods.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,19 +102,14 @@ class VersionedTable:
     def merge_daily(self, rows: DataFrame, arrival: str, combine: Combine) -> None:
         """Merge the rows as one batch per UTC day of the column ``arrival``, oldest first.
 
-        Days that were merged before are skipped, so each day must be complete. The rows are sorted into days
-        once, rather than scanned again for each.
+        Days that were merged before are skipped, so each day must be complete.
         """
-        with scratch_folder(self._spark, "days") as folder:
-            dated = rows.withColumn("day", F.to_date(arrival).cast("string"))
-            dated.write.partitionBy("day").parquet(folder)
-            periods_by_day = defaultdict(list)
-            staged = self._spark.read.schema(dated.schema).parquet(folder)
-            for day, period in staged.select("day", self.period).distinct().collect():
-                periods_by_day[day].append(period)
-            for day, periods in sorted(periods_by_day.items()):
-                batch = self._spark.read.schema(rows.schema).parquet(join(folder, f"day={day}"))
-                self.merge(batch, combine, Batch(day), periods)
+        periods_by_day = defaultdict(list)
+        for day, period in rows.select(F.to_date(arrival), self.period).distinct().collect():
+            periods_by_day[day].append(period)
+        due = [day for day in sorted(periods_by_day) if not self.holds(Batch(day.isoformat()))]
+        for day, batch in split_by_day(rows, arrival, due):
+            self.merge(batch, combine, Batch(day.isoformat()), periods_by_day[day])
 
     def _commit(self, state: dict, draft_name: str) -> None:
         draft = join(self._versions, f"_{draft_name}")

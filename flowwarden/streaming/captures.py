@@ -1,12 +1,13 @@
-"""Convert capture files as they appear."""
+"""Convert capture files, and retain their packets, as they appear."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.conversion import convert
+from flowwarden.conversion import capture_packets, convert
 from flowwarden.operators.captures import with_conversion_state
 from flowwarden.sources.batch_log import Batch, BatchLog
 from flowwarden.sources.filesystem import join
+from flowwarden.sources.ring import CaptureRing
 from flowwarden.streaming.sinks import StreamingJob, for_each_batch
 
 LEDGER_SCHEMA = "file_name string, outcome string, flow_count bigint"
@@ -34,3 +35,9 @@ def capture_conversion(
 
     files = with_conversion_state(captures, at_first_start.read())
     return StreamingJob([for_each_batch(files, store, join(state_dir, "checkpoint"))], ledger.read)
+
+
+def capture_retention(captures: DataFrame, ring: CaptureRing, checkpoint_dir: str) -> StreamingJob:
+    """Add the packets of each capture of a stream to a ring. A new ring needs a new checkpoint, to fill it again."""
+    writer = for_each_batch(captures, lambda files, _: ring.add(capture_packets(files)), checkpoint_dir)
+    return StreamingJob([writer], ring.read)

@@ -29,7 +29,7 @@ class StreamingJob(NamedTuple):
 
     def follow(self) -> None:
         """Resume from the checkpoint and process input as it arrives, until interrupted or a stream fails."""
-        self._run(processingTime="0 seconds")
+        self._run(processingTime=f"{_POLL_SECONDS} seconds")
 
     def _run(self, **trigger) -> None:
         with ExitStack() as running:

@@ -1,16 +1,21 @@
 """Where jobs keep intermediate data and results, so that losing an executor loses neither."""
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.settings import ConfigurationError
 from flowwarden.sources.filesystem import OwnFolder, join
+from flowwarden.sources.tables import write_table
+
+_log = logging.getLogger(__name__)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -18,22 +23,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions into which the session is set to shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flowwarden-")
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if folder is None and not context.master.startswith("local"):
+            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="flowwarden-"))
+    return folder or context.getCheckpointDir()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -59,10 +56,24 @@ def scratch_folder(spark: SparkSession, name: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), name)
 
 
+@contextmanager
+def step_store(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Store the steps of an iteration as tables, which cuts their lineage and tells Spark their true size."""
+    steps = count()
+    with scratch_folder(spark, "steps") as folder:
+        yield lambda rows: write_table(rows, join(folder, str(next(steps))))
+
+
+def run_name() -> str:
+    """A unique name for one run of a job. Such names sort by when they were made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
 def run_folder(spark: SparkSession, name: str, parent: str | None = None) -> str:
-    """A new folder for the results of one run. The runs of a job sort by their start."""
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
-    return join(parent or shared_folder(spark), name, run)
+    """A new folder for the results of one run."""
+    folder = join(parent or shared_folder(spark), name, run_name())
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def lasting_folder(spark: SparkSession, name: str, parent: str | None) -> str:
