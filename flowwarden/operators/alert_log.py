@@ -47,7 +47,7 @@ def of_host_pair(log: DataFrame, src_ip: str, dst_ip: str) -> DataFrame:
 
 def current(log: DataFrame, *history: Column) -> DataFrame:
     """Per window and host pair, the row with the highest id, and any ``history`` aggregates over all its rows."""
-    details = [F.max_by(name, "id").alias(name) for name in STORED_ALERT_SCHEMA.names if name not in ALERT_KEY]
+    details = [F.expr(f"max_by({name}, id) AS {name}") for name in STORED_ALERT_SCHEMA.names if name not in ALERT_KEY]
     alerts = log.groupBy(*ALERT_KEY).agg(*details, *history)
     return alerts.select(*STORED_ALERT_SCHEMA.names, *alerts.columns[len(STORED_ALERT_SCHEMA) :])
 

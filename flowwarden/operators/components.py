@@ -5,24 +5,18 @@ It needs a logarithmic number of steps in practice, even for long chains, and th
 Before each step, every task also shortens the paths among its own links, which saves most of the steps.
 """
 
-import sys
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.skew import salted_join
+from flowwarden.tasks import in_chunks, number_hosts, ship_with_tasks
 from flowwarden.workspace import checkpoint, step_store
 
-# The helper travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_BATCHES_IN_MEMORY = 200
+ship_with_tasks(__name__)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -50,10 +44,9 @@ def _least_linked(hosts: np.ndarray, neighbours: np.ndarray, host_count: int) ->
 
 
 def _shortcut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BATCHES_IN_MEMORY):
-        ends = pa.concat_batches(some).columns
-        names = pa.concat_arrays(ends).unique().sort()
-        roots = _least_linked(*(pc.index_in(end, names).to_numpy() for end in ends), len(names))
+    for links in in_chunks(batches):
+        names, hosts, neighbours = number_hosts(links["host"], links["neighbour"])
+        roots = _least_linked(hosts, neighbours, len(names))
         yield pa.record_batch({"host": names, "neighbour": names.take(roots)}).filter(roots < np.arange(len(names)))
 
 

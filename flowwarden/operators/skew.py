@@ -25,9 +25,10 @@ def salted_join(
     *,
     size: str,
     spread_by: str,
+    how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner-join rows to the one row that their group has in ``groups``.
+    """Join rows, ``inner`` or ``left``, to the one row that their group has in ``groups``.
 
     The column ``size`` of ``groups`` says how many rows a group has. Large groups are split by a hash of the
     rows' column ``spread_by``; small ones are neither split nor replicated.
@@ -46,7 +47,7 @@ def salted_join(
 
     return (
         salted(rows, F.pmod(F.xxhash64(spread_by), count))
-        .join(salted(groups, F.explode(F.sequence(F.lit(0), count - 1))), [*keys, "_salt"])
+        .join(salted(groups, F.explode(F.sequence(F.lit(0), count - 1))), [*keys, "_salt"], how)
         .drop("_salt")
     )
 

@@ -69,6 +69,8 @@ def rate_measures(
 
 def window_measures(flows: DataFrame, seconds: int, vote: str, *, extra: Sequence[Column] = (), **options) -> DataFrame:
     """``rate_measures``, plus flows per service and per class. ``vote`` names the column with a flow's class."""
+    if "protocol" not in flows.columns:
+        flows = flows.withColumn("protocol", F.lit(0))
     counts = [*service_counts(WINDOW_SERVICES), *vote_counts(vote), *extra]
     return rate_measures(flows, seconds, extra=counts, **options)
 

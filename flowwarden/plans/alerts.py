@@ -6,12 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.operators import alert_log, graphs, rules
+from flowwarden.operators import alert_log, rules
+from flowwarden.operators.campaigns import campaigns
+from flowwarden.operators.exposure import exposure
 from flowwarden.operators.normalize import timed, to_device
 from flowwarden.operators.windows import window_measures
 from flowwarden.settings import DEFAULTS, Settings
 from flowwarden.sources.alert_table import open_alert_table, with_embedded_database
 from flowwarden.sources.batch_log import Batch
+from flowwarden.sources.days import split_by_day
 from flowwarden.sources.flow_csv import QUOTED_FORMAT
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.versioned_table import VersionedTable
@@ -29,9 +32,9 @@ def alert_store_append(spark: SparkSession, data_dir: str, settings: Settings =
 
     settings = replace(settings, state_dir=run_folder(spark, "alert_store"))
     table = open_alert_table(spark, with_embedded_database(spark, settings))
-    alert_date = F.to_date("window_start")
-    for (day,) in sorted(alerts.select(alert_date).distinct().collect()):
-        table.append(alerts.where(alert_date == day), Batch(day.isoformat()))
+    days = sorted(day for (day,) in alerts.select(F.to_date("window_start")).distinct().collect())
+    for day, batch in split_by_day(alerts, "window_start", days):
+        table.append(batch, Batch(day.isoformat()))
     return table.read()
 
 
@@ -107,9 +110,9 @@ def flows_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_campaign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the attackers and targets that any chain of alerts links into campaigns."""
-    return graphs.campaigns(_log(spark, data_dir))
+    return campaigns(_log(spark, data_dir))
 
 
 def infiltration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which hosts an intruder could have reached from infiltrated ones, following later flows in time."""
-    return graphs.exposure(_log(spark, data_dir), timed(read_table(spark, data_dir, "flows")))
+    return exposure(_log(spark, data_dir), timed(read_table(spark, data_dir, "flows")))

@@ -13,9 +13,9 @@ from flowwarden.operators.normalize import addressed, timed, to_device
 from flowwarden.plans.deployment import deployed_model
 from flowwarden.schema import ALERT_COLUMNS, NARROW_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from flowwarden.settings import DEFAULTS, Settings
-from flowwarden.sources.alert_table import open_alert_table, with_embedded_database
+from flowwarden.sources.alert_table import with_embedded_database
 from flowwarden.sources.filesystem import join
-from flowwarden.sources.flow_csv import QUOTED_FORMAT, read_raw_flows, save_schema
+from flowwarden.sources.flow_csv import QUOTED_FORMAT, read_flows, save_schema
 from flowwarden.sources.tables import read_table
 from flowwarden.streaming import alerts
 from flowwarden.streaming.captures import capture_conversion
@@ -46,6 +46,7 @@ def live_detection_stream(spark: SparkSession, data_dir: str, settings: Settings
     flows = read_table(spark, data_dir, "flows")
     settings = replace(
         with_embedded_database(spark, settings),
+        csv_dialect="multiline",
         model_path=deployed_model(spark, data_dir, settings),
         output_dir=run_folder(spark, "live_detection", settings.output_dir),
     )
@@ -59,8 +60,8 @@ def stream_csv_rate_alerts(spark: SparkSession, data_dir: str, settings: Setting
     files = read_table(spark, data_dir, "csv_files", spread=True)
     path = run_folder(spark, "csv_rate_alerts", settings.output_dir)
     with replaying(files, _in_order_of(files, "modified_at"), ["content"], "text", maxRecordsPerFile=1) as replay:
-        watching = _watching(replay, NARROW_RECORD_SCHEMA, replace(settings, strict_types=True))
-        flows = timed(addressed(to_device(read_raw_flows(spark, watching, streaming=True), settings.device_ip)))
+        watching = _watching(replay, NARROW_RECORD_SCHEMA, replace(settings, csv_dialect="raw", strict_types=True))
+        flows = timed(addressed(to_device(read_flows(spark, watching, streaming=True), settings.device_ip)))
         return replay.run(alerts.current_alerts(flows, path, replay.checkpoint_dir, settings))
 
 

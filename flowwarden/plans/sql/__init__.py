@@ -14,5 +14,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The statement of that name, with all its subqueries written out."""
-    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    return expand((files(__name__) / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Write out the subqueries that a statement refers to by name."""
     return re.sub(r"\{\{(\w+)\}\}", lambda subquery: f"(\n{statement(subquery[1])})", text)

@@ -1,21 +1,21 @@
-"""Names and types of the packet, the flow record, the model's input, the traffic classes and the alert table."""
+"""Names and types of the flow record, the model's input, the traffic classes, the alerts and the input tables."""
 
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from dataclasses import fields
 
-PACKET_SCHEMA = StructType(
-    [
-        StructField("packet_id", LongType()),
-        StructField("ts", TimestampNTZType()),
-        StructField("src_ip", StringType()),
-        StructField("src_port", IntegerType()),
-        StructField("dst_ip", StringType()),
-        *(
-            StructField(name, IntegerType())
-            for name in ("dst_port", "protocol", "length", "header_len", "payload_len", "tcp_flags", "win")
-        ),
-    ]
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
 )
 
+from flowwarden.settings import Thresholds
+
 # The 82 columns of a flow record, in the order in which the flow extractor writes them.
 RECORD_COLUMNS = tuple(
     """
@@ -148,3 +148,34 @@ STORED_ALERT_SCHEMA = StructType(
         StructField("inserted_at", TimestampNTZType(), nullable=False),
     ]
 )
+
+
+def _columns(data_type: type[DataType], *names: str) -> list[StructField]:
+    return [StructField(name, data_type()) for name in names]
+
+
+PACKET_SCHEMA = StructType(
+    _columns(LongType, "packet_id")
+    + _columns(TimestampNTZType, "ts")
+    + [RECORD_SCHEMA[name] for name in ("src_ip", "src_port", "dst_ip", "dst_port", "protocol")]
+    + _columns(IntegerType, "length", "header_len", "payload_len", "tcp_flags", "win")
+)
+_FILE_COLUMNS = _columns(StringType, "file_name") + _columns(TimestampNTZType, "modified_at")
+
+# The tables that the jobs in ``plans`` read, by name.
+TABLE_SCHEMAS = {
+    "packets": PACKET_SCHEMA,
+    "flows": StructType([*_columns(LongType, "flow_id"), *_columns(TimestampNTZType, "arrived_at"), *RECORD_SCHEMA]),
+    "labeled_flows": StructType(
+        _columns(LongType, "record_id")
+        + [StructField("timestamp", TimestampNTZType()) if each.name == "timestamp" else each for each in RECORD_SCHEMA]
+        + _columns(StringType, "label")
+    ),
+    "alert_log": STORED_ALERT_SCHEMA,
+    "csv_files": StructType(_FILE_COLUMNS + _columns(StringType, "content")),
+    "capture_files": StructType(_FILE_COLUMNS + _columns(BinaryType, "content")),
+    "device_settings": StructType(
+        _columns(StringType, "device_ip", "broker_ip")
+        + _columns(IntegerType, *(threshold.name for threshold in fields(Thresholds)))
+    ),
+}

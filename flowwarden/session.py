@@ -1,5 +1,6 @@
 """Spark options that suit these jobs. Library functions give the same results in any session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,14 @@ LARGE_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Without Hadoop's native library, the default way to write a stream's state to a local disk starts several
+# processes for every file.
+_ONE_MACHINE_OPTIONS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # These can only be set when a session starts. Call-site capture makes plans over 82 columns slow to build.
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -24,6 +33,11 @@ _STARTUP_OPTIONS = {
 }
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where all tasks share one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
     """Set those of the options for which the session has no value of its own."""
     for option, value in options.items():
@@ -36,4 +50,7 @@ def build_session(name: str, log_level: str = "WARN", options: Mapping[str, str]
     spark = SparkSession.builder.appName(name).config(map={**_STARTUP_OPTIONS, **(options or {})}).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     set_defaults(spark, WIDE_ROW_OPTIONS)
+    if runs_in_one_process(spark):
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        set_defaults(spark, _ONE_MACHINE_OPTIONS | partitions)
     return spark

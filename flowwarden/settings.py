@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, fields, is_dataclass
 from typing import get_args
 
 ENV_PREFIX = "FLOWWARDEN_"
+CSV_DIALECTS = ("standard", "multiline", "raw")
 _SWITCHES = {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}
 _LEAST_VALUES = {
     "window_seconds": 1,
@@ -58,8 +59,10 @@ class Settings:
     window_seconds: int = 10
     lateness_seconds: int | None = None
     max_files_per_batch: int | None = None
+    csv_dialect: str = "standard"
     strict_types: bool = False
     cwr_as_cwe: bool = False
+    dictionary_names: bool = False
 
     chunk_seconds: int = 10
     chunks_kept: int = 120
@@ -72,6 +75,8 @@ class Settings:
             value = getattr(self, name)
             if value is not None and value < least:
                 raise ConfigurationError(f"{name} must be at least {least}, not {value}")
+        if self.csv_dialect not in CSV_DIALECTS:
+            raise ConfigurationError(f"csv_dialect must be one of {', '.join(CSV_DIALECTS)}, not {self.csv_dialect!r}")
         for host in self.capture_hosts:
             try:
                 ipaddress.ip_address(host)

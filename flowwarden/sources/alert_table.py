@@ -14,10 +14,10 @@ from pyspark.sql.types import TimestampType
 from flowwarden.functions.times import from_instant
 from flowwarden.operators.skew import number_rows
 from flowwarden.schema import ALERT_COLUMNS, ALERT_KEY, ALERT_SCHEMA, STORED_ALERT_SCHEMA
+from flowwarden.session import runs_in_one_process
 from flowwarden.settings import ConfigurationError, Settings
 from flowwarden.sources.batch_log import Batch, BatchLog
 from flowwarden.sources.filesystem import join
-from flowwarden.workspace import cached, runs_in_one_process
 
 _MOST_CONNECTIONS = 8
 _INDEXES = {"window": "window_start, window_end", "attack": "rule_attack_name", "hosts": "src_ip, dst_ip"}
@@ -36,13 +36,15 @@ class AlertTable(ABC):
         self.rejects = BatchLog(spark, rejects_path, ALERT_SCHEMA)
 
     def append(self, alerts: DataFrame, batch: Batch) -> None:
-        """Append a batch once. Alerts that cannot be stored go to ``rejects``; no alerts means no write."""
-        with cached(alerts):
-            kinds = {storable for (storable,) in alerts.select(is_storable()).distinct().collect()}
-            if False in kinds:
-                self.rejects.append(alerts.where(~is_storable()).select(*ALERT_COLUMNS), batch)
-            if True in kinds:
-                self._insert(alerts.where(is_storable()).select(*ALERT_COLUMNS), batch)
+        """Append a batch once. Alerts that cannot be stored go to ``rejects``; no alerts means no write.
+
+        The alerts are read several times, so they should come from a table or a checkpoint.
+        """
+        kinds = {storable for (storable,) in alerts.select(is_storable()).distinct().collect()}
+        if False in kinds:
+            self.rejects.append(alerts.where(~is_storable()).select(*ALERT_COLUMNS), batch)
+        if True in kinds:
+            self._insert(alerts.where(is_storable()).select(*ALERT_COLUMNS), batch)
 
     @abstractmethod
     def _insert(self, alerts: DataFrame, batch: Batch) -> None:

@@ -11,10 +11,16 @@ join = posixpath.join
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_editable(spark: SparkSession, path: str):
+    """Hadoop keeps a checksum beside each local file, and would refuse one that was then edited by hand."""
+    filesystem, location = _locate(spark, path)
+    return (filesystem.getRawFileSystem() if "getRawFileSystem" in dir(filesystem) else filesystem), location
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, which means the same on every machine."""
     filesystem, location = _locate(spark, path)
@@ -51,14 +57,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = _locate_editable(spark, path)
     with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = _locate_editable(spark, path)
     with closing(filesystem.create(location)) as stream:
         stream.write(text.encode())
 

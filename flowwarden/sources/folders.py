@@ -1,7 +1,6 @@
 """The capture and CSV folders as tables with a row per file, and files written under names of their own."""
 
 import posixpath
-import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -10,16 +9,15 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import from_instant
 from flowwarden.sources import filesystem
 from flowwarden.sources.tables import constant_table
+from flowwarden.tasks import ship_with_tasks
 
-# The writer travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 FILE_SCHEMA = "file_name string, modified_at timestamp_ntz, byte_count bigint, content binary"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

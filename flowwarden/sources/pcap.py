@@ -5,24 +5,23 @@ header fields. Spark decides which frames are packets and what their fields mean
 """
 
 import struct
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import MICROS, from_epoch_micros
 from flowwarden.functions.traffic import TCP, is_tcp_or_udp
+from flowwarden.tasks import ship_with_tasks
 
-# The helper travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _MAGIC, _ETHERNET_LINK, _IPV4_ETHER_TYPE = 0xA1B2C3D4, 1, 0x0800
-_FILE_HEADER_BYTES, _ETHERNET_BYTES, _IPV4_BYTES, _TCP_BYTES, _UDP_BYTES = 24, 14, 20, 20, 8
+_FILE_HEADER_BYTES, _RECORD_HEADER_BYTES = 24, 16
+_ETHERNET_BYTES, _IPV4_BYTES, _TCP_BYTES, _UDP_BYTES = 14, 20, 20, 8
 _FRAMES_PER_BATCH = 65_536
 
 
@@ -31,8 +30,7 @@ def _layout(size: int, **fields: tuple[int, str]) -> np.dtype:
     return np.dtype({"names": list(fields), "offsets": offsets, "formats": formats, "itemsize": size})
 
 
-# Offset and type of the fields that are read from a record header, a frame and its TCP or UDP header.
-_RECORD = _layout(16, seconds=(0, "u4"), micros=(4, "u4"), captured=(8, "u4"))
+# Offset and type of the fields that are read from a frame and from its TCP or UDP header.
 _FRAME = _layout(
     _ETHERNET_BYTES + _IPV4_BYTES,
     ether_type=(12, ">u2"),
@@ -46,16 +44,25 @@ _FRAME = _layout(
 _TRANSPORT = _layout(
     16, src_port=(0, ">u2"), dst_port=(2, ">u2"), tcp_words=(12, "u1"), tcp_flags=(13, "u1"), win=(14, ">u2")
 )
-_FIELDS = ("frame_no", *_RECORD.names, *_FRAME.names, *_TRANSPORT.names)
+_RECORD_FIELDS = ("frame_no", "seconds", "micros", "captured")
+_FIELDS = (*_RECORD_FIELDS, *_FRAME.names, *_TRANSPORT.names)
 
 
-def _record_offsets(content: bytes, byte_order: str) -> Iterator[int]:
-    """Where each record starts, up to the first incomplete one."""
-    captured_at, size, header = struct.Struct(f"{byte_order}8xI").unpack_from, len(content), _RECORD.itemsize
-    offset = _FILE_HEADER_BYTES
-    while offset + header <= size and (end := offset + header + captured_at(content, offset)[0]) <= size:
-        yield offset
-        offset = end
+def _records(contents: Iterable[bytes]) -> Iterator[tuple[int, ...]]:
+    """Each file's records up to the first incomplete one.
+
+    A record is the file's position, the start of its frame in the joined contents, and the ``_RECORD_FIELDS``.
+    """
+    file_start = 0
+    for position, content in enumerate(contents):
+        header_at = struct.Struct(">III" if content.startswith(_MAGIC.to_bytes(4, "big")) else "<III").unpack_from
+        frame_no, offset, size = 1, _FILE_HEADER_BYTES, len(content)
+        while (frame := offset + _RECORD_HEADER_BYTES) <= size:
+            seconds, micros, captured = header_at(content, offset)
+            if (offset := frame + captured) <= size:
+                yield position, file_start + frame, frame_no, seconds, micros, captured
+            frame_no += 1
+        file_start += size
 
 
 def _read(data: np.ndarray, offsets: np.ndarray, layout: np.dtype) -> dict[str, np.ndarray]:
@@ -65,18 +72,14 @@ def _read(data: np.ndarray, offsets: np.ndarray, layout: np.dtype) -> dict[str,
 
 
 def _raw_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, stored in zip(batch["file_name"], batch["content"], strict=True):
-            content = stored.as_py()
-            data = np.frombuffer(content, np.uint8)
-            byte_order = ">" if content.startswith(_MAGIC.to_bytes(4, "big")) else "<"
-            for part, offsets in enumerate(batched(_record_offsets(content, byte_order), _FRAMES_PER_BATCH)):
-                records = np.array(offsets)
-                frames = records + _RECORD.itemsize
-                fields = {"frame_no": part * _FRAMES_PER_BATCH + np.arange(len(records)) + 1}
-                fields |= _read(data, records, _RECORD.newbyteorder(byte_order)) | _read(data, frames, _FRAME)
-                fields |= _read(data, frames + _ETHERNET_BYTES + 4 * (fields["version_and_words"] & 15), _TRANSPORT)
-                yield pa.record_batch({"file_name": pa.repeat(name, len(records)), **fields})
+    for files in batches:
+        contents = files["content"].to_pylist()
+        data = np.frombuffer(b"".join(contents), np.uint8)
+        for records in batched(_records(contents), _FRAMES_PER_BATCH):
+            positions, frames, *headers = np.array(records).T
+            fields = dict(zip(_RECORD_FIELDS, headers, strict=True)) | _read(data, frames, _FRAME)
+            fields |= _read(data, frames + _ETHERNET_BYTES + 4 * (fields["version_and_words"] & 15), _TRANSPORT)
+            yield pa.record_batch({"file_name": files["file_name"].take(positions), **fields})
 
 
 def is_capture(content: Column) -> Column:

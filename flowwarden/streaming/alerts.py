@@ -16,7 +16,7 @@ from flowwarden.settings import Settings
 from flowwarden.sources.batch_log import BatchLog
 from flowwarden.sources.filesystem import join
 from flowwarden.sources.versioned_table import VersionedTable
-from flowwarden.streaming.sinks import StreamingJob, for_each_batch
+from flowwarden.streaming.sinks import StreamingJob, for_each_batch, for_each_result
 
 
 def alert_updates(
@@ -31,7 +31,7 @@ def alert_updates(
     alerts = rules.alerts(windows, settings.thresholds, rules.RATE_RULES)
     alerts = alerts.select("batch_start", *alerts.drop("batch_start").columns)
     log = BatchLog(flows.sparkSession, path, alerts.schema)
-    return StreamingJob([for_each_batch(alerts, log.append, checkpoint_dir, "update")], log.read)
+    return StreamingJob([for_each_result(alerts, log.append, checkpoint_dir, "update")], log.read)
 
 
 def _upsert(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def current_alerts(
     verdicts = rules.judge(changes.drop("may_have_fallen"), settings.thresholds, applied)
 
     table = VersionedTable(flows.sparkSession, path, verdicts.schema, "window_start")
-    writer = for_each_batch(verdicts, lambda rows, batch: table.merge(rows, _upsert, batch), checkpoint_dir, "update")
+    writer = for_each_result(verdicts, lambda rows, batch: table.merge(rows, _upsert, batch), checkpoint_dir, "update")
     return StreamingJob([writer], table.read)
 
 
@@ -93,7 +93,7 @@ def closed_window_alerts(
     log = BatchLog(spark, join(folder, "alerts"), alerts.schema)
     side_table = BatchLog(spark, join(folder, "refused"), refused.schema)
     writers = [
-        for_each_batch(alerts, log.append, join(checkpoint_dir, "alerts")),
+        for_each_result(alerts, log.append, join(checkpoint_dir, "alerts"), "append"),
         for_each_batch(refused, side_table.append, join(checkpoint_dir, "refused")),
     ]
     return StreamingJob(writers, log.read)

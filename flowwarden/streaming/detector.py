@@ -10,7 +10,7 @@ from flowwarden.settings import Settings
 from flowwarden.sources.alert_table import open_alert_table
 from flowwarden.sources.filesystem import join
 from flowwarden.sources.flow_csv import read_flows
-from flowwarden.streaming.sinks import StreamingJob, for_each_batch
+from flowwarden.streaming.sinks import StreamingJob, for_each_result
 
 
 def detect(flows: DataFrame, classifier: FlowClassifier, settings: Settings) -> DataFrame:
@@ -31,8 +31,9 @@ def live_detector(spark: SparkSession, settings: Settings) -> StreamingJob:
     when its window closes, and the window is then forgotten.
     """
     flows = read_flows(spark, settings, streaming=True)
-    alerts = detect(flows, FlowClassifier.load(spark, settings.model_path), settings)
+    classifier = FlowClassifier.load(spark, settings.model_path, dictionary_names=settings.dictionary_names)
+    alerts = detect(flows, classifier, settings)
     output_mode = "update" if settings.lateness_seconds is None else "append"
     table = open_alert_table(spark, settings)
-    writer = for_each_batch(alerts, table.append, join(settings.state_dir, "detector"), output_mode)
+    writer = for_each_result(alerts, table.append, join(settings.state_dir, "detector"), output_mode)
     return StreamingJob([writer], table.read)

@@ -48,12 +48,14 @@ class Replay:
         return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self.inbox, recursiveFileLookup=True)
 
     def run(self, job: StreamingJob) -> DataFrame:
-        """Restart the job for each delivery in turn, which it processes as one batch, and return its table."""
+        """Hand the job each delivery in turn, which it processes as one batch, and return its table."""
         spark, waiting = self.rows.sparkSession, join(self.folder, "waiting")
         numbers = {int(name.removeprefix(f"{_DELIVERY}=")): name for name in filesystem.list_names(spark, waiting)}
-        for number, name in sorted(numbers.items()):
-            filesystem.publish(spark, join(waiting, name), join(self.inbox, str(number)))
-            job.catch_up()
+        with job.running(processingTime="0 seconds") as queries:
+            for number, name in sorted(numbers.items()):
+                filesystem.publish(spark, join(waiting, name), join(self.inbox, str(number)))
+                for query in queries:
+                    query.processAllAvailable()
         return job.read()
 
 

@@ -1,19 +1,19 @@
 """Hand the batches of a stream to a table that recognises a batch it has seen."""
 
 import json
-from collections import deque
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowwarden.sources import filesystem
 from flowwarden.sources.batch_log import Batch
-from flowwarden.workspace import cached
+from flowwarden.sources.tables import write_table
 
+Store = Callable[[DataFrame, Batch], None]
 _POLL_SECONDS = 1
 
 
@@ -23,40 +23,60 @@ class StreamingJob(NamedTuple):
     writers: list[DataStreamWriter]
     read: Callable[[], DataFrame]
 
+    @contextmanager
+    def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        """Resume the streams from their checkpoints, and stop them at the end of the ``with`` block."""
+        with ExitStack() as started:
+            queries = []
+            for writer in self.writers:
+                queries.append(writer.trigger(**trigger).start())
+                started.callback(queries[-1].stop)
+            yield queries
+
     def catch_up(self) -> None:
-        """Resume from the checkpoint, process all input that is there now, and stop."""
+        """Process all input that is there now, and stop."""
         self._run(availableNow=True)
 
     def follow(self) -> None:
-        """Resume from the checkpoint and process input as it arrives, until interrupted or a stream fails."""
+        """Process input as it arrives, until interrupted or a stream fails."""
         self._run(processingTime=f"{_POLL_SECONDS} seconds")
 
     def _run(self, **trigger) -> None:
-        with ExitStack() as running:
-            queries = deque()
-            for writer in self.writers:
-                queries.append(writer.trigger(**trigger).start())
-                running.callback(queries[-1].stop)
+        with self.running(**trigger) as queries:
             while queries:
-                query = queries.popleft()
-                if not query.awaitTermination(_POLL_SECONDS):
-                    queries.append(query)
+                queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+
+
+def for_each_batch(stream: DataFrame, store: Store, checkpoint_dir: str) -> DataStreamWriter:
+    """A writer that calls ``store`` for every batch with rows, for a stream that keeps no state."""
 
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        if not rows.isEmpty():
+            store(rows, batch)
 
-def for_each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, Batch], None], checkpoint_dir: str, output_mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls ``store`` for every batch with rows."""
+    return _writer(stream, deliver, checkpoint_dir)
 
+
+def for_each_result(stream: DataFrame, store: Store, checkpoint_dir: str, output_mode: str) -> DataStreamWriter:
+    """Like ``for_each_batch``, for a stream that aggregates.
+
+    Each batch's result is written down first. So scoring and state update run exactly once, whether ``store``
+    reads the rows several times, loses an executor meanwhile, or skips them.
+    """
+
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        with filesystem.OwnFolder(rows.sparkSession, checkpoint_dir, "_result") as folder:
+            if not (result := write_table(rows, folder)).isEmpty():
+                store(result, batch)
+
+    return _writer(stream, deliver, checkpoint_dir).outputMode(output_mode)
+
+
+def _writer(stream: DataFrame, deliver: Store, checkpoint_dir: str) -> DataStreamWriter:
     @cache
     def query_id() -> str:
         # It outlives restarts, but not the checkpoint: a stream begun anew is not mistaken for a repetition.
         return json.loads(filesystem.read_text(stream.sparkSession, filesystem.join(checkpoint_dir, "metadata")))["id"]
 
-    def deliver(rows: DataFrame, number: int) -> None:
-        # Counting runs every partition once, which commits its state even if ``store`` then skips the batch.
-        with cached(rows):
-            if rows.count():
-                store(rows, Batch(query_id(), number))
-
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(deliver)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
+    return writer.foreachBatch(lambda rows, number: deliver(rows, Batch(query_id(), number)))

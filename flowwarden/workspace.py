@@ -1,7 +1,6 @@
 """Where jobs keep intermediate data and results, so that losing an executor loses neither."""
 
 import logging
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,11 +17,6 @@ from flowwarden.sources.tables import write_table
 _log = logging.getLogger(__name__)
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where all tasks share one JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
