@@ -68,7 +68,8 @@ def _totals() -> list[Column]:
 
 def hourly_totals(alerts: DataFrame) -> DataFrame:
     """Alerts, flows and packets per hour and attack."""
-    return alerts.groupBy(period_start("window_start", HOUR_SECONDS).alias("hour_start"), "rule_attack_name").agg(*_totals())
+    hour_start = period_start("window_start", HOUR_SECONDS).alias("hour_start")
+    return alerts.groupBy(hour_start, "rule_attack_name").agg(*_totals())
 
 
 def rollup(alerts: DataFrame) -> DataFrame:

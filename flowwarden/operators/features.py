@@ -1,6 +1,5 @@
 """Statistics of the model's input: its health, its scaling and its drift."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector

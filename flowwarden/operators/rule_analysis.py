@@ -21,7 +21,9 @@ def threshold_sweep(
     """Alerts, false alerts and missed hostile windows when one threshold at a time is scaled, in one pass."""
     defaults = asdict(thresholds)
     trials = [
-        (name, percent, math.ceil(default * percent / 100)) for name, default in defaults.items() for percent in percents
+        (name, percent, math.ceil(default * percent / 100))
+        for name, default in defaults.items()
+        for percent in percents
     ]
     names = ("setting_name", "percent_of_default", "threshold")
     each_trial = F.inline(F.array(*(F.struct(*map(F.lit, trial)) for trial in trials))).alias(*names)
@@ -54,7 +56,8 @@ def rule_overlap(alerts: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Per winning rule, the alerts in which each rule holds, whether or not a higher priority masks it."""
     holding = F.array_compact(F.array(*(F.when(rule.holds(thresholds), rule.name) for rule in rules.RULES)))
     return (
-        alerts.select(F.col("rule_attack_name").alias("winning_rule"), F.explode(holding).alias("matching_rule"), "flow_count")
+        alerts.withColumnRenamed("rule_attack_name", "winning_rule")
+        .withColumn("matching_rule", F.explode(holding))
         .groupBy("winning_rule", "matching_rule", (F.col("winning_rule") != F.col("matching_rule")).alias("masked"))
         .agg(F.count("*").alias("window_count"), F.sum("flow_count").alias("flow_count"))
     )

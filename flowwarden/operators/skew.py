@@ -76,15 +76,15 @@ def number_rows(
     ``count_as`` names a further column for the size of the whole group.
     """
     pieces = _in_ranges(rows, [*keys, *order], ranges).withColumn("_group", F.struct(F.lit(0), *keys))
-    group = Window.partitionBy("_group").orderBy("_range")
+    group = Window.partitionBy("_group")
     # Only the first and the last group of a range can reach beyond it: two rows per range are broadcast at most.
     split_groups = (
         pieces.groupBy("_range", "_group")
         .agg(F.count("*").alias("_here"))
         .withColumns(
             {
-                "_before": F.sum("_here").over(group.rowsBetween(Window.unboundedPreceding, -1)),
-                "_overall": F.sum("_here").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "_before": F.sum("_here").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+                "_overall": F.sum("_here").over(group),
             }
         )
         .where(F.col("_overall") > F.col("_here"))

@@ -6,7 +6,7 @@ from flowwarden import conversion
 from flowwarden.operators import captures
 from flowwarden.operators.csv_files import file_sizes
 from flowwarden.settings import DEFAULTS, Settings
-from flowwarden.sources.pcap import decode_packets
+from flowwarden.sources.pcap import decode_packets, frame_outcomes
 from flowwarden.sources.ring import CaptureRing
 from flowwarden.sources.tables import read_table, write_table
 from flowwarden.workspace import lasting_folder, run_folder
@@ -31,6 +31,11 @@ def capture_decode_packets(spark: SparkSession, data_dir: str, settings: Setting
     return write_table(packets, run_folder(spark, "decoded_packets", settings.output_dir))
 
 
+def capture_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the captured frames that never become flows, by hour and reason, to show what the detector cannot see."""
+    return frame_outcomes(read_table(spark, data_dir, "capture_files", spread=True))
+
+
 def pending_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the captures whose CSV file is missing or empty, newest first."""
     csv_sizes = file_sizes(read_table(spark, data_dir, "csv_files"))

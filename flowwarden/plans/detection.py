@@ -23,7 +23,8 @@ def _judgeable(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def window_measures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count flows, packets, ports, services and labels for each window and host pair of the labelled flows."""
-    return windows.window_measures(timed(read_table(spark, data_dir, "labeled_flows")), settings.window_seconds, "label")
+    flows = timed(read_table(spark, data_dir, "labeled_flows"))
+    return windows.window_measures(flows, settings.window_seconds, "label")
 
 
 def rule_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

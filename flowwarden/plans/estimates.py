@@ -14,7 +14,8 @@ from flowwarden.workspace import run_folder
 
 def approx_window_ports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the distinct ports per window and host pair as the live detector does, and flag port scans."""
-    windows = rate_measures(timed(read_table(spark, data_dir, "flows")), settings.window_seconds, approximate_ports=True)
+    flows = timed(read_table(spark, data_dir, "flows"))
+    windows = rate_measures(flows, settings.window_seconds, approximate_ports=True)
     is_port_scan = rules.PORT_SCAN.holds(settings.thresholds).alias("is_port_scan")
     return windows.select(*ALERT_KEY, "flow_count", "unique_dst_ports", is_port_scan)
 

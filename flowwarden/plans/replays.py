@@ -77,7 +77,8 @@ def stream_alert_updates(
 
 def stream_alert_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one up-to-date alert per window and host pair while the labelled flows stream in."""
-    flows, path = read_table(spark, data_dir, "labeled_flows"), run_folder(spark, "upserted_alerts", settings.output_dir)
+    flows = read_table(spark, data_dir, "labeled_flows")
+    path = run_folder(spark, "upserted_alerts", settings.output_dir)
     with replaying(flows, in_equal_parts(flows, F.col("record_id")), [*_RATE_COLUMNS, "protocol", "label"]) as replay:
         stream = timed(addressed(replay.stream()))
         return replay.run(alerts.current_alerts(stream, path, replay.checkpoint_dir, settings, vote="label"))

@@ -10,7 +10,8 @@ WITH RECURSIVE links AS (
 ), members AS (
     SELECT host_ip, min(origin) AS campaign_id FROM reached GROUP BY host_ip
 ), roles AS (
-    SELECT host_ip, CASE WHEN bool_and(attacks) THEN 'attacker' WHEN bool_or(attacks) THEN 'both' ELSE 'target' END AS host_role
+    SELECT host_ip,
+        CASE WHEN bool_and(attacks) THEN 'attacker' WHEN bool_or(attacks) THEN 'both' ELSE 'target' END AS host_role
     FROM links
     GROUP BY host_ip
 ), alerts AS (

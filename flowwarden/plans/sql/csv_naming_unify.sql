@@ -15,9 +15,11 @@ WITH chosen AS (
         (SELECT list(feature_name ORDER BY feature_no) FROM {{feature_names}}) AS wanted
     FROM named
     WHERE file_name IN (
-        SELECT file_name FROM chosen WHERE plain_name IN ('timestamp', 'src_ip', 'dst_ip') GROUP BY ALL HAVING count(*) = 3
+        SELECT file_name FROM chosen WHERE plain_name IN ('timestamp', 'src_ip', 'dst_ip')
+        GROUP BY ALL HAVING count(*) = 3
     )
     GROUP BY file_name, line_no
 )
-SELECT file_name, line_no, ts, src_ip, dst_ip, list_transform(wanted, lambda name: coalesce(numbers[name], 0)) AS features
+SELECT file_name, line_no, ts, src_ip, dst_ip,
+    list_transform(wanted, lambda name: coalesce(numbers[name], 0)) AS features
 FROM {{timed_flows}}

@@ -19,7 +19,8 @@ WITH addresses AS (
         END AS kind
     FROM hexadecimal
 )
-SELECT flow_id, src.kind AS src_kind, dst.kind AS dst_kind, NOT (src.kind LIKE 'ipv_' AND dst.kind LIKE 'ipv_') AS quarantined
+SELECT flow_id, src.kind AS src_kind, dst.kind AS dst_kind,
+    NOT (src.kind LIKE 'ipv_' AND dst.kind LIKE 'ipv_') AS quarantined
 FROM flows
 JOIN kinds AS src ON src.address IS NOT DISTINCT FROM src_ip
 JOIN kinds AS dst ON dst.address IS NOT DISTINCT FROM dst_ip

@@ -10,16 +10,17 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.functions.times import MICROS, from_epoch_micros
+from flowwarden.functions.times import HOUR_SECONDS, MICROS, from_epoch_micros, period_start
 from flowwarden.functions.traffic import TCP, is_tcp_or_udp
 from flowwarden.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MAGIC, _ETHERNET_LINK, _IPV4_ETHER_TYPE = 0xA1B2C3D4, 1, 0x0800
+_MAGIC, _ETHERNET_LINK = 0xA1B2C3D4, 1
+_IPV4_ETHER_TYPE, _IPV6_ETHER_TYPE, _VLAN_ETHER_TYPES = 0x0800, 0x86DD, (0x8100, 0x88A8)
 _FILE_HEADER_BYTES, _RECORD_HEADER_BYTES = 24, 16
 _ETHERNET_BYTES, _IPV4_BYTES, _TCP_BYTES, _UDP_BYTES = 14, 20, 20, 8
 _FRAMES_PER_BATCH = 65_536
@@ -93,32 +94,54 @@ def _dotted(address: str) -> Column:
     return F.concat_ws(".", *(F.shiftright(address, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0)))
 
 
+def _frames(captures: DataFrame) -> DataFrame:
+    """The raw fields of every frame, with the reason why it is ``skipped``: null if it is a packet."""
+    ether_type, captured, ip_bytes = F.col("ether_type"), F.col("captured"), F.col("ip_bytes")
+    transport_bytes = F.when(F.col("protocol") == TCP, _TCP_BYTES).otherwise(_UDP_BYTES)
+    skipped = (
+        F.when(captured < _ETHERNET_BYTES, "cut_short")
+        .when(ether_type.isin(*_VLAN_ETHER_TYPES), "vlan")
+        .when(ether_type == _IPV6_ETHER_TYPE, "ipv6")
+        .when(ether_type != _IPV4_ETHER_TYPE, "not_ip")
+        .when(captured < _ETHERNET_BYTES + _IPV4_BYTES, "cut_short")
+        .when((F.shiftright("version_and_words", 4) != 4) | (ip_bytes < _IPV4_BYTES), "malformed")
+        .when(~is_tcp_or_udp(), "other_protocol")
+        .when(F.col("fragment").bitwiseAND(0x1FFF) != 0, "later_fragment")
+        .when(captured < _ETHERNET_BYTES + ip_bytes + transport_bytes, "cut_short")
+    )
+    return (
+        captures.where(is_capture(F.col("content")))
+        .select("file_name", "content")
+        .mapInArrow(_raw_frames, ", ".join(["file_name string", *(f"{name} long" for name in _FIELDS)]))
+        .withColumn("ip_bytes", 4 * F.col("version_and_words").bitwiseAND(15))
+        .withColumns({"ts": from_epoch_micros(F.col("seconds") * MICROS + F.col("micros")), "skipped": skipped})
+    )
+
+
+def frame_outcomes(captures: DataFrame) -> DataFrame:
+    """Per hour, how many frames are ``decoded``, and how many are skipped for each reason."""
+    return (
+        _frames(captures)
+        .withColumns({"hour_start": period_start("ts", HOUR_SECONDS), "outcome": F.nvl("skipped", F.lit("decoded"))})
+        .groupBy("hour_start", "outcome")
+        .agg(F.count("*").alias("frame_count"), F.count_distinct("file_name").alias("file_count"))
+        .withColumn("frame_share", F.col("frame_count") / F.sum("frame_count").over(Window.partitionBy("hour_start")))
+    )
+
+
 def decode_packets(captures: DataFrame) -> DataFrame:
     """One row per untagged IPv4 frame that holds the start of a TCP or UDP packet with its fixed header.
 
     ``captures`` has a ``file_name`` and a binary ``content``. Files that are no captures give no rows.
     ``frame_no`` counts all records of a file, and ``length`` is the declared size, not the captured one.
     """
-    frames = (
-        captures.where(is_capture(F.col("content")))
-        .select("file_name", "content")
-        .mapInArrow(_raw_frames, ", ".join(["file_name string", *(f"{name} long" for name in _FIELDS)]))
-    )
     is_tcp = F.col("protocol") == TCP
-    ip_bytes = 4 * F.col("version_and_words").bitwiseAND(15)
-    header_len = ip_bytes + F.when(is_tcp, 4 * F.shiftright("tcp_words", 4)).otherwise(_UDP_BYTES)
-    packets = frames.where(
-        (F.col("ether_type") == _IPV4_ETHER_TYPE)
-        & (F.shiftright("version_and_words", 4) == 4)
-        & (ip_bytes >= _IPV4_BYTES)
-        & is_tcp_or_udp()
-        & (F.col("fragment").bitwiseAND(0x1FFF) == 0)
-        & (F.col("captured") >= _ETHERNET_BYTES + ip_bytes + F.when(is_tcp, _TCP_BYTES).otherwise(_UDP_BYTES))
-    )
+    header_len = F.col("ip_bytes") + F.when(is_tcp, 4 * F.shiftright("tcp_words", 4)).otherwise(_UDP_BYTES)
+    packets = _frames(captures).where(F.col("skipped").isNull())
     return packets.select(
         "file_name",
         F.col("frame_no").cast("int"),
-        from_epoch_micros(F.col("seconds") * MICROS + F.col("micros")).alias("ts"),
+        "ts",
         _dotted("source").alias("src_ip"),
         F.col("src_port").cast("int"),
         _dotted("destination").alias("dst_ip"),

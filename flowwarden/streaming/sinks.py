@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowwarden.session import LARGE_STATE_OPTIONS, runs_in_one_process, set_defaults
 from flowwarden.sources import filesystem
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.tables import write_table
@@ -61,8 +62,10 @@ def for_each_result(stream: DataFrame, store: Store, checkpoint_dir: str, output
     """Like ``for_each_batch``, for a stream that aggregates.
 
     Each batch's result is written down first. So scoring and state update run exactly once, whether ``store``
-    reads the rows several times, loses an executor meanwhile, or skips them.
+    reads the rows several times, loses an executor meanwhile, or skips them. On a cluster, state is kept on disk.
     """
+    if not runs_in_one_process(stream.sparkSession):
+        set_defaults(stream.sparkSession, LARGE_STATE_OPTIONS)
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
         with filesystem.OwnFolder(rows.sparkSession, checkpoint_dir, "_result") as folder:

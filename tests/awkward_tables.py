@@ -127,7 +127,8 @@ def _traffic(random: Random) -> Iterator[dict]:
 
 
 def _time_text(random: Random, ts: datetime) -> str:
-    layouts = [str(ts), f" {ts.isoformat()}Z ", f"{ts + timedelta(hours=5.5)}+05:30", f"{ts - timedelta(hours=0.5)}-00:30"]
+    east, west = ts + timedelta(hours=5.5), ts - timedelta(hours=0.5)
+    layouts = [str(ts), f" {ts.isoformat()}Z ", f"{east}+05:30", f"{west}-00:30"]
     return random.choice(layouts if ts.microsecond else [*layouts, f"{ts:%d/%m/%Y %H:%M:%S}"])
 
 
@@ -177,7 +178,8 @@ def _alert_log(random: Random) -> list[dict]:
 
 
 def _csv_contents(random: Random) -> dict[str, str | None]:
-    junk = ["", "2.0", "+7", "007", "1e3", ".5", "5.", "NaN", "-Infinity", "inf", " 1", "1d", '"', "٣", str(2**31), "9" * 20]
+    junk = ["", "2.0", "+7", "007", "1e3", ".5", "5.", "NaN", "-Infinity", "inf", " 1", "1d", '"', "٣"]
+    junk += [str(2**31), "9" * 20]
 
     def line(names: list[str], **given: str) -> str:
         usual = {"src_ip": ATTACKER, "dst_ip": DEVICE, "timestamp": _time_text(random, at(random.randrange(20)))}

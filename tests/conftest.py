@@ -13,12 +13,14 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "6g",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with summer time, so that any dependence on the zone shows.

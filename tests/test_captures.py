@@ -1,18 +1,24 @@
 """Decoding, converting and retaining captures, against a decoder that goes frame by frame."""
 
 import csv
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from flowwarden import conversion
-from flowwarden.plans.captures import capture_decode_packets, convert_all_captures, convert_latest_capture
+from flowwarden.plans.captures import (
+    capture_decode_packets,
+    capture_frame_audit,
+    convert_all_captures,
+    convert_latest_capture,
+)
 from flowwarden.plans.replays import stream_capture_conversion
 from flowwarden.schema import RECORD_COLUMNS
 from flowwarden.settings import Settings
 from flowwarden.sources.folders import read_folder, write_named_files
-from flowwarden.sources.pcap import decode_packets
+from flowwarden.sources.pcap import decode_packets, frame_outcomes
 from flowwarden.sources.ring import CaptureRing
 from tests import pcap_files
 from tests.support import ATTACKER, BROKER, DEVICE, assert_same_rows, at, read_records, rows, table
@@ -63,8 +69,35 @@ def test_decoding(spark, data_dir):
     assert_same_rows(capture_decode_packets(spark, data_dir), expected)
 
 
+def test_audit_counts_as_decoded_what_is_decoded(spark, sample_dir):
+    files = read_records(sample_dir, "capture_files")
+    packets = (packet for file in files for packet in pcap_files.decode(file["content"]))
+    hours = Counter(packet["ts"].replace(minute=0, second=0, microsecond=0) for packet in packets)
+    decoded = capture_frame_audit(spark, sample_dir).where("outcome = 'decoded'")
+    assert_same_rows(rows(decoded, "hour_start", "frame_count"), hours.items())
+
+
+def test_audit_gives_each_skipped_frame_its_reason(spark):
+    ends = (ATTACKER, 1), (DEVICE, 2)
+    frames = {
+        "decoded": [PROBE],
+        "vlan": [pcap_files.frame(*ends, ether_type=0x8100)],
+        "ipv6": [pcap_files.frame(*ends, ether_type=0x86DD)],
+        "not_ip": [pcap_files.frame(*ends, ether_type=0x0806)],
+        "malformed": [PROBE[:14] + first_byte + PROBE[15:] for first_byte in (b"\x44", b"\x65")],
+        "other_protocol": [pcap_files.frame(*ends, protocol=1)],
+        "later_fragment": [pcap_files.frame(*ends, fragment=1)],
+        "cut_short": [PROBE[:13], PROBE[:33], PROBE[:53]],
+    }
+    content = pcap_files.capture(*((at(600), frame) for some in frames.values() for frame in some))
+    files = table(spark, "capture_files", [{"file_name": name, "content": content} for name in "ab"])
+    expected = [(at(600), outcome, 2 * len(some), 2, len(some) / 11) for outcome, some in frames.items()]
+    assert_same_rows(frame_outcomes(files), expected)
+
+
 def test_frames_of_a_long_capture_are_numbered_throughout(spark):
-    files = table(spark, "capture_files", [{"file_name": "a", "content": pcap_files.capture(*[(at(0), PROBE)] * 70_000)}])
+    content = pcap_files.capture(*[(at(0), PROBE)] * 70_000)
+    files = table(spark, "capture_files", [{"file_name": "long.pcap", "content": content}])
     assert rows(decode_packets(files).selectExpr("count(DISTINCT frame_no)", "max(frame_no)")) == [(70_000, 70_000)]
 
 
@@ -97,7 +130,8 @@ def test_latest_capture_is_converted_once(spark, sample_dir, tmp_path):
     csv_name, newest = max(sorted(captures_of(sample_dir).items()), key=lambda named: named[1]["modified_at"])
     settings, output = Settings(output_dir=str(tmp_path)), tmp_path / "csv" / csv_name
     flows = expected_flows(newest["content"])
-    assert_same_rows(convert_latest_capture(spark, sample_dir, settings), [(newest["file_name"], *flow) for flow in flows])
+    expected = [(newest["file_name"], *flow) for flow in flows]
+    assert_same_rows(convert_latest_capture(spark, sample_dir, settings), expected)
     assert_same_rows(written_flows(output), flows)
 
     written_at = output.stat().st_mtime_ns
@@ -147,5 +181,5 @@ def test_ring_keeps_the_newest_chunks_and_nothing_older(spark, tmp_path):
     assert_same_rows(rows(ring.read(), "chunk_start", "packet_id"), [(at(30), 31), (at(30), 59), (at(180), 200)])
     ring.add(packets(1, 209, 300).union(packets(400, dst_ip=BROKER)).union(packets(500, protocol=1)))
     assert_same_rows(rows(ring.read(), "packet_id"), [(200,), (209,), (300,)])
-    assert sorted(path.name for path in tmp_path.glob("*/chunk=*")) == ["chunk=20250308T235300", "chunk=20250308T235500"]
+    assert {path.name for path in tmp_path.glob("*/chunk=*")} == {"chunk=20250308T235300", "chunk=20250308T235500"}
     assert (tmp_path / "unrelated").exists()

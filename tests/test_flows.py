@@ -50,7 +50,12 @@ def test_features_of_a_known_conversation(spark):
 
 @pytest.mark.parametrize(
     ("name", "timeout"),
-    [("packet_flow_records", 1), ("packet_flow_records", 60), ("packet_flow_assembly", 4000), ("stream_packet_flows", 5)],
+    [
+        ("packet_flow_records", 1),
+        ("packet_flow_records", 60),
+        ("packet_flow_assembly", 4000),
+        ("stream_packet_flows", 5),
+    ],
 )
 def test_other_timeouts(spark, tmp_path, name, timeout):
     data_dir = write_tables(tmp_path, packets=awkward_tables.build(seed=timeout + 1)["packets"])

@@ -41,7 +41,8 @@ def test_periods_start_inclusive_and_round_down_before_1970(spark):
 
 def test_times_survive_the_trip_through_instants_even_when_clocks_change(spark):
     moments = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30), datetime(9999, 12, 31, 0, 0, 0, 999_999)]
-    check(spark, lambda time: times.from_instant(times.to_instant(time)), {each: each for each in moments}, "timestamp_ntz")
+    unchanged = {moment: moment for moment in moments}
+    check(spark, lambda time: times.from_instant(times.to_instant(time)), unchanged, "timestamp_ntz")
 
 
 def test_time_literal_converts_a_zone(spark):
@@ -76,7 +77,8 @@ def test_lines_end_in_lf_or_crlf(spark):
 
 def test_cells_must_fit_their_type_exactly(spark):
     integers = {"+7": 7, "007": 7, "-2147483648": -(2**31)} | dict.fromkeys(["2147483648", "2.0", " 1", "1\n", "٣", ""])
-    doubles = {"1e3": 1000.0, ".5": 0.5, "5.": 5.0, "-Infinity": -math.inf} | dict.fromkeys(["inf", "1d", "0x1", ".", "1e"])
+    doubles = {"1e3": 1000.0, ".5": 0.5, "5.": 5.0, "-Infinity": -math.inf}
+    doubles |= dict.fromkeys(["inf", "1d", "0x1", ".", "1e"])
     check(spark, lambda cell: typed_cell(cell, IntegerType()), integers)
     check(spark, lambda cell: typed_cell(cell, DoubleType()), doubles)
 

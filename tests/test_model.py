@@ -86,7 +86,10 @@ def test_saved_model_holds_numbering_features_scaling_and_forest(classifier, spl
 def test_confusion_matrix(spark, sample_dir, predictions):
     pairs = Counter((row.label, row.predicted_label) for row in predictions)
     totals = Counter(row.label for row in predictions)
-    expected = [(*pair, pairs[pair], totals[pair[0]], pairs[pair] / (totals[pair[0]] or 1)) for pair in product(CLASSES, CLASSES)]
+    expected = [
+        (actual, predicted, pairs[actual, predicted], totals[actual], pairs[actual, predicted] / (totals[actual] or 1))
+        for actual, predicted in product(CLASSES, CLASSES)
+    ]
     assert_same_rows(model.model_confusion_matrix(spark, sample_dir), expected)
 
 
@@ -244,9 +247,9 @@ def test_backfill_replaces_the_days_it_covers_and_no_others(spark, trained, tmp_
         flow = {"src_ip": ATTACKER, "dst_ip": DEVICE}
         flows = [flow | {"timestamp": str(at(days=day)), "tot_fwd_pkts": 1000 + day + len(days)} for day in days]
         data_dir = write_tables(tmp_path / str(dos_pkts), flows=flows, device_settings=[{"device_ip": DEVICE}])
-        detection.detection_backfill(spark, data_dir, replace(settings, thresholds=Thresholds(dos_pkts=dos_pkts, hb_votes=9)))
+        thresholds = Thresholds(dos_pkts=dos_pkts, hb_votes=9)
+        detection.detection_backfill(spark, data_dir, replace(trained, output_dir=str(tmp_path), thresholds=thresholds))
 
-    settings = replace(trained, output_dir=str(tmp_path))
     backfill([0, 1, 2], dos_pkts=1000)
     backfill([1, 2], dos_pkts=1004)
     stored = VersionedTable(spark, str(tmp_path / "backfilled_alerts"), ALERT_SCHEMA, "window_start")
@@ -264,6 +267,7 @@ def test_whole_chain_equals_its_steps_done_apart(spark, sample_dir, classifier,
     unmarked = ", ".join(f"split_part({end}, '/', 1) AS {end}" for end in ("src_ip", "dst_ip"))
     statement = f"SELECT * REPLACE ({unmarked}) FROM {{{{packet_flow_records}}}}"
     flows = run_sql(write_tables(tmp_path / "packets", packets=packets), statement).to_pylist()
-    expected = run_sql(with_predicted_labels(spark, classifier, flows, sample_dir, tmp_path), sql.statement("rule_alerts"))
+    predicted = with_predicted_labels(spark, classifier, flows, sample_dir, tmp_path)
+    expected = run_sql(predicted, sql.statement("rule_alerts"))
     assert expected.num_rows > 0
     assert_same_rows(detection.captures_to_model_alerts(spark, sample_dir, trained), expected)

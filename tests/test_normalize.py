@@ -29,7 +29,8 @@ def test_cwr_flag_feeds_the_model_only_on_request(spark, cwr_as_cwe, expected):
 
 
 def test_cleaning_fills_gaps_but_keeps_infinities(spark):
-    flows = spark.createDataFrame([(None, math.nan, -math.inf, "1.5", "junk")], "a int, b double, c double, d string, e string")
+    values = None, math.nan, -math.inf, "1.5", "junk"
+    flows = spark.createDataFrame([values], "a int, b double, c double, d string, e string")
     assert rows(flows.select(normalize.feature_columns(flows, "abcdef"))) == [(0.0, 0.0, -math.inf, 1.5, 0.0, 0.0)]
 
 
@@ -54,8 +55,10 @@ def test_csv_folder_is_read_by_position(spark, tmp_path, dialect, strict_types,
     folder.mkdir()
     (folder / "a.csv").write_text("any,header,at,all\r\n08/03/2025 10:00:00, a ,1.5,6\r\njunk,b\r\n")
     (folder / "empty.csv").touch()
-    save_schema(spark, StructType.fromDDL("Timestamp timestamp, `Src IP` string, `Idle Max` int, Protocol int"), schema_path)
-    flows = read_flows(spark, Settings(csv_dir=str(folder), schema_path=schema_path, csv_dialect=dialect, strict_types=strict_types))
+    schema = StructType.fromDDL("Timestamp timestamp, `Src IP` string, `Idle Max` int, Protocol int")
+    save_schema(spark, schema, schema_path)
+    settings = Settings(csv_dir=str(folder), schema_path=schema_path, csv_dialect=dialect, strict_types=strict_types)
+    flows = read_flows(spark, settings)
     assert flows.columns == ["timestamp", "src_ip", "idle_max", "protocol"]
     assert_same_rows(flows, [("08/03/2025 10:00:00", " a ", idle_max, 6), ("junk", "b", None, None)])
 
@@ -70,7 +73,8 @@ def test_csv_folder_is_read_by_position(spark, tmp_path, dialect, strict_types,
 )
 def test_dialects_differ_in_quotes_and_line_ends(spark, tmp_path, dialect, text, expected):
     (tmp_path / "a.csv").write_text(text)
-    settings = Settings(csv_dir=str(tmp_path), schema_path=f"{tmp_path}/_schema", csv_dialect=dialect, strict_types=True)
+    paths = {"csv_dir": str(tmp_path), "schema_path": str(tmp_path / "_schema")}
+    settings = Settings(**paths, csv_dialect=dialect, strict_types=True)
     save_schema(spark, StructType.fromDDL("src_ip string, protocol int"), settings.schema_path)
     assert rows(read_flows(spark, settings)) == expected
 
@@ -112,5 +116,6 @@ def test_typed_load_agrees_with_reading_line_by_line(spark, data_dir):
 def test_quarantine_splits_the_flows_without_changing_them(spark, awkward_dir, tmp_path):
     checks = ip_address_quarantine(spark, awkward_dir, Settings(output_dir=str(tmp_path)))
     valid, quarantine = (spark.read.parquet(f"{tmp_path}/address_check/*/{name}") for name in ("valid", "quarantine"))
-    assert_same_rows(rows(quarantine, "flow_id", "src_kind", "dst_kind"), checks.where("quarantined").drop("quarantined"))
-    assert_same_rows(valid.unionByName(quarantine.drop("src_kind", "dst_kind")), read_table(spark, awkward_dir, "flows"))
+    kinds = "src_kind", "dst_kind"
+    assert_same_rows(rows(quarantine, "flow_id", *kinds), checks.where("quarantined").drop("quarantined"))
+    assert_same_rows(valid.unionByName(quarantine.drop(*kinds)), read_table(spark, awkward_dir, "flows"))

@@ -46,15 +46,16 @@ def test_thresholds_can_be_changed(spark):
 
 
 def test_windows_include_their_start_and_count_nulls_as_zero(spark):
-    most = 2**31 - 1
+    most_packets = dict.fromkeys(["tot_fwd_pkts", "tot_bwd_pkts"], 2**31 - 1)
     flows = [
-        {"timestamp": at(0), "dst_port": 443, "protocol": 17, "tot_fwd_pkts": most, "tot_bwd_pkts": most, "label": "Bot"},
+        {"timestamp": at(0), "dst_port": 443, "protocol": 17, "label": "Bot"} | most_packets,
         {"timestamp": at(5), "dst_port": 0, "tot_bwd_pkts": 2, "label": "bot"},
         {"timestamp": at(9.999999)},
         {"timestamp": at(10), "dst_port": 22},
         {"timestamp": None},
     ]
-    first = {"flow_count": 3, "pkt_count": 2**32, "unique_dst_ports": 2, "http_flows": 1, "udp_flows": 1, "bot_votes": 1}
+    first = {"flow_count": 3, "pkt_count": 2**32, "unique_dst_ports": 2}
+    first |= {"http_flows": 1, "udp_flows": 1, "bot_votes": 1}
     second = {"flow_count": 1, "unique_dst_ports": 1, "ssh_flows": 1}
     assert_same_rows(
         window_measures(timed(table(spark, "labeled_flows", flows)), 10, "label"),

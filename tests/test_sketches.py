@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flowwarden.operators import sketches
 from flowwarden.operators.windows import rate_measures
 from flowwarden.plans import estimates
-from flowwarden.schema import ALERT_KEY
 from tests.support import assert_same_rows, rows, run_sql
 
 
@@ -23,8 +22,8 @@ def sweep(spark, size: int, partitions: int):
 
 
 def test_port_estimates_are_exact_while_ports_are_few(spark, data_dir):
-    statement = f"SELECT {', '.join(ALERT_KEY)}, flow_count, unique_dst_ports, unique_dst_ports >= 50"
-    assert_same_rows(estimates.approx_window_ports(spark, data_dir), run_sql(data_dir, statement + " FROM {{rate_measures}}"))
+    statement = "SELECT * EXCLUDE (window_end, pkt_count), unique_dst_ports >= 50 FROM {{rate_measures}}"
+    assert_same_rows(estimates.approx_window_ports(spark, data_dir), run_sql(data_dir, statement))
 
 
 def test_estimate_of_many_ports_is_close_and_ignores_order_and_repeats(spark):
@@ -45,7 +44,8 @@ def test_daily_estimates_are_exact_while_sources_are_few(spark, data_dir):
 
 
 def test_source_seen_in_several_hours_counts_once(spark):
-    day = sketches.combine_summaries(sketches.hourly_summaries(sweep(spark, 120_000, 5)), F.to_date("hour_start")).first()
+    hours = sketches.hourly_summaries(sweep(spark, 120_000, 5))
+    day = sketches.combine_summaries(hours, F.to_date("hour_start")).first()
     assert (day.flow_count, day.active_hours) == (120_000, 4)
     assert (day.source_count, day.port_count) == pytest.approx((30_000, 20_000), rel=0.06)
 
@@ -84,7 +84,9 @@ def test_heavy_sources(spark, data_dir):
 
 
 def test_heavy_sources_stand_out_among_very_many(spark):
-    source = "CASE WHEN id < 2000 THEN 'early' WHEN id < 3599 THEN 'light' WHEN id >= 300000 THEN 'flood' ELSE string(id) END"
+    source = """
+        CASE WHEN id < 2000 THEN 'early' WHEN id < 3599 THEN 'light' WHEN id >= 300000 THEN 'flood' ELSE string(id) END
+    """
     packets = spark.range(400_000, numPartitions=3).selectExpr(f"{source} AS src_ip")
     assert_heavy_sources(sketches.heavy_sources(packets), {"early": 2000, "light": 1599, "flood": 100_000}, 400_000)
 

@@ -23,7 +23,9 @@ from tests.support import ATTACKER, DEVICE, assert_same_rows, at, rows, table
 def skewed(spark):
     """Half of the rows have one key, and long runs of rows have no value."""
     return spark.range(2000).selectExpr(
-        "id", "CASE WHEN id % 2 = 0 THEN 20 WHEN id % 5 > 0 THEN id % 41 END AS key", "if(id % 700 < 90, -id, NULL) AS value"
+        "id",
+        "CASE WHEN id % 2 = 0 THEN 20 WHEN id % 5 > 0 THEN id % 41 END AS key",
+        "if(id % 700 < 90, -id, NULL) AS value",
     )
 
 

@@ -1,33 +1,50 @@
 """Every job whose result SQL can state returns just that: on sample tables, awkward ones and empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowwarden.plans import sql
 from flowwarden.plans.catalog import JOBS
-from tests.support import assert_same_rows, run_sql
-
-STATED = [name for name in JOBS if sql.has_statement(name)]
-
-
-def check(spark, data_dir, name):
-    actual, expected = JOBS[name](spark, data_dir), run_sql(data_dir, sql.statement(name))
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+from tests.support import assert_same_rows, rows, run_sql
+
+NEED_A_FILE = ["flow_schema_inference", "convert_all_captures", "convert_latest_capture"]
+CASES = [
+    (name, tables)
+    for name in filter(sql.has_statement, JOBS)
+    for tables in ("sample", "awkward", "empty")
+    if not (tables == "empty" and name in NEED_A_FILE)
+]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The jobs of the selected cases. They run side by side, since each spends most of its time being planned."""
+
+    def run(name: str, data_dir: str):
+        result = JOBS[name](spark, data_dir)
+        return result.schema.simpleString(), rows(result)
+
+    selected = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(f"{case['tables']}_dir"))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_returns_what_its_statement_says(request, runs, name, tables):
+    expected = run_sql(request.getfixturevalue(f"{tables}_dir"), sql.statement(name))
+    schema, actual = runs[name, tables].result()
+    assert schema == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(actual, expected)
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_statement_says(spark, data_dir, name):
-    assert check(spark, data_dir, name) > 0
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if name != "flow_schema_inference"])
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+    assert actual or tables == "empty"
 
 
-@pytest.mark.parametrize("name", ["flow_schema_inference", "convert_all_captures", "convert_latest_capture"])
+@pytest.mark.parametrize("name", NEED_A_FILE)
 def test_job_that_needs_a_file_says_so(spark, empty_dir, name):
     with pytest.raises(FileNotFoundError, match="folder has no file"):
         JOBS[name](spark, empty_dir)
