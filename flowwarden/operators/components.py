@@ -51,8 +51,12 @@ def _shortcut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _shortcut(links: DataFrame) -> DataFrame:
-    """Link each host straight to the least one that its task's links connect it to."""
-    return links.mapInArrow(_shortcut_batches, "host string, neighbour string").distinct()
+    """Link each host straight to the least one that its task's links connect it to.
+
+    Ranges of addresses bring the hosts of a subnet together, and still split up the links of a hub.
+    """
+    in_ranges = links.repartitionByRange("host", "neighbour")
+    return in_ranges.mapInArrow(_shortcut_batches, "host string, neighbour string").distinct()
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def fit_scaling(flows: DataFrame) -> DataFrame:
     return constant_table(flows.sparkSession, rows, schema)
 
 
+def deviations(scaling: DataFrame) -> list[float]:
+    """The 72 deviations of a fitted scaling, in feature order."""
+    return [deviation for _, deviation in sorted(scaling.select("feature_no", "std_value").collect())]
+
+
 def _values(flows: DataFrame, features: Column) -> DataFrame:
     """One row per flow and feature. Aggregates reduce these to 72 rows per task before anything is shuffled."""
     return flows.select(features.alias("features")).select(F.posexplode_outer("features").alias("position", "value"))
@@ -86,7 +91,8 @@ def drift(training: DataFrame, live: DataFrame) -> DataFrame:
     least = F.lit([summary.least for summary in summaries])[position]
     most = F.lit([summary.most for summary in summaries])[position]
     seen = (
-        _values(live, feature_array(live))
+        _values(live, raw_feature_array(live))
+        .fillna(0.0, ["value"])
         .where(~is_infinite(value))
         .groupBy("position")
         .agg(

@@ -1,6 +1,9 @@
 """Complete jobs over a folder of Parquet tables. Each takes ``(spark, data_dir)`` and returns its result.
 
-Jobs that can be tuned also take ``settings``. Those that write tables put them below ``settings.output_dir``,
-or in a new folder below ``spark.checkpoint.dir`` if that is not set. The README describes the input tables.
+Jobs that can be tuned also take ``settings``. The tables that a job writes lie below ``settings.output_dir``,
+or below ``spark.checkpoint.dir`` if that is not set. Each run gets a new subfolder, which is logged. Only the
+CSV files, the two merged tables and the backfilled alerts are continued from run to run, in ``output_dir``.
+The README describes the input tables.
+
 Where SQL can state what a job returns, ``sql/`` has that statement under the job's name.
 """

@@ -26,7 +26,11 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_store_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append the device's alerts from labelled flows to the alert table, day by day, and read the table back."""
+    """Append the device's alerts from labelled flows to the alert table, day by day, and read the table back.
+
+    The table is created if it is absent, and adds ``id`` and ``inserted_at``. Alerts without a source go to its
+    rejects, and a day that it already holds is skipped.
+    """
     flows = timed(to_device(read_table(spark, data_dir, "labeled_flows"), settings.device_ip))
     alerts = checkpoint(rules.alerts(window_measures(flows, settings.window_seconds, "label"), settings.thresholds))
 
@@ -39,31 +43,47 @@ def alert_store_append(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def latest_alerts(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
-    """Show the most recently stored alerts, to verify that detection is running."""
+    """Show the most recently stored alerts, to verify that detection is running.
+
+    The serial id decides what is recent, so a window that was written several times may appear several times.
+    """
     return alert_log.latest(_log(spark, data_dir), count)
 
 
 def alerts_in_time_range(
     spark: SparkSession, data_dir: str, *, start: str = "2025-03-01", end: str = "2025-03-08"
 ) -> DataFrame:
-    """Fetch the stored alerts whose windows lie between two UTC times in ISO notation."""
+    """Fetch the stored alerts whose windows lie between two UTC times in ISO notation.
+
+    A window must lie wholly within the range. Every row that was written for it is returned.
+    """
     return alert_log.in_time_range(_log(spark, data_dir), datetime.fromisoformat(start), datetime.fromisoformat(end))
 
 
 def alerts_by_attack(spark: SparkSession, data_dir: str, *, attack: str = "PortScan") -> DataFrame:
-    """Fetch all stored alerts of one attack."""
+    """Fetch all stored alerts of one attack.
+
+    Rows stay in the result even if their window was given another verdict later.
+    """
     return alert_log.of_attack(_log(spark, data_dir), attack)
 
 
 def alerts_for_host_pair(
     spark: SparkSession, data_dir: str, *, src_ip: str = "10.0.0.66", dst_ip: str = DEFAULTS.device_ip
 ) -> DataFrame:
-    """Fetch the alert history of one source and destination."""
+    """Fetch the alert history of one source and destination.
+
+    Direction matters, and every row that was written for a window is returned.
+    """
     return alert_log.of_host_pair(_log(spark, data_dir), src_ip, dst_ip)
 
 
 def current_alerts_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the alert log, day by day, into a table with one current alert per window and host pair."""
+    """Merge the alert log, day by day, into a table with one current alert per window and host pair.
+
+    The row with the highest id wins, and ``emission_count`` says how many there were. Keeps ``current_alerts``, and
+    skips days that an earlier run has merged.
+    """
     folder = lasting_folder(spark, "current_alerts", settings.output_dir)
     table = VersionedTable(spark, folder, alert_log.CURRENT_ALERT_SCHEMA, "window_start")
     table.merge_daily(_log(spark, data_dir), "inserted_at", alert_log.merge_current)
@@ -71,48 +91,79 @@ def current_alerts_merge(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def alert_report_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Export the current alerts' totals per day, attack and destination as CSV, with subtotals and a grand total."""
+    """Export the current alerts' totals per day, attack and destination as CSV, with subtotals and a grand total.
+
+    Writes ``alert_report``. ``rollup_level`` counts the columns that a row does not group by, from 0 to 3.
+    """
     report = checkpoint(alert_log.rollup(alert_log.current(_log(spark, data_dir))))
     report.write.csv(run_folder(spark, "alert_report", settings.output_dir), **QUOTED_FORMAT)
     return report
 
 
 def top_attackers_per_target(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """Rank the sources with the most current alerts against each destination."""
+    """Rank the sources with the most current alerts against each destination.
+
+    These are the hosts to block first. Each comes with its flows, its number of attack types and when it was first
+    and last seen.
+    """
     return alert_log.top_attackers(alert_log.current(_log(spark, data_dir)), count)
 
 
 def alert_incidents(spark: SparkSession, data_dir: str, *, gap_seconds: int = 300) -> DataFrame:
-    """Fold runs of current alerts into incidents that an analyst can review as one."""
+    """Fold runs of current alerts into incidents that an analyst can review as one.
+
+    An incident is one attack on one host pair, until it has been quiet for more than ``gap_seconds``.
+    """
     return alert_log.incidents(alert_log.current(_log(spark, data_dir)), gap_seconds)
 
 
 def alert_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the alerts whose verdict changed when their window was judged again."""
+    """Find the alerts whose verdict changed when their window was judged again.
+
+    Anyone who acted on the earlier verdict needs to know. Each change comes with the flows added and the seconds
+    passed since the row before.
+    """
     return alert_log.escalations(_log(spark, data_dir))
 
 
 def alert_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, per day, how long after its window an alert was first stored, and how often it was rewritten."""
+    """Report, per day, how long after its window an alert was first stored, and how often it was rewritten.
+
+    The median, the 95th percentile and the maximum are exact, and show whether the detector keeps up.
+    """
     return alert_log.daily_latency(_log(spark, data_dir))
 
 
 def alert_rejudge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which current alerts would change or vanish under each device's present thresholds."""
+    """Show which current alerts would change or vanish under each device's present thresholds.
+
+    The stored measures are enough for this, so thresholds can be tried without the flows. The log itself stays as
+    it is.
+    """
     devices = read_table(spark, data_dir, "device_settings")
     return alert_log.rejudge(alert_log.current(_log(spark, data_dir)), devices, settings.thresholds)
 
 
 def flows_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each live flow whose source had already raised an alert with that source's most recent one."""
+    """Tag each live flow whose source had already raised an alert with that source's most recent one.
+
+    This is the traffic that blocking on alerts would have stopped. Only alerts stored by the flow's own time count.
+    """
     return alert_log.tag_with_last_alert(timed(read_table(spark, data_dir, "flows")), _log(spark, data_dir))
 
 
 def attack_campaign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the attackers and targets that any chain of alerts links into campaigns."""
+    """Group the attackers and targets that any chain of alerts links into campaigns.
+
+    Returns each host with its role and its campaign's size. A campaign is named after its least address.
+    """
     return campaigns(_log(spark, data_dir))
 
 
 def infiltration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which hosts an intruder could have reached from infiltrated ones, following later flows in time."""
+    """Trace which hosts an intruder could have reached from infiltrated ones, following later flows in time.
+
+    These are the hosts to examine after a breach. Each comes with the earliest time at which it could have been
+    reached.
+    """
     return exposure(_log(spark, data_dir), timed(read_table(spark, data_dir, "flows")))

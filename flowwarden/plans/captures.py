@@ -13,20 +13,32 @@ from flowwarden.workspace import lasting_folder, run_folder
 
 
 def capture_ring_buffer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the newest chunks of the TCP and UDP traffic of the device and its broker, in a folder per chunk."""
+    """Keep the newest chunks of the TCP and UDP traffic of the device and its broker, in a folder per chunk.
+
+    The ring bounds storage while keeping the packets around the latest events. It is written to a new folder below
+    ``capture_ring``, and each retained packet is returned after its ``chunk_start``.
+    """
     ring = CaptureRing(spark, lasting_folder(spark, "capture_ring", settings.output_dir), settings)
     ring.add(read_table(spark, data_dir, "packets"))
     return ring.read()
 
 
 def fleet_capture_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report how much of the wire traffic each protected device's capture would hold."""
+    """Report how much of the wire traffic each protected device's capture would hold.
+
+    Use it to size sensors and storage. Every device gets a row of packets, bytes and non-empty chunks; a shared
+    broker's traffic counts for each of its devices.
+    """
     packets, devices = read_table(spark, data_dir, "packets"), read_table(spark, data_dir, "device_settings")
     return captures.fleet_capture_volumes(packets, devices, settings.chunk_seconds)
 
 
 def capture_decode_packets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Decode the capture files into a table of TCP and UDP packet headers."""
+    """Decode the capture files into a table of TCP and UDP packet headers.
+
+    Writes ``decoded_packets``, with a row per file and frame. Files that are no captures are passed over, and a
+    torn one is read as far as it is whole.
+    """
     packets = decode_packets(read_table(spark, data_dir, "capture_files", spread=True))
     return write_table(packets, run_folder(spark, "decoded_packets", settings.output_dir))
 
@@ -37,19 +49,31 @@ def capture_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the captures whose CSV file is missing or empty, newest first."""
+    """List the captures whose CSV file is missing or empty, newest first.
+
+    This is the backlog of the conversion. ``reason`` says which of the two is the case, and ``queue_no`` is the
+    capture's place in line.
+    """
     csv_sizes = file_sizes(read_table(spark, data_dir, "csv_files"))
     return captures.conversion_queue(read_table(spark, data_dir, "capture_files"), csv_sizes)
 
 
 def convert_all_captures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Convert every capture into a flow CSV file, going on after failed and empty ones; report each outcome."""
+    """Convert every capture into a flow CSV file, going on after failed and empty ones; report each outcome.
+
+    Writes a file of complete flow records per capture to ``csv``, whether or not it was converted before. The
+    report has the flows, packets and bytes of each.
+    """
     files = read_table(spark, data_dir, "capture_files", spread=True)
     return conversion.convert_all(files, lasting_folder(spark, "csv", settings.output_dir))
 
 
 def convert_latest_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Convert the newest capture into a flow CSV file and return its flows, unless that file exists already."""
+    """Convert the newest capture into a flow CSV file and return its flows, unless that file exists already.
+
+    Meant to be called again and again: once the file is there, it writes and returns nothing. If the newest capture
+    is broken, no older one stands in.
+    """
     return conversion.convert_latest(
         read_table(spark, data_dir, "capture_files"),
         lasting_folder(spark, "csv", settings.output_dir),

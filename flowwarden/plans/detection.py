@@ -22,24 +22,39 @@ def _judgeable(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def window_measures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count flows, packets, ports, services and labels for each window and host pair of the labelled flows."""
+    """Count flows, packets, ports, services and labels for each window and host pair of the labelled flows.
+
+    These are the 13 measures that the rules judge and an alert stores. A null address is a host of its own, and a
+    null port is port 0.
+    """
     flows = timed(read_table(spark, data_dir, "labeled_flows"))
     return windows.window_measures(flows, settings.window_seconds, "label")
 
 
 def rule_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply the rules with true labels as votes, giving the alerts that a perfect classifier would raise."""
+    """Apply the rules with true labels as votes, giving the alerts that a perfect classifier would raise.
+
+    The first rule that holds names a window and host pair's alert. The result has the columns of the alert table,
+    for every destination.
+    """
     flows = _judgeable(spark, data_dir, "labeled_flows")
     return rules.alerts(windows.window_measures(flows, settings.window_seconds, "label"), settings.thresholds)
 
 
 def rate_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Raise port-scan and flood alerts for every destination of the live flows, without a model."""
+    """Raise port-scan and flood alerts for every destination of the live flows, without a model.
+
+    These two rules need only counts, so the job reads six columns and is the cheapest way to look at a large table.
+    """
     return traffic.rate_alerts(_judgeable(spark, data_dir, "flows"), settings.window_seconds, settings.thresholds)
 
 
 def fleet_rule_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply the rules to the labelled flows of all protected devices, each with its own thresholds."""
+    """Apply the rules to the labelled flows of all protected devices, each with its own thresholds.
+
+    A busy camera and a quiet sensor need different limits. Those that ``device_settings`` leaves null come from the
+    settings.
+    """
     devices = read_table(spark, data_dir, "device_settings")
     flows = to_devices(_judgeable(spark, data_dir, "labeled_flows"), devices)
     measures = windows.window_measures(flows, settings.window_seconds, "label")
@@ -47,52 +62,87 @@ def fleet_rule_alerts(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how alerts, false alerts and misses change when each threshold is halved, doubled or quadrupled."""
+    """Show how alerts, false alerts and misses change when each threshold is halved, doubled or quadrupled.
+
+    One threshold changes at a time. An alert is false if its window holds no attack flow, and a window is missed if
+    it holds one but raises nothing.
+    """
     flows = _judgeable(spark, data_dir, "labeled_flows")
     return rule_analysis.threshold_sweep(flows, settings.window_seconds, settings.thresholds)
 
 
 def rule_overlap_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which rules are hidden by a rule of higher priority that holds in the same window."""
+    """Show which rules are hidden by a rule of higher priority that holds in the same window.
+
+    An alert names only one attack, so counts per attack understate the ``masked`` ones. Returns a row per winning
+    and matching rule.
+    """
     return rule_analysis.rule_overlap(rule_alerts(spark, data_dir, settings), settings.thresholds)
 
 
 def rule_coverage_by_class(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which verdicts the flows of each class end up under, exposing attacks that no rule covers."""
+    """Show which verdicts the flows of each class end up under, exposing attacks that no rule covers.
+
+    Only six classes have a rule of their own. The others are caught by their rate or not at all, which shows as a
+    large share under ``BENIGN``.
+    """
     flows = _judgeable(spark, data_dir, "labeled_flows")
     return rule_analysis.class_coverage(flows, settings.window_seconds, settings.thresholds)
 
 
 def slow_port_scans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find port scans that reach the threshold over an hour, but in none of its windows."""
+    """Find port scans that reach the threshold over an hour, but in none of its windows.
+
+    A scanner that paces itself escapes the port rule. Returns a row per hour and host pair, with the hour's ports
+    and those of its busiest window.
+    """
     flows = _judgeable(spark, data_dir, "flows")
     return traffic.slow_scans(flows, settings.window_seconds, settings.thresholds.portscan_ports)
 
 
 def distributed_flood_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find floods that reach a threshold only when all sources of a destination are added up."""
+    """Find floods that reach a threshold only when all sources of a destination are added up.
+
+    The flood rule judges each source by itself, so a botnet escapes it. Returns a row per window and destination,
+    with its busiest source.
+    """
     flows = _judgeable(spark, data_dir, "flows")
     return traffic.distributed_floods(flows, settings.window_seconds, settings.thresholds)
 
 
 def alert_evidence_flows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the flows behind every port-scan and flood alert, in order, for an analyst to inspect."""
+    """List the flows behind every port-scan and flood alert, in order, for an analyst to inspect.
+
+    Each flow comes with its alert's window and verdict. ``flow_no`` counts an alert's flows by time, however many
+    it has.
+    """
     return traffic.alert_evidence(_judgeable(spark, data_dir, "flows"), settings.window_seconds, settings.thresholds)
 
 
 def flow_lateness_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the flows and alerts lost if windows closed after various delays, as a basis for a watermark."""
+    """Count the flows and alerts lost if windows closed after various delays, as a basis for a watermark.
+
+    Returns a row per delay from ten seconds to six hours. Choose ``lateness_seconds`` where ``alerts_lost`` becomes
+    acceptable.
+    """
     return traffic.lateness(_judgeable(spark, data_dir, "flows"), settings.window_seconds, settings.thresholds)
 
 
 def detection_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Explain each device's alerts or their absence: flows received, flows timed, peaks and firing windows."""
+    """Explain each device's alerts or their absence: flows received, flows timed, peaks and firing windows.
+
+    Start here when a device gets no alerts. ``windows_unstorable`` fire but lack a source, so the alert table would
+    refuse them.
+    """
     flows, devices = read_table(spark, data_dir, "flows"), read_table(spark, data_dir, "device_settings")
     return traffic.funnel(flows, devices, settings.window_seconds, settings.thresholds)
 
 
 def packets_to_rate_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Go from packets to a table of port-scan and flood alerts. A flow counts in the window in which it starts."""
+    """Go from packets to a table of port-scan and flood alerts. A flow counts in the window in which it starts.
+
+    It needs neither CSV files nor a model. Writes ``packet_alerts``.
+    """
     flows = assemble_flows(read_table(spark, data_dir, "packets"), TOTALS, settings.flow_timeout_seconds)
     flows = flows.withColumnRenamed("flow_start", "ts")
     alerts = traffic.rate_alerts(flows, settings.window_seconds, settings.thresholds)
@@ -100,7 +150,11 @@ def packets_to_rate_alerts(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def captures_to_model_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the whole chain for every destination: captures, flow records, classes, rules, a table of alerts."""
+    """Run the whole chain for every destination: captures, flow records, classes, rules, a table of alerts.
+
+    Use it to examine a set of captures at once, without CSV files in between. Flows end with their file, as in the
+    conversion. Writes ``capture_alerts``.
+    """
     records = capture_records(read_table(spark, data_dir, "capture_files", spread=True))
     scored = deployed_classifier(spark, data_dir, settings).classify(timed(records))
     alerts = rules.alerts(windows.window_measures(scored, settings.window_seconds, "attack_name"), settings.thresholds)

@@ -13,7 +13,11 @@ from flowwarden.workspace import run_folder
 
 
 def approx_window_ports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the distinct ports per window and host pair as the live detector does, and flag port scans."""
+    """Estimate the distinct ports per window and host pair as the live detector does, and flag port scans.
+
+    A window's memory stays small however many ports it sees. Counts are exact up to 1,024 ports, far beyond the
+    default threshold.
+    """
     flows = timed(read_table(spark, data_dir, "flows"))
     windows = rate_measures(flows, settings.window_seconds, approximate_ports=True)
     is_port_scan = rules.PORT_SCAN.holds(settings.thresholds).alias("is_port_scan")
@@ -21,19 +25,31 @@ def approx_window_ports(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def approx_sources_per_target(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store hourly sketches of each destination's sources and ports, and estimate their daily numbers from them."""
+    """Store hourly sketches of each destination's sources and ports, and estimate their daily numbers from them.
+
+    Writes ``hourly_summaries``. ``sketches.combine_summaries`` answers any other period from them, without the
+    flows.
+    """
     summaries = sketches.hourly_summaries(timed(read_table(spark, data_dir, "flows")))
     stored = write_table(summaries, run_folder(spark, "hourly_summaries", settings.output_dir))
     return sketches.combine_summaries(stored, F.to_date("hour_start").alias("flow_date"))
 
 
 def approx_threshold_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate high quantiles of each device's normal traffic, as a basis for its thresholds."""
+    """Estimate high quantiles of each device's normal traffic, as a basis for its thresholds.
+
+    Only windows whose flows are all benign count. Returns a row per device, rate measure and ``per_mille``, with
+    the exact maximum.
+    """
     flows = timed(addressed(read_table(spark, data_dir, "labeled_flows")))
     fleet_flows = to_devices(flows, read_table(spark, data_dir, "device_settings"))
     return sketches.normal_traffic_quantiles(fleet_flows, settings.window_seconds)
 
 
 def approx_heavy_sources(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
-    """Find the sources that send a large share of all packets, however many sources there are."""
+    """Find the sources that send a large share of all packets, however many sources there are.
+
+    Every source with at least ``share`` of the packets is listed with an estimate of them, and none that is far
+    below it.
+    """
     return sketches.heavy_sources(read_table(spark, data_dir, "packets"), share)

@@ -15,29 +15,50 @@ def _training_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def victim_feature_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Turn the timed flows to the protected device into model input: 72 ordered numbers without nulls."""
+    """Turn the timed flows to the protected device into model input: 72 ordered numbers without nulls.
+
+    Null, NaN and absent features become 0, as they do for the detector. Infinities are kept.
+    """
     flows = timed(to_device(read_table(spark, data_dir, "flows"), settings.device_ip))
     return flows.select("flow_id", "ts", "src_ip", feature_array(flows).alias("features"))
 
 
 def feature_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each feature of the live flows, showing how much is filled with zero or is infinite."""
+    """Profile each feature of the live flows, showing how much is filled with zero or is infinite.
+
+    The model never complains about such values, so a broken extractor would go unnoticed. Minimum, maximum and mean
+    are those of the finite values.
+    """
     return features.health_profile(read_table(spark, data_dir, "flows", spread=True))
 
 
 def feature_scaler_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute and save the standard deviation by which each feature is scaled."""
+    """Compute and save the standard deviation by which each feature is scaled.
+
+    It is fitted on all usable labelled flows, and is 0 for a constant feature. Writes ``feature_scaling``, with a
+    row per feature.
+    """
     scaling = features.fit_scaling(_training_flows(spark, data_dir))
     return write_table(scaling.coalesce(1), run_folder(spark, "feature_scaling", settings.output_dir))
 
 
-def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every live flow with the deviations of the labelled flows, giving the vectors that the forest sees."""
-    deviations = [summary.deviation for summary in features.summarise(_training_flows(spark, data_dir))]
+def scaled_feature_vectors(spark: SparkSession, data_dir: str, *, saved_scaling: str | None = None) -> DataFrame:
+    """Scale every live flow with the deviations of the labelled flows, giving the vectors that the forest sees.
+
+    The deviations are fitted anew, unless ``saved_scaling`` names a folder that ``feature_scaler_fit`` wrote.
+    """
+    if saved_scaling:
+        scaling = spark.read.parquet(saved_scaling)
+    else:
+        scaling = features.fit_scaling(_training_flows(spark, data_dir))
     flows = read_table(spark, data_dir, "flows")
-    return flows.select("flow_id", scaled_feature_array(flows, deviations).alias("features"))
+    return flows.select("flow_id", scaled_feature_array(flows, features.deviations(scaling)).alias("features"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each feature between labelled and live flows, to see whether the model needs new training."""
+    """Compare each feature between labelled and live flows, to see whether the model needs new training.
+
+    ``mean_shift`` is in training deviations. ``out_of_range_count`` counts live values beyond anything in the
+    labelled flows.
+    """
     return features.drift(_training_flows(spark, data_dir), read_table(spark, data_dir, "flows", spread=True))

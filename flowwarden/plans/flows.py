@@ -14,13 +14,21 @@ from flowwarden.workspace import lasting_folder, run_folder
 
 
 def flow_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the event time of every flow that has a readable one, and the layout it was written in."""
+    """Give the event time of every flow that has a readable one, and the layout it was written in.
+
+    Extractors write the day or the year first, and may add a fraction and an offset. Times are converted to UTC. A
+    flow that is missing here is in no window.
+    """
     flows = timed(read_table(spark, data_dir, "flows"))
     return flows.select("flow_id", "ts", time_layout(F.col("timestamp")).alias("time_layout"))
 
 
 def ip_address_quarantine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the flows with two valid addresses to one table and the rest to another; return each flow's check."""
+    """Write the flows with two valid addresses to one table and the rest to another; return each flow's check.
+
+    A malformed address would otherwise count as a host of its own. Writes ``valid`` and ``quarantine`` below
+    ``address_check``; the latter says which address is at fault.
+    """
     flows = read_table(spark, data_dir, "flows")
     checked, folder = with_address_kinds(flows), run_folder(spark, "address_check", settings.output_dir)
     checked.where("NOT quarantined").select(*flows.columns).write.parquet(join(folder, "valid"))
@@ -29,7 +37,11 @@ def ip_address_quarantine(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def flow_archive_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge each day's deliveries into an archive of distinct flows, so that repeats do not inflate counts."""
+    """Merge each day's deliveries into an archive of distinct flows, so that repeats do not inflate counts.
+
+    Keeps ``flow_archive`` with all record columns, and skips days that an earlier run has merged. Returns each
+    distinct flow with its first and last arrival and its number of deliveries.
+    """
     deliveries = archive.as_deliveries(read_table(spark, data_dir, "flows"))
     table = VersionedTable(spark, lasting_folder(spark, "flow_archive", settings.output_dir), deliveries.schema, "ts")
     table.merge_daily(deliveries, "first_arrived_at", archive.merge_deliveries)
@@ -37,5 +49,9 @@ def flow_archive_merge(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def service_traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each destination's hourly traffic by service: HTTP, FTP, SSH, MQTT and UDP."""
+    """Report each destination's hourly traffic by service: HTTP, FTP, SSH, MQTT and UDP.
+
+    This is the baseline against which a device's alerts can be read. UDP goes by protocol and the others by port,
+    so a flow may count for two.
+    """
     return traffic.service_mix(timed(read_table(spark, data_dir, "flows")))

@@ -21,26 +21,42 @@ def _schema_path(spark: SparkSession, settings: Settings) -> str:
 
 
 def flow_schema_inference(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Infer the flow schema from the CSV file that sorts first, and store it as JSON for the detector."""
+    """Infer the flow schema from the CSV file that sorts first, and store it as JSON for the detector.
+
+    Returns each column with the narrowest type that fits its cells. One small file can make fractional columns look
+    whole; ``schema_over_all_files`` is safer.
+    """
     columns, schema = inference.infer_from_first(read_table(spark, data_dir, "csv_files"))
     save_schema(spark, schema, _schema_path(spark, settings))
     return columns
 
 
 def schema_over_all_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Infer one schema from all CSV files, so that no column is typed too narrowly, and store it as JSON."""
+    """Infer one schema from all CSV files, so that no column is typed too narrowly, and store it as JSON.
+
+    Columns are matched by plain name wherever they stand. Returns each name with its type and the numbers of files
+    and cells behind it.
+    """
     columns, schema = inference.infer_from_all(read_table(spark, data_dir, "csv_files", spread=True))
     save_schema(spark, schema, _schema_path(spark, settings))
     return columns
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each file's header with the record columns, before reading by position misplaces its values."""
+    """Compare each file's header with the record columns, before reading by position misplaces its values.
+
+    The ``verdict`` is ``ok``, ``renamed`` (harmless), ``reordered``, ``different`` or ``no_header``, and
+    ``first_mismatch`` shows where to look.
+    """
     return csv_files.check_headers(read_table(spark, data_dir, "csv_files"))
 
 
 def csv_naming_unify(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read files in any naming and column order into model input, and write a table of the unusable files."""
+    """Read files in any naming and column order into model input, and write a table of the unusable files.
+
+    Returns a row per line with a readable time. Files without a time or an address column go to ``rejected_files``,
+    with what they lack and what they have.
+    """
     rejected = csv_files.rejected_files(read_table(spark, data_dir, "csv_files"))
     rejected.write.parquet(run_folder(spark, "rejected_files", settings.output_dir))
     return csv_files.unify_files(read_table(spark, data_dir, "csv_files", spread=True))
@@ -52,12 +68,19 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values that a schema inferred from one small sample silently turns into nulls."""
+    """Count the values that a schema inferred from one small sample silently turns into nulls.
+
+    Returns a row per numeric column. ``recoverable_cells`` are numbers that a wider type would have kept; the other
+    lost cells are junk.
+    """
     return csv_files.type_losses(read_table(spark, data_dir, "csv_files", spread=True), NARROW_RECORD_SCHEMA)
 
 
 def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of each CSV file and show which files are empty, unreadable or torn."""
+    """Count the rows of each CSV file and show which files are empty, unreadable or torn.
+
+    ``ragged_rows`` are lines that are not as wide as their header. The number of good files is logged.
+    """
     audit = checkpoint(csv_files.audit_files(read_table(spark, data_dir, "csv_files")))
     _log.info("%d of %d CSV files are ok", *audit.agg(F.count_if(F.col("outcome") == "ok"), F.count("*")).first())
     return audit

@@ -15,36 +15,63 @@ def _features(spark: SparkSession, data_dir: str, settings: Settings, family: Fa
 
 
 def packet_flow_assembly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write a table of two-way flows with their ends, duration, and packets and bytes per direction."""
+    """Write a table of two-way flows with their ends, duration, and packets and bytes per direction.
+
+    A flow is the TCP or UDP traffic between two (address, port) ends, up to a silence longer than the flow timeout.
+    Whoever sent its first packet is its source. Writes ``packet_flows``.
+    """
     flows = assemble_flows(read_table(spark, data_dir, "packets"), TOTALS, settings.flow_timeout_seconds)
     return write_table(flows, run_folder(spark, "packet_flows", settings.output_dir))
 
 
 def flow_size_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute the packet-size, segment and header features of every flow."""
+    """Compute the packet-size, segment and header features of every flow.
+
+    Sizes tell bare probes from transfers. They are IP lengths; deviations are those of the population, and a
+    direction without packets has zeros.
+    """
     return _features(spark, data_dir, settings, SIZES)
 
 
 def flow_timing_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute the rates and the gaps between packets of every flow."""
+    """Compute the rates and the gaps between packets of every flow.
+
+    Gaps tell floods and slow attacks from ordinary use. They are in seconds, overall and per direction. A flow
+    without duration has rates of 0.
+    """
     return _features(spark, data_dir, settings, TIMING)
 
 
 def flow_flag_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute the TCP flag counts and initial window sizes of every flow."""
+    """Compute the TCP flag counts and initial window sizes of every flow.
+
+    Flags show scans and handshakes that never complete. A direction's initial window is that of its very first
+    packet, or 0.
+    """
     return _features(spark, data_dir, settings, FLAGS)
 
 
 def flow_active_idle_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cut every flow into active and idle periods at gaps above five seconds, and compute their statistics."""
+    """Cut every flow into active and idle periods at gaps above five seconds, and compute their statistics.
+
+    Regular idle periods are typical of bots that call home. Lengths are in seconds, and a lone packet is an active
+    period of length 0.
+    """
     return _features(spark, data_dir, settings, ACTIVITY)
 
 
 def flow_bulk_subflow_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute every flow's payload, packets and rate per bulk transfer, and its packets and bytes per subflow."""
+    """Compute every flow's payload, packets and rate per bulk transfer, and its packets and bytes per subflow.
+
+    A bulk is four or more data packets in a row from one end, at most a second apart. A subflow is an active
+    period.
+    """
     return _features(spark, data_dir, settings, BULKS_AND_SUBFLOWS)
 
 
 def packet_flow_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the complete 82-column record of every flow, ready for the classifier."""
+    """Build the complete 82-column record of every flow, ready for the classifier.
+
+    Unlike the conversion of single captures, this does not cut flows where a file ends.
+    """
     return flow_records(read_table(spark, data_dir, "packets"), settings.flow_timeout_seconds)

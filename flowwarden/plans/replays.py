@@ -42,7 +42,11 @@ def _watching(replay: Replay, schema: StructType, settings: Settings) -> Setting
 
 
 def live_detection_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Feed the flows to the live detector as CSV files, and return the last alert it stored for each window."""
+    """Feed the flows to the live detector as CSV files, and return the last alert it stored for each window.
+
+    This runs the very code of ``flowwarden detect``, so a model or thresholds can be tried on history first. If the
+    settings name a database, the alerts are appended there.
+    """
     flows = read_table(spark, data_dir, "flows")
     settings = replace(
         with_embedded_database(spark, settings),
@@ -56,7 +60,11 @@ def live_detection_stream(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_csv_rate_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow the extractor's raw CSV files and keep the device's port-scan and flood alerts up to date."""
+    """Follow the extractor's raw CSV files and keep the device's port-scan and flood alerts up to date.
+
+    Cells are bound by position to the narrow stored schema, and no broken file stops the stream. Keeps
+    ``csv_rate_alerts``, with a row per window and source.
+    """
     files = read_table(spark, data_dir, "csv_files", spread=True)
     path = run_folder(spark, "csv_rate_alerts", settings.output_dir)
     with replaying(files, _in_order_of(files, "modified_at"), ["content"], "text", maxRecordsPerFile=1) as replay:
@@ -68,7 +76,11 @@ def stream_csv_rate_alerts(spark: SparkSession, data_dir: str, settings: Setting
 def stream_alert_updates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, batch_seconds: int = 12 * HOUR_SECONDS
 ) -> DataFrame:
-    """Append a window's rate alert again whenever a later batch of flows touches it, on its running totals."""
+    """Append a window's rate alert again whenever a later batch of flows touches it, on its running totals.
+
+    This shows what a reader of the append-only table saw, and when. A batch is what arrived within
+    ``batch_seconds``, and marks its rows in ``alert_updates`` with ``batch_start``.
+    """
     flows, path = read_table(spark, data_dir, "flows"), run_folder(spark, "alert_updates", settings.output_dir)
     with replaying(flows, period_number(F.col("arrived_at"), batch_seconds), ["arrived_at", *_RATE_COLUMNS]) as replay:
         stream = timed(addressed(replay.stream()))
@@ -76,7 +88,10 @@ def stream_alert_updates(
 
 
 def stream_alert_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep one up-to-date alert per window and host pair while the labelled flows stream in."""
+    """Keep one up-to-date alert per window and host pair while the labelled flows stream in.
+
+    Readers of ``upserted_alerts`` need not sort out rewritten windows. In the end the table equals ``rule_alerts``.
+    """
     flows = read_table(spark, data_dir, "labeled_flows")
     path = run_folder(spark, "upserted_alerts", settings.output_dir)
     with replaying(flows, in_equal_parts(flows, F.col("record_id")), [*_RATE_COLUMNS, "protocol", "label"]) as replay:
@@ -87,7 +102,10 @@ def stream_alert_upsert(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_sliding_rate_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, slide_seconds: int = 5
 ) -> DataFrame:
-    """Judge overlapping windows of the flow stream, to catch bursts that straddle a window boundary."""
+    """Judge overlapping windows of the flow stream, to catch bursts that straddle a window boundary.
+
+    A window starts every ``slide_seconds``, so one burst may raise several alerts. Keeps ``sliding_alerts``.
+    """
     flows, path = read_table(spark, data_dir, "flows"), run_folder(spark, "sliding_alerts", settings.output_dir)
     with replaying(flows, _in_order_of(flows, "arrived_at"), _RATE_COLUMNS) as replay:
         stream = timed(addressed(replay.stream()))
@@ -98,7 +116,11 @@ def stream_sliding_rate_alerts(
 def stream_closed_window_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, lateness_seconds: int = 600
 ) -> DataFrame:
-    """Emit each rate alert once, when its window closes, and set aside the flows that arrive out of time."""
+    """Emit each rate alert once, when its window closes, and set aside the flows that arrive out of time.
+
+    Alerts come ``lateness_seconds`` later, but state stays bounded. Keeps ``alerts`` and ``refused`` below
+    ``closed_windows``. Windows that are still open at the end give no row.
+    """
     flows, folder = read_table(spark, data_dir, "flows"), run_folder(spark, "closed_windows", settings.output_dir)
     with replaying(flows, _in_order_of(flows, "arrived_at"), ["flow_id", "arrived_at", *_RATE_COLUMNS]) as replay:
         job = alerts.closed_window_alerts(replay.stream(), folder, replay.checkpoint_dir, settings, lateness_seconds)
@@ -106,14 +128,22 @@ def stream_closed_window_alerts(
 
 
 def stream_packet_flows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build flows continuously from the packets, in the order in which they were collected."""
+    """Build flows continuously from the packets, in the order in which they were collected.
+
+    Flows are not cut at batch boundaries, and a late packet still joins its flow. Keeps ``streamed_flows``, in
+    which end ``a`` is the lesser by address and port.
+    """
     packets, path = read_table(spark, data_dir, "packets"), run_folder(spark, "streamed_flows", settings.output_dir)
     with replaying(packets, in_equal_parts(packets, F.col("packet_id")), _PACKET_COLUMNS) as replay:
         return replay.run(packet_flows(replay.stream(), path, replay.checkpoint_dir, settings.flow_timeout_seconds))
 
 
 def stream_capture_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Work off the waiting captures, newest first, skipping those converted before; return the ledger."""
+    """Work off the waiting captures, newest first, skipping those converted before; return the ledger.
+
+    Files go to ``csv``, where a finished one is never overwritten. Each capture's outcome is ``ok``, ``empty``,
+    ``failed`` or ``skipped``.
+    """
     captures = read_table(spark, data_dir, "capture_files", spread=True)
     csv_sizes = file_sizes(read_table(spark, data_dir, "csv_files"))
     csv_dir = lasting_folder(spark, "csv", settings.output_dir)
@@ -123,7 +153,11 @@ def stream_capture_conversion(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def stream_alert_dashboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep hourly totals per attack up to date as alerts are stored, counting a rewritten window only once."""
+    """Keep hourly totals per attack up to date as alerts are stored, counting a rewritten window only once.
+
+    Keeps ``current_alerts`` and ``totals`` below ``dashboard``. An alert whose verdict changes moves to the other
+    attack's total.
+    """
     log, folder = read_table(spark, data_dir, "alert_log"), run_folder(spark, "dashboard", settings.output_dir)
     with replaying(log, _in_order_of(log, "inserted_at")) as replay:
         return replay.run(alert_dashboard(replay.stream(), folder, replay.checkpoint_dir))

@@ -1,14 +1,11 @@
-"""Spark options that suit these jobs. Library functions give the same results in any session."""
+"""Spark options that suit these jobs. None of them changes a result."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Flow records are so wide that a stage's generated method can outgrow the 8,000 bytes up to which the JVM
-# compiles one, which makes the stage four times slower. With this limit Spark splits the method instead.
-WIDE_ROW_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 # A detector that remembers every window outgrows the heap, so its state is kept on disk.
 LARGE_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,16 +16,18 @@ LARGE_STATE_OPTIONS = {
 
 # Without Hadoop's native library, the default way to write a stream's state to a local disk starts several
 # processes for every file.
-_ONE_MACHINE_OPTIONS = {
+_LOCAL_STATE_OPTIONS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 
-# These can only be set when a session starts. Call-site capture makes plans over 82 columns slow to build.
+# These can only be set when a session starts. The last two spare a stream from compiling the same code for every
+# batch, and from noting the call site of every column that it builds.
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,19 +37,44 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
-    """Set those of the options for which the session has no value of its own."""
-    for option, value in options.items():
-        if spark.conf.get(option, None) is None:
-            spark.conf.set(option, value)
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    """Set those of the options for which the session has no value of its own, and return their names."""
+    missing = [option for option in options if spark.conf.get(option, None) is None]
+    for option in missing:
+        spark.conf.set(option, options[option])
+    return missing
+
+
+def suit_to_flows(spark: SparkSession) -> None:
+    """Let the session default to options that suit wide rows and many small files."""
+    options = {
+        # A stage over all flow columns can generate a method above the 8,000 bytes up to which the JVM compiles
+        # one, and then runs four times slower. With this limit Spark splits the method instead.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Otherwise Spark starts a task for every file of a stream's batch, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, spark.sparkContext.defaultParallelism)),
+    }
+    set_defaults(spark, options)
+
+
+@contextmanager
+def starting_stream(spark: SparkSession) -> Iterator[None]:
+    """Defaults that last for the ``with`` block. A stream that starts within it keeps them for itself."""
+    options = LARGE_STATE_OPTIONS
+    if runs_in_one_process(spark):
+        # Spark never merges the partitions of a stream's state, and each of them writes files in every batch.
+        options = _LOCAL_STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    added = set_defaults(spark, options)
+    try:
+        yield
+    finally:
+        for option in added:
+            spark.conf.unset(option)
 
 
 def build_session(name: str, log_level: str = "WARN", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions come from ``spark-submit`` or ``options``."""
     spark = SparkSession.builder.appName(name).config(map={**_STARTUP_OPTIONS, **(options or {})}).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
-    set_defaults(spark, WIDE_ROW_OPTIONS)
-    if runs_in_one_process(spark):
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        set_defaults(spark, _ONE_MACHINE_OPTIONS | partitions)
+    suit_to_flows(spark)
     return spark

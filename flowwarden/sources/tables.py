@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowwarden.session import WIDE_ROW_OPTIONS, set_defaults
+from flowwarden.session import suit_to_flows
 from flowwarden.sources import filesystem
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and let the session default to ``WIDE_ROW_OPTIONS``.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, in a session prepared by ``suit_to_flows``.
 
     Jobs that do much work per row ask for ``spread``: a table with too few files and row groups to busy half
     the cores is then repartitioned. No other table is shuffled for this.
     """
-    set_defaults(spark, WIDE_ROW_OPTIONS)
+    suit_to_flows(spark)
     path = filesystem.join(data_dir, f"{name}.parquet")
     table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     if spread:

@@ -2,14 +2,14 @@
 
 import json
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from functools import cache
+from contextlib import ExitStack, contextmanager, suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from flowwarden.session import LARGE_STATE_OPTIONS, runs_in_one_process, set_defaults
+from flowwarden.session import starting_stream
 from flowwarden.sources import filesystem
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.tables import write_table
@@ -18,10 +18,30 @@ Store = Callable[[DataFrame, Batch], None]
 _POLL_SECONDS = 1
 
 
+class Writer(NamedTuple):
+    """A stream that has not started yet, and the function to which it delivers its batches."""
+
+    stream: DataFrame
+    deliver: Store
+    checkpoint_dir: str
+    output_mode: str
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Resume from the checkpoint."""
+        writer = self.stream.writeStream.foreachBatch(self._deliver_numbered).trigger(**trigger)
+        with starting_stream(self.stream.sparkSession):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint_dir)
+
+    def _deliver_numbered(self, rows: DataFrame, number: int) -> None:
+        # The query's id outlives restarts, but not the checkpoint: a stream begun anew is not taken for a repetition.
+        metadata = filesystem.read_text(rows.sparkSession, filesystem.join(self.checkpoint_dir, "metadata"))
+        self.deliver(rows, Batch(json.loads(metadata)["id"], number))
+
+
 class StreamingJob(NamedTuple):
     """The streams of a job, not yet started, and a function that reads the table they keep."""
 
-    writers: list[DataStreamWriter]
+    writers: list[Writer]
     read: Callable[[], DataFrame]
 
     @contextmanager
@@ -30,8 +50,8 @@ class StreamingJob(NamedTuple):
         with ExitStack() as started:
             queries = []
             for writer in self.writers:
-                queries.append(writer.trigger(**trigger).start())
-                started.callback(queries[-1].stop)
+                queries.append(writer.start(**trigger))
+                started.callback(_stop, queries[-1])
             yield queries
 
     def catch_up(self) -> None:
@@ -48,38 +68,32 @@ class StreamingJob(NamedTuple):
                 queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
 
 
-def for_each_batch(stream: DataFrame, store: Store, checkpoint_dir: str) -> DataStreamWriter:
+def _stop(query: StreamingQuery) -> None:
+    # An interrupt reaches the JVM too, which may have shut down already.
+    with suppress(Py4JError, ConnectionError):
+        query.stop()
+
+
+def for_each_batch(stream: DataFrame, store: Store, checkpoint_dir: str) -> Writer:
     """A writer that calls ``store`` for every batch with rows, for a stream that keeps no state."""
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
         if not rows.isEmpty():
             store(rows, batch)
 
-    return _writer(stream, deliver, checkpoint_dir)
+    return Writer(stream, deliver, checkpoint_dir, "append")
 
 
-def for_each_result(stream: DataFrame, store: Store, checkpoint_dir: str, output_mode: str) -> DataStreamWriter:
+def for_each_result(stream: DataFrame, store: Store, checkpoint_dir: str, output_mode: str) -> Writer:
     """Like ``for_each_batch``, for a stream that aggregates.
 
     Each batch's result is written down first. So scoring and state update run exactly once, whether ``store``
-    reads the rows several times, loses an executor meanwhile, or skips them. On a cluster, state is kept on disk.
+    reads the rows several times, loses an executor meanwhile, or skips them.
     """
-    if not runs_in_one_process(stream.sparkSession):
-        set_defaults(stream.sparkSession, LARGE_STATE_OPTIONS)
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
         with filesystem.OwnFolder(rows.sparkSession, checkpoint_dir, "_result") as folder:
             if not (result := write_table(rows, folder)).isEmpty():
                 store(result, batch)
 
-    return _writer(stream, deliver, checkpoint_dir).outputMode(output_mode)
-
-
-def _writer(stream: DataFrame, deliver: Store, checkpoint_dir: str) -> DataStreamWriter:
-    @cache
-    def query_id() -> str:
-        # It outlives restarts, but not the checkpoint: a stream begun anew is not mistaken for a repetition.
-        return json.loads(filesystem.read_text(stream.sparkSession, filesystem.join(checkpoint_dir, "metadata")))["id"]
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
-    return writer.foreachBatch(lambda rows, number: deliver(rows, Batch(query_id(), number)))
+    return Writer(stream, deliver, checkpoint_dir, output_mode)

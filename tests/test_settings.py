@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from flowwarden.session import set_defaults
+from flowwarden.session import set_defaults, starting_stream
 from flowwarden.settings import DEFAULTS, ConfigurationError, Settings, Thresholds
 from flowwarden.workspace import shared_folder
 
@@ -52,6 +52,14 @@ def test_session_keeps_its_own_options(spark):
     assert session.conf.get("spark.sql.codegen.maxFields") == "99"
 
 
+def test_stream_defaults_leave_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with starting_stream(session):
+        assert session.conf.getAll.items() > before.items()
+    assert session.conf.getAll == before
+
+
 def test_shared_folder_is_the_configured_one(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 

@@ -142,6 +142,14 @@ def test_store_holds_the_alerts_of_the_device_with_ids_that_rise_by_day(spark, d
     assert list(days) == sorted(days)
 
 
+def test_saved_scaling_serves_without_the_labelled_flows(spark, awkward_dir, tmp_path):
+    JOBS["feature_scaler_fit"](spark, awkward_dir, Settings(output_dir=str(tmp_path)))
+    (saved,) = (tmp_path / "feature_scaling").iterdir()
+    only_flows = write_tables(tmp_path / "tables", flows=read_records(awkward_dir, "flows"))
+    scaled = JOBS["scaled_feature_vectors"](spark, only_flows, saved_scaling=str(saved))
+    assert_same_rows(scaled, run_sql(awkward_dir, sql.statement("scaled_feature_vectors")))
+
+
 def test_report_is_exported_as_csv_with_a_header(spark, awkward_dir, tmp_path):
     report, exported = alert_report_rollup(spark, awkward_dir, Settings(output_dir=str(tmp_path))), []
     for path in tmp_path.glob("alert_report/*/*.csv"):
