@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import both_ways, or_zero
 from flowwarden.operators.captures import CAPTURE_SUFFIX, csv_name, only_captures
-from flowwarden.operators.flow_features import TOTALS
 from flowwarden.operators.flows import flow_records
 from flowwarden.schema import RECORD_COLUMNS
 from flowwarden.sources.folders import read_folder, write_named_files
 from flowwarden.sources.pcap import decode_packets, is_capture
+from flowwarden.sources.tables import constant_table
 from flowwarden.workspace import checkpoint
 
 _log = logging.getLogger(__name__)
-_FLOW_SUMMARY = ("file_name", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp", *TOTALS.columns)
+_FLOW_TOTALS = (
+    "file_name string, src_ip string, src_port int, dst_ip string, dst_port int, protocol int, "
+    "timestamp timestamp_ntz, flow_duration double, "
+    "tot_fwd_pkts bigint, tot_bwd_pkts bigint, totlen_fwd_pkts bigint, totlen_bwd_pkts bigint"
+)
 _NO_CAPTURE = f"the capture folder has no file whose name ends in {CAPTURE_SUFFIX}"
 
 
@@ -86,13 +90,14 @@ def convert_latest(captures: DataFrame, csv_dir: str, archived: DataFrame | None
     newest = by_age.select("file_name", csv_name(F.col("file_name")).alias("csv_name")).first()
     if newest is None:
         raise FileNotFoundError(_NO_CAPTURE)
+    no_flows = constant_table(captures.sparkSession, [], _FLOW_TOTALS)
     if not csv_sizes.where((F.col("file_name") == newest.csv_name) & (F.col("byte_count") > 0)).isEmpty():
         _log.info("%s has been converted already", newest.file_name)
-        return capture_records(captures.limit(0)).select(*_FLOW_SUMMARY)
+        return no_flows
 
     records = capture_records(captures.where(F.col("file_name") == newest.file_name))
     if _write_records(records, csv_dir, keep_finished=True):
         _log.info("Converted %s into %s", newest.file_name, newest.csv_name)
     else:
         _log.warning("%s is unreadable or holds no packet; nothing was written", newest.file_name)
-    return records.select(*_FLOW_SUMMARY)
+    return records.select(*no_flows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 from flowwarden.functions.numbers import or_zero, total
 from flowwarden.functions.times import HOUR_SECONDS, period_start, seconds_between, time_literal
 from flowwarden.operators import rules
+from flowwarden.operators.fleet import with_device_limits
 from flowwarden.operators.skew import number_rows, with_previous
 from flowwarden.schema import ALERT_KEY, STORED_ALERT_SCHEMA
 from flowwarden.settings import Thresholds
@@ -178,7 +179,7 @@ def rejudge(alerts: DataFrame, devices: DataFrame, defaults: Thresholds) -> Data
     """The alerts of a fleet that would get another verdict, or none, under their device's present thresholds."""
     label_id, name = rules.verdict(F.col("limits"))
     return (
-        rules.with_device_limits(alerts, devices, defaults)
+        with_device_limits(alerts, devices, defaults)
         .select("id", *ALERT_KEY, "rule_attack_name", name.alias("new_attack_name"), label_id.alias("new_label_id"))
         .where(F.col("new_attack_name") != F.col("rule_attack_name"))
     )

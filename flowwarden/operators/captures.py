@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.numbers import or_zero
 from flowwarden.functions.times import period_number, period_start, time_literal
 from flowwarden.functions.traffic import TCP, UDP, is_tcp_or_udp
-from flowwarden.operators.skew import number_rows
+from flowwarden.operators.skew import lookup_join, number_rows
 
 CAPTURE_SUFFIX, CSV_SUFFIX = ".pcap", ".csv"
 _VOLUMES = ("packet_count", "tcp_packets", "udp_packets", "byte_count")
@@ -43,10 +43,9 @@ def fleet_capture_volumes(packets: DataFrame, devices: DataFrame, chunk_seconds:
     hosts = roles.groupBy("host").agg(F.max(F.when(is_device, F.col("broker_ip"))).alias("own_broker"))
 
     sums = [F.sum(name).alias(name) for name in _VOLUMES]
+    ends = packets.where(is_tcp_or_udp()).withColumn("host", F.explode(F.array_distinct(F.array("src_ip", "dst_ip"))))
     per_host = (
-        packets.where(is_tcp_or_udp())
-        .withColumn("host", F.explode(F.array_distinct(F.array("src_ip", "dst_ip"))))
-        .join(hosts, "host")
+        lookup_join(ends, hosts, "host")
         .groupBy(
             "host",
             F.col("own_broker").isin(F.col("src_ip"), F.col("dst_ip")).eqNullSafe(True).alias("with_broker"),

@@ -72,11 +72,6 @@ def to_device(rows: DataFrame, device_ip: str) -> DataFrame:
     return rows.where(F.col("dst_ip") == device_ip)
 
 
-def to_devices(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """The rows addressed to any device of a fleet."""
-    return rows.join(devices.select(F.col("device_ip").alias("dst_ip")), "dst_ip", "left_semi")
-
-
 def with_address_kinds(flows: DataFrame) -> DataFrame:
     """Add ``src_kind``, ``dst_kind`` and ``quarantined``, which is true unless both addresses are valid."""
     kinds = {"src_kind": address_kind(F.col("src_ip")), "dst_kind": address_kind(F.col("dst_ip"))}

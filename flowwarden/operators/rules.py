@@ -68,18 +68,3 @@ def judge(windows: DataFrame, limits: Limits, rules: Sequence[Rule] = RULES) ->
 def alerts(windows: DataFrame, limits: Limits, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The windows that meet a rule, with their verdicts."""
     return judge(windows.where(any_rule_holds(limits, rules)), limits, rules)
-
-
-def with_device_limits(windows: DataFrame, devices: DataFrame, defaults: Thresholds) -> DataFrame:
-    """The windows addressed to a protected device, with its thresholds as the struct ``limits``.
-
-    A threshold that the device leaves null is the default.
-    """
-    limits = F.struct(*(F.coalesce(name, F.lit(default)).alias(name) for name, default in asdict(defaults).items()))
-    fleet = devices.select(F.col("device_ip").alias("dst_ip"), limits.alias("limits"))
-    return windows.join(fleet, "dst_ip").select(*windows.columns, "limits")
-
-
-def fleet_alerts(windows: DataFrame, devices: DataFrame, defaults: Thresholds) -> DataFrame:
-    """The alerts of a fleet, each window being judged by the thresholds of the device it is addressed to."""
-    return alerts(with_device_limits(windows, devices, defaults), F.col("limits")).drop("limits")

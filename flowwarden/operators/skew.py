@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.functions.numbers import or_zero
+from flowwarden.functions.numbers import or_zero, total
 from flowwarden.workspace import checkpoint
 
 ROWS_PER_SALT = 100_000
 # Only the largest groups are salted, which bounds the broadcast. Any other has under 1/10,000 of the rows.
 _SALTED_GROUPS = 10_000
 _MOST_SALTS = 100_000
+_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def salted_join(
@@ -24,14 +25,14 @@ def salted_join(
     keys: Sequence[str],
     *,
     size: str,
-    spread_by: str,
+    spread_by: Column | str,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join rows, ``inner`` or ``left``, to the one row that their group has in ``groups``.
 
     The column ``size`` of ``groups`` says how many rows a group has. Large groups are split by a hash of the
-    rows' column ``spread_by``; small ones are neither split nor replicated.
+    rows' ``spread_by``; small ones are neither split nor replicated.
     """
     salts = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(_MOST_SALTS))
     large = F.broadcast(
@@ -52,6 +53,20 @@ def salted_join(
     )
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner-join rows to a table that has one row per key.
+
+    The table is measured first, and broadcast if it is small. Otherwise the rows are counted per key, and salted.
+    """
+    (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if size <= _BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(lookup), key)
+    else:
+        groups = checkpoint(lookup.join(rows.groupBy(key).agg(F.count("*").alias("_rows")), key))
+        joined = salted_join(rows, groups, [key], size="_rows", spread_by=F.spark_partition_id())
+    return joined.select(*rows.columns, *lookup.drop(key).columns)
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int | None) -> DataFrame:
     """Cut the sorted rows into pieces of about equal size, numbered by ``_range``.
 

@@ -12,7 +12,8 @@ from flowwarden.functions.numbers import both_ways, total
 from flowwarden.functions.times import HOUR_SECONDS, period_start, seconds_between
 from flowwarden.functions.traffic import service_counts
 from flowwarden.operators import rules
-from flowwarden.operators.normalize import timed, to_devices
+from flowwarden.operators.fleet import to_devices, with_device_limits
+from flowwarden.operators.normalize import timed
 from flowwarden.operators.skew import number_rows, salted_join
 from flowwarden.operators.windows import rate_measures, with_port_and_packets
 from flowwarden.schema import ALERT_KEY
@@ -101,11 +102,10 @@ def funnel(flows: DataFrame, devices: DataFrame, seconds: int, defaults: Thresho
 
     These flows are raw: the ones without an event time are part of the answer.
     """
-    received = to_devices(flows, devices)
-    arrivals = received.groupBy(F.col("dst_ip").alias("device_ip")).agg(F.count("*").alias("flows_received"))
+    arrivals = flows.groupBy(F.col("dst_ip").alias("device_ip")).agg(F.count("*").alias("flows_received"))
     fires = rules.any_rule_holds(F.col("limits"), rules.RATE_RULES)
     windows = (
-        rules.with_device_limits(rate_measures(timed(received), seconds), devices, defaults)
+        with_device_limits(rate_measures(timed(to_devices(flows, devices)), seconds), devices, defaults)
         .groupBy(F.col("dst_ip").alias("device_ip"))
         .agg(
             F.sum("flow_count").alias("flows_timed"),

@@ -82,7 +82,7 @@ def current_alerts_merge(spark: SparkSession, data_dir: str, settings: Settings
     """Merge the alert log, day by day, into a table with one current alert per window and host pair.
 
     The row with the highest id wins, and ``emission_count`` says how many there were. Keeps ``current_alerts``, and
-    skips days that an earlier run has merged.
+    goes on where an earlier run ended.
     """
     folder = lasting_folder(spark, "current_alerts", settings.output_dir)
     table = VersionedTable(spark, folder, alert_log.CURRENT_ALERT_SCHEMA, "window_start")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.conversion import capture_records
+from flowwarden.functions.times import period_start
 from flowwarden.operators import rule_analysis, rules, traffic, windows
+from flowwarden.operators.fleet import fleet_alerts, to_devices
 from flowwarden.operators.flow_features import TOTALS
 from flowwarden.operators.flows import assemble_flows
-from flowwarden.operators.normalize import addressed, timed, to_devices
+from flowwarden.operators.normalize import addressed, timed
 from flowwarden.plans.deployment import deployed_classifier
 from flowwarden.schema import ALERT_SCHEMA
 from flowwarden.settings import DEFAULTS, Settings
@@ -58,7 +60,7 @@ def fleet_rule_alerts(spark: SparkSession, data_dir: str, settings: Settings = D
     devices = read_table(spark, data_dir, "device_settings")
     flows = to_devices(_judgeable(spark, data_dir, "labeled_flows"), devices)
     measures = windows.window_measures(flows, settings.window_seconds, "label")
-    return rules.fleet_alerts(measures, devices, settings.thresholds)
+    return fleet_alerts(measures, devices, settings.thresholds)
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -173,6 +175,6 @@ def detection_backfill(spark: SparkSession, data_dir: str, settings: Settings =
 
     folder = lasting_folder(spark, "backfilled_alerts", settings.output_dir)
     table = VersionedTable(spark, folder, ALERT_SCHEMA, "window_start")
-    days = table.periods_in(windows.rate_measures(flows, settings.window_seconds))
-    table.replace(days, rules.fleet_alerts(measures, devices, settings.thresholds))
+    days = table.periods_in(flows.select(period_start("ts", settings.window_seconds).alias("window_start")))
+    table.replace(days, fleet_alerts(measures, devices, settings.thresholds))
     return table.read(days).select(F.to_date("window_start").alias("alert_date"), "*")

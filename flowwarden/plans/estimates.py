@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators import rules, sketches
-from flowwarden.operators.normalize import addressed, timed, to_devices
+from flowwarden.operators.fleet import to_devices
+from flowwarden.operators.normalize import addressed, timed
 from flowwarden.operators.windows import rate_measures
 from flowwarden.schema import ALERT_KEY
 from flowwarden.settings import DEFAULTS, Settings

@@ -39,8 +39,8 @@ def ip_address_quarantine(spark: SparkSession, data_dir: str, settings: Settings
 def flow_archive_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge each day's deliveries into an archive of distinct flows, so that repeats do not inflate counts.
 
-    Keeps ``flow_archive`` with all record columns, and skips days that an earlier run has merged. Returns each
-    distinct flow with its first and last arrival and its number of deliveries.
+    Keeps ``flow_archive`` with all record columns, and goes on where an earlier run ended. Returns each distinct
+    flow with its first and last arrival and its number of deliveries.
     """
     deliveries = archive.as_deliveries(read_table(spark, data_dir, "flows"))
     table = VersionedTable(spark, lasting_folder(spark, "flow_archive", settings.output_dir), deliveries.schema, "ts")

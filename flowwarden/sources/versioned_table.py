@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowwarden.functions.times import DAY_SECONDS, period_number
+from flowwarden.functions.times import DAY_SECONDS, epoch_micros, period_number
 from flowwarden.sources import filesystem
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.days import split_by_day
@@ -66,7 +66,8 @@ class VersionedTable:
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been applied."""
-        return self._latest()["batches"].get(batch.writer, -1) >= batch.number
+        last = self._last_number(batch.writer)
+        return last is not None and last >= batch.number
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """The present rows of some periods, or of all."""
@@ -102,14 +103,22 @@ class VersionedTable:
     def merge_daily(self, rows: DataFrame, arrival: str, combine: Combine) -> None:
         """Merge the rows as one batch per UTC day of the column ``arrival``, oldest first.
 
-        Days that were merged before are skipped, so each day must be complete.
+        The table remembers each day's last arrival. Of a day merged before, only later rows are taken.
         """
-        periods_by_day = defaultdict(list)
-        for day, period in rows.select(F.to_date(arrival), self.period).distinct().collect():
-            periods_by_day[day].append(period)
-        due = [day for day in sorted(periods_by_day) if not self.holds(Batch(day.isoformat()))]
-        for day, batch in split_by_day(rows, arrival, due):
-            self.merge(batch, combine, Batch(day.isoformat()), periods_by_day[day])
+        micros = epoch_micros(F.col(arrival))
+        spans = rows.groupBy(F.to_date(arrival), self.period).agg(F.max(micros).alias("last")).collect()
+        batches, periods = {}, defaultdict(list)
+        for day, period, last in sorted(spans, key=lambda span: span.last):
+            batches[day] = Batch(day.isoformat(), last)
+            periods[day].append(period)
+        due = [day for day, batch in batches.items() if not self.holds(batch)]
+        for day, arrivals in split_by_day(rows, arrival, due):
+            if (merged_until := self._last_number(batches[day].writer)) is not None:
+                arrivals = arrivals.where(micros > merged_until)
+            self.merge(arrivals, combine, batches[day], periods[day])
+
+    def _last_number(self, writer: str) -> int | None:
+        return self._latest()["batches"].get(writer)
 
     def _commit(self, state: dict, draft_name: str) -> None:
         draft = join(self._versions, f"_{draft_name}")

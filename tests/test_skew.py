@@ -1,22 +1,24 @@
 """The skew-proof operators agree with the plain ones, and the plans stay as lean as they are."""
 
 import re
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowwarden.operators import components
+from flowwarden.operators import components, skew
 from flowwarden.operators.conversations import CONVERSATION, in_conversations
 from flowwarden.operators.exposure import exposure
 from flowwarden.operators.flow_features import ALL_FEATURES
 from flowwarden.operators.flows import flow_records
 from flowwarden.operators.skew import number_rows, salted_join, with_previous
 from flowwarden.operators.slices import summarise_slices
+from flowwarden.plans import sql
 from flowwarden.plans.catalog import JOBS
 from flowwarden.sources.tables import read_table
-from tests.support import ATTACKER, DEVICE, assert_same_rows, at, rows, table
+from tests.support import ATTACKER, DEVICE, assert_same_rows, at, rows, run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +53,30 @@ def test_previous_value_is_carried_across_ranges(skewed):
     assert_same_rows(with_previous(skewed, ["key"], ["id"], "value", "previous", ranges=16), expected)
 
 
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    flood = session.range(3000).withColumn("key", F.expr("id div 3000"))
+    joined = salted_join(flood, flood.groupBy("key").count(), ["key"], size="count", spread_by="id", rows_per_salt=30)
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
 def test_salted_join_equals_the_plain_one(skewed):
     groups = skewed.groupBy("key").count()
     joined = salted_join(skewed, groups, ["key"], size="count", spread_by="id", rows_per_salt=30)
     assert_same_rows(joined, skewed.join(groups, "key"))
 
 
+@pytest.mark.parametrize("name", ["fleet_rule_alerts", "fleet_capture_filter", "detection_funnel", "alert_rejudge"])
+def test_fleet_too_large_to_broadcast_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "salted_join", partial(salted_join, rows_per_salt=10))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(JOBS[name](session, awkward_dir), run_sql(awkward_dir, sql.statement(name)))
+
+
 def test_flood_of_one_conversation_shrinks_to_its_slices(spark):
     packet = {"packet_id": 0, "ts": at(0), "src_ip": ATTACKER, "src_port": 1, "dst_ip": DEVICE, "dst_port": 2}
     flood = (

@@ -84,7 +84,7 @@ def test_versioned_table_tidies_up_only_what_it_wrote_itself(spark, tmp_path):
     [("flow_archive_merge", "flows", "arrived_at"), ("current_alerts_merge", "alert_log", "inserted_at")],
 )
 def test_daily_merge_continues_where_an_earlier_run_ended(spark, awkward_dir, tmp_path, name, source, arrival):
-    so_far = [record for record in read_records(awkward_dir, source) if record[arrival] < at(600)]
+    so_far = [record for record in read_records(awkward_dir, source) if record[arrival] < at(700)]
     settings = Settings(output_dir=str(tmp_path / "output"))
     for data_dir in (write_tables(tmp_path / "so_far", **{source: so_far}), awkward_dir, awkward_dir):
         merged = JOBS[name](spark, data_dir, settings)
