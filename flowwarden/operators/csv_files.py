@@ -28,6 +28,19 @@ def data_lines(files: DataFrame, *carried: str) -> DataFrame:
     return numbered.where(F.col("line_no") > 0)
 
 
+def split_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """Like ``data_lines``, with each line as an array of ``cells``."""
+    return data_lines(files, *carried).select(*carried, "line_no", once(cells(F.col("line"))).alias("cells"))
+
+
+def typed_cells(schema: StructType) -> list[Column]:
+    """A line's ``cells`` as the schema's columns. Those that are empty, missing or do not fit their type are null."""
+    return [
+        typed_cell(F.expr(f"nullif(get(cells, {position}), '')"), field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    ]
+
+
 def filled_cells(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per non-empty ``cell`` of each ``line``, with its ``position`` from 0."""
     return rows.select(*carried, F.posexplode(cells(F.col("line"))).alias("position", "cell")).where("cell != ''")
@@ -145,15 +158,10 @@ def unify_files(files: DataFrame) -> DataFrame:
 def typed_lines(files: DataFrame, schema: StructType) -> DataFrame:
     """Every data line with its cells bound to the schema by position, whatever its file's header says.
 
-    Empty and missing cells are null. So are those that do not fit their type; with any beyond the schema's
-    last column, they make up the line's ``lost_cells``.
+    ``lost_cells`` counts those that do not fit their type or lie beyond the schema's last column.
     """
-    split = data_lines(files, "file_name").select("file_name", "line_no", once(cells(F.col("line"))).alias("cells"))
-    values = (
-        typed_cell(F.expr(f"nullif(get(cells, {position}), '')"), field.dataType).alias(field.name)
-        for position, field in enumerate(schema)
-    )
-    typed = split.select("file_name", "line_no", *values, F.size(F.array_remove("cells", "")).alias("lost_cells"))
+    filled = F.size(F.array_remove("cells", "")).alias("lost_cells")
+    typed = split_lines(files, "file_name").select("file_name", "line_no", *typed_cells(schema), filled)
     kept = F.array_remove(F.array(*(F.isnotnull(name) for name in schema.names)), False)
     return typed.withColumn("lost_cells", F.col("lost_cells") - F.size(kept))
 

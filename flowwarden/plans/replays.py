@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from flowwarden.functions.times import HOUR_SECONDS, epoch_micros, period_number
 from flowwarden.operators import alert_log
@@ -30,8 +30,9 @@ _RATE_COLUMNS = ("timestamp", "src_ip", "dst_ip", "dst_port", "tot_fwd_pkts", "t
 _PACKET_COLUMNS = ("ts", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "length")
 
 
-def _in_order_of(rows: DataFrame, time_column: str) -> Column:
-    return in_equal_parts(rows, epoch_micros(F.col(time_column)))
+def _in_order_of(rows: DataFrame, column: str, settings: Settings) -> Column:
+    is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
+    return in_equal_parts(rows, epoch_micros(F.col(column)) if is_time else F.col(column), settings.replay_batches)
 
 
 def _watching(replay: Replay, schema: StructType, settings: Settings) -> Settings:
@@ -44,17 +45,18 @@ def _watching(replay: Replay, schema: StructType, settings: Settings) -> Setting
 def live_detection_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the flows to the live detector as CSV files, and return the last alert it stored for each window.
 
-    This runs the very code of ``flowwarden detect``, so a model or thresholds can be tried on history first. If the
-    settings name a database, the alerts are appended there.
+    This runs the very code of ``flowwarden detect``, so a model or thresholds can be tried on history first. The
+    alerts go to a new table, never to the database that the settings name.
     """
     flows = read_table(spark, data_dir, "flows")
     settings = replace(
-        with_embedded_database(spark, settings),
+        with_embedded_database(spark, replace(settings, db_url=None)),
         csv_dialect="multiline",
         model_path=deployed_model(spark, data_dir, settings),
         output_dir=run_folder(spark, "live_detection", settings.output_dir),
     )
-    with replaying(flows, _in_order_of(flows, "arrived_at"), RECORD_COLUMNS, "csv", **QUOTED_FORMAT) as replay:
+    delivery = _in_order_of(flows, "arrived_at", settings)
+    with replaying(flows, delivery, RECORD_COLUMNS, "csv", **QUOTED_FORMAT) as replay:
         stored = replay.run(live_detector(spark, _watching(replay, RECORD_SCHEMA, settings)))
     return alert_log.current(stored).select(*ALERT_COLUMNS)
 
@@ -67,8 +69,10 @@ def stream_csv_rate_alerts(spark: SparkSession, data_dir: str, settings: Setting
     """
     files = read_table(spark, data_dir, "csv_files", spread=True)
     path = run_folder(spark, "csv_rate_alerts", settings.output_dir)
-    with replaying(files, _in_order_of(files, "modified_at"), ["content"], "text", maxRecordsPerFile=1) as replay:
-        watching = _watching(replay, NARROW_RECORD_SCHEMA, replace(settings, csv_dialect="raw", strict_types=True))
+    settings = replace(settings, csv_pattern="*", csv_dialect="raw", strict_types=True)
+    delivery = _in_order_of(files, "modified_at", settings)
+    with replaying(files, delivery, ["content"], "text", maxRecordsPerFile=1) as replay:
+        watching = _watching(replay, NARROW_RECORD_SCHEMA, settings)
         flows = timed(addressed(to_device(read_flows(spark, watching, streaming=True), settings.device_ip)))
         return replay.run(alerts.current_alerts(flows, path, replay.checkpoint_dir, settings))
 
@@ -94,7 +98,7 @@ def stream_alert_upsert(spark: SparkSession, data_dir: str, settings: Settings =
     """
     flows = read_table(spark, data_dir, "labeled_flows")
     path = run_folder(spark, "upserted_alerts", settings.output_dir)
-    with replaying(flows, in_equal_parts(flows, F.col("record_id")), [*_RATE_COLUMNS, "protocol", "label"]) as replay:
+    with replaying(flows, _in_order_of(flows, "record_id", settings), [*_RATE_COLUMNS, "protocol", "label"]) as replay:
         stream = timed(addressed(replay.stream()))
         return replay.run(alerts.current_alerts(stream, path, replay.checkpoint_dir, settings, vote="label"))
 
@@ -107,7 +111,7 @@ def stream_sliding_rate_alerts(
     A window starts every ``slide_seconds``, so one burst may raise several alerts. Keeps ``sliding_alerts``.
     """
     flows, path = read_table(spark, data_dir, "flows"), run_folder(spark, "sliding_alerts", settings.output_dir)
-    with replaying(flows, _in_order_of(flows, "arrived_at"), _RATE_COLUMNS) as replay:
+    with replaying(flows, _in_order_of(flows, "arrived_at", settings), _RATE_COLUMNS) as replay:
         stream = timed(addressed(replay.stream()))
         job = alerts.current_alerts(stream, path, replay.checkpoint_dir, settings, slide_seconds=slide_seconds)
         return replay.run(job)
@@ -122,7 +126,8 @@ def stream_closed_window_alerts(
     ``closed_windows``. Windows that are still open at the end give no row.
     """
     flows, folder = read_table(spark, data_dir, "flows"), run_folder(spark, "closed_windows", settings.output_dir)
-    with replaying(flows, _in_order_of(flows, "arrived_at"), ["flow_id", "arrived_at", *_RATE_COLUMNS]) as replay:
+    columns = ["flow_id", "arrived_at", *_RATE_COLUMNS]
+    with replaying(flows, _in_order_of(flows, "arrived_at", settings), columns) as replay:
         job = alerts.closed_window_alerts(replay.stream(), folder, replay.checkpoint_dir, settings, lateness_seconds)
         return replay.run(job)
 
@@ -134,7 +139,7 @@ def stream_packet_flows(spark: SparkSession, data_dir: str, settings: Settings =
     which end ``a`` is the lesser by address and port.
     """
     packets, path = read_table(spark, data_dir, "packets"), run_folder(spark, "streamed_flows", settings.output_dir)
-    with replaying(packets, in_equal_parts(packets, F.col("packet_id")), _PACKET_COLUMNS) as replay:
+    with replaying(packets, _in_order_of(packets, "packet_id", settings), _PACKET_COLUMNS) as replay:
         return replay.run(packet_flows(replay.stream(), path, replay.checkpoint_dir, settings.flow_timeout_seconds))
 
 
@@ -148,7 +153,7 @@ def stream_capture_conversion(spark: SparkSession, data_dir: str, settings: Sett
     csv_sizes = file_sizes(read_table(spark, data_dir, "csv_files"))
     csv_dir = lasting_folder(spark, "csv", settings.output_dir)
     ledger_path = run_folder(spark, "conversion_ledger", settings.output_dir)
-    with replaying(captures, in_equal_parts(captures, -epoch_micros(F.col("modified_at")))) as replay:
+    with replaying(captures, -_in_order_of(captures, "modified_at", settings)) as replay:
         return replay.run(capture_conversion(replay.stream(), csv_sizes, csv_dir, ledger_path, replay.state_dir))
 
 
@@ -159,5 +164,5 @@ def stream_alert_dashboard(spark: SparkSession, data_dir: str, settings: Setting
     attack's total.
     """
     log, folder = read_table(spark, data_dir, "alert_log"), run_folder(spark, "dashboard", settings.output_dir)
-    with replaying(log, _in_order_of(log, "inserted_at")) as replay:
+    with replaying(log, _in_order_of(log, "inserted_at", settings)) as replay:
         return replay.run(alert_dashboard(replay.stream(), folder, replay.checkpoint_dir))

@@ -13,6 +13,7 @@ _LEAST_VALUES = {
     "window_seconds": 1,
     "lateness_seconds": 0,
     "max_files_per_batch": 1,
+    "replay_batches": 1,
     "chunk_seconds": 1,
     "chunks_kept": 1,
     "flow_timeout_seconds": 1,
@@ -45,6 +46,7 @@ class Settings:
 
     capture_dir: str = "captures"
     csv_dir: str = "csv"
+    csv_pattern: str = "*.csv"
     schema_path: str = "flow_schema.json"
     model_path: str | None = None
     state_dir: str = "state"
@@ -59,6 +61,7 @@ class Settings:
     window_seconds: int = 10
     lateness_seconds: int | None = None
     max_files_per_batch: int | None = None
+    replay_batches: int = 3
     csv_dialect: str = "standard"
     strict_types: bool = False
     cwr_as_cwe: bool = False

@@ -235,4 +235,4 @@ def with_embedded_database(spark: SparkSession, settings: Settings) -> Settings:
         return settings
     # Without this, Derby leaves a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return replace(settings, db_url=f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    return replace(settings, db_url=f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", db_user=None, db_password=None)

@@ -15,10 +15,10 @@ from flowwarden.workspace import scratch_folder
 _DELIVERY = "delivery"
 
 
-def in_equal_parts(rows: DataFrame, order: Column, parts: int = 3) -> Column:
+def in_equal_parts(rows: DataFrame, order: Column, parts: int) -> Column:
     """Number the rows' deliveries such that they are of about equal size and follow a numeric ``order``."""
-    (cuts,) = rows.agg(F.percentile_approx(order, [part / parts for part in range(1, parts)])).first()
-    return sum(((order > cut).cast("int") for cut in cuts or ()), F.lit(0))
+    (ends,) = rows.agg(F.percentile_approx(order, [(part + 1) / parts for part in range(parts)])).first()
+    return F.size(F.filter(F.lit(ends or [0]), lambda end: end < order))
 
 
 @dataclass(frozen=True)

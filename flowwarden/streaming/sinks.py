@@ -1,6 +1,7 @@
 """Hand the batches of a stream to a table that recognises a batch it has seen."""
 
 import json
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from flowwarden.sources import filesystem
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.tables import write_table
 
+_log = logging.getLogger(__name__)
+
 Store = Callable[[DataFrame, Batch], None]
 _POLL_SECONDS = 1
 
@@ -36,6 +39,7 @@ class Writer(NamedTuple):
         # The query's id outlives restarts, but not the checkpoint: a stream begun anew is not taken for a repetition.
         metadata = filesystem.read_text(rows.sparkSession, filesystem.join(self.checkpoint_dir, "metadata"))
         self.deliver(rows, Batch(json.loads(metadata)["id"], number))
+        _log.info("Processed batch %d", number)
 
 
 class StreamingJob(NamedTuple):

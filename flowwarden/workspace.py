@@ -36,9 +36,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions of a ``with`` block. Lost partitions are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

@@ -15,8 +15,7 @@ def spark(tmp_path_factory):
     options = {
         "spark.master": "local[8]",
         "spark.driver.memory": "6g",
-        # Tiny inputs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",

@@ -232,7 +232,8 @@ def test_live_detector_raises_the_alerts_of_its_predictions(spark, data_dir, cla
     predicted = with_predicted_labels(spark, classifier, timed_flows(data_dir), data_dir, tmp_path)
     expected = run_sql(predicted, f"FROM {{{{rule_alerts}}}} WHERE dst_ip = '{DEVICE}'")
     assert expected.num_rows > 0
-    assert_same_rows(replays.live_detection_stream(spark, data_dir, trained), expected)
+    settings = replace(trained, db_url="jdbc:postgresql:must_stay_untouched")
+    assert_same_rows(replays.live_detection_stream(spark, data_dir, settings), expected)
 
 
 def test_backfill_raises_the_fleet_alerts_of_its_predictions(spark, data_dir, classifier, trained, tmp_path):

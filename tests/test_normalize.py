@@ -55,6 +55,7 @@ def test_csv_folder_is_read_by_position(spark, tmp_path, dialect, strict_types,
     folder.mkdir()
     (folder / "a.csv").write_text("any,header,at,all\r\n08/03/2025 10:00:00, a ,1.5,6\r\njunk,b\r\n")
     (folder / "empty.csv").touch()
+    (folder / "b.csv.tmp").write_text("header\nhalf,written")
     schema = StructType.fromDDL("Timestamp timestamp, `Src IP` string, `Idle Max` int, Protocol int")
     save_schema(spark, schema, schema_path)
     settings = Settings(csv_dir=str(folder), schema_path=schema_path, csv_dialect=dialect, strict_types=strict_types)

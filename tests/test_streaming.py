@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowwarden.operators.normalize import timed
+from flowwarden.plans import sql
+from flowwarden.plans.catalog import JOBS
 from flowwarden.schema import TABLE_SCHEMAS
-from flowwarden.settings import DEFAULTS
+from flowwarden.settings import DEFAULTS, Settings
 from flowwarden.sources import filesystem
 from flowwarden.sources.versioned_table import VersionedTable
 from flowwarden.streaming import alerts
 from flowwarden.streaming.dashboard import alert_dashboard
 from flowwarden.streaming.packet_flows import packet_flows
-from tests.support import ATTACKER, DEVICE, assert_same_rows, at, rows, write_table
+from tests.support import ATTACKER, DEVICE, assert_same_rows, at, rows, run_sql, write_table
 
 
 class Feed:
@@ -113,3 +115,10 @@ def test_dashboard_moves_a_rewritten_alert_and_ignores_an_older_row(spark, tmp_p
     assert rows(job.read()) == [(at(minutes=-50), "Bot", 1, 9, 0)]
     feed.deliver(job, alert(7, "Heartbleed"))
     assert rows(job.read()) == [(at(minutes=-50), "Bot", 1, 9, 0)]
+
+
+@pytest.mark.parametrize("batches", [1, 7])
+@pytest.mark.parametrize("name", ["stream_alert_upsert", "stream_closed_window_alerts", "stream_packet_flows"])
+def test_batch_boundaries_do_not_matter(spark, awkward_dir, name, batches):
+    result = JOBS[name](spark, awkward_dir, Settings(replay_batches=batches))
+    assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
