@@ -76,6 +76,11 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int | Non
     return checkpoint(pieces.withColumn("_range", F.spark_partition_id()))
 
 
+def _task_per_range(pieces: DataFrame) -> DataFrame:
+    """A window would place the ranges by their hash, which gives some tasks several and others none."""
+    return pieces.repartitionById(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -108,7 +113,8 @@ def number_rows(
     numbers = [(or_zero("_before") + F.row_number().over(piece.orderBy(*order))).alias(name)]
     if count_as:
         numbers.append(F.coalesce("_overall", F.count("*").over(piece)).alias(count_as))
-    return pieces.join(F.broadcast(split_groups), ["_range", "_group"], "left").select(*rows.columns, *numbers)
+    with_offsets = _task_per_range(pieces).join(F.broadcast(split_groups), ["_range", "_group"], "left")
+    return with_offsets.select(*rows.columns, *numbers)
 
 
 def with_previous(
@@ -131,4 +137,4 @@ def with_previous(
         F.last(value, ignorenulls=True).over(earlier_rows),
         F.when(F.col("_carried.group") == F.struct(*keys), F.col("_carried.value")),
     )
-    return pieces.join(F.broadcast(carried), "_range").select(*rows.columns, previous.alias(name))
+    return _task_per_range(pieces).join(F.broadcast(carried), "_range").select(*rows.columns, previous.alias(name))
