@@ -52,12 +52,21 @@ def scored(classifier, split) -> list:
     return classifier.classify(split.held_out).collect()
 
 
+@pytest.fixture(scope="module")
+def compact(spark, split, tmp_path_factory) -> Settings:
+    """A model that is quick to apply, for tests that compare alerts with whatever it predicts."""
+    path = str(tmp_path_factory.mktemp("compact") / "model")
+    training.train(split.training, training.ForestSize(trees=10)).save(spark, path)
+    return Settings(model_path=path)
+
+
 def labelled(spark, *labels: str):
     return table(spark, "labeled_flows", [{"record_id": place, "label": label} for place, label in enumerate(labels)])
 
 
-def with_predicted_labels(spark, classifier, flows: list[dict], data_dir: str, folder) -> str:
+def with_predicted_labels(spark, settings: Settings, flows: list[dict], data_dir: str, folder) -> str:
     """Tables in which timed flows are labelled by the model, so that SQL can tell which alerts it must raise."""
+    classifier = FlowClassifier.load(spark, settings.model_path)
     unlabelled = table(spark, "labeled_flows", flows).drop("label")
     records = classifier.classify(unlabelled).withColumnRenamed("attack_name", "label").toArrow().to_pylist()
     return write_tables(folder, labeled_flows=records, device_settings=read_records(data_dir, "device_settings"))
@@ -228,28 +237,28 @@ def test_agreement_needs_an_earlier_day_to_learn_from(spark, tmp_path):
     assert rows(model.model_alert_agreement(spark, write_tables(tmp_path, labeled_flows=[flow]))) == []
 
 
-def test_live_detector_raises_the_alerts_of_its_predictions(spark, data_dir, classifier, trained, tmp_path):
-    predicted = with_predicted_labels(spark, classifier, timed_flows(data_dir), data_dir, tmp_path)
+def test_live_detector_raises_the_alerts_of_its_predictions(spark, data_dir, compact, tmp_path):
+    predicted = with_predicted_labels(spark, compact, timed_flows(data_dir), data_dir, tmp_path)
     expected = run_sql(predicted, f"FROM {{{{rule_alerts}}}} WHERE dst_ip = '{DEVICE}'")
     assert expected.num_rows > 0
-    settings = replace(trained, db_url="jdbc:postgresql:must_stay_untouched")
+    settings = replace(compact, db_url="jdbc:postgresql:must_stay_untouched")
     assert_same_rows(replays.live_detection_stream(spark, data_dir, settings), expected)
 
 
-def test_backfill_raises_the_fleet_alerts_of_its_predictions(spark, data_dir, classifier, trained, tmp_path):
-    predicted = with_predicted_labels(spark, classifier, timed_flows(data_dir), data_dir, tmp_path)
+def test_backfill_raises_the_fleet_alerts_of_its_predictions(spark, data_dir, compact, tmp_path):
+    predicted = with_predicted_labels(spark, compact, timed_flows(data_dir), data_dir, tmp_path)
     expected = run_sql(predicted, "SELECT window_start::DATE, * FROM {{fleet_rule_alerts}}")
     assert any(label_id >= 9 for (label_id,) in rows(expected, "rule_label_id"))
-    assert_same_rows(detection.detection_backfill(spark, data_dir, trained), expected)
+    assert_same_rows(detection.detection_backfill(spark, data_dir, compact), expected)
 
 
-def test_backfill_replaces_the_days_it_covers_and_no_others(spark, trained, tmp_path):
+def test_backfill_replaces_the_days_it_covers_and_no_others(spark, compact, tmp_path):
     def backfill(days: list[int], dos_pkts: int) -> None:
         flow = {"src_ip": ATTACKER, "dst_ip": DEVICE}
         flows = [flow | {"timestamp": str(at(days=day)), "tot_fwd_pkts": 1000 + day + len(days)} for day in days]
         data_dir = write_tables(tmp_path / str(dos_pkts), flows=flows, device_settings=[{"device_ip": DEVICE}])
         thresholds = Thresholds(dos_pkts=dos_pkts, hb_votes=9)
-        detection.detection_backfill(spark, data_dir, replace(trained, output_dir=str(tmp_path), thresholds=thresholds))
+        detection.detection_backfill(spark, data_dir, replace(compact, output_dir=str(tmp_path), thresholds=thresholds))
 
     backfill([0, 1, 2], dos_pkts=1000)
     backfill([1, 2], dos_pkts=1004)
@@ -257,7 +266,7 @@ def test_backfill_replaces_the_days_it_covers_and_no_others(spark, trained, tmp_
     assert_same_rows(rows(stored.read(), "window_start", "pkt_count"), [(at(0), 1003), (at(days=2), 1004)])
 
 
-def test_whole_chain_equals_its_steps_done_apart(spark, sample_dir, classifier, trained, tmp_path):
+def test_whole_chain_equals_its_steps_done_apart(spark, sample_dir, compact, tmp_path):
     packets = []
     for number, file in enumerate(read_records(sample_dir, "capture_files")):
         if file["file_name"].endswith(".pcap"):
@@ -268,7 +277,7 @@ def test_whole_chain_equals_its_steps_done_apart(spark, sample_dir, classifier,
     unmarked = ", ".join(f"split_part({end}, '/', 1) AS {end}" for end in ("src_ip", "dst_ip"))
     statement = f"SELECT * REPLACE ({unmarked}) FROM {{{{packet_flow_records}}}}"
     flows = run_sql(write_tables(tmp_path / "packets", packets=packets), statement).to_pylist()
-    predicted = with_predicted_labels(spark, classifier, flows, sample_dir, tmp_path)
+    predicted = with_predicted_labels(spark, compact, flows, sample_dir, tmp_path)
     expected = run_sql(predicted, sql.statement("rule_alerts"))
     assert expected.num_rows > 0
-    assert_same_rows(detection.captures_to_model_alerts(spark, sample_dir, trained), expected)
+    assert_same_rows(detection.captures_to_model_alerts(spark, sample_dir, compact), expected)
