@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 def connected_components(links: DataFrame) -> DataFrame:
     """For links of ``src_ip`` and ``dst_ip``, the least host of each ``host``'s component as ``root``.
 
-    The roots themselves get no row.
+    The roots themselves get no row. Hosts may be of any type that has an order.
     """
     ends = F.greatest("src_ip", "dst_ip").alias("host"), F.least("src_ip", "dst_ip").alias("neighbour")
     with step_store(links.sparkSession) as store:
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return checkpoint(links.withColumnRenamed("neighbour", "root"))
 
 
-def _least_linked(hosts: np.ndarray, neighbours: np.ndarray, host_count: int) -> np.ndarray:
+def least_linked(hosts: np.ndarray, neighbours: np.ndarray, host_count: int) -> np.ndarray:
     """For hosts numbered from 0, the least one to which the given links connect each."""
     roots = np.arange(host_count)
     while (apart := roots[hosts] != roots[neighbours]).any():
@@ -46,7 +46,7 @@ def _least_linked(hosts: np.ndarray, neighbours: np.ndarray, host_count: int) ->
 def _shortcut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in in_chunks(batches):
         names, hosts, neighbours = number_hosts(links["host"], links["neighbour"])
-        roots = _least_linked(hosts, neighbours, len(names))
+        roots = least_linked(hosts, neighbours, len(names))
         yield pa.record_batch({"host": names, "neighbour": names.take(roots)}).filter(roots < np.arange(len(names)))
 
 
@@ -56,7 +56,7 @@ def _shortcut(links: DataFrame) -> DataFrame:
     Ranges of addresses bring the hosts of a subnet together, and still split up the links of a hub.
     """
     in_ranges = links.repartitionByRange("host", "neighbour")
-    return in_ranges.mapInArrow(_shortcut_batches, "host string, neighbour string").distinct()
+    return in_ranges.mapInArrow(_shortcut_batches, links.schema.toNullable()).distinct()
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ ROWS_PER_SALT = 100_000
 # Only the largest groups are salted, which bounds the broadcast. Any other has under 1/10,000 of the rows.
 _SALTED_GROUPS = 10_000
 _MOST_SALTS = 100_000
-_BROADCAST_BYTES = 64 * 1024 * 1024
+_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def salted_join(
@@ -53,17 +53,22 @@ def salted_join(
     )
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Inner-join rows to a table that has one row per key.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, and say whether it is small enough to be sent to every executor."""
+    (size,) = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return size <= _BROADCAST_BYTES
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, ``inner`` or ``left``, to a table that has one row per key.
 
     The table is measured first, and broadcast if it is small. Otherwise the rows are counted per key, and salted.
     """
-    (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if size <= _BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(lookup), key)
+    if fits_broadcast(lookup):
+        joined = rows.join(F.broadcast(lookup), key, how)
     else:
         groups = checkpoint(lookup.join(rows.groupBy(key).agg(F.count("*").alias("_rows")), key))
-        joined = salted_join(rows, groups, [key], size="_rows", spread_by=F.spark_partition_id())
+        joined = salted_join(rows, groups, [key], size="_rows", spread_by=F.spark_partition_id(), how=how)
     return joined.select(*rows.columns, *lookup.drop(key).columns)
 
 
