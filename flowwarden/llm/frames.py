@@ -34,7 +34,6 @@ def join_by_id(rows: DataFrame, other: DataFrame, how: str = "inner", key: str =
     return joined.select(*("`" + name.replace("`", "``") + "`" for name in order))
 
 
-def sample_by_id(docs: DataFrame, size: int) -> DataFrame:
-    """The documents of at most ``size`` ids, chosen by their hash so that reruns agree."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    return docs.join(F.broadcast(chosen), "doc_id", "semi")
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` narrow rows, chosen by the hash of their ``doc_id`` so that reruns agree."""
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
