@@ -1,9 +1,13 @@
 """The operators as jobs of ``(spark, data_dir)``, over the whole tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm import decontamination, extraction, line_dedup, minhash, mixing
+from flowwarden.llm import decontamination, extraction, line_dedup, minhash, mixing, pii, quality, secrets, toxicity
+from flowwarden.llm.graph_search import nearest_neighbours
+from flowwarden.llm.neighbour_graph import build_graph
 from flowwarden.sources.tables import read_table
 
 
@@ -16,6 +20,15 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.split_items(read_table(spark, data_dir, "benchmark"))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn from the folder's ``labels``, except for the fifth of the documents that is held out."""
+    return toxicity.train(_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~_is_held_out()))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights of 3, 1 and 2 in turn, to 150% of the corpus, taking no document more than twice.
 
@@ -71,3 +84,69 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs, directly or through others, and keep each first."""
     return minhash.near_duplicates(_documents(spark, data_dir), minhash.MinHash(shingle_words=2))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a lexicon that is learnt from the labels of those not ``held_out``.
+
+    Per document: its ``score`` from 0 to 1, ``predicted``, which is 1 from one half, and the ``terms`` that it hits.
+    """
+    verdict = toxicity.toxicity(toxicity_model(spark, data_dir))
+    scored = _documents(spark, data_dir).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    predicted, terms = (F.col("score") >= 0.5).cast("int").alias("predicted"), F.concat_ws(",", "terms").alias("terms")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, terms)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 of largest inner product with each one whose id is a multiple of 20.
+
+    Per query and ``rank``: the neighbour's ``vec_id`` and ``score``.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality from 0 to 1 without using any label. It is ``kept`` from one half."""
+    docs = _documents(spark, data_dir)
+    scored = docs.select("doc_id", F.round(quality.quality(quality.train(docs)), 4).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def _span_report(docs: DataFrame, spans: DataFrame, kinds: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per document: the spans found ``by_rule``, counted per kind and hashed, and all spans as kind:start:end."""
+    listed = F.coalesce(F.nullifzero(F.array_position(F.lit(list(kinds)), F.col("kind"))), F.lit(len(kinds) + 1))
+    span, by_rule = F.struct(*order, F.concat_ws(":", "kind", "start", "end").alias("text")), F.col("by_rule")
+
+    def joined(chosen: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(chosen))["text"], ",")
+
+    counts = {f"n_{kind}": F.count_if(by_rule & (F.col("kind") == kind)) for kind in kinds}
+    columns = counts | {"base": joined(F.when(by_rule, span)), "spans": joined(span), "n_added": F.count_if(~by_rule)}
+    found = spans.withColumn("listed", listed).groupBy("doc_id")
+    found = found.agg(*(value.alias(name) for name, value in columns.items()))
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .fillna(dict.fromkeys([*counts, "n_added"], 0) | {"base": "", "spans": ""})
+        .select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans", "n_added")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers, and the identifiers that appear in the same contexts.
+
+    Per document: the counts and a hash of what the strict rules find, all ``spans`` by kind and start, and ``n_added``.
+    """
+    docs = _documents(spark, data_dir)
+    return _span_report(docs, pii.find_personal_data(docs), [*pii.RULES], ["listed", "start"])
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find assigned passwords, access keys, long hexadecimal strings and other strings of high entropy.
+
+    Per document: the counts and a hash of what the three rules find, all ``spans`` by start and kind, and ``n_added``.
+    """
+    docs = _documents(spark, data_dir)
+    spans = secrets.find_secrets(docs).withColumn("by_rule", F.col("kind") != secrets.ENTROPY)
+    return _span_report(docs, spans, [*secrets.RULES], ["start", "listed"])
