@@ -14,6 +14,8 @@ from flowwarden.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 BAD, SILENT, GOOD = range(3)
+# Shares and means of fewer words than this say nothing.
+FEW_WORDS = 12
 
 # One bit per class of characters. Everything outside ASCII counts as a letter without case.
 _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE, _SYMBOL, _CASELESS = (1 << bit for bit in range(7))
@@ -49,7 +51,6 @@ class Labeller(NamedTuple):
 
 
 LABELLERS = (
-    Labeller("words", (50, math.inf), (0, 5)),
     Labeller("plain_words", (0.9, 1), (0, 0.7)),
     Labeller("symbol_words", (0, 0.02), (0.15, 1)),
     Labeller("shouted_words", (0, 0.05), (0.3, 1)),
@@ -123,11 +124,11 @@ def _repeated_share(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def votes(texts: pa.Array, labellers: tuple[Labeller, ...] = LABELLERS) -> np.ndarray:
-    """One row per text, with the vote of each labeller."""
+    """One row per text, with the vote of each labeller. All are silent on a very short text."""
     measures = Traits(texts).measures()
 
     def within(measure: str, low: float, high: float) -> np.ndarray:
-        return (low <= measures[measure]) & (measures[measure] <= high)
+        return (low <= measures[measure]) & (measures[measure] <= high) & (measures["words"] >= FEW_WORDS)
 
     cast = [np.select([within(name, *bad), within(name, *good)], [BAD, GOOD], SILENT) for name, good, bad in labellers]
     return np.column_stack(cast).astype(np.int8)

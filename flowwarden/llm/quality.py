@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from flowwarden.llm.arrays import GOLDEN, from_rows, mix, owners_of, records, to_lists, to_rows
+from flowwarden.llm.arrays import GOLDEN, from_rows, mix, records, to_lists, to_rows
 from flowwarden.llm.frames import sample_by_id
-from flowwarden.llm.heuristics import BAD, GOOD, LABELLERS, Labeller, Traits, votes
+from flowwarden.llm.heuristics import BAD, FEW_WORDS, GOOD, LABELLERS, SILENT, Labeller, Traits, votes
 from flowwarden.llm.words import per_text
 from flowwarden.tasks import ship_with_tasks
 from flowwarden.workspace import step_store
@@ -65,13 +65,14 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 2
     """Expectation-maximisation over the distinct rows of votes and their counts.
 
     It starts from the belief that each bad vote makes a document less likely to be good, which decides which class is
-    which. One imagined vote of every kind keeps all chances above 0.
+    which. One imagined vote of either kind keeps all chances above 0, and silence is no evidence.
     """
     posterior, cast = 0.3 ** (patterns == BAD).sum(axis=1), np.eye(3)[patterns]
     for _ in range(max_steps):
         masses = np.stack([1 - posterior, posterior]) * counts
         seen = np.tensordot(masses, cast, 1) + 1
-        model = LabelModel((masses[1].sum() + 1) / (counts.sum() + 2), seen / seen.sum(axis=2, keepdims=True))
+        seen[..., SILENT] = seen[..., BAD] + seen[..., GOOD]
+        model = LabelModel((masses[1].sum() + 1) / (counts.sum() + 2), seen / seen[..., [SILENT]])
         previous, posterior = posterior, model.posterior(patterns)
         if np.allclose(previous, posterior, rtol=0, atol=1e-7):
             break
@@ -81,15 +82,15 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 2
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text numbers, feature numbers and values, which add up where they repeat.
 
-    Words and their shapes count by their share of the text. Its length and repetitiveness are one feature each.
+    Words and their shapes count by their share of the text, a little less if it is short. One more feature tells
+    how repetitive the text is.
     """
     traits = Traits(texts)
-    counts = traits.words.counts
-    levels = np.column_stack([np.log2(np.minimum(counts, 64) + 1), 100 + traits.repeated_triples() * 10])
-    hashes = np.concatenate([traits.hashes, traits.shapes(), mix(levels.astype(np.uint64).ravel() * GOLDEN)])
-    rows = np.concatenate([traits.owners, traits.owners, owners_of(np.full(len(texts), 2))])
-    shares = 1 / counts[traits.owners]
-    return rows, (hashes & FEATURES - 1).view(np.int64), np.concatenate([shares, shares, np.ones(levels.size)])
+    repetition = mix((traits.repeated_triples() * 10 + 1).astype(np.uint64) * GOLDEN)
+    hashes = np.concatenate([traits.hashes, traits.shapes(), repetition])
+    rows = np.concatenate([traits.owners, traits.owners, np.arange(len(texts))])
+    shares = 1 / (traits.words.counts + FEW_WORDS)[traits.owners]
+    return rows, (hashes & FEATURES - 1).view(np.int64), np.concatenate([shares, shares, np.ones(len(texts))])
 
 
 def _examples(labels: LabelModel, labellers: tuple[Labeller, ...], vector: pa.StructType, texts: pa.Array) -> pa.Array:
@@ -129,7 +130,7 @@ def train(docs: DataFrame, labellers: tuple[Labeller, ...] = LABELLERS, sample_s
         )
         if examples.isEmpty():
             return QualityModel(labels, np.zeros(FEATURES), 0.0)
-        scorer = LogisticRegression(weightCol="weight", regParam=3e-5, standardization=False, maxIter=40).fit(examples)
+        scorer = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=0.2, maxIter=30).fit(examples)
     return QualityModel(labels, scorer.coefficients.toArray(), scorer.intercept)
 
 
@@ -139,7 +140,7 @@ def quality(model: QualityModel, text: Column | str = "text") -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         rows, columns, values = _features(texts)
-        has_words = np.bincount(rows) > 2
+        has_words = np.bincount(rows) > 1
         return pa.array(has_words * _probability(bias + np.bincount(rows, values * weights[columns])))
 
     return per_text(score, "double", text)
