@@ -95,7 +95,7 @@ def _repeated_lines(docs: DataFrame, max_bits: int, percent: int, tile_rows: int
         )
         masks = map(F.lit, block_masks(max_bits, forms.count()))
         buckets = F.array(*(F.xxhash64(mask, F.col("simhash").bitwiseAND(mask)) for mask in masks))
-        entries = forms.select(F.explode(buckets).alias("bucket"), "id", F.col("simhash").alias("sketch"))
+        items = forms.select("id", F.col("simhash").alias("sketch"), buckets.alias("buckets"))
 
         def close(one: np.ndarray, other: np.ndarray) -> np.ndarray:
             return np.bitwise_count(one ^ other) <= max_bits
@@ -111,7 +111,7 @@ def _repeated_lines(docs: DataFrame, max_bits: int, percent: int, tile_rows: int
             pairs = zip(terms(texts).joined(), terms(others).joined(), strict=True)
             return np.array([are_similar(one, other, percent) for one, other in pairs])
 
-        roots = linked_groups(entries, close, contents, confirm, tile_rows)
+        roots = linked_groups(items, close, contents, confirm, tile_rows)
         members = store(roots.union(roots.select("root", "root").distinct()))
         repeating = store(
             join_by_id(forms, members, "left", "id")

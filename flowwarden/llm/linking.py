@@ -36,13 +36,18 @@ TILE_ROWS = 1024
 _CHUNK_ROWS = 50_000
 _HELD_PAIRS = 1_000_000
 _LINKS_PER_TASK = 1_000_000
-_FIRST_QUOTA = 32
-_QUOTA_GROWTH = 8
+_FIRST_QUOTA = 16
+_QUOTA_GROWTH = 64
 _NONE_TRIED, _ALL_TRIED = -(1 << 63), (1 << 63) - 1
 
 
+def bucket_entries(items: DataFrame) -> DataFrame:
+    """One row of ``bucket``, ``id`` and ``sketch`` for each of an item's ``buckets``."""
+    return items.select(F.explode("buckets").alias("bucket"), "id", "sketch")
+
+
 def linked_groups(
-    entries: DataFrame,
+    items: DataFrame,
     close: Close,
     contents: Callable[[DataFrame], DataFrame],
     confirm: Confirm,
@@ -50,26 +55,29 @@ def linked_groups(
 ) -> DataFrame:
     """For each ``id`` that is linked to a lesser one, directly or not, the least id of its group as ``root``.
 
-    ``entries`` has ``bucket``, ``id`` and ``sketch``, which is a long or an array of longs. ``close`` compares two
-    arrays of sketches row by row. ``contents`` gives a table of ids their ``content`` strings, and ``confirm``
-    compares two arrays of those. ``tile_rows`` bounds the work of a tile and has no effect on the result.
+    ``items`` has ``id``, a ``sketch``, which is a long or an array of longs, and ``buckets``, one per hash table.
+    ``close`` compares two arrays of sketches row by row. ``contents`` gives a table of ids their ``content`` strings,
+    and ``confirm`` compares two arrays of those. ``tile_rows`` bounds the work of a tile and changes no result.
     """
-    with step_store(entries.sparkSession) as store:
-        entries = store(_screen(entries, close, tile_rows, store))
-        texts = store(contents(store(entries.select("id").distinct())))
-        pairs = store(entries.dropna(subset="partner").groupBy("id").agg(F.min("partner").alias("partner")))
-        roots = store(_roots(store(_confirmed(pairs, texts, confirm))))
-
-        entries = entries.drop("partner")
-        proposers, quota = entries.withColumn("tried", F.lit(_NONE_TRIED)), _FIRST_QUOTA
+    with step_store(items.sparkSession) as store:
+        entries = store(_screen(bucket_entries(items), close, tile_rows, store))
+        pairs = store(entries.groupBy("id").agg(F.min("partner").alias("partner")))
+        texts = store(contents(pairs.select("id")))
+        roots = store(_roots(store(_confirmed(pairs.dropna(), texts, confirm))))
+
+        # Of two items, that with the greater first root proposes. Large groups have small roots, so strays ask them.
+        items = join_by_id(join_by_id(items, pairs.select("id"), "semi", "id"), roots, "left", "id")
+        items = store(items.select("id", "sketch", "buckets", F.coalesce("root", "id").alias("rank")))
+        proposers, quota = items.withColumn("tried", F.lit(_NONE_TRIED)), _FIRST_QUOTA
         while True:
-            pairs = store(_proposals(proposers, roots, close, quota, tile_rows, store))
+            tiles = lookup_join(_tiles(entries.drop("partner"), roots, tile_rows, store), proposers, "id")
+            pairs = store(_proposals(tiles, close, quota))
             if not pairs.isEmpty() and not (links := store(_confirmed(pairs, texts, confirm))).isEmpty():
                 roots = store(_roots(links.unionByName(roots.withColumnRenamed("root", "partner"))))
             unfinished = pairs.where(F.col("place") == quota).select("id", F.col("partner").alias("tried"))
             if unfinished.isEmpty():
                 return checkpoint(roots)
-            proposers = join_by_id(entries, unfinished, "left", "id")
+            proposers = join_by_id(items, unfinished, "left", "id")
             proposers = proposers.withColumn("tried", F.coalesce("tried", F.lit(_ALL_TRIED)))
             quota *= _QUOTA_GROWTH
 
@@ -79,40 +87,45 @@ def _slice(slices: Column) -> Column:
 
 
 def _screen(entries: DataFrame, close: Close, tile_rows: int, store: Store) -> DataFrame:
-    """Keep the entries that may have a close partner in their bucket, each with the least ``partner`` in its tile."""
-    large = store(entries.groupBy("bucket").count().where(F.col("count") > tile_rows))
-    tiled = lookup_join(entries, large, "bucket", "left").select(
-        "bucket", F.coalesce(_slice(F.ceil(F.col("count") / tile_rows)) + 1, F.lit(0)).alias("tile"), "id", "sketch"
+    """Keep the entries that may have a close partner in their bucket, each with the least ``partner`` in its tile.
+
+    The least id of a large bucket is in all of its tiles, so that a bucket of copies becomes one group at once.
+    """
+    large = store(
+        entries.groupBy("bucket")
+        .agg(F.ceil(F.count("*") / tile_rows).alias("slices"), F.min("id").alias("least"))
+        .where("slices > 1")
     )
+    own = F.array(F.coalesce(_slice(F.col("slices")) + 1, F.lit(0)))
+    tiles = F.when(F.col("id") == F.col("least"), F.sequence(F.lit(1), "slices")).otherwise(own)
     return (
-        tiled.repartition("bucket", "tile")
+        lookup_join(entries, large, "bucket", "left")
+        .select("bucket", F.explode(tiles).alias("tile"), "id", "sketch")
+        .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "id")
-        .mapInArrow(
-            partial(_screen_tiles, close=close), tiled.drop("tile").schema.toNullable().add("partner", "long")
-        )
+        .mapInArrow(partial(_screen_tiles, close=close), "bucket long, id long, partner long")
     )
 
 
-def _proposals(
-    entries: DataFrame, roots: DataFrame, close: Close, quota: int, tile_rows: int, store: Store
-) -> DataFrame:
-    """For each id, its next ``quota`` lesser and close partners in other groups, numbered by ``place``.
+def _tiles(entries: DataFrame, roots: DataFrame, tile_rows: int, store: Store) -> DataFrame:
+    """Deal the entries of the buckets that still hold several groups into tiles, so that any two of them meet.
 
-    A large bucket is cut into slices of its largest group and slices of the others. A tile holds two slices, at
-    least one of them of the others, so a bucket that is all one group makes no tiles.
+    A large bucket is cut into slices of its largest group and slices of the others. A tile holds one of the latter
+    and one other slice or none, so the largest group is never compared with itself.
     """
     grouped = join_by_id(entries, roots, "left", "id").withColumn("root", F.coalesce("root", "id"))
-    large = store(
+    size, most = F.col("size"), F.col("most")
+    mixed = store(
         grouped.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("size"), F.max("count").alias("most"), F.max_by("root", "count").alias("largest"))
-        .where(F.col("size") > tile_rows)
+        .where(size > most)
         .select(
             "bucket",
             "largest",
-            F.ceil(F.col("most") / tile_rows).alias("major"),
-            F.ceil((F.col("size") - F.col("most")) / tile_rows).alias("minor"),
+            F.when(size > tile_rows, F.ceil(most / tile_rows)).alias("major"),
+            F.ceil((size - most) / tile_rows).alias("minor"),
         )
     )
     major, minor, in_largest = F.col("major"), F.col("minor"), F.col("root") == F.col("largest")
@@ -120,14 +133,18 @@ def _proposals(
     met = F.when(major.isNull(), 1).when(in_largest, minor).otherwise(minor + major)
     tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
     return (
-        lookup_join(grouped, large, "bucket", "left")
-        .select("*", own.alias("own"), F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))).alias("other"))
-        .select("bucket", tile.alias("tile"), "root", "id", "sketch", "tried")
-        .repartition("bucket", "tile")
+        lookup_join(grouped, mixed, "bucket")
+        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .select("bucket", tile.alias("tile"), (F.col("own") - F.col("other")).alias("side"), "root", "id")
+    )
+
+
+def _proposals(tiles: DataFrame, close: Close, quota: int) -> DataFrame:
+    """For each id, its next ``quota`` close partners in other groups, numbered by ``place``."""
+    return (
+        tiles.repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "root")
         .mapInArrow(partial(_propose_in_tiles, close=close, quota=quota), "id long, partner long")
-        .repartition("id")
-        .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("partner")))
         .where(F.col("place") <= quota)
     )
@@ -169,24 +186,27 @@ def _screen_tiles(batches: Iterable[pa.RecordBatch], close: Close) -> Iterator[p
             kept[later] = kept[earlier] = True
             least[later] = np.minimum(least[later], earlier)
         partners = rows["id"].take(pa.array(least, mask=least == np.arange(len(rows))))
-        yield rows.drop_columns("tile").append_column("partner", partners).filter(kept)
+        yield rows.select(["bucket", "id"]).append_column("partner", partners).filter(kept)
 
 
 def _least_partners(pairs: list[np.ndarray], quota: int) -> np.ndarray:
     joined = np.concatenate(pairs, axis=1)
     joined = joined[:, np.lexsort(joined[::-1])]
-    joined = joined[:, starts_run(*joined)]
     return joined[:, places_in_run(joined[0]) < quota]
 
 
 def _propose_in_tiles(batches: Iterable[pa.RecordBatch], close: Close, quota: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
-        ids, tried = rows["id"].to_numpy(), rows["tried"].to_numpy()
+        ids, ranks, sides, tried = (rows[name].to_numpy() for name in ("id", "rank", "side", "tried"))
+        here, buckets = rows["bucket"].to_numpy(), from_rows(rows["buckets"])
         pairs, added = [np.empty((2, 0), np.int64)], 0
         for one, other in _close_pairs(rows, "root", close):
-            proposer, partner = np.where(ids[one] > ids[other], one, other), np.minimum(ids[one], ids[other])
-            pairs.append(np.stack([ids[proposer], partner])[:, partner > tried[proposer]])
-            if (added := added + len(partner)) > _HELD_PAIRS:
+            proposer, partner = np.where(ranks[one] > ranks[other], [one, other], [other, one])
+            # A pair is proposed once: in the first bucket that it shares, and in the tile of its two slices.
+            first_shared = buckets[one, (buckets[one] == buckets[other]).argmax(axis=1)]
+            due = (first_shared == here[one]) & (sides[one] == -sides[other]) & (ids[partner] > tried[proposer])
+            pairs.append(np.stack([ids[proposer[due]], ids[partner[due]]]))
+            if (added := added + due.sum()) > _HELD_PAIRS:
                 pairs, added = [_least_partners(pairs, quota)], 0
         yield pa.record_batch([*_least_partners(pairs, quota)], ["id", "partner"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import GOLDEN, as_sets, mix, odd_multipliers, records, sums, to_rows
 from flowwarden.llm.frames import join_by_id, one_per_id
-from flowwarden.llm.linking import TILE_ROWS, linked_groups
+from flowwarden.llm.linking import TILE_ROWS, bucket_entries, linked_groups
 from flowwarden.llm.words import Words, is_visible, per_text, readable, shingles
 from flowwarden.operators.skew import lookup_join
 from flowwarden.tasks import ship_with_tasks
@@ -124,18 +124,19 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: in
         copies = lookup_join(filled.select("id", "digest"), store(classes.where("count > 1").drop("count")), "digest")
         copies = store(copies.where("id > original").drop("digest"))
 
-        originals = join_by_id(filled, copies.select("id"), "anti", "id")
-        members = originals.select("id", F.explode("buckets").alias("bucket"))
-        shared = store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-        members = store(lookup_join(members, shared, "bucket"))
-        entries = join_by_id(sketches.select("id", F.col("signature").alias("sketch")), members, key="id")
+        # Most documents are alone in all their buckets, and their signatures need not be sent anywhere.
+        items = join_by_id(filled, copies.select("id"), "anti", "id").withColumnRenamed("signature", "sketch")
+        entries = bucket_entries(items)
+        shared = store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+        items = join_by_id(items, store(lookup_join(entries, shared, "bucket").select("id").distinct()), "semi", "id")
+        items = store(items.select("id", "sketch", "buckets"))
 
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
 
         def contents(ids: DataFrame) -> DataFrame:
             return join_by_id(texts, ids, "semi", "id").select("id", readable("text").alias("content"))
 
-        roots = linked_groups(entries, minhash.may_link, contents, minhash.links, tile_rows)
+        roots = linked_groups(items, minhash.may_link, contents, minhash.links, tile_rows)
         classed = join_by_id(sketches.select("id", "n_shingles"), copies, "left", "id")
         classed = classed.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("original", "id").alias("id"))
         return checkpoint(
