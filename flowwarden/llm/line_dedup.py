@@ -6,6 +6,8 @@ some of their blocks (Manku et al., 2007), so joining on the blocks finds them a
 first occurrence stays.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -18,9 +20,9 @@ from flowwarden.functions.evaluation import once
 from flowwarden.llm.arrays import GOLDEN, as_sets, mix, odd_multipliers, offsets_of, ranges, records, sums, to_lists
 from flowwarden.llm.edit_distance import are_similar
 from flowwarden.llm.frames import join_by_id, one_per_id, unused_name
-from flowwarden.llm.linking import TILE_ROWS, linked_groups
-from flowwarden.llm.words import per_text, readable, terms
-from flowwarden.operators.skew import lookup_join
+from flowwarden.llm.linking import linked_groups
+from flowwarden.llm.words import chunks, per_text, readable, terms
+from flowwarden.operators.skew import lookup_join, salted_join
 from flowwarden.tasks import ship_with_tasks
 from flowwarden.workspace import checkpoint, step_store
 
@@ -28,10 +30,31 @@ ship_with_tasks(__name__)
 
 _BITS = 64
 _LINES_PER_BUCKET = 64
+# Comparing two fingerprints takes nanoseconds, so tiles can be large.
+_TILE_ROWS = 16_384
+# These 128 bits stand for a normalised line.
+_FORM = ("digest", "simhash")
 # Clearing the top bit of the exponent turns random bits into a float of either sign, between 2**-126 and 2 in size.
 _VOTE_BITS = np.uint32(0xBFFFFFFF)
 
 
+@dataclass(frozen=True)
+class LineSimilarity:
+    """Linked lines have fingerprints within ``max_bits`` bits, and an edit similarity of ``percent`` or more."""
+
+    max_bits: int = 3
+    percent: int = 80
+
+    def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether each pair of fingerprints differs in few enough bits."""
+        return np.bitwise_count(one ^ other) <= self.max_bits
+
+    def verifier(self, lines: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that says whether one of these lines, normalised, is similar enough to each of some others."""
+        forms = [form for chunk in chunks(lines) for form in terms(lines[chunk]).joined()]
+        return lambda line, others: np.array([are_similar(forms[line], forms[other], self.percent) for other in others])
+
+
 def simhash(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The fingerprint of each non-empty list of word hashes: bit by bit, the sign of its distinct words' votes.
 
@@ -72,34 +95,31 @@ def block_masks(max_bits: int, lines: int) -> list[int]:
     return np.array([*map(sum, combinations(blocks, count - max_bits))], np.uint64).view(np.int64).tolist()
 
 
-def repeated_lines(docs: DataFrame, *, max_bits: int = 3, percent: int = 80, tile_rows: int = TILE_ROWS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), tile_rows: int = _TILE_ROWS
+) -> DataFrame:
     """The lines to remove as ``doc_id`` and ``line``, from 0, with the ``kept_doc_id`` and ``kept_line`` that stays.
 
-    Lines end at line feeds. They are linked if their fingerprints differ in at most ``max_bits`` bits and the edit
-    similarity of their normalised forms is ``percent`` or more. The occurrence in the least document stays, and there
-    the first. Lines without letters or digits take no part, nor do null texts and rows without an id. Rows that share
-    an id count once.
+    Lines end at line feeds. Of a group, the occurrence in the least document stays, and there the first. Lines without
+    letters or digits take no part, nor do null texts and rows without an id. Rows that share an id count once.
     """
-    return _repeated_lines(one_per_id(docs.select("doc_id", "text")), max_bits, percent, tile_rows)
+    return _repeated_lines(one_per_id(docs.select("doc_id", "text")), similarity, tile_rows)
 
 
-def _repeated_lines(docs: DataFrame, max_bits: int, percent: int, tile_rows: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, similarity: LineSimilarity, tile_rows: int) -> DataFrame:
     with step_store(docs.sparkSession) as store:
         found = per_text(fingerprint_lines, "array<struct<line: int, digest: long, simhash: long>>")
         lines = store(docs.select("doc_id", found.alias("found")).select("doc_id", F.inline("found")))
         place = F.struct("doc_id", "line")
         forms = store(
-            lines.groupBy("digest", "simhash")
+            lines.groupBy(*_FORM)
             .agg(F.min(place).alias("first"), F.count("*").alias("count"))
             .withColumn("id", F.monotonically_increasing_id())
         )
-        masks = map(F.lit, block_masks(max_bits, forms.count()))
+        masks = map(F.lit, block_masks(similarity.max_bits, forms.count()))
         buckets = F.array(*(F.xxhash64(mask, F.col("simhash").bitwiseAND(mask)) for mask in masks))
         items = forms.select("id", F.col("simhash").alias("sketch"), buckets.alias("buckets"))
 
-        def close(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-            return np.bitwise_count(one ^ other) <= max_bits
-
         def contents(ids: DataFrame) -> DataFrame:
             wanted = join_by_id(forms, ids, "semi", "id").groupBy("first.doc_id")
             wanted = store(wanted.agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")))
@@ -107,34 +127,30 @@ def _repeated_lines(docs: DataFrame, max_bits: int, percent: int, tile_rows: int
             picked = F.transform("wanted", lambda form: F.struct(form["id"], readable(F.get("lines", form["line"]))))
             return split.select(F.inline(picked)).toDF("id", "content")
 
-        def confirm(texts: pa.Array, others: pa.Array) -> np.ndarray:
-            pairs = zip(terms(texts).joined(), terms(others).joined(), strict=True)
-            return np.array([are_similar(one, other, percent) for one, other in pairs])
-
-        roots = linked_groups(items, close, contents, confirm, tile_rows)
+        roots = linked_groups(items, contents, similarity, tile_rows)
         members = store(roots.union(roots.select("root", "root").distinct()))
         repeating = store(
             join_by_id(forms, members, "left", "id")
             .where("count > 1 OR root IS NOT NULL")
-            .select(F.struct("digest", "simhash").alias("form"), "first", F.coalesce("root", "id").alias("root"))
+            .withColumn("root", F.coalesce("root", "id"))
         )
         keepers = store(repeating.groupBy("root").agg(F.min("first").alias("kept")))
-        keepers = store(lookup_join(repeating, keepers, "root").select("form", "kept"))
+        keepers = store(lookup_join(repeating, keepers, "root").select(*_FORM, "count", "kept"))
         return checkpoint(
-            lookup_join(lines.select("doc_id", "line", F.struct("digest", "simhash").alias("form")), keepers, "form")
+            salted_join(lines, keepers, _FORM, size="count", spread_by="doc_id")
             .where(place != F.col("kept"))
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
         )
 
 
-def remove_repeated_lines(docs: DataFrame, *, max_bits: int = 3, percent: int = 80) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """The documents without their ``repeated_lines``, whose sorted numbers are added as ``removed_lines``.
 
     All other lines stay byte for byte. A null text stays null, and one that loses all its lines becomes empty. Other
     columns pass through, but one already named ``removed_lines`` is replaced.
     """
     docs = one_per_id(docs.drop("removed_lines"))
-    repeats = _repeated_lines(docs.select("doc_id", "text"), max_bits, percent, TILE_ROWS)
+    repeats = _repeated_lines(docs.select("doc_id", "text"), similarity, _TILE_ROWS)
     removals = checkpoint(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines")))
     name = unused_name(docs, "lines")
     lines, removed = F.col(name), F.col("removed_lines")

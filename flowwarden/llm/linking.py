@@ -1,26 +1,28 @@
-"""Connected groups of similar items, found through shared buckets without listing all pairs of a bucket.
+"""Connected groups of similar items, found through shared buckets without ever listing the pairs of a bucket.
 
 Two items are linked if they share a bucket, their sketches are close and their contents confirm it. Only enough
 links to span each group are looked for:
 
-1. Every item proposes its least close partner, and the confirmed proposals give first groups.
-2. Items then propose only partners in other groups, in the order of their ids and more of them in each step, until
-   no proposal is left. So no link between two groups is missed, while copies that are already together cost nothing.
+1. Every item is checked against its least close partner. That gives first groups, and settles most copies.
+2. Where a bucket still holds several groups, sketches tell which of its items are close to one of another group.
+3. Only those meet with their contents, once however many buckets they share, and are checked until they are linked or
+   no close partner is left. So no link between two groups is missed.
 
-Sketches are compared inside tasks, in tiles of bounded size. A large bucket is cut into many tiles.
+Items are compared inside tasks, in tiles of bounded size. A large bucket is cut into many tiles.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import from_rows, places_in_run, starts_run
 from flowwarden.llm.frames import join_by_id
-from flowwarden.llm.words import chunks
 from flowwarden.operators.components import connected_components, least_linked
 from flowwarden.operators.skew import lookup_join
 from flowwarden.tasks import ship_with_tasks
@@ -28,65 +30,63 @@ from flowwarden.workspace import checkpoint, step_store
 
 ship_with_tasks(__name__)
 
-Close = Callable[[np.ndarray, np.ndarray], np.ndarray]
-Confirm = Callable[[pa.Array, pa.Array], np.ndarray]
 Store = Callable[[DataFrame], DataFrame]
 
-TILE_ROWS = 1024
-_CHUNK_ROWS = 50_000
-_HELD_PAIRS = 1_000_000
+_CHUNK_BYTES = 2 << 20
+_CONTENTS_PER_SLICE = 512
 _LINKS_PER_TASK = 1_000_000
-_FIRST_QUOTA = 16
-_QUOTA_GROWTH = 64
-_NONE_TRIED, _ALL_TRIED = -(1 << 63), (1 << 63) - 1
 
 
-def bucket_entries(items: DataFrame) -> DataFrame:
-    """One row of ``bucket``, ``id`` and ``sketch`` for each of an item's ``buckets``."""
-    return items.select(F.explode("buckets").alias("bucket"), "id", "sketch")
+class Similarity(Protocol):
+    """How items are compared: first by their sketches, then by their contents."""
+
+    def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether each pair of sketches could belong to a link."""
+
+    def verifier(self, contents: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that says whether one of these contents is linked to each of some others, given by position."""
 
 
 def linked_groups(
-    items: DataFrame,
-    close: Close,
-    contents: Callable[[DataFrame], DataFrame],
-    confirm: Confirm,
-    tile_rows: int = TILE_ROWS,
+    items: DataFrame, contents: Callable[[DataFrame], DataFrame], similarity: Similarity, tile_rows: int
 ) -> DataFrame:
     """For each ``id`` that is linked to a lesser one, directly or not, the least id of its group as ``root``.
 
-    ``items`` has ``id``, a ``sketch``, which is a long or an array of longs, and ``buckets``, one per hash table.
-    ``close`` compares two arrays of sketches row by row. ``contents`` gives a table of ids their ``content`` strings,
-    and ``confirm`` compares two arrays of those. ``tile_rows`` bounds the work of a tile and changes no result.
+    ``items`` has ``id``, an array of ``buckets`` and a ``sketch``, which is a long or an array of longs. ``contents``
+    gives a table of ids their ``content`` strings. ``tile_rows`` bounds the work of a tile and changes no result.
     """
+    content_rows = min(tile_rows, _CONTENTS_PER_SLICE)
     with step_store(items.sparkSession) as store:
-        entries = store(_screen(bucket_entries(items), close, tile_rows, store))
-        pairs = store(entries.groupBy("id").agg(F.min("partner").alias("partner")))
-        texts = store(contents(pairs.select("id")))
-        roots = store(_roots(store(_confirmed(pairs.dropna(), texts, confirm))))
-
-        # Of two items, that with the greater first root proposes. Large groups have small roots, so strays ask them.
-        items = join_by_id(join_by_id(items, pairs.select("id"), "semi", "id"), roots, "left", "id")
-        items = store(items.select("id", "sketch", "buckets", F.coalesce("root", "id").alias("rank")))
-        proposers, quota = items.withColumn("tried", F.lit(_NONE_TRIED)), _FIRST_QUOTA
-        while True:
-            tiles = lookup_join(_tiles(entries.drop("partner"), roots, tile_rows, store), proposers, "id")
-            pairs = store(_proposals(tiles, close, quota))
-            if not pairs.isEmpty() and not (links := store(_confirmed(pairs, texts, confirm))).isEmpty():
-                roots = store(_roots(links.unionByName(roots.withColumnRenamed("root", "partner"))))
-            unfinished = pairs.where(F.col("place") == quota).select("id", F.col("partner").alias("tried"))
-            if unfinished.isEmpty():
-                return checkpoint(roots)
-            proposers = join_by_id(items, unfinished, "left", "id")
-            proposers = proposers.withColumn("tried", F.coalesce("tried", F.lit(_ALL_TRIED)))
-            quota *= _QUOTA_GROWTH
+        entries = items.select(F.explode("buckets").alias("bucket"), "id", "sketch")
+        entries = store(_screen(entries, similarity, tile_rows, store))
+        firsts = store(entries.groupBy("id", "sketch").agg(F.min("partner").alias("partner")))
+        texts = store(join_by_id(contents(firsts.select("id")), firsts.drop("partner"), key="id"))
+
+        def confirmed(tiles: DataFrame) -> DataFrame:
+            rows = _by_tile(texts.join(tiles, "id"), "id")
+            return store(rows.mapInArrow(partial(_confirm_in_tiles, similarity), "id long, root long"))
+
+        roots = store(_roots(confirmed(_stars(firsts.dropna(subset="partner"), content_rows, store))))
+        grouped = join_by_id(entries.drop("partner"), roots, "left", "id").withColumn("root", F.coalesce("root", "id"))
+        unsettled = store(
+            _by_tile(_tiles(grouped, tile_rows, store), "root")
+            .mapInArrow(partial(_unsettled_in_tiles, similarity), "bucket long, id long, root long")
+            .distinct()
+        )
+        if not unsettled.isEmpty():
+            roots = _roots(confirmed(_tiles(unsettled, content_rows, store)).union(roots))
+        return checkpoint(roots)
 
 
 def _slice(slices: Column) -> Column:
     return F.pmod(F.xxhash64("id", "bucket"), slices)
 
 
-def _screen(entries: DataFrame, close: Close, tile_rows: int, store: Store) -> DataFrame:
+def _by_tile(rows: DataFrame, order: str) -> DataFrame:
+    return rows.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", order)
+
+
+def _screen(entries: DataFrame, similarity: Similarity, tile_rows: int, store: Store) -> DataFrame:
     """Keep the entries that may have a close partner in their bucket, each with the least ``partner`` in its tile.
 
     The least id of a large bucket is in all of its tiles, so that a bucket of copies becomes one group at once.
@@ -98,25 +98,29 @@ def _screen(entries: DataFrame, close: Close, tile_rows: int, store: Store) -> D
     )
     own = F.array(F.coalesce(_slice(F.col("slices")) + 1, F.lit(0)))
     tiles = F.when(F.col("id") == F.col("least"), F.sequence(F.lit(1), "slices")).otherwise(own)
-    return (
-        lookup_join(entries, large, "bucket", "left")
-        .select("bucket", F.explode(tiles).alias("tile"), "id", "sketch")
-        .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "id")
-        .mapInArrow(partial(_screen_tiles, close=close), "bucket long, id long, partner long")
-    )
+    tiled = lookup_join(entries, large, "bucket", "left").select(*entries.columns, F.explode(tiles).alias("tile"))
+    screened = entries.schema.toNullable().add("partner", "long")
+    return _by_tile(tiled, "id").mapInArrow(partial(_screen_tiles, similarity), screened)
+
+
+def _stars(pairs: DataFrame, tile_rows: int, store: Store) -> DataFrame:
+    """Tiles in which each partner ``asks`` those that chose it. A popular one is in several tiles."""
+    pairs = pairs.select(F.col("partner").alias("bucket"), "id")
+    hubs = store(pairs.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("slices")))
+    spokes = lookup_join(pairs, hubs, "bucket").select("bucket", _slice(F.col("slices")), "id", F.lit(False))
+    hubs = hubs.select("bucket", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), "bucket", F.lit(True))
+    return spokes.union(hubs).toDF("bucket", "tile", "id", "asks").selectExpr("*", "NOT asks AS answers", "id AS root")
 
 
-def _tiles(entries: DataFrame, roots: DataFrame, tile_rows: int, store: Store) -> DataFrame:
-    """Deal the entries of the buckets that still hold several groups into tiles, so that any two of them meet.
+def _tiles(entries: DataFrame, tile_rows: int, store: Store) -> DataFrame:
+    """Deal out the buckets with several groups so that, of any two items, one ``asks`` where the other ``answers``.
 
     A large bucket is cut into slices of its largest group and slices of the others. A tile holds one of the latter
-    and one other slice or none, so the largest group is never compared with itself.
+    and one other slice or none. The largest group never asks, so it is never compared with itself.
     """
-    grouped = join_by_id(entries, roots, "left", "id").withColumn("root", F.coalesce("root", "id"))
     size, most = F.col("size"), F.col("most")
     mixed = store(
-        grouped.groupBy("bucket", "root")
+        entries.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("size"), F.max("count").alias("most"), F.max_by("root", "count").alias("largest"))
@@ -129,25 +133,28 @@ def _tiles(entries: DataFrame, roots: DataFrame, tile_rows: int, store: Store) -
         )
     )
     major, minor, in_largest = F.col("major"), F.col("minor"), F.col("root") == F.col("largest")
-    own = F.when(major.isNull(), 0).when(in_largest, minor + _slice(major)).otherwise(_slice(minor))
+    own_slice = F.when(major.isNull(), 0).when(in_largest, minor + _slice(major)).otherwise(_slice(minor))
     met = F.when(major.isNull(), 1).when(in_largest, minor).otherwise(minor + major)
-    tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
+    own, other = F.col("own"), F.col("other")
     return (
-        lookup_join(grouped, mixed, "bucket")
-        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
-        .select("bucket", tile.alias("tile"), (F.col("own") - F.col("other")).alias("side"), "root", "id")
+        lookup_join(entries, mixed, "bucket")
+        .select("*", own_slice.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .select(
+            *entries.columns,
+            (F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)).alias("tile"),
+            (~in_largest & (own <= other)).alias("asks"),
+            (own >= other).alias("answers"),
+        )
     )
 
 
-def _proposals(tiles: DataFrame, close: Close, quota: int) -> DataFrame:
-    """For each id, its next ``quota`` close partners in other groups, numbered by ``place``."""
-    return (
-        tiles.repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "root")
-        .mapInArrow(partial(_propose_in_tiles, close=close, quota=quota), "id long, partner long")
-        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("partner")))
-        .where(F.col("place") <= quota)
-    )
+def _tile_keys(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["bucket"].to_numpy(), rows["tile"].to_numpy()
+
+
+def _sketches(rows: pa.RecordBatch) -> np.ndarray:
+    sketch = rows["sketch"]
+    return (sketch.to_numpy() if pa.types.is_integer(sketch.type) else from_rows(sketch)).view(np.uint64)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +162,9 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _CHUNK_ROWS:
+        if sum(part.nbytes for part in held) >= _CHUNK_BYTES:
             rows = pa.concat_batches(held)
-            last = np.flatnonzero(starts_run(rows["bucket"].to_numpy(), rows["tile"].to_numpy()))[-1]
+            last = np.flatnonzero(starts_run(*_tile_keys(rows)))[-1]
             held = [rows[last:]]
             if last:
                 yield rows[:last]
@@ -165,67 +172,64 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _close_pairs(rows: pa.RecordBatch, group: str, close: Close) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_pairs(rows: pa.RecordBatch, group: str, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Compare each row with the first, second, ... row of its tile, as far as its own group. Yields row numbers."""
-    sketch, tile = rows["sketch"], (rows["bucket"].to_numpy(), rows["tile"].to_numpy())
-    sketches = (sketch.to_numpy() if pa.types.is_integer(sketch.type) else from_rows(sketch)).view(np.uint64)
-    places = places_in_run(*tile)
-    reach = places - places_in_run(*tile, rows[group].to_numpy())
+    sketches, places = _sketches(rows), places_in_run(*_tile_keys(rows))
+    reach = places - places_in_run(*_tile_keys(rows), rows[group].to_numpy())
     order = np.argsort(-reach, kind="stable")
     own, firsts = sketches[order], order - places[order]
     for step, active in enumerate(np.searchsorted(-reach[order], -np.arange(reach.max())).tolist()):
-        found = np.flatnonzero(close(own[:active], sketches[step:].take(firsts[:active], axis=0)))
+        found = np.flatnonzero(similarity.close(own[:active], sketches[step:].take(firsts[:active], axis=0)))
         if len(found):
             yield order[found], firsts[found] + step
 
 
-def _screen_tiles(batches: Iterable[pa.RecordBatch], close: Close) -> Iterator[pa.RecordBatch]:
+def _screen_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
         kept, least = rows["tile"].to_numpy() > 0, np.arange(len(rows))
-        for later, earlier in _close_pairs(rows, "id", close):
+        for later, earlier in _close_pairs(rows, "id", similarity):
             kept[later] = kept[earlier] = True
             least[later] = np.minimum(least[later], earlier)
         partners = rows["id"].take(pa.array(least, mask=least == np.arange(len(rows))))
-        yield rows.select(["bucket", "id"]).append_column("partner", partners).filter(kept)
+        yield rows.drop_columns("tile").append_column("partner", partners).filter(kept)
+
 
+def _unsettled_in_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items that are close to one of another group, in a new bucket that is named after the least such group.
 
-def _least_partners(pairs: list[np.ndarray], quota: int) -> np.ndarray:
-    joined = np.concatenate(pairs, axis=1)
-    joined = joined[:, np.lexsort(joined[::-1])]
-    return joined[:, places_in_run(joined[0]) < quota]
+    The many buckets around one crowd of copies so become one.
+    """
+    for rows in _whole_tiles(batches):
+        kept = np.zeros(len(rows), bool)
+        for one, other in _close_pairs(rows, "root", similarity):
+            kept[one] = kept[other] = True
+        found = rows.filter(kept)
+        least = found["root"].take(np.arange(len(found)) - places_in_run(*_tile_keys(found)))
+        yield pa.record_batch({"bucket": least, "id": found["id"], "root": found["root"]})
 
 
-def _propose_in_tiles(batches: Iterable[pa.RecordBatch], close: Close, quota: int) -> Iterator[pa.RecordBatch]:
+def _confirm_in_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the groups of each tile. Few partners are tried at first, since one link to a group is enough."""
     for rows in _whole_tiles(batches):
-        ids, ranks, sides, tried = (rows[name].to_numpy() for name in ("id", "rank", "side", "tried"))
-        here, buckets = rows["bucket"].to_numpy(), from_rows(rows["buckets"])
-        pairs, added = [np.empty((2, 0), np.int64)], 0
-        for one, other in _close_pairs(rows, "root", close):
-            proposer, partner = np.where(ranks[one] > ranks[other], [one, other], [other, one])
-            # A pair is proposed once: in the first bucket that it shares, and in the tile of its two slices.
-            first_shared = buckets[one, (buckets[one] == buckets[other]).argmax(axis=1)]
-            due = (first_shared == here[one]) & (sides[one] == -sides[other]) & (ids[partner] > tried[proposer])
-            pairs.append(np.stack([ids[proposer[due]], ids[partner[due]]]))
-            if (added := added + due.sum()) > _HELD_PAIRS:
-                pairs, added = [_least_partners(pairs, quota)], 0
-        yield pa.record_batch([*_least_partners(pairs, quota)], ["id", "partner"])
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, confirm: Confirm) -> DataFrame:
-    def keep_confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch[chunk] for chunk in chunks(batch["content"], batch["other"])):
-                yield rows.select(["id", "partner"]).filter(confirm(rows["content"], rows["other"]))
-
-    own = join_by_id(texts, pairs.select("id", "partner"), key="id")
-    both = lookup_join(own, texts.select(F.col("id").alias("partner"), F.col("content").alias("other")), "partner")
-    return both.mapInArrow(keep_confirmed, "id long, partner long")
+        verify, sketches, roots = similarity.verifier(rows["content"]), _sketches(rows), rows["root"].to_numpy()
+        asks, answers, united = rows["asks"].to_numpy(False), np.array(rows["answers"]), roots.copy()
+        for start, end in pairwise([*np.flatnonzero(starts_run(*_tile_keys(rows))).tolist(), len(rows)]):
+            groups = united[start:end]
+            for row in start + np.flatnonzero(asks[start:end]):
+                answers[row] = False
+                others, tries = start + np.flatnonzero(answers[start:end]), 4
+                others = others[similarity.close(sketches[row : row + 1], sketches[others])]
+                while len(others := others[united[others] != united[row]]):
+                    for other in others[:tries][verify(row, others[:tries])]:
+                        groups[groups == united[other]] = united[row]
+                    others, tries = others[tries:], 4 * tries
+        yield pa.record_batch({"id": roots, "root": united}).filter(roots != united)
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         links = pa.concat_batches(batches)
-        ids, ends = np.unique(np.stack([links["id"], links["partner"]]), return_inverse=True)
+        ids, ends = np.unique(np.stack([links["id"], links["root"]]), return_inverse=True)
         roots = ids[least_linked(*ends.reshape(2, -1), len(ids))]
         yield pa.record_batch({"id": ids, "root": roots}).filter(roots < ids)
 

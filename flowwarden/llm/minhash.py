@@ -6,8 +6,8 @@ link are then confirmed on their full shingle sets.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.arrays import GOLDEN, as_sets, mix, odd_multipliers, records, sums, to_rows
+from flowwarden.llm.arrays import GOLDEN, as_sets, mix, odd_multipliers, offsets_of, ranges, records, sums, to_rows
 from flowwarden.llm.frames import join_by_id, one_per_id
-from flowwarden.llm.linking import TILE_ROWS, bucket_entries, linked_groups
-from flowwarden.llm.words import Words, is_visible, per_text, readable, shingles
+from flowwarden.llm.linking import linked_groups
+from flowwarden.llm.words import Words, chunks, is_visible, per_text, readable, shingles
 from flowwarden.operators.skew import lookup_join
 from flowwarden.tasks import ship_with_tasks
 from flowwarden.workspace import checkpoint, step_store
@@ -92,22 +92,28 @@ class MinHash:
         agreeing, chance = 1 - np.bitwise_count(differing).sum(axis=1) / self.permutations, 0.5**self.bits
         return (agreeing - chance) / (1 - chance)
 
-    def may_link(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether each estimate is one that a linked pair could plausibly have."""
         similarity, chance = self.percent / 100, 0.5**self.bits
         agreeing = chance + (1 - chance) * similarity
         deviation = math.sqrt(agreeing * (1 - agreeing) / self.permutations) / (1 - chance)
         return self.estimate(one, other) >= similarity - _DEVIATIONS * deviation
 
-    def links(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
-        """Whether the full sets of each pair of texts are similar enough."""
-        (left, left_offsets), (right, right_offsets) = self.sets(texts), self.sets(others)
-        pairs = zip(pairwise(left_offsets), pairwise(right_offsets), strict=True)
-        shared = np.array([len(np.intersect1d(left[a:b], right[c:d], assume_unique=True)) for (a, b), (c, d) in pairs])
-        return 100 * shared >= self.percent * (np.diff(left_offsets) + np.diff(right_offsets) - shared)
+    def verifier(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that says whether the full set of one of these texts is similar enough to each of some others."""
+        sets = [self.sets(texts[chunk]) for chunk in chunks(texts)]
+        values, sizes = np.concatenate([part for part, _ in sets]), np.concatenate([np.diff(ends) for _, ends in sets])
+        offsets = offsets_of(sizes)
 
+        def verify(text: int, others: np.ndarray) -> np.ndarray:
+            own, theirs = values[offsets[text] : offsets[text + 1]], values[ranges(offsets[others], sizes[others])]
+            shared = sums(own.take(np.searchsorted(own, theirs), mode="clip") == theirs, offsets_of(sizes[others]))
+            return 100 * shared >= self.percent * (sizes[text] + sizes[others] - shared)
 
-def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = TILE_ROWS) -> DataFrame:
+        return verify
+
+
+def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 1024) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id``, the least id that links lead to, and ``kept``.
 
     A text with fewer words than a shingle has them all as its one shingle. A null or blank text has none and is linked
@@ -126,7 +132,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: in
 
         # Most documents are alone in all their buckets, and their signatures need not be sent anywhere.
         items = join_by_id(filled, copies.select("id"), "anti", "id").withColumnRenamed("signature", "sketch")
-        entries = bucket_entries(items)
+        entries = items.select(F.explode("buckets").alias("bucket"), "id")
         shared = store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
         items = join_by_id(items, store(lookup_join(entries, shared, "bucket").select("id").distinct()), "semi", "id")
         items = store(items.select("id", "sketch", "buckets"))
@@ -136,7 +142,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: in
         def contents(ids: DataFrame) -> DataFrame:
             return join_by_id(texts, ids, "semi", "id").select("id", readable("text").alias("content"))
 
-        roots = linked_groups(items, minhash.may_link, contents, minhash.links, tile_rows)
+        roots = linked_groups(items, contents, minhash, tile_rows)
         classed = join_by_id(sketches.select("id", "n_shingles"), copies, "left", "id")
         classed = classed.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("original", "id").alias("id"))
         return checkpoint(
