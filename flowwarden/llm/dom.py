@@ -1,5 +1,6 @@
 """A forgiving element tree over the standard library's HTML tokenizer. Nothing here recurses, so depth is no limit."""
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -19,6 +20,7 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
     "title video".split()
 )
+_TAG_START = re.compile("<[A-Za-z/!]")
 _STRUCTURE = frozenset(["html", "head", "body"])
 # The open elements that a start tag ends by itself, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -45,6 +47,8 @@ class Page(HTMLParser):
         self.attributes: list[dict[str, str | None]] = [{}]
         self.runs: list[tuple[int, int, str]] = []
         self._open, self._open_tags, self._unseen, self._block = [0], Counter(), 0, 0
+        if torn := _TAG_START.search(html, html.rfind(">") + 1):
+            html = html[: torn.start()]
         # The tokenizer rejects unknown marked sections, which browsers read as comments.
         self.feed(html.replace("<![", "<! ["))
         self.close()

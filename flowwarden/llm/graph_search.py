@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.llm.arrays import from_lists, from_rows, offsets_of, owners_of, places_in_run, to_lists
+from flowwarden.llm.arrays import from_lists, from_rows, offsets_of, owners_of, places_in_run
 from flowwarden.llm.neighbour_graph import NeighbourGraph, shard_of, usable_vectors
 from flowwarden.operators.skew import lookup_join
 from flowwarden.tasks import ship_with_tasks

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import total
-from flowwarden.llm.arrays import as_sets, offsets_of, owners_of, ranges, records, to_lists
+from flowwarden.llm.arrays import as_sets, offsets_of, ranges, records, to_lists
 from flowwarden.llm.frames import join_by_id, sample_by_id
 from flowwarden.llm.lexicon import LONGEST_TERM, LexiconTrie
 from flowwarden.llm.words import Words, byte_class, chunks, in_class, is_alphanumeric, per_text, readable
