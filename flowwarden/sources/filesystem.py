@@ -1,11 +1,14 @@
 """Small file operations on any file system that the Spark session can reach (local, HDFS, object stores)."""
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 join = posixpath.join
 
@@ -40,6 +43,13 @@ def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def fingerprint(spark: SparkSession, path: str, *recipe: object) -> str:
+    """A name for the present state of the files at a path and what is made of them. No content is read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr((*state, *recipe)).encode()).hexdigest()[:24]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. An absent one has none."""
     filesystem, location = _locate(spark, folder)
@@ -104,3 +114,10 @@ def drafting(spark: SparkSession, path: str) -> Iterator[str]:
     with OwnFolder(spark, posixpath.dirname(path.rstrip("/")), "_draft") as draft:
         yield draft
         publish(spark, draft, path)
+
+
+def upload(spark: SparkSession, local_folder: Path, path: str) -> None:
+    """Copy a folder of this machine to a new one that executors can read, which appears complete."""
+    with drafting(spark, path) as draft:
+        filesystem, location = _locate(spark, draft)
+        filesystem.copyFromLocalFile(_locate(spark, f"file://{local_folder.resolve()}")[1], location)

@@ -32,7 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.select(*rows.columns) if partition_by else table
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -6,14 +6,13 @@ batches have been applied. A table has one writer at a time.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowwarden.functions.times import DAY_SECONDS, epoch_micros, period_number
+from flowwarden.functions.times import DAY_SECONDS, period_number
 from flowwarden.sources import filesystem
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.days import split_by_day
@@ -39,7 +38,7 @@ class VersionedTable:
         self._data, self._versions = join(path, "data"), join(path, "versions")
         self._written: list[OwnFolder] = []
         versions = filesystem.list_names(spark, self._versions)
-        self._state = {"version": 0, "folders": {}, "batches": {}}
+        self._state = {"version": 0, "folders": {}, "batches": {}, "merged_ids": {}}
         if versions:
             self._state = json.loads(filesystem.read_text(spark, join(self._versions, versions[-1])))
         self.period = self.period_of(F.col(time_column))
@@ -66,7 +65,7 @@ class VersionedTable:
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been applied."""
-        last = self._last_number(batch.writer)
+        last = self._latest()["batches"].get(batch.writer)
         return last is not None and last >= batch.number
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
@@ -80,16 +79,21 @@ class VersionedTable:
 
     def replace(self, periods: Iterable[int], rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the rows the whole content of their periods, and empty those of ``periods`` that get no row."""
+        self._replace(periods, rows, batches={batch.writer: batch.number} if batch else {})
+
+    def _replace(self, periods: Iterable[int], rows: DataFrame, **receipts: dict) -> None:
         before, folder = self._latest(), OwnFolder(self._spark, self._data, "rows")
         self._written.append(folder)
-        rows.withColumn("period", self.period).write.partitionBy("period").parquet(folder.path)
+        # Rebalancing gives a small period one file, and still splits a large one.
+        dated = rows.withColumn("period", self.period).hint("rebalance", "period")
+        dated.write.partitionBy("period").parquet(folder.path)
 
         replaced = set(map(str, periods))
         folders = {period: name for period, name in before["folders"].items() if period not in replaced}
         for name in filesystem.list_names(self._spark, folder.path):
             folders[name.removeprefix("period=")] = folder.name
-        batches = before["batches"] | ({batch.writer: batch.number} if batch else {})
-        self._commit({"version": before["version"] + 1, "folders": folders, "batches": batches}, folder.name)
+        noted = {kind: before[kind] | entries for kind, entries in receipts.items()}
+        self._commit(before | noted | {"version": before["version"] + 1, "folders": folders}, folder.name)
         self._remove_own_folders_except({*folders.values(), *before["folders"].values()})
 
     def merge(self, rows: DataFrame, combine: Combine, batch: Batch, periods: list[int] | None = None) -> None:
@@ -100,25 +104,25 @@ class VersionedTable:
         if periods:
             self.replace(periods, combine(self.read(periods), rows), batch)
 
-    def merge_daily(self, rows: DataFrame, arrival: str, combine: Combine) -> None:
+    def merge_daily(self, rows: DataFrame, key: str, arrival: str, combine: Combine) -> None:
         """Merge the rows as one batch per UTC day of the column ``arrival``, oldest first.
 
-        The table remembers each day's last arrival. Of a day merged before, only later rows are taken.
+        Each commit also records the unique ``key`` of every row that it took. Those rows are skipped when they come
+        again, so a day may be delivered in any parts and in any order.
         """
-        micros = epoch_micros(F.col(arrival))
-        spans = rows.groupBy(F.to_date(arrival), self.period).agg(F.max(micros).alias("last")).collect()
-        batches, periods = {}, defaultdict(list)
-        for day, period, last in sorted(spans, key=lambda span: span.last):
-            batches[day] = Batch(day.isoformat(), last)
-            periods[day].append(period)
-        due = [day for day, batch in batches.items() if not self.holds(batch)]
-        for day, arrivals in split_by_day(rows, arrival, due):
-            if (merged_until := self._last_number(batches[day].writer)) is not None:
-                arrivals = arrivals.where(micros > merged_until)
-            self.merge(arrivals, combine, batches[day], periods[day])
-
-    def _last_number(self, writer: str) -> int | None:
-        return self._latest()["batches"].get(writer)
+        day, merged = F.to_date(arrival).alias("day"), self._latest()["merged_ids"]
+        if merged:
+            days = [str(date) for (date,) in rows.select(day).distinct().collect()]
+            if paths := [join(self._data, name) for date in days for name in merged.get(date, ())]:
+                rows = rows.join(self._spark.read.parquet(*paths), key, "anti").select(*rows.columns)
+        periods = dict(rows.groupBy(day).agg(F.collect_set(self.period)).collect())
+        if not periods:
+            return
+        ids = OwnFolder(self._spark, self._data, "ids")
+        rows.select(key, day).hint("rebalance", "day").write.partitionBy("day").parquet(ids.path)
+        for date, arrivals in split_by_day(rows, arrival, sorted(periods)):
+            receipt = {str(date): [*merged.get(str(date), ()), join(ids.name, f"day={date}")]}
+            self._replace(periods[date], combine(self.read(periods[date]), arrivals), merged_ids=receipt)
 
     def _commit(self, state: dict, draft_name: str) -> None:
         draft = join(self._versions, f"_{draft_name}")

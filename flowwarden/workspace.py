@@ -1,5 +1,6 @@
 """Where jobs keep intermediate data and results, so that losing an executor loses neither."""
 
+import atexit
 import logging
 import tempfile
 import uuid
@@ -10,8 +11,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.session import runs_in_one_process
 from flowwarden.settings import ConfigurationError
-from flowwarden.sources.filesystem import OwnFolder, join
+from flowwarden.sources.filesystem import OwnFolder, join, qualified
 from flowwarden.sources.tables import write_table
 
 _log = logging.getLogger(__name__)
@@ -23,10 +25,24 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if folder is None and not context.master.startswith("local"):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="flowwarden-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return folder or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="flowwarden-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
+def require_shared(spark: SparkSession, **folders: str | None) -> None:
+    """On a cluster, refuse folders that each machine would take for its own. A ``file:`` URI vouches for a mount."""
+    for setting, folder in folders.items():
+        if folder and not runs_in_one_process(spark) and not folder.startswith("file:"):
+            if qualified(spark, folder).startswith("file:"):
+                raise ConfigurationError(f"{setting} ({folder}) is local to each machine; name a shared folder by URI")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
