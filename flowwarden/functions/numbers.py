@@ -24,9 +24,14 @@ def floor_divide(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
 
 
+def whole_number(column: str, kind: str = "long") -> Column:
+    """A number or its text, such as ``80.0``, without its fraction; null for junk and what does not fit the type."""
+    return F.col(column).try_cast("double").try_cast(kind)
+
+
 def both_ways(forward: str, backward: str) -> Column:
     """The sum of a flow's two directions in 64 bits, null counting as 0."""
-    return or_zero(F.col(forward).try_cast("long")) + or_zero(F.col(backward).try_cast("long"))
+    return or_zero(whole_number(forward)) + or_zero(whole_number(backward))
 
 
 def is_infinite(value: Column) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowwarden.functions.numbers import whole_number
 from flowwarden.schema import CLASSES, UNKNOWN_CLASS
 
 TCP, UDP = 6, 17
@@ -21,7 +22,7 @@ def is_tcp_or_udp() -> Column:
 def is_service(service: str) -> Column:
     """Whether a flow belongs to a service. ``udp`` goes by protocol, so it may overlap the others."""
     if service == "udp":
-        return F.col("protocol") == UDP
+        return whole_number("protocol") == UDP
     return F.col("dst_port").isin(*SERVICE_PORTS[service])
 
 

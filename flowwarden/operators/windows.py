@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from flowwarden.functions.numbers import both_ways, or_zero
+from flowwarden.functions.numbers import both_ways, or_zero, whole_number
 from flowwarden.functions.times import from_instant, to_instant
 from flowwarden.functions.traffic import service_counts
 from flowwarden.schema import VOTE_MEASURES, WINDOW_SERVICES
@@ -19,7 +19,7 @@ def with_port_and_packets(flows: DataFrame) -> DataFrame:
     """Read an unknown ``dst_port`` as port 0, and add ``flow_packets``: 0 unless both counts are columns."""
     counts = ("tot_fwd_pkts", "tot_bwd_pkts")
     packets = both_ways(*counts) if set(counts) <= set(flows.columns) else F.lit(0).cast("long")
-    port = F.col("dst_port").try_cast("int") if "dst_port" in flows.columns else F.lit(0)
+    port = whole_number("dst_port", "int") if "dst_port" in flows.columns else F.lit(0)
     return flows.withColumns({"dst_port": or_zero(port), "flow_packets": packets})
 
 
