@@ -9,6 +9,7 @@ from flowwarden.functions.numbers import or_zero
 from flowwarden.functions.times import period_number, period_start, time_literal
 from flowwarden.functions.traffic import TCP, UDP, is_tcp_or_udp
 from flowwarden.operators.skew import lookup_join, number_rows
+from flowwarden.workspace import checkpoint
 
 CAPTURE_SUFFIX, CSV_SUFFIX = ".pcap", ".csv"
 _VOLUMES = ("packet_count", "tcp_packets", "udp_packets", "byte_count")
@@ -60,9 +61,11 @@ def fleet_capture_volumes(packets: DataFrame, devices: DataFrame, chunk_seconds:
         .groupBy("host", "with_broker", F.bitmap_bucket_number("chunk").alias("bucket"))
         .agg(*sums, F.bitmap_construct_agg(F.bitmap_bit_position("chunk")).alias("chunks"))
     )
+    volumes = F.collect_list(F.struct(*per_host.columns[1:])).alias("volumes")
     # What a device exchanges with its broker is already part of the broker's traffic.
     per_device = (
-        per_host.join(roles, "host")
+        lookup_join(roles, checkpoint(per_host.groupBy("host").agg(volumes)), "host")
+        .select("device_ip", "host", F.inline("volumes"))
         .where(~(is_device & F.col("with_broker")))
         .groupBy("device_ip", "bucket")
         .agg(*sums, F.bitmap_count(F.bitmap_or_agg("chunks")).alias("chunk_count"))

@@ -8,39 +8,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import epoch_micros, from_epoch_micros
-from flowwarden.operators.skew import ROWS_PER_SALT, salted_join
+from flowwarden.operators.skew import lookup_join
 from flowwarden.tasks import in_chunks, number_hosts, ship_with_tasks
 from flowwarden.workspace import checkpoint, step_store
 
 ship_with_tasks(__name__)
 
 _NEVER = np.iinfo(np.int64).max
+_FIRST_SWEEP = 4
 
 
 def exposure(log: DataFrame, flows: DataFrame) -> DataFrame:
     """The hosts that an intruder could have reached from the targets of Infiltration alerts, and from when.
 
-    A timed flow passes exposure on if its source was exposed by then. Each step starts from the hosts whose
-    exposure has just moved earlier, until there are none. Every task follows the chains among its own flows
-    to their ends, so a long chain does not take a step per host.
+    A timed flow passes exposure on if its source was exposed by then. Each step joins only the contacts of the hosts
+    whose exposure has just moved earlier, until there are none. At steps 4, 8, 16 and so on, contacts that can no
+    longer improve their target are dropped, and every task follows the chains among its own to their ends, so a long
+    chain does not take a step per host.
     """
     with step_store(log.sparkSession) as store:
         contacts = store(
-            flows.where(F.col("src_ip") != F.col("dst_ip")).select(
-                F.col("src_ip").alias("host_ip"), "dst_ip", epoch_micros(F.col("ts")).alias("micros"), "flow_id"
-            )
+            flows.where(F.col("src_ip") != F.col("dst_ip"))
+            .select(F.col("src_ip").alias("host_ip"), "dst_ip", epoch_micros(F.col("ts")).alias("micros"))
+            .distinct()
         )
-        busy_senders = store(contacts.groupBy("host_ip").count().where(F.col("count") > ROWS_PER_SALT))
         hosts = store(
             log.where(F.col("rule_attack_name") == "Infiltration")
             .groupBy(F.col("dst_ip").alias("host_ip"))
             .agg(epoch_micros(F.min("window_start")).alias("since"))
             .withColumns({"was_alerted": F.lit(True), "moved": F.lit(True)})
         )
-        while not (frontier := hosts.where("moved")).isEmpty():
+        step = 0
+        while not (frontier := hosts.where("moved").select("host_ip", "since")).isEmpty():
+            if (step := step + 1) >= _FIRST_SWEEP and step.bit_count() == 1:
+                contacts = store(_still_useful(contacts, hosts))
+                swept = lookup_join(contacts, frontier, "host_ip", "left")
+                reached = swept.mapInArrow(_pass_on, "host_ip string, micros long")
+            else:
+                reached = reached_directly(contacts, frontier)
             known, offered = F.min("since"), F.min("micros")
             hosts = store(
-                hosts.unionByName(_reached(contacts, busy_senders, frontier), allowMissingColumns=True)
+                hosts.unionByName(reached, allowMissingColumns=True)
                 .groupBy("host_ip")
                 .agg(
                     F.least(known, offered).alias("since"),
@@ -51,14 +59,15 @@ def exposure(log: DataFrame, flows: DataFrame) -> DataFrame:
         return checkpoint(hosts.select("host_ip", from_epoch_micros(F.col("since")).alias("exposed_at"), "was_alerted"))
 
 
-def _reached(contacts: DataFrame, busy_senders: DataFrame, frontier: DataFrame) -> DataFrame:
-    # A busy sender must be salted even while it is not exposed.
-    starts = frontier.join(busy_senders, "host_ip", "full")
-    return (
-        salted_join(contacts, starts, ["host_ip"], size="count", spread_by="flow_id", how="left")
-        .select("host_ip", "dst_ip", "micros", "since")
-        .mapInArrow(_pass_on, "host_ip string, micros long")
-    )
+def reached_directly(contacts: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The target and time of each contact that a host of the frontier made once it was exposed."""
+    exposing = lookup_join(contacts, frontier, "host_ip").where("since <= micros")
+    return exposing.select(F.col("dst_ip").alias("host_ip"), "micros")
+
+
+def _still_useful(contacts: DataFrame, hosts: DataFrame) -> DataFrame:
+    targets = hosts.select(F.col("host_ip").alias("dst_ip"), "since")
+    return lookup_join(contacts, targets, "dst_ip", "left").where("since IS NULL OR micros < since").drop("since")
 
 
 def _pass_on(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.operators import components, skew
 from flowwarden.operators.conversations import CONVERSATION, in_conversations
-from flowwarden.operators.exposure import exposure
+from flowwarden.operators.exposure import exposure, reached_directly
 from flowwarden.operators.flow_features import ALL_FEATURES
 from flowwarden.operators.flows import flow_records
 from flowwarden.operators.skew import number_rows, salted_join, with_previous
@@ -122,6 +122,17 @@ def test_exposure_follows_a_chain_forward_in_time_only(spark, length, partitions
     assert_same_rows(exposure(log, chain), expected)
 
 
+def test_only_the_contacts_of_the_frontier_pass_its_join(spark, explain):
+    contacts = [("a", "early", 4), ("a", "b", 5), ("c", "d", 9)]
+    reached = reached_directly(
+        spark.createDataFrame(contacts, "host_ip string, dst_ip string, micros long"),
+        spark.createDataFrame([("a", 5)], "host_ip string, since long"),
+    )
+    assert "Inner" in explain(reached)
+    assert "Arrow" not in explain(reached)
+    assert rows(reached) == [("b", 5)]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
