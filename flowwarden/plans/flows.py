@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.times import time_layout
 from flowwarden.operators import archive, traffic
-from flowwarden.operators.normalize import timed, with_address_kinds
+from flowwarden.operators.normalize import timed
 from flowwarden.settings import DEFAULTS, Settings
-from flowwarden.sources.filesystem import join
+from flowwarden.sources.quarantine import write_checked
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.versioned_table import VersionedTable
 from flowwarden.workspace import lasting_folder, run_folder
@@ -26,14 +26,11 @@ def flow_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ip_address_quarantine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the flows with two valid addresses to one table and the rest to another; return each flow's check.
 
-    A malformed address would otherwise count as a host of its own. Writes ``valid`` and ``quarantine`` below
-    ``address_check``; the latter says which address is at fault.
+    A malformed address would otherwise count as a host of its own. One pass writes ``valid`` and ``quarantine`` below
+    ``address_check``; the latter is divided by the two kinds, which say which address is at fault.
     """
-    flows = read_table(spark, data_dir, "flows")
-    checked, folder = with_address_kinds(flows), run_folder(spark, "address_check", settings.output_dir)
-    checked.where("NOT quarantined").select(*flows.columns).write.parquet(join(folder, "valid"))
-    checked.where("quarantined").drop("quarantined").write.parquet(join(folder, "quarantine"))
-    return checked.select("flow_id", "src_kind", "dst_kind", "quarantined")
+    flows, folder = read_table(spark, data_dir, "flows"), run_folder(spark, "address_check", settings.output_dir)
+    return write_checked(flows, folder).select("flow_id", "src_kind", "dst_kind", "quarantined")
 
 
 def flow_archive_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,7 +41,7 @@ def flow_archive_merge(spark: SparkSession, data_dir: str, settings: Settings =
     """
     deliveries = archive.as_deliveries(read_table(spark, data_dir, "flows"))
     table = VersionedTable(spark, lasting_folder(spark, "flow_archive", settings.output_dir), deliveries.schema, "ts")
-    table.merge_daily(deliveries, "first_arrived_at", archive.merge_deliveries)
+    table.merge_daily(deliveries, "flow_id", "first_arrived_at", archive.merge_deliveries)
     return table.read().select("flow_id", "ts", "src_ip", "dst_ip", "first_arrived_at", "last_arrived_at", "deliveries")
 
 
