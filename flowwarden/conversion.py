@@ -5,14 +5,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.numbers import both_ways, or_zero
+from flowwarden.functions.numbers import both_ways, total
 from flowwarden.operators.captures import CAPTURE_SUFFIX, csv_name, only_captures
 from flowwarden.operators.flows import flow_records
 from flowwarden.schema import RECORD_COLUMNS
-from flowwarden.sources.folders import read_folder, write_named_files
+from flowwarden.sources.folders import is_finished, write_named_files
 from flowwarden.sources.pcap import decode_packets, is_capture
 from flowwarden.sources.tables import constant_table
 from flowwarden.workspace import checkpoint
@@ -23,17 +23,20 @@ _FLOW_TOTALS = (
     "timestamp timestamp_ntz, flow_duration double, "
     "tot_fwd_pkts bigint, tot_bwd_pkts bigint, totlen_fwd_pkts bigint, totlen_bwd_pkts bigint"
 )
+# A file's status, and its outcome if it gives no flow.
+_UNREADABLE, _READABLE, _SKIPPED = range(3)
+_OUTCOMES = ["failed", "empty", "skipped"]
 _NO_CAPTURE = f"the capture folder has no file whose name ends in {CAPTURE_SUFFIX}"
 
 
-def capture_packets(captures: DataFrame) -> DataFrame:
+def capture_packets(captures: DataFrame, status: Column | None = None) -> DataFrame:
     """The packets of the finished captures. A packet's id is its frame's number within its ``file_name``."""
-    return decode_packets(only_captures(captures)).withColumnRenamed("frame_no", "packet_id")
+    return decode_packets(only_captures(captures), status).withColumnRenamed("frame_no", "packet_id")
 
 
-def capture_records(captures: DataFrame) -> DataFrame:
+def capture_records(captures: DataFrame, status: Column | None = None) -> DataFrame:
     """The flow records of each capture, after its ``file_name``: one for each of the file's conversations."""
-    return checkpoint(flow_records(capture_packets(captures), timeout_seconds=None, per_file=True))
+    return checkpoint(flow_records(capture_packets(captures, status), timeout_seconds=None, per_file=True))
 
 
 def _write_records(records: DataFrame, csv_dir: str, keep_finished: bool) -> int:
@@ -45,26 +48,28 @@ def _write_records(records: DataFrame, csv_dir: str, keep_finished: bool) -> int
     return write_named_files(lines, csv_dir, ",".join(RECORD_COLUMNS), keep_finished=keep_finished)
 
 
-def convert(captures: DataFrame, csv_dir: str, *, keep_finished: bool) -> DataFrame:
-    """Convert the captures and report each one's outcome: ``ok``, or ``empty`` or ``failed`` and no file."""
-    records = capture_records(captures)
-    _write_records(records, csv_dir, keep_finished)
+def convert(captures: DataFrame, csv_dir: str, *, keep_finished: bool, skip: Column | None = None) -> DataFrame:
+    """Convert the captures in one pass over their contents, and report each one's outcome.
+
+    That is ``ok``, or with no file written ``empty``, ``failed``, or ``skipped`` where ``skip`` holds.
+    """
+    skip = F.lit(False) if skip is None else skip
+    status = F.when(skip, _SKIPPED).when(is_capture(F.col("content")), _READABLE).otherwise(_UNREADABLE)
+    records = capture_records(captures.withColumn("content", F.when(~skip, F.col("content"))), status)
+    is_flow, size = F.col("first_packet_id") > 0, both_ways("totlen_fwd_pkts", "totlen_bwd_pkts")
+    _write_records(records.where(is_flow), csv_dir, keep_finished)
     totals = records.groupBy("file_name").agg(
-        F.count("*").alias("flow_count"),
-        F.sum(both_ways("tot_fwd_pkts", "tot_bwd_pkts")).alias("packet_count"),
-        F.sum(both_ways("totlen_fwd_pkts", "totlen_bwd_pkts")).alias("byte_count"),
+        F.max(F.when(~is_flow, size)).alias("status"),
+        F.count_if(is_flow).alias("flow_count"),
+        total(F.when(is_flow, both_ways("tot_fwd_pkts", "tot_bwd_pkts"))).alias("packet_count"),
+        total(F.when(is_flow, size)).alias("byte_count"),
     )
-    converted = F.col("flow_count").isNotNull()
-    return (
-        only_captures(captures)
-        .select("file_name", is_capture(F.col("content")).alias("readable"))
-        .join(totals, "file_name", "left")
-        .select(
-            "file_name",
-            F.when(converted, "ok").when(F.col("readable"), "empty").otherwise("failed").alias("outcome"),
-            F.when(converted, csv_name(F.col("file_name"))).alias("csv_name"),
-            *(or_zero(name).alias(name) for name in totals.columns[1:]),
-        )
+    converted = F.col("flow_count") > 0
+    return totals.select(
+        "file_name",
+        F.when(converted, "ok").otherwise(F.get(F.lit(_OUTCOMES), F.col("status").cast("int"))).alias("outcome"),
+        F.when(converted, csv_name(F.col("file_name"))).alias("csv_name"),
+        *totals.columns[2:],
     )
 
 
@@ -83,15 +88,14 @@ def convert_latest(captures: DataFrame, csv_dir: str, archived: DataFrame | None
 
     ``archived`` lists the ``file_name`` and ``byte_count`` of CSV files that are kept outside ``csv_dir``.
     """
-    csv_sizes = read_folder(captures.sparkSession, csv_dir).select("file_name", "byte_count")
-    if archived is not None:
-        csv_sizes = csv_sizes.unionByName(archived)
     by_age = only_captures(captures).orderBy(F.desc("modified_at"), "file_name")
     newest = by_age.select("file_name", csv_name(F.col("file_name")).alias("csv_name")).first()
     if newest is None:
         raise FileNotFoundError(_NO_CAPTURE)
     no_flows = constant_table(captures.sparkSession, [], _FLOW_TOTALS)
-    if not csv_sizes.where((F.col("file_name") == newest.csv_name) & (F.col("byte_count") > 0)).isEmpty():
+    finished = (F.col("file_name") == newest.csv_name) & (F.col("byte_count") > 0)
+    is_archived = archived is not None and not archived.where(finished).isEmpty()
+    if is_archived or is_finished(captures.sparkSession, csv_dir, newest.csv_name):
         _log.info("%s has been converted already", newest.file_name)
         return no_flows
 

@@ -3,11 +3,13 @@
 ``files`` has one row per file, with its ``file_name`` and its text as ``content``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructType
 
-from flowwarden.functions.cells import cells, header_line, is_number, lines, plain_names, typed_cell
+from flowwarden.functions.cells import cells, header_line, is_number, lines, plain_name, plain_names, typed_cell
 from flowwarden.functions.evaluation import once
 from flowwarden.functions.numbers import or_zero
 from flowwarden.operators.normalize import ADDRESS_COLUMNS, timed
@@ -78,9 +80,10 @@ def _or_no_cells(header_cells: Column) -> Column:
     return F.coalesce(header_cells, F.array().cast("array<string>"))
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Per file, how its header differs from the record columns, to which cells are bound by position."""
-    expected, names = F.lit(list(RECORD_COLUMNS)), F.col("names")
+def check_headers(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """Per file, how its header differs from the columns to which cells are bound by position."""
+    columns = [plain_name(name).replace("cwe_flag_count", "cwr_flag_count") for name in columns]
+    expected, names = F.lit(columns), F.col("names")
     headers = with_header(files).select(
         "file_name",
         "header",
@@ -92,7 +95,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     present = F.size(F.array_intersect(expected, names))
     verdict = (
         F.when(F.col("header").isNull(), "no_header")
-        .when(F.col("header") == ",".join(RECORD_COLUMNS), "ok")
+        .when(F.col("header") == ",".join(columns), "ok")
         .when(names == expected, "renamed")
         .when(F.sort_array(names) == F.sort_array(expected), "reordered")
         .otherwise("different")
@@ -102,7 +105,7 @@ def check_headers(files: DataFrame) -> DataFrame:
         "file_name",
         verdict.alias("verdict"),
         F.size(names).alias("column_count"),
-        (len(RECORD_COLUMNS) - present).alias("missing_count"),
+        (len(columns) - present).alias("missing_count"),
         (F.size(names) - present).alias("extra_count"),
         F.nullifzero(F.array_position(agreement, False)).cast("int").alias("first_mismatch"),
     )

@@ -1,16 +1,22 @@
 """The capture and CSV folders as tables with a row per file, and files written under names of their own."""
 
+import json
 import posixpath
+import re
+import string
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flowwarden.functions.times import from_instant
 from flowwarden.sources import filesystem
@@ -22,10 +28,19 @@ ship_with_tasks(__name__)
 FILE_SCHEMA = "file_name string, modified_at timestamp_ntz, byte_count bigint, content binary"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _WRITE_BUFFER_BYTES = 1024 * 1024
+_HEAD_BYTES = 64 * 1024
+_MISREAD = re.compile(r"^[._]|[%/:\\*?\[\]{}\x00-\x1f]")
+# By default a stream passes over files that are a week older than its newest one.
+_NO_FILE_IS_TOO_OLD = {"maxFileAge": "365000d"}
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return filesystem.qualified(spark, folder).replace("s3a://", "s3://", 1)
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The URI under which tasks reach a folder through PyArrow."""
+    return _for_arrow(filesystem.qualified(spark, folder))
+
+
+def _for_arrow(uri: str) -> str:
+    return quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1)
 
 
 def _as_files(binary_files: DataFrame) -> DataFrame:
@@ -42,14 +57,33 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         return constant_table(spark, [], FILE_SCHEMA)
     # Spark's scan leaves out files without bytes, which are just the ones that an audit must show.
-    store, root = FileSystem.from_uri(_arrow_uri(spark, folder))
-    empty_files = [
-        (file.base_name, file.mtime.replace(tzinfo=None), 0, b"")
-        for file in store.get_file_info(FileSelector(root))
-        if file.is_file and not file.size and not file.base_name.startswith(("_", "."))
-    ]
-    files = _as_files(spark.read.format("binaryFile").load(folder))
-    return files.unionByName(constant_table(spark, empty_files, FILE_SCHEMA))
+    listing = partial(_list_empty_files, arrow_uri(spark, folder))
+    empty = spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, modified_at timestamp_ntz")
+    return _as_files(spark.read.format("binaryFile").load(folder)).unionByName(_without_bytes(empty))
+
+
+def _list_empty_files(uri: str, _: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = FileSystem.from_uri(uri)
+    files = store.get_file_info(FileSelector(root))
+    empty = [file for file in files if file.is_file and not file.size and not file.base_name.startswith(("_", "."))]
+    if empty:
+        times = [file.mtime.replace(tzinfo=None) for file in empty]
+        yield pa.record_batch({"file_name": [file.base_name for file in empty], "modified_at": times})
+
+
+def _without_bytes(files: DataFrame) -> DataFrame:
+    return files.withColumns({"byte_count": F.lit(0).cast("long"), "content": F.lit(b"")})
+
+
+def is_finished(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``write_named_files`` would find a file of that name that is not empty."""
+    store, root = FileSystem.from_uri(arrow_uri(spark, folder))
+    return bool(store.get_file_info(_path_in(root, name)).size)
+
+
+def _path_in(root: str, name: str) -> str:
+    # A slash in a name must not lead out of the folder.
+    return posixpath.join(root, name.replace("/", "%2F"))
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +91,66 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
-def stream_folder(spark: SparkSession, folder: str, suffix: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The non-empty files with that suffix as they appear, the newest waiting ones first."""
+def watching(spark: SparkSession, folder: str, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file of a folder, however old. The folder is created if it is absent."""
     filesystem.make_folder(spark, folder)
-    options = {"pathGlobFilter": f"*{suffix}", "latestFirst": True}
-    if max_files_per_batch:
-        options["maxFilesPerTrigger"] = max_files_per_batch
-    return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+    reader = spark.readStream.options(**_NO_FILE_IS_TOO_OLD)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
+def stream_folder(spark: SparkSession, folder: str, suffix: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The files with that suffix as they appear, the newest waiting ones first. See ``with_empty_files``."""
+    options = {"pathGlobFilter": f"*{suffix}", "latestFirst": True, "recursiveFileLookup": True}
+    reader = watching(spark, folder, max_files_per_batch)
+    return _as_files(reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+
+
+def files_of_batch(spark: SparkSession, checkpoint_dir: str, number: int) -> DataFrame:
+    """The ``uri``, ``file_name`` and ``modified_at`` of the files that a stream of one folder took in a batch."""
+
+    def listings_until(batch: int) -> int:
+        if batch < 0:
+            return 0
+        offsets = filesystem.read_text(spark, filesystem.join(checkpoint_dir, "offsets", str(batch)))
+        return json.loads(offsets.splitlines()[-1])["logOffset"] + 1
+
+    listings = range(listings_until(number - 1), listings_until(number))
+    paths = [filesystem.join(checkpoint_dir, "sources", "0", f"{listing}{{,.compact}}") for listing in listings]
+    entries = spark.read.schema("path string, timestamp long, batchId long").json(paths)
+    entries = entries.where(F.col("batchId") >= listings.start).distinct()
+    return entries.select(
+        F.col("path").alias("uri"),
+        unescaped(F.substring_index("path", "/", -1)).alias("file_name"),
+        from_instant(F.timestamp_millis("timestamp")).alias("modified_at"),
+    )
+
+
+def unescaped(name: Column) -> Column:
+    """A name with its percent escapes decoded. A plus sign is no escape."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def with_empty_files(files: DataFrame, checkpoint_dir: str, number: int) -> DataFrame:
+    """Complete a batch of ``stream_folder``. The stream takes files without bytes too, but gives them no row."""
+    taken = files_of_batch(files.sparkSession, checkpoint_dir, number)
+    empty = with_heads(taken).where(F.length("head") == 0).select("file_name", "modified_at")
+    return files.unionByName(_without_bytes(empty))
+
+
+def with_heads(files: DataFrame) -> DataFrame:
+    """Add the first 64 kB of the file at each ``uri`` as ``head``, which is null if the file is gone."""
+
+    def head(uri: str) -> bytes | None:
+        store, path = FileSystem.from_uri(_for_arrow(uri))
+        with suppress(FileNotFoundError), store.open_input_stream(path) as content:
+            return content.read(_HEAD_BYTES)
+        return None
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (part for batch in batches for part in pa.table(batch).to_batches(256)):
+            yield some.append_column("head", pa.array(map(head, some["uri"].to_pylist()), pa.binary()))
+
+    return files.mapInArrow(read, files.schema.toNullable().add("head", "binary"))
 
 
 def _write_sorted_lines(
@@ -72,8 +159,7 @@ def _write_sorted_lines(
     store, root = FileSystem.from_uri(uri)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     for name, lines in groupby(rows, key=itemgetter(0)):
-        # A slash in a name must not lead out of the folder.
-        path = posixpath.join(root, name.replace("/", "%2F"))
+        path = _path_in(root, name)
         if keep_finished and store.get_file_info(path).size:
             continue
         draft = posixpath.join(root, f".{uuid.uuid4().hex}.tmp")
@@ -93,7 +179,7 @@ def write_named_files(lines: DataFrame, folder: str, header: str, *, keep_finish
     """
     spark = lines.sparkSession
     filesystem.make_folder(spark, folder)
-    write = partial(_write_sorted_lines, _arrow_uri(spark, folder), header, keep_finished)
+    write = partial(_write_sorted_lines, arrow_uri(spark, folder), header, keep_finished)
     return (
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
@@ -101,3 +187,23 @@ def write_named_files(lines: DataFrame, folder: str, header: str, *, keep_finish
         .mapInArrow(write, "file_name string")
         .count()
     )
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each binary ``content`` below its ``subfolder``, null as no bytes.
+
+    What a file system or Spark would misread in a ``file_name`` is escaped, so that ``unescaped`` restores it.
+    """
+    uri = arrow_uri(files.sparkSession, folder)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for subfolder, name, content in zip(*batch.columns, strict=True):
+                store.create_dir(parent := posixpath.join(root, subfolder.as_py()))
+                escaped = _MISREAD.sub(lambda found: f"%{ord(found[0]):02X}", name.as_py())
+                with store.open_output_stream(posixpath.join(parent, escaped), compression=None) as output:
+                    output.write(content.as_py() or b"")
+            yield batch.select(["file_name"])
+
+    files.select("subfolder", "file_name", "content").mapInArrow(write, "file_name string").count()

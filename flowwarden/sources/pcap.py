@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import HOUR_SECONDS, MICROS, from_epoch_micros, period_start
-from flowwarden.functions.traffic import TCP, is_tcp_or_udp
+from flowwarden.functions.traffic import TCP, UDP, is_tcp_or_udp
 from flowwarden.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -74,6 +74,9 @@ def _read(data: np.ndarray, offsets: np.ndarray, layout: np.dtype) -> dict[str,
 
 def _raw_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
+        if "status" in files.column_names:
+            zeros = dict.fromkeys(_FIELDS, np.zeros(len(files), np.int64))
+            yield pa.record_batch({"file_name": files["file_name"], **zeros, "length": files["status"]})
         contents = files["content"].to_pylist()
         data = np.frombuffer(b"".join(contents), np.uint8)
         for records in batched(_records(contents), _FRAMES_PER_BATCH):
@@ -94,12 +97,13 @@ def _dotted(address: str) -> Column:
     return F.concat_ws(".", *(F.shiftright(address, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0)))
 
 
-def _frames(captures: DataFrame) -> DataFrame:
+def _frames(captures: DataFrame, status: Column | None = None) -> DataFrame:
     """The raw fields of every frame, with the reason why it is ``skipped``: null if it is a packet."""
     ether_type, captured, ip_bytes = F.col("ether_type"), F.col("captured"), F.col("ip_bytes")
     transport_bytes = F.when(F.col("protocol") == TCP, _TCP_BYTES).otherwise(_UDP_BYTES)
     skipped = (
-        F.when(captured < _ETHERNET_BYTES, "cut_short")
+        F.when(F.col("frame_no") == 0, None)
+        .when(captured < _ETHERNET_BYTES, "cut_short")
         .when(ether_type.isin(*_VLAN_ETHER_TYPES), "vlan")
         .when(ether_type == _IPV6_ETHER_TYPE, "ipv6")
         .when(ether_type != _IPV4_ETHER_TYPE, "not_ip")
@@ -109,9 +113,9 @@ def _frames(captures: DataFrame) -> DataFrame:
         .when(F.col("fragment").bitwiseAND(0x1FFF) != 0, "later_fragment")
         .when(captured < _ETHERNET_BYTES + ip_bytes + transport_bytes, "cut_short")
     )
+    content = F.when(is_capture(F.col("content")), F.col("content")).otherwise(b"").alias("content")
     return (
-        captures.where(is_capture(F.col("content")))
-        .select("file_name", "content")
+        captures.select("file_name", content, *([] if status is None else [status.cast("long").alias("status")]))
         .mapInArrow(_raw_frames, ", ".join(["file_name string", *(f"{name} long" for name in _FIELDS)]))
         .withColumn("ip_bytes", 4 * F.col("version_and_words").bitwiseAND(15))
         .withColumns({"ts": from_epoch_micros(F.col("seconds") * MICROS + F.col("micros")), "skipped": skipped})
@@ -129,15 +133,21 @@ def frame_outcomes(captures: DataFrame) -> DataFrame:
     )
 
 
-def decode_packets(captures: DataFrame) -> DataFrame:
+def decode_packets(captures: DataFrame, status: Column | None = None) -> DataFrame:
     """One row per untagged IPv4 frame that holds the start of a TCP or UDP packet with its fixed header.
 
     ``captures`` has a ``file_name`` and a binary ``content``. Files that are no captures give no rows.
     ``frame_no`` counts all records of a file, and ``length`` is the declared size, not the captured one.
+
+    With a ``status``, every file also gives a frame 0 that carries this number as its ``length``. Its ports are -1, so
+    it makes a flow of its own: that tells about each file without reading the contents again.
     """
     is_tcp = F.col("protocol") == TCP
     header_len = F.col("ip_bytes") + F.when(is_tcp, 4 * F.shiftright("tcp_words", 4)).otherwise(_UDP_BYTES)
-    packets = _frames(captures).where(F.col("skipped").isNull())
+    packets = _frames(captures, status).where(F.col("skipped").isNull())
+    if status is not None:
+        marks = {"src_port": -1, "dst_port": -1, "protocol": UDP}
+        packets = packets.withColumns({name: F.expr(f"if(frame_no = 0, {to}, {name})") for name, to in marks.items()})
     return packets.select(
         "file_name",
         F.col("frame_no").cast("int"),

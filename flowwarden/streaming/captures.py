@@ -7,21 +7,23 @@ from flowwarden.conversion import capture_packets, convert
 from flowwarden.operators.captures import with_conversion_state
 from flowwarden.sources.batch_log import Batch, BatchLog
 from flowwarden.sources.filesystem import join
+from flowwarden.sources.folders import unescaped, with_empty_files
 from flowwarden.sources.ring import CaptureRing
-from flowwarden.streaming.sinks import StreamingJob, for_each_batch
+from flowwarden.streaming.sinks import StreamingJob, Writer, for_each_batch
 
 LEDGER_SCHEMA = "file_name string, outcome string, flow_count bigint"
 
 
 def capture_conversion(
-    captures: DataFrame, csv_sizes: DataFrame, csv_dir: str, ledger_path: str, state_dir: str
+    captures: DataFrame, csv_sizes: DataFrame, csv_dir: str, ledger_path: str, state_dir: str, *, escaped: bool = False
 ) -> StreamingJob:
-    """Convert each capture of a stream once and note its outcome in a ledger. Finished files are never rewritten.
+    """Convert each file of a ``stream_folder`` once and note its outcome in a ledger, rewriting no finished file.
 
     Captures whose CSV file ``csv_sizes`` lists as finished are ``skipped``. That list is kept from the first
     start, so a batch that is repeated after a crash does not mistake its own files for earlier ones.
+    ``escaped`` says that the files' names have percent escapes.
     """
-    spark = captures.sparkSession
+    spark, checkpoint_dir = captures.sparkSession, join(state_dir, "checkpoint")
     at_first_start = BatchLog(spark, join(state_dir, "csv_files"), "file_name string, byte_count bigint")
     at_first_start.append(csv_sizes.select("file_name", "byte_count"), Batch("start"))
     ledger = BatchLog(spark, ledger_path, LEDGER_SCHEMA)
@@ -29,15 +31,17 @@ def capture_conversion(
     def store(files: DataFrame, batch: Batch) -> None:
         if ledger.holds(batch):
             return
-        outcomes = convert(files.where("reason IS NOT NULL"), csv_dir, keep_finished=True)
-        skipped = files.where("reason IS NULL").select("file_name", F.lit("skipped"), F.lit(0))
-        ledger.append(outcomes.select("file_name", "outcome", "flow_count").union(skipped), batch)
+        files = with_empty_files(files, checkpoint_dir, batch.number)
+        if escaped:
+            files = files.withColumn("file_name", unescaped(F.col("file_name")))
+        files = with_conversion_state(files, at_first_start.read())
+        outcomes = convert(files, csv_dir, keep_finished=True, skip=F.isnull("reason"))
+        ledger.append(outcomes.select("file_name", "outcome", "flow_count"), batch)
 
-    files = with_conversion_state(captures, at_first_start.read())
-    return StreamingJob([for_each_batch(files, store, join(state_dir, "checkpoint"))], ledger.read)
+    return StreamingJob([Writer(captures, store, checkpoint_dir, "append")], ledger.read)
 
 
 def capture_retention(captures: DataFrame, ring: CaptureRing, checkpoint_dir: str) -> StreamingJob:
-    """Add the packets of each capture of a stream to a ring. A new ring needs a new checkpoint, to fill it again."""
-    writer = for_each_batch(captures, lambda files, _: ring.add(capture_packets(files)), checkpoint_dir)
+    """Add the packets of each capture of a stream to a ring, once."""
+    writer = for_each_batch(captures, lambda files, batch: ring.add(capture_packets(files), batch), checkpoint_dir)
     return StreamingJob([writer], ring.read)
