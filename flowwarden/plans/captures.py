@@ -15,11 +15,11 @@ from flowwarden.workspace import lasting_folder, run_folder
 def capture_ring_buffer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the newest chunks of the TCP and UDP traffic of the device and its broker, in a folder per chunk.
 
-    The ring bounds storage while keeping the packets around the latest events. It is written to a new folder below
-    ``capture_ring``, and each retained packet is returned after its ``chunk_start``.
+    The ring bounds storage while keeping the packets around the latest events. It is kept in ``capture_ring``,
+    in place of what an earlier run left there, and each retained packet is returned after its ``chunk_start``.
     """
     ring = CaptureRing(spark, lasting_folder(spark, "capture_ring", settings.output_dir), settings)
-    ring.add(read_table(spark, data_dir, "packets"))
+    ring.refill(read_table(spark, data_dir, "packets"))
     return ring.read()
 
 

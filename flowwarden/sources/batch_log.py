@@ -14,6 +14,11 @@ class Batch(NamedTuple):
     writer: str
     number: int = 0
 
+    @property
+    def name(self) -> str:
+        """The batch as text. The names of a writer's batches sort in their order."""
+        return f"{self.writer}-{self.number:08d}"
+
 
 class BatchLog:
     """A table with a folder ``batch=<writer>-<number>`` per batch, which any Parquet reader can read."""
@@ -23,7 +28,7 @@ class BatchLog:
         filesystem.make_folder(spark, path)
 
     def _folder(self, batch: Batch) -> str:
-        return filesystem.join(self.path, f"batch={batch.writer}-{batch.number:08d}")
+        return filesystem.join(self.path, f"batch={batch.name}")
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been appended."""
@@ -35,6 +40,6 @@ class BatchLog:
             with filesystem.drafting(self._spark, self._folder(batch)) as draft:
                 rows.write.parquet(draft)
 
-    def read(self, batch: Batch | None = None) -> DataFrame:
-        """The rows of all batches, or of one."""
-        return self._spark.read.schema(self._schema).parquet(self._folder(batch) if batch else self.path).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._spark.read.schema(self._schema).parquet(self.path).drop("batch")

@@ -1,47 +1,126 @@
-"""The capture ring: the newest chunks of a device's traffic, as a Parquet table with a folder per chunk."""
+"""The capture ring: the newest chunks of a device's traffic, as a lasting Parquet table with a slot per chunk.
 
-import logging
+A new chunk is written over the files of the slot whose chunk has become too old, and a file that is not needed
+meanwhile has no rows. The ring notes which files are its own, and writes to no other. A change is stored as a draft
+before any slot is touched, so whoever opens the ring after a crash can complete it.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import math
+import posixpath
+from itertools import count
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.functions.times import epoch_micros
 from flowwarden.operators.captures import retain_latest, traffic_filter
 from flowwarden.schema import PACKET_SCHEMA
-from flowwarden.settings import Settings
-from flowwarden.sources.filesystem import OwnFolder
-from flowwarden.sources.tables import constant_table, write_table
+from flowwarden.settings import ConfigurationError, Settings
+from flowwarden.sources import filesystem
+from flowwarden.sources.batch_log import Batch
+from flowwarden.sources.filesystem import OwnFolder, join
+from flowwarden.sources.folders import arrow_uri
+from flowwarden.sources.tables import constant_table
 
-_log = logging.getLogger(__name__)
+_PACKETS_PER_FILE = 1_000_000
 
 
 class CaptureRing:
-    """A ring in a folder of its own below ``parent``. It starts empty and leaves earlier rings alone."""
+    """The ring in the folder ``path``, as an earlier run left it. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, parent: str, settings: Settings) -> None:
-        self._spark, self._parent, self._settings = spark, parent, settings
-        self._folder: OwnFolder | None = None
-        self._packets = constant_table(spark, [], f"chunk_start timestamp_ntz, {PACKET_SCHEMA.toDDL()}")
+    def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:
+        self._spark, self._path, self._settings, self._notes = spark, path, settings, join(path, "_ring.json")
+        self._schema = f"chunk_start timestamp_ntz, {PACKET_SCHEMA.toDDL()}"
+        # "chunks" has the start, slot and size of each chunk, and "files" those that hold packets.
+        self._state = {"chunk_seconds": None, "chunks": [], "files": [], "batch": None, "unfinished": None}
+        if filesystem.exists(spark, self._notes):
+            self._state = json.loads(filesystem.read_text(spark, self._notes))
+        self._finish()
 
     def read(self) -> DataFrame:
         """The retained packets, each after the ``chunk_start`` of its chunk."""
-        return self._packets
-
-    def add(self, packets: DataFrame) -> None:
-        """Take in more packets and drop the chunks that have become too old.
-
-        The ring is written anew before its last state is removed, so a failure midway loses nothing.
-        """
-        settings, folder = self._settings, OwnFolder(self._spark, self._parent, "ring")
-        captured = traffic_filter(packets, settings.capture_hosts).select(*PACKET_SCHEMA.names)
-        captured = captured.unionByName(self._packets.drop("chunk_start"))
-        # Ranges of time give each chunk few files, yet split a chunk that holds a flood.
-        chunks = (
-            retain_latest(captured, settings.chunk_seconds, settings.chunks_kept)
-            .repartitionByRange(self._spark.sparkContext.defaultParallelism, "ts", "packet_id")
-            .withColumn("chunk", F.translate(F.col("chunk_start").cast("string"), " -:", "T"))
+        return self._read(self._state["files"])
+
+    def add(self, packets: DataFrame, batch: Batch | None = None) -> None:
+        """Take in more packets, unless their batch was the last one, and drop the chunks that have become too old."""
+        self._finish()
+        if self._state["chunk_seconds"] not in (None, self._settings.chunk_seconds):
+            raise ConfigurationError(f"the ring in {self._path} has chunk_seconds of {self._state['chunk_seconds']}")
+        if batch is None or self._state["batch"] != list(batch):
+            self._take(packets, self._state["chunks"], batch)
+
+    def refill(self, packets: DataFrame) -> None:
+        """Keep the newest chunks of these packets in place of all that the ring holds."""
+        self._take(packets, [], None)
+
+    def _read(self, files: list[str]) -> DataFrame:
+        if not files:
+            return constant_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(join(self._path, name) for name in files))
+
+    def _take(self, packets: DataFrame, held: list[list[int]], batch: Batch | None) -> None:
+        settings, start = self._settings, epoch_micros(F.col("chunk_start")).alias("start")
+        captured = traffic_filter(packets, settings.capture_hosts).select(*PACKET_SCHEMA.names).dropna(subset="ts")
+        captured = retain_latest(captured, settings.chunk_seconds, settings.chunks_kept)
+        arriving = dict(captured.groupBy(start).count().collect())
+
+        sizes = {chunk: size for chunk, _, size in held}
+        newest = sorted(sizes.keys() | arriving.keys())[-settings.chunks_kept :]
+        sizes = {chunk: sizes.get(chunk, 0) + arriving.get(chunk, 0) for chunk in newest}
+        staying = {chunk: slot for chunk, slot, _ in held if chunk in sizes}
+        free = (slot for slot in count() if slot not in staying.values())
+        slots = {chunk: staying[chunk] if chunk in staying else next(free) for chunk in newest}
+
+        growing = [(at, slots[at], math.ceil(sizes[at] / _PACKETS_PER_FILE)) for at in newest if at in arriving]
+        written = [f"slot={slot}/part-{part}.parquet" for _, slot, parts in growing for part in range(parts)]
+        untouched = self._files_of({slot for chunk, slot in staying.items() if chunk not in arriving})
+        earlier = self._read(self._files_of({slot for chunk, slot in staying.items() if chunk in arriving}))
+
+        places = F.broadcast(constant_table(self._spark, growing, "start long, slot long, parts long"))
+        rows = captured.unionByName(earlier).select("*", start).join(places, "start")
+        draft = OwnFolder(self._spark, self._path, "_draft")
+        rows.select(*captured.columns, _file_of_row().alias("file")).write.parquet(draft.path)
+        self._note(
+            chunk_seconds=settings.chunk_seconds,
+            chunks=[[chunk, slots[chunk], sizes[chunk]] for chunk in newest],
+            files=[*untouched, *written],
+            batch=batch and list(batch),
+            unfinished=[draft.name, sorted({*self._state["files"], *written}.difference(untouched))],
         )
-        self._packets = write_table(chunks, folder.path, ["chunk"]).drop("chunk")
-        if self._folder is not None:
-            self._folder.remove()
-        self._folder = folder
-        _log.info("The capture ring is in %s", folder.path)
+        self._finish()
+        draft.remove()
+
+    def _files_of(self, slots: set[int]) -> list[str]:
+        return [name for name in self._state["files"] if int(posixpath.dirname(name).removeprefix("slot=")) in slots]
+
+    def _note(self, **changes) -> None:
+        self._state |= changes
+        filesystem.write_text(self._spark, self._notes, json.dumps(self._state))
+
+    def _finish(self) -> None:
+        """Give each file of the noted change its rows from the draft. Doing so twice does no harm."""
+        if not self._state["unfinished"]:
+            return
+        (draft, files), uri = self._state["unfinished"], arrow_uri(self._spark, self._path)
+
+        def write(name: pa.Table, rows: pa.Table) -> pa.Table:
+            store, root = FileSystem.from_uri(uri)
+            path = posixpath.join(root, name["name"][0].as_py())
+            store.create_dir(posixpath.dirname(path))
+            pq.write_table(rows.drop_columns("file"), path, filesystem=store)
+            return name
+
+        names = constant_table(self._spark, zip(files), "name string").groupBy("name")
+        drafted = self._spark.read.schema(f"{self._schema}, file string").parquet(join(self._path, draft))
+        names.cogroup(drafted.groupBy("file")).applyInArrow(write, "name string").count()
+        self._note(unfinished=None)
+
+
+def _file_of_row() -> Column:
+    """Deal a chunk's rows out evenly, so that a flood is split even if its packets are copies."""
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "parts")
+    return F.format_string("slot=%d/part-%d.parquet", "slot", part)
