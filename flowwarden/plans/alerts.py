@@ -11,7 +11,9 @@ from flowwarden.operators.campaigns import campaigns
 from flowwarden.operators.exposure import exposure
 from flowwarden.operators.normalize import timed, to_device
 from flowwarden.operators.windows import window_measures
+from flowwarden.schema import ALERT_COLUMNS
 from flowwarden.settings import DEFAULTS, Settings
+from flowwarden.sources.alert_store import AlertStore
 from flowwarden.sources.alert_table import open_alert_table, with_embedded_database
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.days import split_by_day
@@ -29,19 +31,32 @@ def alert_store_append(spark: SparkSession, data_dir: str, settings: Settings =
     """Append the device's alerts from labelled flows to the alert table, day by day, and read the table back.
 
     The table is created if it is absent, and adds ``id`` and ``inserted_at``. Alerts without a source go to its
-    rejects, and a day that it already holds is skipped.
+    rejects, and alerts that it already holds unchanged are skipped.
     """
     flows = timed(to_device(read_table(spark, data_dir, "labeled_flows"), settings.device_ip))
-    alerts = checkpoint(rules.alerts(window_measures(flows, settings.window_seconds, "label"), settings.thresholds))
-
     settings = replace(settings, state_dir=run_folder(spark, "alert_store"))
     table = open_alert_table(spark, with_embedded_database(spark, settings))
-    days = sorted(day for (day,) in alerts.select(F.to_date("window_start")).distinct().collect())
-    for day, batch in split_by_day(alerts, "window_start", days):
-        table.append(batch, Batch(day.isoformat()))
+    alerts = rules.alerts(window_measures(flows, settings.window_seconds, "label"), settings.thresholds)
+    alerts = checkpoint(alerts.subtract(table.read().select(*ALERT_COLUMNS).union(table.rejects.read())))
+
+    # A batch is known by its day and its content, so that later alerts of a stored day make a new one.
+    contents = dict(alerts.groupBy(F.to_date("window_start")).agg(F.bit_xor(F.xxhash64(*ALERT_COLUMNS))).collect())
+    for day, batch in split_by_day(alerts, "window_start", sorted(contents)):
+        table.append(batch, Batch(f"{day}-{contents[day] % 2**64:016x}"))
     return table.read()
 
 
+def alert_lookup_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Append the alert log, day by day, to a store whose lookups read only the days that can match.
+
+    Keeps ``alert_lookup_store``, and skips the ids that it holds already. Returns its directory: the count, ids and
+    windows of the alerts per date, attack and host pair. ``flowwarden alerts --store`` looks alerts up in it.
+    """
+    store = AlertStore(spark, lasting_folder(spark, "alert_lookup_store", settings.output_dir))
+    store.append_daily(_log(spark, data_dir))
+    return store.directory()
+
+
 def latest_alerts(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
     """Show the most recently stored alerts, to verify that detection is running.
 
@@ -86,7 +101,7 @@ def current_alerts_merge(spark: SparkSession, data_dir: str, settings: Settings
     """
     folder = lasting_folder(spark, "current_alerts", settings.output_dir)
     table = VersionedTable(spark, folder, alert_log.CURRENT_ALERT_SCHEMA, "window_start")
-    table.merge_daily(_log(spark, data_dir), "inserted_at", alert_log.merge_current)
+    table.merge_daily(_log(spark, data_dir), "id", "inserted_at", alert_log.merge_current)
     return table.read()
 
 

@@ -14,6 +14,7 @@ _LEAST_VALUES = {
     "lateness_seconds": 0,
     "max_files_per_batch": 1,
     "replay_batches": 1,
+    "training_partitions": 1,
     "chunk_seconds": 1,
     "chunks_kept": 1,
     "flow_timeout_seconds": 1,
@@ -47,12 +48,13 @@ class Settings:
     capture_dir: str = "captures"
     csv_dir: str = "csv"
     csv_pattern: str = "*.csv"
-    schema_path: str = "flow_schema.json"
+    schema_path: str | None = None
     model_path: str | None = None
     state_dir: str = "state"
     output_dir: str | None = None
 
     db_url: str | None = None
+    replay_db_url: str | None = None
     db_table: str = "ids_alerts"
     db_user: str | None = None
     db_password: str | None = field(default=None, repr=False)
@@ -66,6 +68,7 @@ class Settings:
     strict_types: bool = False
     cwr_as_cwe: bool = False
     dictionary_names: bool = False
+    training_partitions: int = 6
 
     chunk_seconds: int = 10
     chunks_kept: int = 120
@@ -91,6 +94,11 @@ class Settings:
         """Read the settings from the environment. An empty value unsets an optional setting."""
         return _read_group(cls, environ)
 
+    @property
+    def tables_dir(self) -> str:
+        """Where commands keep their tables."""
+        return self.output_dir or self.state_dir
+
     @property
     def capture_hosts(self) -> list[str]:
         """The hosts whose traffic is captured: the device and, if it has one, its broker."""

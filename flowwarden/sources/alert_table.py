@@ -1,25 +1,28 @@
 """The append-only alert table: in a relational database if the settings name one, otherwise in Parquet."""
 
+import hashlib
 import re
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from flowwarden.functions.times import from_instant
-from flowwarden.operators.skew import number_rows
 from flowwarden.schema import ALERT_COLUMNS, ALERT_KEY, ALERT_SCHEMA, STORED_ALERT_SCHEMA
 from flowwarden.session import runs_in_one_process
 from flowwarden.settings import ConfigurationError, Settings
+from flowwarden.sources.alert_store import AlertStore, Lookup
 from flowwarden.sources.batch_log import Batch, BatchLog
-from flowwarden.sources.filesystem import join
+from flowwarden.sources.filesystem import join, qualified
 
 _MOST_CONNECTIONS = 8
+_IDS_PER_PARTITION = 1 << 33
 _INDEXES = {"window": "window_start, window_end", "attack": "rule_attack_name", "hosts": "src_ip, dst_ip"}
 
 
@@ -54,31 +57,38 @@ class AlertTable(ABC):
     def read(self) -> DataFrame:
         """All stored alerts."""
 
+    def look_up(self, wanted: Lookup) -> DataFrame:
+        """The stored alerts that a lookup asks for."""
+        return wanted.filter(self.read())
+
 
 class FileAlertTable(AlertTable):
-    """The alert table as Parquet files."""
+    """The alert table as an ``AlertStore`` of Parquet files."""
 
     def __init__(self, spark: SparkSession, path: str, rejects_path: str) -> None:
         super().__init__(spark, rejects_path)
-        self._log = BatchLog(spark, path, STORED_ALERT_SCHEMA)
+        self._store = AlertStore(spark, path)
         self._last_id: int | None = None
 
     def _insert(self, alerts: DataFrame, batch: Batch) -> None:
-        if self._log.holds(batch):
+        if self._store.holds(batch):
             return
-        last_id, self._last_id = self._last_id or _greatest_id(self._log.read()), None
-        numbered = number_rows(alerts, [], ALERT_KEY, "id").withColumns(
-            {"id": F.col("id") + last_id, "inserted_at": from_instant(F.current_timestamp())}
-        )
-        self._log.append(numbered.select(*STORED_ALERT_SCHEMA.names), batch)
-        self._last_id = _greatest_id(self._log.read(batch))
+        # The last id is forgotten until the batch is in, so that it is looked up again after a failure.
+        last_id, self._last_id = self._last_id or self._store.last_id(), None
+        # The alerts are stored already, so each partition can number its own rows, after those of the earlier ones.
+        counts = dict(alerts.groupBy(F.spark_partition_id()).count().collect())
+        before = list(accumulate((counts.get(part, 0) for part in range(max(counts) + 1)), initial=last_id))
+        within = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+        number = F.get(F.lit(before), F.spark_partition_id()) + within + 1
+        numbered = alerts.withColumns({"id": number, "inserted_at": from_instant(F.current_timestamp())})
+        self._store.append(numbered, batch)
+        self._last_id = before[-1]
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        return self._store.read()
 
-
-def _greatest_id(alerts: DataFrame) -> int:
-    return alerts.agg(F.max("id")).first()[0] or 0
+    def look_up(self, wanted: Lookup) -> DataFrame:
+        return self._store.look_up(wanted)
 
 
 @dataclass(frozen=True)
@@ -162,16 +172,18 @@ class JdbcAlertTable(AlertTable):
 
     def _insert(self, alerts: DataFrame, batch: Batch) -> None:
         staging, batches = f"{self._name}_staging", f"{self._name}_batches"
+        delivery, columns = hashlib.sha256(repr(tuple(batch)).encode()).hexdigest()[:32], ", ".join(ALERT_COLUMNS)
+        staged = f"FROM {staging} WHERE delivery = ?"
         with self._transaction() as connection:
             if _execute(connection, f"SELECT COUNT(*) FROM {batches} WHERE writer = ? AND batch_no = ?", *batch):
                 return
-        delivery, columns = uuid.uuid4().hex, ", ".join(ALERT_COLUMNS)
+            # An attempt that crashed may have staged part of this batch.
+            _execute(connection, f"DELETE {staged}", delivery)
         options = self._options | {"numPartitions": str(_MOST_CONNECTIONS)}
         # The hash keeps addresses apart that differ only in trailing blanks, which a database may ignore.
         marks = {"delivery": F.lit(delivery), "key_hash": F.xxhash64(*ALERT_KEY)}
         alerts.withColumns(marks).write.jdbc(self._url, staging, "append", options)
         with self._transaction() as connection:
-            staged = f"FROM {staging} WHERE delivery = ?"
             each_once = f"SELECT {columns} FROM (SELECT DISTINCT {columns}, key_hash {staged}) AS alerts"
             _execute(connection, f"INSERT INTO {batches} VALUES (?, ?)", *batch)
             _execute(connection, f"INSERT INTO {self._name} ({columns}) {each_once}", delivery)
@@ -220,7 +232,7 @@ def _table_exists(connection, table: str) -> bool:
 
 def open_alert_table(spark: SparkSession, settings: Settings) -> AlertTable:
     """The alert table that the settings name, created if it is absent."""
-    folder = join(settings.output_dir or settings.state_dir, settings.db_table)
+    folder = join(settings.tables_dir, settings.db_table)
     if settings.db_url:
         return JdbcAlertTable(spark, settings, f"{folder}_rejected")
     return FileAlertTable(spark, folder, f"{folder}_rejected")
@@ -229,10 +241,11 @@ def open_alert_table(spark: SparkSession, settings: Settings) -> AlertTable:
 def with_embedded_database(spark: SparkSession, settings: Settings) -> Settings:
     """In local mode, let settings without a database use the Derby library that comes with Spark.
 
-    It needs no server, but only this process can see it, and it lasts as long as the session.
+    It needs no server, and keeps its files in ``database`` beside the other tables. Only one process can open it.
     """
-    if settings.db_url or not runs_in_one_process(spark):
+    folder = urlsplit(qualified(spark, join(settings.tables_dir, "database")))
+    if settings.db_url or not runs_in_one_process(spark) or folder.scheme != "file":
         return settings
     # Without this, Derby leaves a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return replace(settings, db_url=f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", db_user=None, db_password=None)
+    return replace(settings, db_url=f"jdbc:derby:{unquote(folder.path)};create=true", db_user=None, db_password=None)

@@ -2,11 +2,13 @@
 
 import csv
 from dataclasses import replace
+from datetime import datetime
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowwarden.plans import sql
@@ -14,6 +16,7 @@ from flowwarden.plans.alerts import alert_report_rollup, alert_store_append
 from flowwarden.plans.catalog import JOBS
 from flowwarden.schema import ALERT_COLUMNS, STORED_ALERT_SCHEMA
 from flowwarden.settings import ConfigurationError, Settings
+from flowwarden.sources.alert_store import AlertStore, Lookup
 from flowwarden.sources.alert_table import DIALECTS, open_alert_table, table_definitions, with_embedded_database
 from flowwarden.sources.batch_log import Batch, BatchLog
 from flowwarden.sources.versioned_table import VersionedTable
@@ -91,6 +94,25 @@ def test_daily_merge_continues_where_an_earlier_run_ended(spark, awkward_dir, tm
     assert_same_rows(merged, run_sql(awkward_dir, sql.statement(name)))
 
 
+@pytest.mark.parametrize("part", ["lowest ids", "random"])
+@pytest.mark.parametrize(
+    ("name", "source", "key"), [("flow_archive_merge", "flows", "flow_id"), ("current_alerts_merge", "alert_log", "id")]
+)
+def test_daily_merge_takes_rows_that_tie_with_or_precede_merged_ones(
+    spark, awkward_dir, tmp_path, name, source, key, part
+):
+    records = sorted(read_records(awkward_dir, source), key=lambda record: record[key])
+    half = len(records) // 2
+    first = records[:half] if part == "lowest ids" else Random(1).sample(records, half)
+    settings = Settings(output_dir=str(tmp_path / "output"))
+    JOBS[name](spark, write_tables(tmp_path / "first", **{source: first}), settings)
+    assert_same_rows(JOBS[name](spark, awkward_dir, settings), run_sql(awkward_dir, sql.statement(name)))
+
+    files = set(tmp_path.rglob("*"))
+    JOBS[name](spark, awkward_dir, settings)
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_alert_table_appends_each_batch_once_and_sets_bad_alerts_aside(spark, alert_settings):
     first, second = alerts(spark, ATTACKER, f"{ATTACKER} ", None), alerts(spark, "o'", start=9600)
     open_alert_table(spark, alert_settings).append(first, Batch("job", 0))
@@ -109,7 +131,7 @@ def test_empty_batch_writes_nothing(spark, alert_settings, tmp_path):
     alert_table = open_alert_table(spark, alert_settings)
     alert_table.append(alerts(spark), Batch("job"))
     assert rows(alert_table.read()) == []
-    assert not list(tmp_path.glob("*/*"))
+    assert not list(tmp_path.glob("ids_alerts*/*"))
 
 
 def test_database_stores_an_alert_once_though_its_task_ran_twice(spark, tmp_path):
@@ -142,6 +164,65 @@ def test_store_holds_the_alerts_of_the_device_with_ids_that_rise_by_day(spark, d
     assert list(days) == sorted(days)
 
 
+def test_store_takes_later_alerts_of_a_day_that_it_holds(spark, tmp_path):
+    def flows(*seconds: int) -> list[dict]:
+        flow = {"dst_ip": DEVICE, "label": "Heartbleed"}
+        return [flow | {"timestamp": at(second), "src_ip": source} for second in seconds for source in (ATTACKER, None)]
+
+    settings = Settings(output_dir=str(tmp_path / "output"))
+    for seconds in ([0], [0, 10], [0, 10]):
+        stored = alert_store_append(spark, write_tables(tmp_path / "tables", labeled_flows=flows(*seconds)), settings)
+    assert_same_rows(rows(stored, "id", "window_start"), [(1, at(0)), (2, at(10))])
+    assert spark.read.parquet(str(tmp_path / "output" / "ids_alerts_rejected")).count() == 2
+
+
+def test_rows_staged_before_a_crash_are_cleared_by_the_retry(spark, tmp_path, monkeypatch):
+    def stage_and_die(writer, *arguments) -> None:
+        stage(writer, *arguments)
+        raise OSError("lost power")
+
+    settings, stage = with_embedded_database(spark, Settings(state_dir=str(tmp_path))), DataFrameWriter.jdbc
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr(DataFrameWriter, "jdbc", stage_and_die)
+        open_alert_table(spark, settings).append(alerts(spark, ATTACKER), Batch("job"))
+    open_alert_table(spark, settings).append(alerts(spark, ATTACKER), Batch("job"))
+    assert open_alert_table(spark, settings).read().count() == 1
+    options = {"driver": DIALECTS["derby"].jdbc_class}
+    assert spark.read.jdbc(settings.db_url, "ids_alerts_staging", properties=options).count() == 0
+
+
+def test_lookup_store_gives_the_same_for_any_batches_and_answers_the_lookups(spark, awkward_dir, tmp_path):
+    records, settings = read_records(awkward_dir, "alert_log"), Settings(output_dir=str(tmp_path))
+    first = write_tables(tmp_path / "first", alert_log=Random(1).sample(records, len(records) // 2))
+    for data_dir in (first, awkward_dir, awkward_dir):
+        directory = JOBS["alert_lookup_store"](spark, data_dir, settings)
+    assert_same_rows(directory, run_sql(awkward_dir, sql.statement("alert_lookup_store")))
+
+    store = AlertStore(spark, str(tmp_path / "alert_lookup_store"))
+    lookups = {
+        "alerts_in_time_range": Lookup(datetime(2025, 3, 1), datetime(2025, 3, 8)),
+        "alerts_by_attack": Lookup(rule_attack_name="PortScan"),
+        "alerts_for_host_pair": Lookup(src_ip=ATTACKER, dst_ip=DEVICE),
+    }
+    for name, lookup in lookups.items():
+        assert_same_rows(store.look_up(lookup), run_sql(awkward_dir, sql.statement(name)))
+
+
+def test_lookup_reads_only_the_days_that_can_match(spark, tmp_path):
+    alert_table = open_alert_table(spark, Settings(state_dir=str(tmp_path)))
+    alert_table.append(alerts(spark, ATTACKER).union(alerts(spark, "other", start=600)), Batch("job"))
+    for lookup in (Lookup(start=at(600)), Lookup(src_ip="other")):
+        found = alert_table.look_up(lookup)
+        assert rows(found, "src_ip") == [("other",)]
+        assert [path.split("/")[-2] for path in found.inputFiles()] == ["alert_date=2025-03-09"]
+    assert alert_table.look_up(Lookup(rule_attack_name="Bot")).inputFiles() == []
+
+
+def test_quarantine_is_written_in_one_pass_and_read_back(spark, awkward_dir, tmp_path):
+    checks = JOBS["ip_address_quarantine"](spark, awkward_dir, Settings(output_dir=str(tmp_path)))
+    assert {str(tmp_path) in path for path in checks.inputFiles()} == {True}
+
+
 def test_saved_scaling_serves_without_the_labelled_flows(spark, awkward_dir, tmp_path):
     JOBS["feature_scaler_fit"](spark, awkward_dir, Settings(output_dir=str(tmp_path)))
     (saved,) = (tmp_path / "feature_scaling").iterdir()
