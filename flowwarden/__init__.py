@@ -1,3 +1,3 @@
 """Intrusion detection on network flows with Apache Spark, for stored tables and for live streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -24,6 +24,7 @@ COMMANDS = (
     commands.convert_new,
     commands.audit,
     commands.infer_schema,
+    commands.write_schema,
     commands.train,
     commands.detect,
     commands.alerts,

@@ -15,25 +15,32 @@ from flowwarden.model import evaluation, training
 from flowwarden.model.classifier import FlowClassifier
 from flowwarden.operators import alert_log, captures, csv_files, inference
 from flowwarden.operators.normalize import require_columns, with_plain_names
+from flowwarden.schema import STANDARD_SCHEMA
 from flowwarden.session import LARGE_STATE_OPTIONS, set_defaults
 from flowwarden.settings import Settings
 from flowwarden.sources import filesystem
+from flowwarden.sources.alert_store import AlertStore, Lookup
 from flowwarden.sources.alert_table import open_alert_table
 from flowwarden.sources.filesystem import join
 from flowwarden.sources.flow_csv import save_schema
 from flowwarden.sources.folders import read_folder, read_text_folder, stream_folder
 from flowwarden.sources.ring import CaptureRing
+from flowwarden.sources.tables import constant_table
 from flowwarden.streaming.captures import capture_conversion, capture_retention
 from flowwarden.streaming.detector import live_detector
 from flowwarden.streaming.sinks import StreamingJob
-from flowwarden.workspace import checkpoint, scratch_folder
+from flowwarden.workspace import checkpoint, require_shared
 
 _log = logging.getLogger(__name__)
-DEFAULT_MODEL_PATH = "model"
+DEFAULT_MODEL_PATH, DEFAULT_SCHEMA_PATH = "model", "flow_schema.json"
 
 
-def _output(settings: Settings, name: str) -> str:
-    return join(settings.output_dir or settings.state_dir, name)
+def _require_shared_state(spark: SparkSession, settings: Settings) -> None:
+    require_shared(spark, state_dir=settings.state_dir, output_dir=settings.output_dir)
+
+
+def _if_present(spark: SparkSession, path: str) -> str | None:
+    return path if filesystem.exists(spark, path) else None
 
 
 def _new_captures(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -50,9 +57,9 @@ def _run(job: StreamingJob, once: bool) -> DataFrame:
 
 def retain(spark: SparkSession, settings: Settings, *, once: bool = False) -> DataFrame:
     """Follow the capture folder and keep the newest chunks of the device's and its broker's packets."""
-    ring = CaptureRing(spark, _output(settings, "capture_ring"), settings)
-    with scratch_folder(spark, "ring") as checkpoint_dir:
-        return _run(capture_retention(_new_captures(spark, settings), ring, checkpoint_dir), once)
+    _require_shared_state(spark, settings)
+    ring = CaptureRing(spark, join(settings.tables_dir, "capture_ring"), settings)
+    return _run(capture_retention(_new_captures(spark, settings), ring, join(settings.state_dir, "retention")), once)
 
 
 def pending(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -73,11 +80,12 @@ def convert_latest(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def convert_new(spark: SparkSession, settings: Settings, *, once: bool = False) -> DataFrame:
     """Follow the capture folder and convert each new file once, the newest first."""
+    _require_shared_state(spark, settings)
     job = capture_conversion(
         _new_captures(spark, settings),
         read_folder(spark, settings.csv_dir),
         settings.csv_dir,
-        _output(settings, "conversion_ledger"),
+        join(settings.tables_dir, "conversion_ledger"),
         join(settings.state_dir, "conversion"),
     )
     return _run(job, once)
@@ -94,10 +102,17 @@ def infer_schema(spark: SparkSession, settings: Settings, *, all_files: bool = F
     """Infer the flow schema from the first file of the CSV folder, or from all, and store it for the detector."""
     files = read_text_folder(spark, settings.csv_dir)
     columns, schema = inference.infer_from_all(files) if all_files else inference.infer_from_first(files)
-    save_schema(spark, schema, settings.schema_path)
+    save_schema(spark, schema, settings.schema_path or DEFAULT_SCHEMA_PATH)
     return columns
 
 
+def write_schema(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Store the standard flow schema, which needs no sample, as a file to adapt."""
+    save_schema(spark, STANDARD_SCHEMA, settings.schema_path or DEFAULT_SCHEMA_PATH)
+    columns = [(field.name, field.dataType.typeName()) for field in STANDARD_SCHEMA]
+    return constant_table(spark, columns, "column_name string, data_type string")
+
+
 def train(
     spark: SparkSession,
     settings: Settings,
@@ -117,14 +132,21 @@ def train(
         # Copies of a flow get the same id, so none of them is tested on after another was trained on.
         flows = checkpoint(flows.withColumn("record_id", F.xxhash64(F.struct("*"))))
     rest, held_out = training.hold_out(flows)
-    training.train(rest, training.ForestSize(trees, depth)).save(spark, path)
+    training.train(rest, training.ForestSize(trees, depth), partitions=settings.training_partitions).save(spark, path)
     return evaluation.class_metrics(FlowClassifier.load(spark, path).classify(held_out))
 
 
 def detect(spark: SparkSession, settings: Settings, *, once: bool = False) -> DataFrame:
-    """Follow the CSV folder, classify the flows to the device, and append its alerts to the alert table."""
+    """Follow the CSV folder, classify the flows to the device, and append its alerts to the alert table.
+
+    It uses the model and schema that the settings name, or else those that ``train`` and ``infer-schema`` left in the
+    working folder, or else the ready-made ones.
+    """
+    _require_shared_state(spark, settings)
     set_defaults(spark, LARGE_STATE_OPTIONS)
-    job = live_detector(spark, replace(settings, model_path=settings.model_path or DEFAULT_MODEL_PATH))
+    model_path = settings.model_path or _if_present(spark, DEFAULT_MODEL_PATH)
+    schema_path = settings.schema_path or _if_present(spark, DEFAULT_SCHEMA_PATH)
+    job = live_detector(spark, replace(settings, model_path=model_path, schema_path=schema_path))
     _log.info("Watching %s for flows to %s", settings.csv_dir, settings.device_ip)
     return alert_log.latest(_run(job, once))
 
@@ -136,14 +158,17 @@ def alerts(
     count: int = 20,
     attack: str | None = None,
     source: str | None = None,
+    destination: str | None = None,
     since: str | None = None,
     until: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Show the newest stored alerts: all, or those of one attack, one source of the device, or a range of UTC times."""
-    log = open_alert_table(spark, settings).read()
-    if attack:
-        log = alert_log.of_attack(log, attack)
-    if source:
-        log = alert_log.of_host_pair(log, source, settings.device_ip)
+    """Show the newest stored alerts: all, or those of an attack, a source, a destination or a range of UTC times.
+
+    They come from the detector's alert table, or from the folder of another ``store``. A count of 0 gives every
+    matching alert with all its columns.
+    """
     start, end = (datetime.fromisoformat(bound) if bound else None for bound in (since, until))
-    return alert_log.latest(alert_log.in_time_range(log, start, end), count)
+    table = AlertStore(spark, store) if store else open_alert_table(spark, settings)
+    found = table.look_up(Lookup(start, end, attack, source, destination))
+    return alert_log.latest(found, count) if count else found

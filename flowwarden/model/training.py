@@ -1,6 +1,5 @@
 """Train the classifier: class numbering, feature list, scaling and random forest as one Spark ML pipeline."""
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -17,12 +16,11 @@ from flowwarden.model.classifier import FlowClassifier
 from flowwarden.operators.normalize import feature_columns, has_infinite_feature
 from flowwarden.operators.skew import number_rows
 from flowwarden.schema import CLASSES, FEATURES
+from flowwarden.settings import DEFAULTS
 from flowwarden.workspace import cached
 
 HOLD_OUT_EVERY = 5
 _SEED = 1883
-# Every partition sends the same amount of split statistics, however few rows it has, so none should be small.
-_FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 4_000, 250_000
 
 
 class ForestSize(NamedTuple):
@@ -76,22 +74,23 @@ def label_numbering(labelled: DataFrame) -> DataFrame:
 
 
 def train_forests(
-    flows: DataFrame, sizes: Sequence[ForestSize], *, class_order: Sequence[str] | None = None
+    flows: DataFrame,
+    sizes: Sequence[ForestSize],
+    *,
+    class_order: Sequence[str] | None = None,
+    partitions: int = DEFAULTS.training_partitions,
 ) -> list[FlowClassifier]:
     """Train a classifier of each size on usable flows, side by side, preparing the flows only once.
 
-    Classes are numbered by falling frequency unless ``class_order`` fixes their numbers.
+    Classes are numbered by falling frequency unless ``class_order`` fixes their numbers. The same flows in the same
+    number of ``partitions`` give the same forest.
     """
     spark = flows.sparkSession
     row_count, has_one_class = flows.agg(F.count("*"), F.min("label") == F.max("label")).first()
     if not row_count:
         raise NoTrainingRowsError("no labelled flow is usable for training")
-    partitions = max(
-        min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_PARTITION_ROWS) + 1),
-        math.ceil(row_count / _MOST_PARTITION_ROWS),
-    )
-    # Bootstrap samples are drawn per partition. Placing rows by id makes them independent of the file layout,
-    # and the same again when a lost partition is recomputed.
+    # Bootstrap samples are drawn per partition. Placing rows by id makes them independent of the file layout and of
+    # the machine, and the same again when a lost partition is recomputed.
     examples = (
         flows.select("record_id", "label", *feature_columns(flows))
         .repartition(partitions, "record_id")
@@ -104,11 +103,9 @@ def train_forests(
         return [FlowClassifier(PipelineModel([*prepare.stages, fit.result()])) for fit in fits]
 
 
-def train(
-    flows: DataFrame, size: ForestSize = DEFAULT_SIZE, *, class_order: Sequence[str] | None = None
-) -> FlowClassifier:
-    """Train one classifier on usable flows."""
-    return train_forests(flows, [size], class_order=class_order)[0]
+def train(flows: DataFrame, size: ForestSize = DEFAULT_SIZE, **options) -> FlowClassifier:
+    """Train one classifier on usable flows, with the options of ``train_forests``."""
+    return train_forests(flows, [size], **options)[0]
 
 
 def _preparation(class_order: Sequence[str] | None, has_one_class: bool) -> Pipeline:

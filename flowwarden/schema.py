@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 from flowwarden.settings import Thresholds
@@ -128,6 +129,10 @@ def _record_schema(whole_numbers: tuple[str, ...]) -> StructType:
 
 RECORD_SCHEMA = _record_schema(WHOLE_NUMBER_COLUMNS)
 NARROW_RECORD_SCHEMA = _record_schema(WHOLE_NUMBER_COLUMNS + SEEMINGLY_WHOLE_COLUMNS)
+# The schema file that comes with the detector.
+STANDARD_SCHEMA = StructType(
+    [StructField(each.name, TimestampType()) if each.name == "timestamp" else each for each in NARROW_RECORD_SCHEMA]
+)
 
 ALERT_SCHEMA = StructType(
     [

@@ -1,17 +1,24 @@
 """The live detector: flow CSV files in, classified flows, windows and rules, alerts out."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.model.bundle import with_bundle
 from flowwarden.model.classifier import FlowClassifier
 from flowwarden.operators import rules
 from flowwarden.operators.normalize import require_columns, timed, to_device
 from flowwarden.operators.windows import window_measures, with_watermark
 from flowwarden.settings import Settings
 from flowwarden.sources.alert_table import open_alert_table
+from flowwarden.sources.batch_log import Batch, BatchLog
 from flowwarden.sources.filesystem import join
-from flowwarden.sources.flow_csv import read_flows
+from flowwarden.sources.flow_csv import load_schema, misread_files, read_flows
+from flowwarden.sources.folders import files_of_batch
 from flowwarden.streaming.sinks import StreamingJob, for_each_result
 
+_log = logging.getLogger(__name__)
+
 
 def detect(flows: DataFrame, classifier: FlowClassifier, settings: Settings) -> DataFrame:
     """The alerts that a table or stream of flow records raises for the protected device."""
@@ -24,16 +31,28 @@ def detect(flows: DataFrame, classifier: FlowClassifier, settings: Settings) ->
 
 
 def live_detector(spark: SparkSession, settings: Settings) -> StreamingJob:
-    """Watch the CSV folder and append to the alert table, with the stored schema and the saved model.
+    """Watch the CSV folder and append to the alert table, with the ready-made model and schema unless others are set.
 
     By default no flow is ever too late: each batch appends the alert of every window it touched, judged on
     the running totals, and all windows are remembered. With ``lateness_seconds`` each alert is appended once,
     when its window closes, and the window is then forgotten.
+
+    Cells are bound by position. A file whose header says otherwise is logged and noted in ``misread_files``.
     """
-    flows = read_flows(spark, settings, streaming=True)
+    settings = with_bundle(spark, settings)
+    flows, stored = read_flows(spark, settings, streaming=True), load_schema(spark, settings.schema_path)
     classifier = FlowClassifier.load(spark, settings.model_path, dictionary_names=settings.dictionary_names)
     alerts = detect(flows, classifier, settings)
     output_mode = "update" if settings.lateness_seconds is None else "append"
     table = open_alert_table(spark, settings)
     writer = for_each_result(alerts, table.append, join(settings.state_dir, "detector"), output_mode)
-    return StreamingJob([writer], table.read)
+    misread = BatchLog(spark, join(settings.tables_dir, "misread_files"), "file_name string, verdict string")
+
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        writer.deliver(rows, batch)
+        files = misread_files(files_of_batch(spark, writer.checkpoint_dir, batch.number), stored)
+        if example := files.first():
+            misread.append(files, batch)
+            _log.warning("The columns of %s are not those of the schema; see %s", example.file_name, misread.path)
+
+    return StreamingJob([writer._replace(deliver=deliver)], table.read)

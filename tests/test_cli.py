@@ -1,15 +1,18 @@
 """The command line, from real capture files to stored alerts. All traffic is made up."""
 
 import os
+import time
 
 import pytest
 
-from flowwarden import cli
+from flowwarden import cli, workspace
 from flowwarden.plans.catalog import JOBS
-from flowwarden.schema import RECORD_COLUMNS
+from flowwarden.schema import RECORD_COLUMNS, STANDARD_SCHEMA
 from flowwarden.sources.flow_csv import load_schema
 from tests.pcap_files import capture, frame
-from tests.support import ATTACKER, DEVICE, at, rows
+from tests.support import ATTACKER, DEVICE, at, read_records, rows
+
+MONTH = 30 * 24 * 3600
 
 
 @pytest.fixture
@@ -90,6 +93,73 @@ def test_retention_keeps_the_newest_chunks(run, spark, tmp_path, monkeypatch):
     run("retain", "--once", "--save", tmp_path / "saved")
     assert rows(spark.read.parquet(str(tmp_path / "saved")), "chunk_start") == [(at(10),)] * 3
 
+    (tmp_path / "capture" / "new.pcap").write_text("decoded before, so never read again")
+    write_scan(tmp_path / "capture" / "newer.pcap", 16, range(1))
+    run("retain", "--once", "--save", tmp_path / "resumed")
+    assert rows(spark.read.parquet(str(tmp_path / "resumed")), "chunk_start") == [(at(10),)] * 4
+
+
+def test_old_and_empty_captures_are_taken_once(run, spark, tmp_path):
+    write_scan(tmp_path / "capture" / "today.pcap", MONTH, range(1))
+    run("convert-new", "--once")
+    write_scan(tmp_path / "capture" / "last month.pcap", 0, range(2))
+    run("convert-new", "--once")
+    (tmp_path / "capture" / "no+bytes é.pcap").touch()
+    for _ in range(2):
+        run("convert-new", "--once")
+    ledger = spark.read.parquet(str(tmp_path / "state" / "conversion_ledger")).orderBy("batch").drop("batch")
+    assert rows(ledger) == [("today.pcap", "ok", 1), ("last month.pcap", "ok", 2), ("no+bytes é.pcap", "failed", 0)]
+
+
+def write_flows(path, *flows: dict, columns=RECORD_COLUMNS, age: int = 0) -> None:
+    usual = {"src_ip": ATTACKER, "dst_ip": DEVICE, "timestamp": at(0), "protocol": 17, "tot_fwd_pkts": 600}
+    lines = [columns, *([str((usual | flow).get(name, 0)) for name in columns] for flow in flows)]
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(",".join(line) + "\n" for line in lines))
+    os.utime(path, (time.time() - age,) * 2)
+
+
+def test_detector_starts_with_nothing_but_flows_and_takes_every_file(run, spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.delenv("FLOWWARDEN_MODEL_PATH")
+    monkeypatch.delenv("FLOWWARDEN_SCHEMA_PATH")
+    write_flows(tmp_path / "csv" / "today.csv", {})
+    run("detect", "--once")
+    write_flows(tmp_path / "csv" / "old.csv", {}, age=MONTH)
+    write_flows(tmp_path / "csv" / "swapped.csv", {}, columns=("dst_ip", "src_ip", *RECORD_COLUMNS[2:]))
+    for _ in range(2):
+        run("detect", "--once")
+    run("alerts", "--destination", DEVICE, "--count", 1, "--save", tmp_path / "saved")
+    assert rows(spark.read.parquet(str(tmp_path / "saved")), "flow_count", "pkt_count") == [(2, 1200)]
+    misread = spark.read.parquet(str(tmp_path / "state" / "misread_files"))
+    assert rows(misread, "file_name", "verdict") == [("swapped.csv", "reordered")]
+    assert "swapped.csv" in caplog.text
+
+
+def test_detector_survives_a_schema_inferred_from_junk(run, spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.delenv("FLOWWARDEN_MODEL_PATH")
+    # These cells are corrupted on purpose.
+    junk = {"protocol": "n/a", "dst_port": "80.0", "tot_fwd_pkts": "600.0"}, {"dst_port": "?"}, {"tot_fwd_pkts": "-"}
+    write_flows(tmp_path / "csv" / "junk.csv", *junk)
+    for file in read_records(sample_dir, "csv_files"):
+        (tmp_path / "csv" / file["file_name"]).write_bytes((file["content"] or "").encode())
+    run("infer-schema", "--all-files")
+    assert load_schema(spark, str(tmp_path / "schema"))["protocol"].dataType.typeName() == "string"
+    run("detect", "--once")
+    run("alerts", "--since", at(0), "--until", at(10), "--count", 0, "--save", tmp_path / "saved")
+    alerts = spark.read.parquet(str(tmp_path / "saved"))
+    assert rows(alerts, "flow_count", "pkt_count", "http_flows", "udp_flows") == [(3, 1200, 1, 2)]
+
+
+def test_standard_schema_needs_no_data(run, spark, tmp_path):
+    run("write-schema")
+    assert load_schema(spark, str(tmp_path / "schema")) == STANDARD_SCHEMA
+
+
+@pytest.mark.parametrize("command", ["detect", "convert-new", "retain"])
+def test_cluster_refuses_state_that_is_local_to_each_machine(run, monkeypatch, command):
+    monkeypatch.setattr(workspace, "runs_in_one_process", lambda _: False)
+    assert "state_dir" in run(command, "--once", status=1)
+
 
 @pytest.mark.parametrize("command", ["convert-all", "convert-latest", "infer-schema"])
 def test_empty_folder_is_reported_without_a_traceback(run, command):
