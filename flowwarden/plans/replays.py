@@ -1,5 +1,11 @@
-"""Replay whole stored tables through the streaming jobs, and return the tables that those jobs end up with."""
+"""Replay whole stored tables through the streaming jobs, and return the tables that those jobs end up with.
 
+With ``output_dir`` set, a replay's files, checkpoint and table last, in a folder that is named after the state of its
+input and its settings. The same call then resumes after a stop, while other input or settings start afresh.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,26 +14,30 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from flowwarden.functions.times import HOUR_SECONDS, epoch_micros, period_number
 from flowwarden.operators import alert_log
+from flowwarden.operators.captures import CAPTURE_SUFFIX, only_captures
 from flowwarden.operators.csv_files import file_sizes
 from flowwarden.operators.normalize import addressed, timed, to_device
 from flowwarden.plans.deployment import deployed_model
 from flowwarden.schema import ALERT_COLUMNS, NARROW_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from flowwarden.settings import DEFAULTS, Settings
 from flowwarden.sources.alert_table import with_embedded_database
-from flowwarden.sources.filesystem import join
+from flowwarden.sources.filesystem import fingerprint, join
 from flowwarden.sources.flow_csv import QUOTED_FORMAT, read_flows, save_schema
+from flowwarden.sources.folders import stream_folder
 from flowwarden.sources.tables import read_table
 from flowwarden.streaming import alerts
 from flowwarden.streaming.captures import capture_conversion
 from flowwarden.streaming.dashboard import alert_dashboard
 from flowwarden.streaming.detector import live_detector
 from flowwarden.streaming.packet_flows import packet_flows
-from flowwarden.streaming.replay import Replay, in_equal_parts, replaying
-from flowwarden.workspace import lasting_folder, run_folder
+from flowwarden.streaming.replay import Replay, in_equal_parts
+from flowwarden.workspace import lasting_folder, run_folder, scratch_folder
 
 # The columns of a flow that the rate rules need, and those of a packet that its flow needs.
 _RATE_COLUMNS = ("timestamp", "src_ip", "dst_ip", "dst_port", "tot_fwd_pkts", "tot_bwd_pkts")
 _PACKET_COLUMNS = ("ts", "src_ip", "src_port", "dst_ip", "dst_port", "protocol", "length")
+# A CSV file whose cells may hold line breaks cannot be split among tasks.
+_FLOWS_PER_FILE = 200_000
 
 
 def _in_order_of(rows: DataFrame, column: str, settings: Settings) -> Column:
@@ -35,10 +45,24 @@ def _in_order_of(rows: DataFrame, column: str, settings: Settings) -> Column:
     return in_equal_parts(rows, epoch_micros(F.col(column)) if is_time else F.col(column), settings.replay_batches)
 
 
+@contextmanager
+def _replaying(
+    spark: SparkSession, data_dir: str, table: str, name: str, settings: Settings, *options: object
+) -> Iterator[tuple[Replay, str]]:
+    """A replay of one of the folder's tables, and the path for the job's own table."""
+    if settings.output_dir:
+        version = fingerprint(spark, join(data_dir, f"{table}.parquet"), settings, *options)
+        folder = join(settings.output_dir, name, version)
+        yield Replay(spark, join(folder, "replay")), join(folder, "table")
+    else:
+        with scratch_folder(spark, "replay") as folder:
+            yield Replay(spark, folder), run_folder(spark, name)
+
+
 def _watching(replay: Replay, schema: StructType, settings: Settings) -> Settings:
     """Settings under which a job follows a replay's CSV files with the given schema."""
     schema_path = join(replay.state_dir, "flow_schema.json")
-    save_schema(replay.rows.sparkSession, schema, schema_path)
+    save_schema(replay.spark, schema, schema_path)
     return replace(settings, csv_dir=replay.inbox, schema_path=schema_path, state_dir=replay.state_dir)
 
 
@@ -46,17 +70,14 @@ def live_detection_stream(spark: SparkSession, data_dir: str, settings: Settings
     """Feed the flows to the live detector as CSV files, and return the last alert it stored for each window.
 
     This runs the very code of ``flowwarden detect``, so a model or thresholds can be tried on history first. The
-    alerts go to a new table, never to the database that the settings name.
+    alerts never go to the database of ``db_url``, but to that of ``replay_db_url`` or else to a table of their own.
     """
     flows = read_table(spark, data_dir, "flows")
-    settings = replace(
-        with_embedded_database(spark, replace(settings, db_url=None)),
-        csv_dialect="multiline",
-        model_path=deployed_model(spark, data_dir, settings),
-        output_dir=run_folder(spark, "live_detection", settings.output_dir),
-    )
-    delivery = _in_order_of(flows, "arrived_at", settings)
-    with replaying(flows, delivery, RECORD_COLUMNS, "csv", **QUOTED_FORMAT) as replay:
+    settings = replace(settings, csv_dialect="multiline", model_path=deployed_model(spark, data_dir, settings))
+    with _replaying(spark, data_dir, "flows", "live_detection", settings) as (replay, folder):
+        delivery = _in_order_of(flows, "arrived_at", settings)
+        replay.of_rows(flows, delivery, RECORD_COLUMNS, "csv", maxRecordsPerFile=_FLOWS_PER_FILE, **QUOTED_FORMAT)
+        settings = with_embedded_database(spark, replace(settings, db_url=settings.replay_db_url, output_dir=folder))
         stored = replay.run(live_detector(spark, _watching(replay, RECORD_SCHEMA, settings)))
     return alert_log.current(stored).select(*ALERT_COLUMNS)
 
@@ -68,10 +89,9 @@ def stream_csv_rate_alerts(spark: SparkSession, data_dir: str, settings: Setting
     ``csv_rate_alerts``, with a row per window and source.
     """
     files = read_table(spark, data_dir, "csv_files", spread=True)
-    path = run_folder(spark, "csv_rate_alerts", settings.output_dir)
     settings = replace(settings, csv_pattern="*", csv_dialect="raw", strict_types=True)
-    delivery = _in_order_of(files, "modified_at", settings)
-    with replaying(files, delivery, ["content"], "text", maxRecordsPerFile=1) as replay:
+    with _replaying(spark, data_dir, "csv_files", "csv_rate_alerts", settings) as (replay, path):
+        replay.of_rows(files, _in_order_of(files, "modified_at", settings), ["content"], "text", maxRecordsPerFile=1)
         watching = _watching(replay, NARROW_RECORD_SCHEMA, settings)
         flows = timed(addressed(to_device(read_flows(spark, watching, streaming=True), settings.device_ip)))
         return replay.run(alerts.current_alerts(flows, path, replay.checkpoint_dir, settings))
@@ -85,9 +105,9 @@ def stream_alert_updates(
     This shows what a reader of the append-only table saw, and when. A batch is what arrived within
     ``batch_seconds``, and marks its rows in ``alert_updates`` with ``batch_start``.
     """
-    flows, path = read_table(spark, data_dir, "flows"), run_folder(spark, "alert_updates", settings.output_dir)
-    with replaying(flows, period_number(F.col("arrived_at"), batch_seconds), ["arrived_at", *_RATE_COLUMNS]) as replay:
-        stream = timed(addressed(replay.stream()))
+    flows, delivery = read_table(spark, data_dir, "flows"), period_number(F.col("arrived_at"), batch_seconds)
+    with _replaying(spark, data_dir, "flows", "alert_updates", settings, batch_seconds) as (replay, path):
+        stream = timed(addressed(replay.stream(flows, delivery, ["arrived_at", *_RATE_COLUMNS])))
         return replay.run(alerts.alert_updates(stream, path, replay.checkpoint_dir, settings, batch_seconds))
 
 
@@ -97,9 +117,9 @@ def stream_alert_upsert(spark: SparkSession, data_dir: str, settings: Settings =
     Readers of ``upserted_alerts`` need not sort out rewritten windows. In the end the table equals ``rule_alerts``.
     """
     flows = read_table(spark, data_dir, "labeled_flows")
-    path = run_folder(spark, "upserted_alerts", settings.output_dir)
-    with replaying(flows, _in_order_of(flows, "record_id", settings), [*_RATE_COLUMNS, "protocol", "label"]) as replay:
-        stream = timed(addressed(replay.stream()))
+    delivery, columns = _in_order_of(flows, "record_id", settings), [*_RATE_COLUMNS, "protocol", "label"]
+    with _replaying(spark, data_dir, "labeled_flows", "upserted_alerts", settings) as (replay, path):
+        stream = timed(addressed(replay.stream(flows, delivery, columns)))
         return replay.run(alerts.current_alerts(stream, path, replay.checkpoint_dir, settings, vote="label"))
 
 
@@ -110,9 +130,9 @@ def stream_sliding_rate_alerts(
 
     A window starts every ``slide_seconds``, so one burst may raise several alerts. Keeps ``sliding_alerts``.
     """
-    flows, path = read_table(spark, data_dir, "flows"), run_folder(spark, "sliding_alerts", settings.output_dir)
-    with replaying(flows, _in_order_of(flows, "arrived_at", settings), _RATE_COLUMNS) as replay:
-        stream = timed(addressed(replay.stream()))
+    flows = read_table(spark, data_dir, "flows")
+    with _replaying(spark, data_dir, "flows", "sliding_alerts", settings, slide_seconds) as (replay, path):
+        stream = timed(addressed(replay.stream(flows, _in_order_of(flows, "arrived_at", settings), _RATE_COLUMNS)))
         job = alerts.current_alerts(stream, path, replay.checkpoint_dir, settings, slide_seconds=slide_seconds)
         return replay.run(job)
 
@@ -122,13 +142,13 @@ def stream_closed_window_alerts(
 ) -> DataFrame:
     """Emit each rate alert once, when its window closes, and set aside the flows that arrive out of time.
 
-    Alerts come ``lateness_seconds`` later, but state stays bounded. Keeps ``alerts`` and ``refused`` below
-    ``closed_windows``. Windows that are still open at the end give no row.
+    Alerts come ``lateness_seconds`` later, but state stays bounded. Keeps ``alerts`` and ``refused``, with all their
+    columns, below ``closed_windows``. Windows that are still open at the end give no row.
     """
-    flows, folder = read_table(spark, data_dir, "flows"), run_folder(spark, "closed_windows", settings.output_dir)
-    columns = ["flow_id", "arrived_at", *_RATE_COLUMNS]
-    with replaying(flows, _in_order_of(flows, "arrived_at", settings), columns) as replay:
-        job = alerts.closed_window_alerts(replay.stream(), folder, replay.checkpoint_dir, settings, lateness_seconds)
+    flows = read_table(spark, data_dir, "flows")
+    with _replaying(spark, data_dir, "flows", "closed_windows", settings, lateness_seconds) as (replay, folder):
+        stream = replay.stream(flows, _in_order_of(flows, "arrived_at", settings))
+        job = alerts.closed_window_alerts(stream, folder, replay.checkpoint_dir, settings, lateness_seconds)
         return replay.run(job)
 
 
@@ -138,23 +158,25 @@ def stream_packet_flows(spark: SparkSession, data_dir: str, settings: Settings =
     Flows are not cut at batch boundaries, and a late packet still joins its flow. Keeps ``streamed_flows``, in
     which end ``a`` is the lesser by address and port.
     """
-    packets, path = read_table(spark, data_dir, "packets"), run_folder(spark, "streamed_flows", settings.output_dir)
-    with replaying(packets, _in_order_of(packets, "packet_id", settings), _PACKET_COLUMNS) as replay:
-        return replay.run(packet_flows(replay.stream(), path, replay.checkpoint_dir, settings.flow_timeout_seconds))
+    packets = read_table(spark, data_dir, "packets")
+    with _replaying(spark, data_dir, "packets", "streamed_flows", settings) as (replay, path):
+        stream = replay.stream(packets, _in_order_of(packets, "packet_id", settings), _PACKET_COLUMNS)
+        return replay.run(packet_flows(stream, path, replay.checkpoint_dir, settings.flow_timeout_seconds))
 
 
 def stream_capture_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work off the waiting captures, newest first, skipping those converted before; return the ledger.
 
-    Files go to ``csv``, where a finished one is never overwritten. Each capture's outcome is ``ok``, ``empty``,
-    ``failed`` or ``skipped``.
+    The captures are laid out as real files for the very code of ``flowwarden convert-new``. Results go to ``csv``,
+    where a finished file is never overwritten. Each capture's outcome is ``ok``, ``empty``, ``failed`` or ``skipped``.
     """
-    captures = read_table(spark, data_dir, "capture_files", spread=True)
+    captures = only_captures(read_table(spark, data_dir, "capture_files", spread=True))
     csv_sizes = file_sizes(read_table(spark, data_dir, "csv_files"))
     csv_dir = lasting_folder(spark, "csv", settings.output_dir)
-    ledger_path = run_folder(spark, "conversion_ledger", settings.output_dir)
-    with replaying(captures, -_in_order_of(captures, "modified_at", settings)) as replay:
-        return replay.run(capture_conversion(replay.stream(), csv_sizes, csv_dir, ledger_path, replay.state_dir))
+    with _replaying(spark, data_dir, "capture_files", "conversion_ledger", settings) as (replay, path):
+        replay.of_files(captures, -_in_order_of(captures, "modified_at", settings))
+        stream = stream_folder(spark, replay.inbox, CAPTURE_SUFFIX)
+        return replay.run(capture_conversion(stream, csv_sizes, csv_dir, path, replay.state_dir, escaped=True))
 
 
 def stream_alert_dashboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -163,6 +185,7 @@ def stream_alert_dashboard(spark: SparkSession, data_dir: str, settings: Setting
     Keeps ``current_alerts`` and ``totals`` below ``dashboard``. An alert whose verdict changes moves to the other
     attack's total.
     """
-    log, folder = read_table(spark, data_dir, "alert_log"), run_folder(spark, "dashboard", settings.output_dir)
-    with replaying(log, _in_order_of(log, "inserted_at", settings)) as replay:
-        return replay.run(alert_dashboard(replay.stream(), folder, replay.checkpoint_dir))
+    log = read_table(spark, data_dir, "alert_log")
+    with _replaying(spark, data_dir, "alert_log", "dashboard", settings) as (replay, folder):
+        stream = replay.stream(log, _in_order_of(log, "inserted_at", settings))
+        return replay.run(alert_dashboard(stream, folder, replay.checkpoint_dir))

@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.times import MICROS, from_epoch_micros, period_number, seconds_between
+from flowwarden.functions.times import HOUR_SECONDS, MICROS, from_epoch_micros, period_number, seconds_between
 from flowwarden.operators import rules
 from flowwarden.operators.normalize import with_event_time
 from flowwarden.operators.traffic import rate_alerts
@@ -51,7 +51,7 @@ def current_alerts(
     """Keep one row per alerting window and host pair: inserted, replaced, or removed if it has become benign.
 
     All rules apply if ``vote`` names a column with each flow's class, otherwise the rate rules.
-    Windows overlap if ``slide_seconds`` is less than their length.
+    Windows overlap if ``slide_seconds`` is less than their length. A batch rewrites only the hours that it touches.
     """
     # Only a negative packet count can lower a measure. Any other benign window never had a row to remove.
     options = {"slide_seconds": slide_seconds, "extra": [(F.min("flow_packets") < 0).alias("may_have_fallen")]}
@@ -62,7 +62,7 @@ def current_alerts(
     changes = windows.where(rules.any_rule_holds(settings.thresholds, applied) | F.col("may_have_fallen"))
     verdicts = rules.judge(changes.drop("may_have_fallen"), settings.thresholds, applied)
 
-    table = VersionedTable(flows.sparkSession, path, verdicts.schema, "window_start")
+    table = VersionedTable(flows.sparkSession, path, verdicts.schema, "window_start", HOUR_SECONDS)
     writer = for_each_result(verdicts, lambda rows, batch: table.merge(rows, _upsert, batch), checkpoint_dir, "update")
     return StreamingJob([writer], table.read)
 

@@ -1,7 +1,9 @@
 """Hourly alert totals that follow the alert table as it grows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flowwarden.functions.times import DAY_SECONDS, HOUR_SECONDS
 from flowwarden.operators.alert_log import CURRENT_ALERT_SCHEMA, hourly_totals, merge_current
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.filesystem import join
@@ -13,15 +15,18 @@ def alert_dashboard(log: DataFrame, folder: str, checkpoint_dir: str) -> Streami
     """Keep the current alerts, and their totals per hour and attack, up to date with a stream of stored alerts.
 
     A rewritten alert may move to another attack, which a running sum cannot undo. So each batch is merged
-    into the current alerts first, and the totals of the days it touched are then taken anew.
+    into the current alerts first, and the totals of the hours it touched are then taken anew.
     """
     spark = log.sparkSession
-    alerts = VersionedTable(spark, join(folder, "current_alerts"), CURRENT_ALERT_SCHEMA, "window_start")
+    alerts = VersionedTable(spark, join(folder, "current_alerts"), CURRENT_ALERT_SCHEMA, "window_start", HOUR_SECONDS)
     totals = VersionedTable(spark, join(folder, "totals"), hourly_totals(log).schema, "hour_start")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        days = alerts.periods_in(rows)
-        alerts.merge(rows, merge_current, batch, days)
-        totals.replace(days, hourly_totals(alerts.read(days)))
+        hours = alerts.periods_in(rows)
+        alerts.merge(rows, merge_current, batch, hours)
+        # A day's totals are a few rows per hour, so they are kept together.
+        days = {hour * HOUR_SECONDS // DAY_SECONDS for hour in hours}
+        untouched = totals.read(days).where(~alerts.period_of(F.col("hour_start")).isin(hours))
+        totals.replace(days, hourly_totals(alerts.read(hours)).unionByName(untouched))
 
     return StreamingJob([for_each_batch(log, store, checkpoint_dir)], totals.read)

@@ -4,26 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import HOUR_SECONDS
-from flowwarden.operators.conversations import FLOW_SPAN_SCHEMA, flow_fragments, unite_fragments
+from flowwarden.operators.conversations import CONVERSATION, FLOW_SPAN_SCHEMA, flow_fragments, unite_fragments
 from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.versioned_table import VersionedTable
 from flowwarden.streaming.sinks import StreamingJob, for_each_batch
+from flowwarden.workspace import step_store
 
 
 def packet_flows(packets: DataFrame, path: str, checkpoint_dir: str, timeout_seconds: int) -> StreamingJob:
     """Keep a table of all flows, open ones included. A packet joins its flow however late, and may unite two.
 
     Session windows would need a watermark, which drops late packets, so the table itself is the state. It is
-    divided by the hour in which flows end, and a batch reopens only the hours that its earliest packet can
-    reach: the last one or two, as long as packets come in time.
+    divided by the hour in which flows end. A batch reopens only the flows that lie within the timeout of its own
+    packets' span in the same conversation, and rewrites only the hours in which those ended or now end.
     """
     table = VersionedTable(packets.sparkSession, path, FLOW_SPAN_SCHEMA, "flow_end", HOUR_SECONDS)
+    timeout = F.make_dt_interval(secs=F.lit(timeout_seconds))
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        (reach,) = rows.agg(table.period_of(F.min("ts") - F.make_dt_interval(secs=F.lit(timeout_seconds)))).first()
-        if reach is not None and not table.holds(batch):
-            hours = [hour for hour in table.periods() if hour >= reach]
-            fragments = table.read(hours).unionByName(flow_fragments(rows, timeout_seconds))
-            table.replace(hours, unite_fragments(fragments, timeout_seconds), batch)
+        if table.holds(batch):
+            return
+        with step_store(packets.sparkSession) as keep:
+            fragments = keep(flow_fragments(rows, timeout_seconds))
+            (reach,) = fragments.agg(table.period_of(F.min("flow_start") - timeout)).first()
+            if reach is None:
+                return
+            spans = fragments.groupBy(*CONVERSATION).agg(
+                (F.min("flow_start") - timeout).alias("since"), (F.max("flow_end") + timeout).alias("until")
+            )
+            stored = table.read(hour for hour in table.periods() if hour >= reach)
+            near = stored.join(spans, list(CONVERSATION)).where("flow_end >= since AND flow_start <= until")
+            reopened = keep(near.select(*stored.columns))
+            united = keep(unite_fragments(reopened.unionByName(fragments), timeout_seconds))
+            hours = table.periods_in(reopened.unionByName(united))
+            untouched = table.read(hours).join(reopened, [*CONVERSATION, "flow_start"], "anti")
+            table.replace(hours, untouched.unionByName(united), batch)
 
     return StreamingJob([for_each_batch(packets, store, checkpoint_dir)], table.read)

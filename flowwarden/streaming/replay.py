@@ -1,16 +1,16 @@
 """Replay stored rows through a streaming job, to try settings on history or to rebuild the job's tables."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.sources import filesystem
 from flowwarden.sources.filesystem import join
+from flowwarden.sources.folders import watching, write_files
 from flowwarden.streaming.sinks import StreamingJob
-from flowwarden.workspace import scratch_folder
 
 _DELIVERY = "delivery"
 
@@ -25,7 +25,7 @@ def in_equal_parts(rows: DataFrame, order: Column, parts: int) -> Column:
 class Replay:
     """Rows that wait as files, to be moved into a watched folder delivery by delivery."""
 
-    rows: DataFrame
+    spark: SparkSession
     folder: str
 
     @property
@@ -35,7 +35,7 @@ class Replay:
 
     @property
     def state_dir(self) -> str:
-        """A folder for what the job must remember between deliveries. It ends with the replay."""
+        """A folder for what the job must remember between deliveries."""
         return join(self.folder, "state")
 
     @property
@@ -43,30 +43,43 @@ class Replay:
         """A folder for the job's checkpoint."""
         return join(self.state_dir, "checkpoint")
 
-    def stream(self) -> DataFrame:
-        """The rows of a Parquet replay as a stream."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self.inbox, recursiveFileLookup=True)
+    def _lay_out(self, write: Callable[[str], None]) -> None:
+        """Write the waiting files, unless an earlier run in this folder has done so."""
+        if not filesystem.exists(self.spark, waiting := join(self.folder, "waiting")):
+            with filesystem.drafting(self.spark, waiting) as draft:
+                filesystem.make_folder(self.spark, draft)
+                write(draft)
+        filesystem.make_folder(self.spark, self.inbox)
+
+    def of_rows(self, rows: DataFrame, delivery: Column, columns: Sequence[str], file_format: str, **options) -> None:
+        """Lay out some columns of all rows as files. ``delivery`` is a whole number that says when a row arrives."""
+        staged = rows.select(*columns, delivery.alias(_DELIVERY))
+        self._lay_out(lambda folder: staged.write.save(folder, file_format, "append", _DELIVERY, **options))
+
+    def of_files(self, files: DataFrame, delivery: Column) -> None:
+        """Lay out each row's ``content`` as a file of its own, under its escaped ``file_name``."""
+        self._lay_out(partial(write_files, files.withColumn("subfolder", F.concat(F.lit(f"{_DELIVERY}="), delivery))))
+
+    def stream(self, rows: DataFrame, delivery: Column, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Lay out the rows as Parquet, and return them as a stream."""
+        self.of_rows(rows, delivery, columns, "parquet")
+        reader = watching(self.spark, self.inbox, None).schema(rows.select(*columns).schema)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def run(self, job: StreamingJob) -> DataFrame:
-        """Hand the job each delivery in turn, which it processes as one batch, and return its table."""
-        spark, waiting = self.rows.sparkSession, join(self.folder, "waiting")
-        numbers = {int(name.removeprefix(f"{_DELIVERY}=")): name for name in filesystem.list_names(spark, waiting)}
+        """Hand the job each delivery that still waits, which it processes as one batch, and return its table."""
+        waiting, resumed = join(self.folder, "waiting"), filesystem.list_names(self.spark, self.inbox)
+        numbers = {int(name.removeprefix(f"{_DELIVERY}=")): name for name in filesystem.list_names(self.spark, waiting)}
         with job.running(processingTime="0 seconds") as queries:
+            # A delivery that a stop interrupted is finished first, so that it stays a batch of its own.
+            for query in queries if resumed else ():
+                query.processAllAvailable()
             for number, name in sorted(numbers.items()):
-                filesystem.publish(spark, join(waiting, name), join(self.inbox, str(number)))
+                self.deliver(join(waiting, name), number)
                 for query in queries:
                     query.processAllAvailable()
         return job.read()
 
-
-@contextmanager
-def replaying(
-    rows: DataFrame, delivery: Column, columns: Sequence[str] = ("*",), file_format: str = "parquet", **options
-) -> Iterator[Replay]:
-    """Lay out some columns of all rows as files. ``delivery`` is a whole number that says when a row arrives."""
-    with scratch_folder(rows.sparkSession, "replay") as folder:
-        replay = Replay(rows.select(*columns), folder)
-        staged = rows.select(*columns, delivery.alias(_DELIVERY))
-        staged.write.save(join(folder, "waiting"), file_format, partitionBy=_DELIVERY, **options)
-        filesystem.make_folder(rows.sparkSession, replay.inbox)
-        yield replay
+    def deliver(self, files: str, number: int) -> None:
+        """Move a folder of files into the inbox, all at once."""
+        filesystem.publish(self.spark, files, join(self.inbox, str(number)))

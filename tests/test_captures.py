@@ -17,10 +17,13 @@ from flowwarden.plans.captures import (
 from flowwarden.plans.replays import stream_capture_conversion
 from flowwarden.schema import RECORD_COLUMNS
 from flowwarden.settings import Settings
+from flowwarden.sources import ring
+from flowwarden.sources.batch_log import Batch
 from flowwarden.sources.folders import read_folder, write_named_files
 from flowwarden.sources.pcap import decode_packets, frame_outcomes
 from flowwarden.sources.ring import CaptureRing
 from tests import pcap_files
+from tests.interruptions import stopped_and_resumed
 from tests.support import ATTACKER, BROKER, DEVICE, assert_same_rows, at, read_records, rows, table
 
 PROBE = pcap_files.frame((ATTACKER, 1), (DEVICE, 2))
@@ -121,7 +124,8 @@ def test_stream_converts_what_is_pending_and_skips_the_rest(spark, data_dir, tmp
     for csv_name, file in captures_of(data_dir).items():
         converted = outcome_of(file["content"]), len(expected_flows(file["content"]))
         expected[csv_name] = file["file_name"], *(("skipped", 0) if csv_name in finished else converted)
-    assert_same_rows(stream_capture_conversion(spark, data_dir, Settings(output_dir=str(tmp_path))), expected.values())
+    ledger = stopped_and_resumed(lambda: stream_capture_conversion(spark, data_dir, Settings(output_dir=str(tmp_path))))
+    assert_same_rows(ledger, expected.values())
     converted = {name for name, (_, outcome, _) in expected.items() if outcome == "ok"}
     assert {path.name for path in (tmp_path / "csv").iterdir()} == converted
 
@@ -170,16 +174,60 @@ def test_folder_listing_includes_empty_files_and_keeps_names(spark, tmp_path):
     assert_same_rows(listing, [("é %20.pcap", 2, b"xy"), ("empty.pcap", 0, b"")])
 
 
+def packets(spark, *seconds: int, **given):
+    packet = {"protocol": 17, "dst_ip": DEVICE} | given
+    return table(spark, "packets", [packet | {"packet_id": second, "ts": at(second)} for second in seconds])
+
+
+def in_folder(spark, folder: Path) -> list[int]:
+    return sorted(packet_id for (packet_id,) in rows(spark.read.parquet(f"{folder}/slot=*"), "packet_id"))
+
+
 def test_ring_keeps_the_newest_chunks_and_nothing_older(spark, tmp_path):
-    def packets(*seconds: int, **given):
-        packet = {"protocol": 17, "dst_ip": DEVICE} | given
-        return table(spark, "packets", [packet | {"packet_id": second, "ts": at(second)} for second in seconds])
-
-    (tmp_path / "unrelated").touch()
-    ring = CaptureRing(spark, str(tmp_path), Settings(broker_ip=None, chunk_seconds=30, chunks_kept=2))
-    ring.add(packets(0, 31, 59, 200))
-    assert_same_rows(rows(ring.read(), "chunk_start", "packet_id"), [(at(30), 31), (at(30), 59), (at(180), 200)])
-    ring.add(packets(1, 209, 300).union(packets(400, dst_ip=BROKER)).union(packets(500, protocol=1)))
-    assert_same_rows(rows(ring.read(), "packet_id"), [(200,), (209,), (300,)])
-    assert {path.name for path in tmp_path.glob("*/chunk=*")} == {"chunk=20250308T235300", "chunk=20250308T235500"}
-    assert (tmp_path / "unrelated").exists()
+    def reopened() -> CaptureRing:
+        return CaptureRing(spark, str(tmp_path), Settings(broker_ip=None, chunk_seconds=30, chunks_kept=2))
+
+    (tmp_path / "unrelated").write_text("mine")
+    reopened().add(packets(spark, 0, 31, 59, 200), Batch("job", 0))
+    assert_same_rows(rows(reopened().read(), "chunk_start", "packet_id"), [(at(30), 31), (at(30), 59), (at(180), 200)])
+    ignored = packets(spark, 400, dst_ip=BROKER).union(packets(spark, 500, protocol=1))
+    for _ in range(2):
+        reopened().add(packets(spark, 1, 209, 300).union(ignored), Batch("job", 1))
+    assert_same_rows(rows(reopened().read(), "packet_id"), [(200,), (209,), (300,)])
+    assert in_folder(spark, tmp_path) == [200, 209, 300]
+    assert {path.name for path in tmp_path.iterdir()} == {"slot=0", "slot=1", "_ring.json", "unrelated"}
+    assert (tmp_path / "unrelated").read_text() == "mine"
+
+
+def test_second_run_leaves_no_chunk_of_the_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ring, "_PACKETS_PER_FILE", 2)
+    for seconds, kept in (([0, 10, 20, 21, 21, 21, 21], 3), ([30, 40], 1)):
+        CaptureRing(spark, str(tmp_path), Settings(chunks_kept=kept)).refill(packets(spark, *seconds))
+    assert in_folder(spark, tmp_path) == [40]
+
+
+def test_ring_completes_a_change_that_a_crash_interrupted(spark, tmp_path, monkeypatch):
+    def die(*_) -> None:
+        raise OSError("lost power")
+
+    CaptureRing(spark, str(tmp_path), Settings()).add(packets(spark, 0), Batch("job", 0))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr(ring, "arrow_uri", die)
+        CaptureRing(spark, str(tmp_path), Settings()).add(packets(spark, 1, 10), Batch("job", 1))
+    CaptureRing(spark, str(tmp_path), Settings()).add(packets(spark, 1, 10), Batch("job", 1))
+    assert in_folder(spark, tmp_path) == [0, 1, 10]
+
+
+def test_conversion_reads_each_capture_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    contents = {"a.pcap": pcap_files.capture((at(0), PROBE)), "b.pcap": pcap_files.capture(), "c.pcap": None}
+    files = table(spark, "capture_files", [{"file_name": name, "content": data} for name, data in contents.items()])
+    report = conversion.convert(files.mapInArrow(counting, files.schema), str(tmp_path), keep_finished=False)
+    assert_same_rows(rows(report, "outcome"), [("ok",), ("empty",), ("failed",)])
+    assert reads.value == 3

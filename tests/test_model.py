@@ -4,25 +4,42 @@ import math
 from collections import Counter
 from dataclasses import replace
 from itertools import product
+from statistics import fmean
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from flowwarden.model import training
+from flowwarden.model.bundle import with_bundle
 from flowwarden.model.classifier import FlowClassifier
 from flowwarden.model.store import ModelStore
 from flowwarden.operators import features
 from flowwarden.plans import detection, model, replays, sql
 from flowwarden.plans.deployment import deployed_classifier, deployed_model
-from flowwarden.schema import ALERT_SCHEMA, BENIGN, CLASSES, FEATURES
+from flowwarden.schema import ALERT_SCHEMA, BENIGN, CLASSES, FEATURES, RECORD_COLUMNS, STANDARD_SCHEMA
 from flowwarden.settings import DEFAULTS, ConfigurationError, Settings, Thresholds
+from flowwarden.sources.alert_table import open_alert_table, with_embedded_database
+from flowwarden.sources.flow_csv import load_schema
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.versioned_table import VersionedTable
 from tests import pcap_files
-from tests.support import ATTACKER, DEVICE, assert_same_rows, at, read_records, rows, run_sql, table, write_tables
+from tests.interruptions import stopped_and_resumed
+from tests.support import (
+    ATTACKER,
+    DEVICE,
+    assert_same_rows,
+    at,
+    read_records,
+    rows,
+    run_sql,
+    table,
+    write_table,
+    write_tables,
+)
 
 TINY = training.ForestSize(trees=3, depth=3)
 
@@ -208,28 +225,83 @@ def test_file_layout_does_not_affect_the_model(split):
     assert first == second
 
 
+def test_number_of_cores_does_not_affect_the_model(split, monkeypatch):
+    forests = set()
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests.add(training.train(split.training, TINY).forest.toDebugString.partition("\n")[2])
+    assert len(forests) == 1
+
+
 def test_store_trains_again_only_for_other_flows_or_another_size(spark, tmp_path):
-    def latest(flows, size=TINY) -> str:
-        return ModelStore(str(tmp_path), flows, size).latest()
+    def latest(size=TINY) -> str:
+        return ModelStore(spark, str(tmp_path / "models"), str(tmp_path), size).latest()
 
-    flows = labelled(spark, "Bot", BENIGN, "Bot")
-    path = latest(flows)
-    assert latest(flows.orderBy(F.desc("record_id"))) == path
-    assert latest(flows.withColumn("idle_min", F.lit(1.0))) != path
-    assert latest(flows, TINY._replace(depth=2)) != path
+    flows = [{"record_id": number, "label": label} for number, label in enumerate(["Bot", BENIGN, "Bot"], 1)]
+    write_tables(tmp_path, labeled_flows=flows)
+    path = latest()
+    assert latest() == path
+    assert latest(TINY._replace(depth=2)) != path
+    write_tables(tmp_path, labeled_flows=[flow | {"idle_min": 1.0} for flow in flows])
+    assert latest() != path
 
 
-def test_agreement_judges_the_last_day(spark, sample_dir):
+def test_agreement_judges_the_last_day(spark, large_sample_dir):
     statement = """
         SELECT window_start, src_ip, dst_ip, flow_count, coalesce(rule_attack_name, 'BENIGN')
         FROM {{window_measures}} NATURAL LEFT JOIN {{rule_alerts}}
         WHERE window_start::DATE = (SELECT max("timestamp")::DATE FROM labeled_flows)
             AND src_ip IS NOT NULL AND dst_ip IS NOT NULL
     """
-    windows = model.model_alert_agreement(spark, sample_dir).collect()
-    assert_same_rows([row[:5] for row in windows], run_sql(sample_dir, statement))
+    windows = model.model_alert_agreement(spark, large_sample_dir).collect()
+    assert_same_rows([row[:5] for row in windows], run_sql(large_sample_dir, statement))
     assert all(row.agrees == (row.label_verdict == row.model_verdict) for row in windows)
-    assert sum(row.agrees for row in windows) >= 0.9 * len(windows)
+    assert fmean(row.agrees for row in windows) >= 0.98
+    assert fmean(row.agrees for row in windows if row.label_verdict != BENIGN) >= 0.85
+
+
+def test_predictions_and_probabilities_follow_the_class_shares_of_training(spark, large_sample_dir):
+    learnt = training.hold_out(read_table(spark, large_sample_dir, "labeled_flows")).training
+    labels = Counter(label for (label,) in rows(learnt, "label"))
+    shares = pytest.approx([labels[name] / labels.total() for name in CLASSES], abs=0.03)
+    probabilities = model.flow_class_probabilities(spark, large_sample_dir)
+    flows = model.score_flows(spark, large_sample_dir).join(probabilities, "flow_id", "full").collect()
+    assert [fmean(row.attack_name == name for row in flows) for name in CLASSES] == shares
+    assert list(map(fmean, zip(*(row.probabilities for row in flows), strict=True))) == shares
+    for row in flows:
+        *_, second, first = ordered = sorted(row.probabilities)
+        assert (row.probabilities[row.class_id], row.confidence, row.margin) == (first, first, first - second)
+        assert ordered[0] >= 0
+        assert math.isclose(sum(ordered), 1)
+
+
+def test_forests_of_every_size_are_accurate_enough(spark, sample_dir):
+    trials = model.forest_size_tuning(spark, sample_dir).collect()
+    assert all(row.accuracy >= (0.9 if row.max_depth == 12 else 0.7) for row in trials)
+
+
+def test_bundle_is_built_from_all_usable_flows_in_dictionary_order(spark, sample_dir, split):
+    entries = model.detector_bundle_build(spark, sample_dir).collect()
+    columns, inputs, classes = ([row for row in entries if row[0] == kind] for kind in ("column", "feature", "class"))
+    assert [(row.entry_no, row.entry_name) for row in columns] == list(enumerate(RECORD_COLUMNS, 1))
+    assert Counter(row.data_type for row in columns) == {"integer": 53, "double": 26, "string": 2, "timestamp": 1}
+    deviations = run_sql(sample_dir, "SELECT feature_no, feature_name, std_value FROM {{feature_scaler_fit}}")
+    assert_same_rows([(row.entry_no, row.entry_name, row.std_value) for row in inputs], deviations)
+
+    counts = Counter(label for (label,) in rows(split.training.union(split.held_out), "label"))
+    assert [row[1:3] + row[5:6] for row in classes] == [(no, name, counts[name]) for no, name in enumerate(CLASSES)]
+    assert sum(row.correct_rows for row in classes) >= 0.9 * counts.total()
+    assert all(2 * row.correct_rows >= row.training_rows for row in classes if row.training_rows >= 30)
+
+
+def test_ready_made_bundle_is_complete_and_needs_only_flows(spark, sample_dir, tmp_path):
+    settings = with_bundle(spark, DEFAULTS)
+    shipped = FlowClassifier.load(spark, settings.model_path)
+    assert (shipped.forest.getNumTrees, shipped.forest.getMaxDepth()) == (100, 12)
+    assert (shipped.classes, shipped.features) == (list(CLASSES), list(FEATURES))
+    assert load_schema(spark, settings.schema_path) == STANDARD_SCHEMA
+    write_table(tmp_path / "flows.parquet", "flows", read_records(sample_dir, "flows")[:10])
+    assert len(rows(model.shipped_model_scoring(spark, str(tmp_path)))) == 10
 
 
 def test_agreement_needs_an_earlier_day_to_learn_from(spark, tmp_path):
@@ -241,8 +313,14 @@ def test_live_detector_raises_the_alerts_of_its_predictions(spark, data_dir, com
     predicted = with_predicted_labels(spark, compact, timed_flows(data_dir), data_dir, tmp_path)
     expected = run_sql(predicted, f"FROM {{{{rule_alerts}}}} WHERE dst_ip = '{DEVICE}'")
     assert expected.num_rows > 0
-    settings = replace(compact, db_url="jdbc:postgresql:must_stay_untouched")
-    assert_same_rows(replays.live_detection_stream(spark, data_dir, settings), expected)
+    settings = replace(compact, db_url="jdbc:postgresql:must_stay_untouched", output_dir=str(tmp_path / "output"))
+    assert_same_rows(stopped_and_resumed(lambda: replays.live_detection_stream(spark, data_dir, settings)), expected)
+
+
+def test_replay_can_be_given_a_database_of_its_own(spark, awkward_dir, compact, tmp_path):
+    own = with_embedded_database(spark, Settings(state_dir=str(tmp_path)))
+    alerts = replays.live_detection_stream(spark, awkward_dir, replace(compact, replay_db_url=own.db_url))
+    assert 0 < alerts.count() <= open_alert_table(spark, own).read().count()
 
 
 def test_backfill_raises_the_fleet_alerts_of_its_predictions(spark, data_dir, compact, tmp_path):

@@ -15,7 +15,8 @@ from flowwarden.sources.versioned_table import VersionedTable
 from flowwarden.streaming import alerts
 from flowwarden.streaming.dashboard import alert_dashboard
 from flowwarden.streaming.packet_flows import packet_flows
-from tests.support import ATTACKER, DEVICE, assert_same_rows, at, rows, run_sql, write_table
+from tests.interruptions import stopped_and_resumed
+from tests.support import ATTACKER, DEVICE, assert_same_rows, at, rows, run_sql, write_table, write_tables
 
 
 class Feed:
@@ -122,3 +123,41 @@ def test_dashboard_moves_a_rewritten_alert_and_ignores_an_older_row(spark, tmp_p
 def test_batch_boundaries_do_not_matter(spark, awkward_dir, name, batches):
     result = JOBS[name](spark, awkward_dir, Settings(replay_batches=batches))
     assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
+
+
+def test_late_packet_leaves_other_hours_and_conversations_alone(spark, tmp_path):
+    def packet(hours: int, port: int, protocol: int = 6) -> dict:
+        ends = {"src_ip": ATTACKER, "src_port": port, "dst_ip": DEVICE, "dst_port": 1}
+        return ends | {"ts": at(hours=hours), "protocol": protocol}
+
+    feed = Feed(spark, tmp_path, "packets")
+    job = packet_flows(feed.stream, *feed.paths, timeout_seconds=120)
+    feed.deliver(job, packet(0, 1), packet(0, 2), packet(1, 1), packet(2, 2))
+    before = set(job.read().inputFiles())
+    feed.deliver(job, packet(0, 1), packet(-5, 1, protocol=1))
+    assert (len(before), len(before & set(job.read().inputFiles()))) == (3, 2)
+    assert sorted(rows(job.read(), "packet_count")) == [(1,), (1,), (1,), (2,)]
+
+
+def test_late_alert_leaves_other_hours_alone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "flows")
+    job = alerts.current_alerts(timed(feed.stream), *feed.paths, DEFAULTS)
+    feed.deliver(job, flow(600, 1000), flow(4200, 1000), flow(7800, 1000))
+    before = set(job.read().inputFiles())
+    feed.deliver(job, flow(601, 1))
+    assert (len(before), len(before & set(job.read().inputFiles()))) == (3, 2)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_") and sql.has_statement(name)])
+def test_replay_resumes_after_a_stop(spark, awkward_dir, tmp_path, name):
+    resumed = stopped_and_resumed(lambda: JOBS[name](spark, awkward_dir, Settings(output_dir=str(tmp_path))))
+    assert_same_rows(resumed, run_sql(awkward_dir, sql.statement(name)))
+    for refused in tmp_path.glob("closed_windows/*/table/refused"):
+        assert set(spark.read.parquet(str(refused)).columns) > set(TABLE_SCHEMAS["flows"].names)
+
+
+def test_replay_of_changed_input_starts_afresh(spark, tmp_path):
+    for packets in (1000, 2000):
+        data_dir = write_tables(tmp_path / str(packets), flows=[flow(0, packets)])
+        updates = JOBS["stream_alert_updates"](spark, data_dir, Settings(output_dir=str(tmp_path / "output")))
+        assert rows(updates, "pkt_count") == [(packets,)]
