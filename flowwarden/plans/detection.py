@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowwarden.conversion import capture_records
 from flowwarden.functions.times import period_start
 from flowwarden.operators import rule_analysis, rules, traffic, windows
+from flowwarden.operators.attacks import detection_delays
 from flowwarden.operators.fleet import fleet_alerts, to_devices
 from flowwarden.operators.flow_features import TOTALS
 from flowwarden.operators.flows import assemble_flows
@@ -92,6 +93,18 @@ def rule_coverage_by_class(spark: SparkSession, data_dir: str, settings: Setting
     return rule_analysis.class_coverage(flows, settings.window_seconds, settings.thresholds)
 
 
+def attack_detection_delay(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, gap_seconds: int = 300
+) -> DataFrame:
+    """Measure how long each labelled attack runs, and how many flows it sends, before the rules first fire.
+
+    An attack is one class on one host pair, until it pauses for more than ``gap_seconds``. One that never meets a rule
+    has no ``detected_at``, which shows what the thresholds let through.
+    """
+    flows = timed(addressed(read_table(spark, data_dir, "labeled_flows")))
+    return detection_delays(flows, settings.window_seconds, settings.thresholds, gap_seconds)
+
+
 def slow_port_scans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find port scans that reach the threshold over an hour, but in none of its windows.
 
