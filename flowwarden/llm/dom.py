@@ -53,6 +53,13 @@ class Page(HTMLParser):
         self.feed(html.replace("<![", "<! ["))
         self.close()
 
+    def path(self, element: int) -> list[int]:
+        """An element and its ancestors, up to the body."""
+        path = [element]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _STRUCTURE:
             return

@@ -42,6 +42,8 @@ _COMMENT_HEADING = re.compile(
 )
 # Blocks that are part of a text rather than a container of one.
 _PARTS_OF_TEXT = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+# A further subtree needs this share of the heart's density sum. A notice is dense too, but brief.
+_LEAST_SHARE = 1 / 3
 
 
 class _Counts:
@@ -121,45 +123,59 @@ def _surroundings(page: Page) -> list[bool]:
     return skipped
 
 
-def _content(page: Page) -> list[bool]:
-    """Whether each element's text belongs to the main content."""
-    size, skipped = len(page.tags), _surroundings(page)
-    counts = _Counts(page, skipped)
-    densities = counts.densities()
+def _density_sums(page: Page, counts: _Counts, densities: list[float]) -> list[float]:
+    """For each container, the sum of its children's densities. Text that lies directly in it is one more child."""
+    sums, in_text = [counts.density(chars) for chars in counts.loose_chars], [False]
+    for tag, parent, density in zip(page.tags[1:], page.parents[1:], densities[1:], strict=True):
+        sums[parent] += density
+        in_text.append(tag in _PARTS_OF_TEXT or tag not in BLOCKS and in_text[parent])
+    return [0.0 if is_part else total for is_part, total in zip(in_text, sums, strict=True)]
 
-    # Text that lies directly in an element counts as one more child.
-    sums = [counts.density(chars) for chars in counts.loose_chars]
-    for element in range(1, size):
-        sums[page.parents[element]] += densities[element]
-    in_text = [False]
-    for element in range(1, size):
-        tag = page.tags[element]
-        in_text.append(tag in _PARTS_OF_TEXT or tag not in BLOCKS and in_text[page.parents[element]])
-    best = list(range(size))
-    worth = [0.0 if part else total for part, total in zip(in_text, sums, strict=True)]
-    for element in range(size - 1, 0, -1):
-        if worth[best[element]] >= max(worth[best[parent := page.parents[element]]], math.ulp(0)):
+
+def _content_roots(page: Page, counts: _Counts) -> set[int]:
+    """The heart of the content, and the other subtrees that belong with it."""
+    densities = counts.densities()
+    sums, best = _density_sums(page, counts, densities), list(range(len(densities)))
+    for element in range(len(best) - 1, 0, -1):
+        if sums[best[element]] >= max(sums[best[parent := page.parents[element]]], math.ulp(0)):
             best[parent] = best[element]
 
-    path = [best[0]]
-    while path[-1]:
-        path.append(page.parents[path[-1]])
+    # Where the page says how far its article reaches, dense text outside it is something else.
+    headlines = [element for element, tag in enumerate(page.tags) if tag == "h1" and densities[element]]
+    titled = [above for headline in headlines for above in page.path(headline) if page.tags[above] == "article"]
+    heart = max((best[article] for article in titled), key=sums.__getitem__, default=best[0])
+    if sums[heart] < _LEAST_SHARE * _LEAST_SHARE * sums[best[0]]:
+        heart = best[0]
+    path = page.path(heart)
+    if article := next((element for element in path if page.tags[element] == "article"), None):
+        return {article}
+
     threshold = min(densities[element] for element in path)
+    dense = {next((element for element in path if page.tags[element] == "main"), 0)}
+    roots, looks = {heart}, (page.tags[heart], page.attributes[heart].get("class"))
+    for element in range(1, len(best)):
+        tag, parent = page.tags[element], page.parents[element]
+        if parent in dense and densities[element] >= threshold:
+            dense.add(element)
+            if sums[best[element]] >= _LEAST_SHARE * sums[heart]:
+                roots.add(best[element])
+        is_like_heart = (tag, page.attributes[element].get("class")) == looks and (tag == "section" or looks[1])
+        if parent == page.parents[heart] and (tag == "h1" or is_like_heart):
+            roots.add(element)
+    return roots
 
-    # Where the page says how far the article around the heart reaches, dense text outside it is something else.
-    article = next((element for element in path if page.tags[element] == "article"), None)
-    dense, chosen = [True], {best[0] if article is None else article}
-    for element in range(1, size):
-        dense.append(dense[page.parents[element]] and densities[element] >= threshold)
-        if dense[element] and article is None:
-            chosen.add(best[element])
 
-    inside, dropped = [0 in chosen], [False]
-    for element in range(1, size):
+def _content(page: Page) -> list[bool]:
+    """Whether each element's text belongs to the main content."""
+    skipped = _surroundings(page)
+    counts = _Counts(page, skipped)
+    roots = _content_roots(page, counts)
+    inside, dropped = [0 in roots], [False]
+    for element in range(1, len(page.tags)):
         parent, tag = page.parents[element], page.tags[element]
-        menu = tag in BLOCKS and tag != "p" and counts.is_link_list(element)
-        dropped.append(dropped[parent] or skipped[element] or menu)
-        inside.append(inside[parent] or element in chosen)
+        is_menu = tag in BLOCKS and tag != "p" and counts.is_link_list(element)
+        inside.append(inside[parent] or element in roots)
+        dropped.append(dropped[parent] or skipped[element] or inside[element] and is_menu)
     return [within and not gone for within, gone in zip(inside, dropped, strict=True)]
 
 

@@ -15,6 +15,7 @@ PARAGRAPHS = [prose(60, seed=1), "Short.", prose(45, seed=2)]
 BODY = "<h1>Title</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 CHATTER = "".join(f"<article><p>{prose(90, seed)}</p></article>" for seed in range(10, 16))
+REPLY = f"<div><a href=/me>Reader</a> <span>today</span><p>{prose(20, seed=4)}</p><a href=#>Reply</a></div>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><main><article>{BODY}</article></main><aside>{prose(99, 3)}</aside>",
     "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div><div>More {LINKS}</div></div><div>© <a href=/>Us</a></div>",
@@ -24,6 +25,10 @@ LAYOUTS = {
     "wrapped": f'<form><div class="sidebar-left"><div class="sidebar">{LINKS}</div><div>{BODY}</div></div></form>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/>Home</a></table>",
     "links inside": f"<article>{BODY}{LINKS}<form>Subscribe <input></form><p hidden>Unseen</p></article>",
+    "unnamed notice": f"<div>{LINKS}</div><div>{prose(25, 3)}</div><div>{BODY}</div><div>{REPLY * 4}</div>",
+    "short article": f"<article>{BODY}</article><div>{CHATTER.replace('article>', 'div>')}</div>",
+    "sections": f"<div><h1>Title</h1>{''.join(f'<section><p>{part}</p></section>' for part in PARAGRAPHS)}</div>",
+    "among links": f"<div>{LINKS * 60}<div>{BODY}</div></div>",
     "bare": BODY,
     "deep": "<div>" * 20_000 + BODY,
     "torn": f"<nav>{LINKS}</nav><article>{BODY}<p><a hre",
