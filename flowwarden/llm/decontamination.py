@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 
 # BM25's usual saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+_SHARD_WORDS = 500_000
 _LEAK = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 _LEAK_TYPE = pa.list_(
     pa.struct({"item_id": pa.int64()} | dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64()))
@@ -40,14 +41,16 @@ class LeakRules:
     A passage retrieves a piece of at most ``piece_words`` words if its BM25 score is at least ``min_score`` of what
     the piece itself would score. A word of an item overlaps if it is in a run of ``run_words`` words that the
     document has too. A question or answer is present if ``min_overlap`` of its words overlap. An item has leaked if
-    its present parts overlap in ``min_words`` words, or in all words if it has fewer.
+    its present parts overlap in ``min_words`` words, or in all words if it has fewer, or if ``long_run`` words in a row
+    overlap.
     """
 
-    piece_words: int = 32
-    min_score: float = 0.6
+    piece_words: int = 10
+    min_score: float = 0.65
     run_words: int = 4
     min_overlap: float = 0.7
     min_words: int = 8
+    long_run: int = 13
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -153,23 +156,44 @@ class _Shard:
     def _verify(self, item: int, document: bytes) -> list[float | None] | None:
         """The overlaps of an item's question and answer, if they make a leak."""
         parts = [words[offsets[item] : offsets[item + 1]] for words, offsets in self.parts]
-        counts = [(self._overlapping_words(part, document), len(part)) for part in parts]
-        evidence = sum(shared for shared, length in counts if shared >= self.rules.min_overlap * length)
-        if evidence < min(self.rules.min_words, sum(map(len, parts))):
+        marks = [self._overlapping_words(part, document) for part in parts]
+        evidence = sum(part.count(1) for part in marks if part.count(1) >= self.rules.min_overlap * len(part))
+        whole = b"".join(marks)
+        if evidence < min(self.rules.min_words, len(whole)) and b"\1" * self.rules.long_run not in whole:
             return None
-        return [shared / length if length else None for shared, length in counts]
+        return [part.count(1) / len(part) if part else None for part in marks]
 
-    def _overlapping_words(self, part: np.ndarray, document: bytes) -> int:
+    def _overlapping_words(self, part: np.ndarray, document: bytes) -> bytearray:
+        """A 1 for each word that overlaps. Runs are looked for as the bytes of their words' hashes."""
         run, packed, width = min(self.rules.run_words, len(part)), part.tobytes(), part.itemsize
-        shared = covered = 0
+        marks = bytearray(len(part))
         for start in range(len(part) - run + 1):
             if packed[start * width : (start + run) * width] in document:
-                shared, covered = shared + start + run - max(start, covered), start + run
-        return shared
+                marks[start : start + run] = b"\1" * run
+        return marks
+
+
+def _shards(items: DataFrame, rules: LeakRules, shard_words: int) -> Iterator[Column]:
+    """For each shard of the items, the column of those that have leaked into a ``text``. There is at least one."""
+    with step_store(items.sparkSession) as store:
+        parts = (per_text(_term_lists, "array<long>", name).alias(name) for name in ("question", "answer"))
+        items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+        items = store(items.select("item_id", *parts).withColumn("item", F.monotonically_increasing_id()))
+        pieces = store(_weighted_pieces(items, rules))
+        (words,) = items.agg(F.sum(F.size("question") + F.size("answer"))).first()
+        count = math.ceil((words or 1) / shard_words)
+        for number in range(count):
+            dealt = F.pmod(F.xxhash64("item"), F.lit(count)) == number
+            shard = _Shard(items.where(dealt).toArrow().sort_by("item"), pieces.where(dealt).toArrow(), rules)
+            yield per_text(shard.leaks, _LEAK)
+
+
+def _leaks_of(docs: DataFrame, shard: Column) -> DataFrame:
+    return checkpoint(docs.select("doc_id", shard.alias("leaks")).select("doc_id", F.inline("leaks")))
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = 500_000
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = _SHARD_WORDS
 ) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``item_id``, ``score`` and the two overlaps.
 
@@ -182,24 +206,18 @@ def find_leaks(
     Null or empty texts and items match nothing. Repeated items count once, repeated documents are each reported, and
     a null id is reported as null. Other columns are ignored.
     """
-    with step_store(docs.sparkSession) as store:
-        parts = (per_text(_term_lists, "array<long>", name).alias(name) for name in ("question", "answer"))
-        items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-        items = store(items.select("item_id", *parts).withColumn("item", F.monotonically_increasing_id()))
-        pieces = store(_weighted_pieces(items, rules))
-        (words,) = items.agg(F.sum(F.size("question") + F.size("answer"))).first()
-        count = math.ceil((words or 1) / shard_words)
+    return reduce(DataFrame.union, (_leaks_of(docs, shard) for shard in _shards(items, rules, shard_words)))
 
-        passes = []
-        for number in range(count):
-            dealt = F.pmod(F.xxhash64("item"), F.lit(count)) == number
-            shard = _Shard(items.where(dealt).toArrow().sort_by("item"), pieces.where(dealt).toArrow(), rules)
-            found = docs.select("doc_id", per_text(shard.leaks, _LEAK).alias("leaks"))
-            passes.append(checkpoint(found.select("doc_id", F.inline("leaks"))))
-    return reduce(DataFrame.union, passes)
 
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = _SHARD_WORDS
+) -> DataFrame:
+    """The documents in which ``find_leaks`` finds nothing, with all their columns. Rows without an id are left out.
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents in which ``find_leaks`` finds nothing, with all their columns. Rows without an id are left out."""
-    docs = docs.where(F.col("doc_id").isNotNull())
-    return join_by_id(docs, find_leaks(docs, items, rules).select("doc_id"), "anti")
+    The last shard is applied as a plain filter, so a benchmark of one shard needs no join.
+    """
+    docs, shards = docs.where(F.col("doc_id").isNotNull()), _shards(items, rules, shard_words)
+    kept, last = docs, next(shards)
+    for shard in shards:
+        kept, last = join_by_id(kept, _leaks_of(docs, last).select("doc_id"), "anti"), shard
+    return kept.where(F.size(last) == 0)

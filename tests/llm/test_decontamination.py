@@ -43,18 +43,21 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, shard_word
         " ".join(QUESTION.split()[:8]),
         f"{ESSAY} 42",
         "42",
+        f"{prose(9, seed=7)} {' '.join(ESSAY.split()[104:119])}",
         None,
         "",
     ]
     tests = items(spark, (7, QUESTION, ANSWER), (7, QUESTION, ANSWER), (8, ESSAY, "42"), (9, None, None), (10, "?", ""))
     found = find_leaks(documents(spark, texts), tests, shard_words=shard_words)
     expected = [(0, 7, 1.0, 1.0), (1, 7, 1.0, 0.0), (2, 7, 0.0, 1.0), (3, 7, 0.95, 0.0), (6, 8, 1.0, 1.0)]
+    expected.append((8, 8, 0.05, 0.0))
     assert_same_rows(rows(found, "doc_id", "item_id", "question_overlap", "answer_overlap"), expected)
 
 
-def test_clean_documents_stay_with_all_their_columns(spark, nothing_is_small):
-    docs = documents(spark, [QUESTION, QUESTION, "clean", None, "no id"], [1, 1, 2, 3, None])
-    kept = drop_contaminated(docs, items(spark, (None, QUESTION, None)))
+@pytest.mark.parametrize("shard_words", [10_000, 100])
+def test_clean_documents_stay_with_all_their_columns(spark, nothing_is_small, shard_words):
+    docs = documents(spark, [QUESTION, QUESTION, "clean", None, "no id", ESSAY], [1, 1, 2, 3, None, 4])
+    kept = drop_contaminated(docs, items(spark, (None, QUESTION, None), (1, None, ESSAY)), shard_words=shard_words)
     assert kept.columns == docs.columns
     assert_same_rows(rows(kept, "doc_id", "score"), [(2, "mine"), (3, "mine")])
 
