@@ -27,6 +27,11 @@ def odd_multipliers(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
 
 
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from flowwarden.llm.arrays import GOLDEN, from_rows, mix, records, to_lists, to_rows
+from flowwarden.llm.arrays import GOLDEN, from_rows, mix, probability, records, to_lists, to_rows
 from flowwarden.llm.frames import sample_by_id
 from flowwarden.llm.heuristics import BAD, FEW_WORDS, GOOD, LABELLERS, SILENT, Labeller, Traits, votes
 from flowwarden.llm.words import per_text
@@ -39,7 +39,7 @@ class LabelModel:
     def posterior(self, cast: np.ndarray) -> np.ndarray:
         """For rows of votes, the probability that the document is good."""
         evidence = np.log(self.chances[1] / self.chances[0])[np.arange(cast.shape[1]), cast].sum(axis=1)
-        return _probability(evidence + np.log(self.good_share / (1 - self.good_share)))
+        return probability(evidence + np.log(self.good_share / (1 - self.good_share)))
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it is not silent."""
@@ -57,10 +57,6 @@ class QualityModel:
     bias: float
 
 
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 200) -> LabelModel:
     """Expectation-maximisation over the distinct rows of votes and their counts.
 
@@ -141,6 +137,6 @@ def quality(model: QualityModel, text: Column | str = "text") -> Column:
     def score(texts: pa.Array) -> pa.Array:
         rows, columns, values = _features(texts)
         has_words = np.bincount(rows) > 1
-        return pa.array(has_words * _probability(bias + np.bincount(rows, values * weights[columns])))
+        return pa.array(has_words * probability(bias + np.bincount(rows, values * weights[columns])))
 
     return per_text(score, "double", text)

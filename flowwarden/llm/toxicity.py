@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import total
-from flowwarden.llm.arrays import as_sets, offsets_of, ranges, records, to_lists
+from flowwarden.llm.arrays import as_sets, offsets_of, probability, ranges, records, to_lists
 from flowwarden.llm.frames import join_by_id, sample_by_id
 from flowwarden.llm.lexicon import LONGEST_TERM, LexiconTrie
 from flowwarden.llm.words import Words, byte_class, chunks, in_class, is_alphanumeric, per_text, readable
@@ -58,11 +58,14 @@ _ADDRESSING = re.compile(r"\b(?:you|your|yourself|du bist|ihr seid|tu es|vous ê
 _HITS = "words long, hits array<struct<term: int, strength: double>>"
 _FIT_STEPS = 400
 _SPARSITY, _SHRINKAGE = 0.5, 0.05
+_LABEL_NOISE = 0.005
+# Training on abuse is worse than losing a clean document.
+_COST_OF_A_MISS = 4.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log odds are ``bias``, plus its hits by their terms' ``weights``, less ``dilution`` per log word."""
+    """A text's log odds are ``bias``, plus its hits by their terms' ``weights``, less ``dilution`` by its length."""
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, _SEED_WEIGHT))
     bias: float = _SEED_BIAS
@@ -84,7 +87,9 @@ def _vocabulary(texts: pa.Array) -> tuple[Words, np.ndarray, list[str]]:
     """The texts' words, the number of each among the distinct ones, and those without their disguises."""
     words = Words(pc.utf8_lower(texts), _in_disguised_word)
     encoded = words.strings().dictionary_encode()
-    plain = _STRETCHED.sub(r"\1", "\n".join(encoded.dictionary.to_numpy(False)).translate(_DISGUISES))
+    # A number is no disguised word.
+    distinct = pc.if_else(pc.ascii_is_decimal(encoded.dictionary), "#", encoded.dictionary)
+    plain = _STRETCHED.sub(r"\1", "\n".join(distinct.to_numpy(False)).translate(_DISGUISES))
     return words, encoded.indices.to_numpy(), plain.split("\n") if plain else []
 
 
@@ -99,7 +104,7 @@ def context_factor(before: str, after: str) -> float:
 
 
 def _hits(trie: LexiconTrie, texts: pa.Array) -> pa.StructArray:
-    """Per text: its number of words, and for each term that it hits the summed strength of those hits."""
+    """Per text: its number of words, and the strength of its hits on each term, to which repeats add less and less."""
     words, numbers, vocabulary = _vocabulary(texts)
     matches = trie.matches(vocabulary)
     matched, terms, edits = matches[:, np.argsort(matches[0], kind="stable")]
@@ -119,10 +124,15 @@ def _hits(trie: LexiconTrie, texts: pa.Array) -> pa.StructArray:
     match = ranges(offsets_of(counts)[numbers[hit]], per_hit)
     pairs, pair = np.unique(np.repeat(text, per_hit) << 32 | terms[match], return_inverse=True)
     strengths = np.bincount(pair, np.repeat(factors, per_hit) * _BY_EDITS[edits[match]]).astype(float)
-    hits = records(term=pairs.astype(np.int32), strength=strengths)
+    hits = records(term=pairs.astype(np.int32), strength=np.minimum(strengths, np.sqrt(strengths)))
     return records(words=words.counts, hits=to_lists(hits, np.bincount(pairs >> 32, minlength=len(texts))))
 
 
+def _length(words: np.ndarray) -> np.ndarray:
+    """Near 0 for a sentence, and then logarithmic."""
+    return np.log1p(words / 20)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch[chunk] for chunk in chunks(batch["text"])):
@@ -154,13 +164,15 @@ def _fit(terms: Sequence[str], seeds: int, sample: pa.Table) -> ToxicityModel:
     """Logistic regression by resilient gradient steps, with weights that cannot be negative.
 
     Seed terms are drawn to their usual weight and all others to 0. A word that merely occurs in much-copied abuse
-    therefore drops out, since the real terms explain those documents already.
+    therefore drops out, since the real terms explain those documents already. A few labels are expected to be wrong,
+    so no word is blamed for a document that nothing explains.
     """
     hits, labels = pc.list_flatten(sample["hits"]), sample["toxic"].to_numpy()
     rows = pc.list_parent_indices(sample["hits"]).to_numpy()
     columns, values = (pc.struct_field(hits, name).to_numpy() for name in ("term", "strength"))
-    lengths = np.log1p(sample["words"].to_numpy())
+    lengths = _length(sample["words"].to_numpy())
     dense = np.stack([np.ones(len(labels)), lengths.mean() - lengths])
+    costs = np.where(labels, _COST_OF_A_MISS, 1.0)
 
     is_seed = np.arange(len(terms)) < seeds
     usual, sparsity = np.append(is_seed * _SEED_WEIGHT, [_SEED_BIAS, 0]), np.append(~is_seed * _SPARSITY, [0, 0])
@@ -168,7 +180,9 @@ def _fit(terms: Sequence[str], seeds: int, sample: pa.Table) -> ToxicityModel:
     weights, steps, last = usual.copy(), np.full(len(usual), 0.05), np.zeros(len(usual))
     for _ in range(_FIT_STEPS):
         odds = np.bincount(rows, values * weights[columns], len(labels)) + weights[-2:] @ dense
-        errors = (1 + np.tanh(odds / 2)) / 2 - labels
+        toxic = probability(odds)
+        marked = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * toxic
+        errors = costs * (marked - labels) * toxic * (1 - toxic) / (marked * (1 - marked))
         slope = np.append(np.bincount(columns, values * errors[rows], len(terms)), dense @ errors)
         signs = np.sign(slope + sparsity + _SHRINKAGE * (weights - usual))
         signs[(weights <= floor) & (signs > 0)] = 0
@@ -188,7 +202,7 @@ def train(
     labels: DataFrame,
     seeds: Sequence[str] = SEED_TERMS,
     *,
-    max_terms: int = 1000,
+    max_terms: int = 3000,
     sample_size: int = 10_000,
 ) -> ToxicityModel:
     """Learn a lexicon from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
@@ -226,9 +240,9 @@ def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
         words, hits = _hits(trie, texts).flatten()
         hit_terms, strengths = (column.to_numpy() for column in hits.flatten().flatten())
         evidence = np.bincount(hits.value_parent_indices().to_numpy(), strengths * weights[hit_terms], len(texts))
-        odds = model.bias + evidence - model.dilution * np.log1p(words.to_numpy())
+        odds = model.bias + evidence - model.dilution * _length(words.to_numpy())
         names = pa.array(terms, pa.string()).take(hit_terms)
-        return records(score=(1 + np.tanh(odds / 2)) / 2, terms=to_lists(names, hits.value_lengths().to_numpy()))
+        return records(score=probability(odds), terms=to_lists(names, hits.value_lengths().to_numpy()))
 
     return per_text(score, "score double, terms array<string>", text)
 

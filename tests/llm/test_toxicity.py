@@ -1,7 +1,6 @@
 """Toxicity scores. All insults are made up for these tests and aimed at nobody."""
 
 import zlib
-from pathlib import Path
 
 import pytest
 
@@ -26,7 +25,7 @@ def test_disguised_and_misspelt_terms_are_caught(spark):
 
 
 def test_harmless_and_missing_texts_score_low(spark):
-    assert max(scores(spark, ["boron, a cupid and a pitch", "an oxymoron", "", None, "$", "!"])) < 0.2
+    assert max(scores(spark, ["boron, a cupid and a pitch", "an oxymoron", "10107", "", None, "$", "!"])) < 0.2
 
 
 def test_quotation_counts_less_than_abuse(spark):
@@ -62,9 +61,9 @@ def test_filter_keeps_all_columns_of_the_other_rows(spark):
     assert rows(drop_toxic(docs.limit(0), ToxicityModel())) == []
 
 
-def test_job_is_accurate_on_held_out_documents(spark, sample_dir):
-    data_dir = str(Path(sample_dir).with_name("sf0.1"))
-    scored = queries.toxicity_scores(spark, data_dir).join(sample_table(spark, data_dir, "labels"), "doc_id").collect()
+def test_job_is_accurate_on_held_out_documents(spark, large_sample_dir):
+    known = sample_table(spark, large_sample_dir, "labels")
+    scored = queries.toxicity_scores(spark, large_sample_dir).join(known, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     held_out = [row for row in scored if row.held_out]
     caught = sum(row.toxic and row.predicted for row in held_out)
