@@ -35,5 +35,9 @@ def join_by_id(rows: DataFrame, other: DataFrame, how: str = "inner", key: str =
 
 
 def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` narrow rows, chosen by the hash of their ``doc_id`` so that reruns agree."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    """At most ``size`` narrow rows, chosen by the hash of their ``doc_id`` so that reruns agree.
+
+    The rows are thinned first, or every partition would send that many to the one task that takes the least.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw, "doc_id").limit(size)

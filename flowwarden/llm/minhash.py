@@ -30,6 +30,7 @@ _SKETCH = "n_shingles long, digest array<long>, buckets array<long>, signature a
 _MISS_RATE = 1e-5
 # A pair is confirmed unless its estimate lies this many standard deviations below the threshold.
 _DEVIATIONS = 5
+_TILE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -113,13 +114,16 @@ class MinHash:
         return verify
 
 
-def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 1024) -> DataFrame:
+def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = _TILE_ROWS) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id``, the least id that links lead to, and ``kept``.
 
     A text with fewer words than a shingle has them all as its one shingle. A null or blank text has none and is linked
     to nothing. Rows without an id are left out, and rows that share one count once. Other columns are ignored.
     """
-    docs = one_per_id(docs.select("doc_id", "text"))
+    return _near_duplicates(one_per_id(docs.select("doc_id", "text")), minhash, tile_rows)
+
+
+def _near_duplicates(docs: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
     with step_store(docs.sparkSession) as store:
         sketch = per_text(minhash.sketch, _SKETCH).alias("sketch")
         sketches = store(docs.select(F.col("doc_id").cast("long").alias("id"), sketch).select("id", "sketch.*"))
@@ -154,4 +158,5 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: in
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The first document of each group of ``near_duplicates``, with all its columns."""
-    return join_by_id(one_per_id(docs), near_duplicates(docs, minhash).where("NOT kept").select("doc_id"), "anti")
+    docs = one_per_id(docs)
+    return join_by_id(docs, _near_duplicates(docs, minhash, _TILE_ROWS).where("NOT kept").select("doc_id"), "anti")
