@@ -45,7 +45,7 @@ def _write_records(records: DataFrame, csv_dir: str, keep_finished: bool) -> int
         F.col("first_packet_id").alias("line_no"),
         F.concat_ws(",", *RECORD_COLUMNS).alias("line"),
     )
-    return write_named_files(lines, csv_dir, ",".join(RECORD_COLUMNS), keep_finished=keep_finished)
+    return write_named_files(lines, csv_dir, ",".join(RECORD_COLUMNS), keep_finished=keep_finished, grouped=True)
 
 
 def convert(captures: DataFrame, csv_dir: str, *, keep_finished: bool, skip: Column | None = None) -> DataFrame:

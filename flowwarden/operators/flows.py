@@ -28,8 +28,8 @@ def assemble_flows(
     keys = ["conversation_hash", *file, *CONVERSATION]
     packets = in_conversations(packets).withColumn("conversation_hash", F.xxhash64(*keys[1:]))
     if per_file:
-        # One task has read the whole file, so one can take any of its conversations. No later step shuffles.
-        packets = packets.repartition("conversation_hash")
+        # One task has read the whole file, so one can take it. No later step shuffles, so its flows stay together.
+        packets = packets.repartition("file_name")
     flows = (
         _cut_into_flows(summarise_slices(packets, keys, features, timeout_seconds), keys, timeout_seconds)
         .groupBy(*keys, "flow_first", "first_packet_id", "opened_by_a")

@@ -170,18 +170,19 @@ def _write_sorted_lines(
         yield pa.record_batch({"file_name": [name]})
 
 
-def write_named_files(lines: DataFrame, folder: str, header: str, *, keep_finished: bool) -> int:
+def write_named_files(lines: DataFrame, folder: str, header: str, *, keep_finished: bool, grouped: bool = False) -> int:
     """Write each ``line`` to its ``file_name``, in the order of ``line_no``, and return the number of files.
 
     Spark's own writers choose their file names, so the tasks write these themselves. Each file is streamed
     to a hidden name and then renamed: neither a reader nor a retried task ever sees half of one.
-    With ``keep_finished``, a file that exists and is not empty is left as it is.
+    With ``keep_finished``, a file that exists and is not empty is left as it is. ``grouped`` promises that each
+    file's lines are in one partition already, which saves a shuffle.
     """
     spark = lines.sparkSession
     filesystem.make_folder(spark, folder)
     write = partial(_write_sorted_lines, arrow_uri(spark, folder), header, keep_finished)
     return (
-        lines.repartition("file_name")
+        (lines if grouped else lines.repartition("file_name"))
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
         .mapInArrow(write, "file_name string")
