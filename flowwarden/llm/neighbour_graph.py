@@ -6,13 +6,11 @@ in shards of bounded size. Equal vectors are one node, and a hub takes no more l
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -27,6 +25,8 @@ ship_with_tasks(__name__)
 _LISTS = "node long, neighbours array<long>, scores array<float>"
 _INTRODUCTIONS = 4
 _NODES_AT_ONCE = 128
+# A vector travels once to each shard that needs it, so shards are large, but a middling table still gets a few.
+_USUAL_SHARDS, _FEWEST_SHARD_NODES = 8, 1024
 # The multiplier and modulus of the "minimal standard" random generator.
 _MULTIPLIER, _MODULUS = 48271, 2**31 - 1
 
@@ -67,7 +67,7 @@ def usable_vectors(rows: DataFrame, dimension: int | None = None) -> tuple[DataF
 
 
 def build_graph(
-    embeddings: DataFrame, *, degree: int = 32, steps: int | None = None, shard_nodes: int = 4096
+    embeddings: DataFrame, *, degree: int = 32, steps: int | None = None, shard_nodes: int = 8192
 ) -> NeighbourGraph:
     """Index every one of the ``usable_vectors`` of a table with ``vec_id`` and ``embedding``.
 
@@ -80,16 +80,16 @@ def build_graph(
         distinct = store(vectors.groupBy("digest").agg(F.min("vec_id").alias("id"), F.first("vector").alias("vector")))
         nodes = store(number_rows(distinct, [], ["id"], "node").withColumn("node", F.col("node") - 1).drop("id"))
         size = nodes.count()
-        shards = math.ceil(max(size, 1) / shard_nodes)
+        shards = max(math.ceil(size / shard_nodes), min(size // _FEWEST_SHARD_NODES + 1, _USUAL_SHARDS))
 
         def best_of(lists: DataFrame) -> DataFrame:
             by_shard = lists.withColumn("shard", shard_of(F.col("node"), shards)).groupBy("shard")
             return store(by_shard.applyInArrow(lambda rows: _best(*_edges(rows), degree), _LISTS))
 
         def both_ways(lists: DataFrame) -> DataFrame:
-            reverse = best_of(lists.mapInArrow(partial(_reverse, degree=degree), _LISTS))
-            worst = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf))
-            return lists.withColumn("worst", worst).unionByName(reverse.withColumn("worst", F.lit(-math.inf)))
+            reverse = store(_reversed(lists, degree))
+            worst = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf)).alias("worst")
+            return lists.select("node", "neighbours", worst).unionByName(reverse, allowMissingColumns=True)
 
         strangers = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(max(size, 1))) for draw in range(degree)))
         unscored = F.array_repeat(F.lit(-math.inf).cast("float"), degree)
@@ -103,6 +103,14 @@ def build_graph(
         return NeighbourGraph(checkpoint(linked), vectors.select("vec_id", "digest"), size, shards, dimension)
 
 
+def _reversed(lists: DataFrame, degree: int) -> DataFrame:
+    """For each node, the best of those whose neighbour it is. Spark cuts a hub's rows down before the shuffle too."""
+    edges = lists.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores")))
+    place = F.row_number().over(Window.partitionBy("neighbours").orderBy(F.desc("scores"), "source"))
+    best = edges.withColumn("place", place).where(F.col("place") <= degree)
+    return best.groupBy("neighbours").agg(F.collect_list("source")).toDF("node", "neighbours")
+
+
 def _introductions(nodes: DataFrame, links: DataFrame, shards: int, degree: int) -> DataFrame:
     """Bring each shard the vectors around its nodes, once each, and list the neighbours of neighbours found there."""
     circles = links.select(shard_of(F.col("node"), shards).alias("shard"), "node", "neighbours")
@@ -141,11 +149,6 @@ def _best(nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray, degree:
     )
 
 
-def _reverse(batches: Iterable[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
-    for nodes, neighbours, scores in map(_edges, batches):
-        yield from _best(neighbours, nodes, scores, degree).to_batches()
-
-
 def _introduce(circles: pa.Table, visitors: pa.Table, degree: int) -> pa.Table:
     """Within each node's circle, offer every member its few best others, if they beat its worst neighbour."""
     visitors = visitors.sort_by("member")
