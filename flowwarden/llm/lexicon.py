@@ -2,10 +2,10 @@
 
 An automaton's state is one bit mask per number of edits, in which bit ``n`` says that the word's first ``n`` letters
 can be turned into the path so far (Wu and Manber, 1992). A branch of the trie is left as soon as the state is empty.
-All words walk in step, as arrays.
+Many words walk in step, as arrays.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 LONGEST_TERM = 30
 _MAX_EDITS = 2
 _STEM_LETTERS = 4
+_WORDS_AT_ONCE = 2048
 
 
 def allowed_edits(term: str, word: str) -> int:
@@ -49,8 +50,11 @@ class LexiconTrie:
     def matches(self, words: Sequence[str]) -> np.ndarray:
         """Three rows: the word's number, the term's number and the edits, for all pairs within ``allowed_edits``."""
         found = [np.empty((3, 0), int)]
-        if not self._depth:
-            return found[0]
+        for first in range(0, len(words) if self._depth else 0, _WORDS_AT_ONCE):
+            found += (matches + [[first], [0], [0]] for matches in self._walk(words[first : first + _WORDS_AT_ONCE]))
+        return np.concatenate(found, axis=1)
+
+    def _walk(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         # A word that is cut at this width is too long for any term, cut or not.
         width = self._depth + _MAX_EDITS + 1
         padded = np.array(words, f"U{width}")
@@ -64,7 +68,7 @@ class LexiconTrie:
         for depth in range(1, self._depth + 1):
             ends = np.flatnonzero(self._terms[node] >= 0)
             term, edits = self._terms[node[ends]], (~state[:, ends] >> lengths[word[ends]] & 1).sum(axis=0)
-            found.append(np.stack([word[ends], term, edits])[:, edits <= np.minimum(budget[ends], self._allowed[term])])
+            yield np.stack([word[ends], term, edits])[:, edits <= np.minimum(budget[ends], self._allowed[term])]
 
             children = self._child_offsets[node + 1] - self._child_offsets[node]
             source, node = owners_of(children), ranges(self._child_offsets[node], children)
@@ -76,7 +80,8 @@ class LexiconTrie:
                 budget[state[0] == 0] = 1
             alive = np.flatnonzero(state[budget, np.arange(len(word))])
             word, node, budget, state = word[alive], node[alive], budget[alive], state[:, alive]
-        return np.concatenate(found, axis=1)
+            if not len(alive):
+                return
 
 
 def _step(state: np.ndarray, equal: np.ndarray) -> np.ndarray:

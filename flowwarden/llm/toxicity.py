@@ -36,7 +36,7 @@ SEED_TERMS = (
 _SEED_WEIGHT, _SEED_BIAS = 5.0, -2.0
 
 # Digits and symbols that stand in for letters.
-_DISGUISES = str.maketrans("013457@$!", "oieastasi")
+_DISGUISES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _INNER_SYMBOLS = byte_class("@$!*")
 _STRETCHED = re.compile(r"(.)\1\1+")
 
@@ -89,7 +89,7 @@ def _vocabulary(texts: pa.Array) -> tuple[Words, np.ndarray, list[str]]:
     encoded = words.strings().dictionary_encode()
     # A number is no disguised word.
     distinct = pc.if_else(pc.ascii_is_decimal(encoded.dictionary), "#", encoded.dictionary)
-    plain = _STRETCHED.sub(r"\1", "\n".join(distinct.to_numpy(False)).translate(_DISGUISES))
+    plain = _STRETCHED.sub(r"\1", "\n".join(distinct.to_numpy(False)).encode().translate(_DISGUISES).decode())
     return words, encoded.indices.to_numpy(), plain.split("\n") if plain else []
 
 

@@ -57,7 +57,7 @@ def test_edit_similarity_is_exact():
 
 
 def test_trie_finds_exactly_the_terms_within_their_edits():
-    lexicon, words = sorted(set(filter(None, random_texts(60, "aaébb", 9)))), random_texts(600, "aaébb", 13, seed=2)
+    lexicon, words = sorted(set(filter(None, random_texts(60, "aaébb", 9)))), random_texts(2500, "aaébb", 13, seed=2)
     expected = [
         (word_no, term_no, distance)
         for word_no, word in enumerate(words)
