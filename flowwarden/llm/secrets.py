@@ -16,7 +16,7 @@ from flowwarden.functions.evaluation import once
 from flowwarden.llm.spans import find_matches
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
-_SHORTEST_ASSIGNED = 6
+_SHORTEST_ASSIGNED, _SHORTEST_BY_RULE = 6, 20
 RULES = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 ENTROPY = "entropy"
 
@@ -103,13 +103,20 @@ def find_secrets(
     columns are ignored, and the secrets themselves are not returned.
     """
     patterns = RULES | {entry.name: f"[{entry.characters}]{{{entry.window},}}" for entry in classes}
+    # Most texts have no long run of any class, which one scan can tell for all of them.
+    shortest = min([_SHORTEST_BY_RULE, *(entry.window for entry in classes)])
+    has_run = once(F.col("text").rlike(f"[!-~]{{{shortest}}}")).alias("has_run")
+    texts = docs.dropna(subset="doc_id").select("doc_id", "text", has_run)
+    possible = dict.fromkeys(patterns, F.col("has_run"))
+    possible["assign"] = F.col("text").contains(":") | F.col("text").contains("=")
+
     kind, value = F.col("kind"), F.col("value")
     window = F.coalesce(*(F.when(kind == entry.name, entry.window) for entry in classes), F.lit(None).cast("int"))
     bits = F.coalesce(*(F.when(kind == entry.name, entry.bits) for entry in classes), F.lit(None).cast("double"))
     by_rule, harmless = kind.isin(*RULES), F.col("harmless")
     codes = F.when(~by_rule & ~harmless, F.transform(F.split(value, ""), F.ascii))
     findings = (
-        find_matches(docs.dropna(subset="doc_id"), patterns)
+        find_matches(texts, patterns, possible)
         .where((kind != "assign") | (F.length(F.regexp_extract(value, _ASSIGNMENT, 2)) >= _SHORTEST_ASSIGNED))
         .withColumn("harmless", ~by_rule & allowed.allows(value, F.col("before")))
         .withColumn("codes", once(codes))

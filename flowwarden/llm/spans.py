@@ -23,13 +23,17 @@ def running_totals(numbers: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, add_earlier)
 
 
-def find_matches(docs: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+def find_matches(
+    docs: DataFrame, patterns: Mapping[str, str], possible: Mapping[str, Column] | None = None
+) -> DataFrame:
     """The leftmost non-overlapping matches of each pattern in each whole ``text``. No pattern may match nothing.
 
     Columns: ``doc_id``, the pattern's key as ``kind``, ``start``, ``end``, ``value``, and the text just ``before`` and
     ``after`` it, as far as the neighbouring match. The work is near linear however many matches a text has.
+    ``possible`` may give a kind a cheap condition without which it cannot match.
     """
-    kinds = F.array(*(F.when(F.col("text").rlike(pattern), kind) for kind, pattern in patterns.items()))
+    possible = dict.fromkeys(patterns, F.lit(True)) | dict(possible or {})
+    kinds = F.array(*(F.when(possible[kind] & F.col("text").rlike(regex), kind) for kind, regex in patterns.items()))
     cuts = (
         F.when(F.col("kind") == kind, F.struct(F.regexp_extract_all("text", F.lit(regex), 0), F.split("text", regex)))
         for kind, regex in patterns.items()
