@@ -21,6 +21,7 @@ _UNSEEN = frozenset(
     "title video".split()
 )
 _TAG_START = re.compile("<[A-Za-z/!]")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _STRUCTURE = frozenset(["html", "head", "body"])
 # The open elements that a start tag ends by itself, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -49,8 +50,8 @@ class Page(HTMLParser):
         self._open, self._open_tags, self._unseen, self._block = [0], Counter(), 0, 0
         if torn := _TAG_START.search(html, html.rfind(">") + 1):
             html = html[: torn.start()]
-        # The tokenizer rejects unknown marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<! ["))
+        # The tokenizer rejects unknown marked sections and endless numbers, which browsers take in their stride.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
         self.close()
 
     def path(self, element: int) -> list[int]:

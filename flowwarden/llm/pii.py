@@ -27,8 +27,7 @@ RULES = {
 _CANDIDATE = (
     r"(?<![\w@.+-])(?:"
     r"[\w.+-]++\x20?[(\[]at[)\]]\x20?[\w-]++(?:(?:\x20?[(\[]dot[)\]]\x20?|\.)[\w-]++)++"
-    r"|[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])++(?![\w@])"
-    r"|(?=[A-Za-z.+-]*+[0-9@_])[\w@]++(?:[.:+/-]++[\w@]++)*+)"
+    r"|(?:[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])++|(?=[A-Za-z.+-]*+[0-9@_])[\w@])[\w@]*+(?:[.:+/-]++[\w@]++)*+)"
 )
 _CANDIDATE_CHARS = 6, 64
 _NON_LETTERS = r"[^\p{L}]+"
@@ -113,11 +112,12 @@ def _specific_patterns(docs: DataFrame, uses: DataFrame, settings: Bootstrap) ->
         .select("pattern", "times", F.xxhash64(F.split(F.btrim("pattern", F.lit("_ ")), " ")).alias("phrase"))
     )
     wanted = patterns.select("phrase").distinct()
-    following = F.coalesce(F.get("words", F.col("place") + 1), F.lit(" "))
+    pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    hashes = F.xxhash64("word"), F.xxhash64("word", F.coalesce("following", F.lit(" ")))
     phrases = (
         docs.select(once(F.split(F.lower("text"), _NON_LETTERS)).alias("words"))
-        .select("words", F.posexplode("words").alias("place", "word"))
-        .select(F.explode(F.array(F.xxhash64("word"), F.xxhash64("word", following))).alias("phrase"))
+        .select(F.inline(pairs).alias("word", "following"))
+        .select(F.explode(F.array(*hashes)).alias("phrase"))
     )
     if fits_broadcast(wanted):
         phrases = phrases.join(F.broadcast(wanted), "phrase", "semi")

@@ -2,6 +2,7 @@
 
 import html
 import re
+from random import Random
 
 import pytest
 
@@ -54,6 +55,16 @@ def test_blocks_are_decoded_and_tidied():
     assert main_text(page) == "A &amp; B\nunbroken link😀 é\nnext\n<p>\none\ntwo\nloose\ncell\ncell"
 
 
+def test_no_jumble_of_markup_is_an_error():
+    pieces = "< > </ <!-- --> <![ <? & &# &#xD800; = ' \" / \0 é text <p> </p> <div> </div> <li> <td>".split()
+    pieces += "<h1> <article> <script> </script> <nav> <main>".split()
+    pieces += ["<a href=x>", "</a>", "Comments", " ", "9" * 5000]
+    random = Random(1)
+    for _ in range(3000):
+        text = main_text("".join(random.choices(pieces, k=random.randint(0, 40))))
+        assert all(block and block == block.strip() for block in text.encode().splitlines())
+
+
 def test_every_row_gets_a_text(spark):
     pages = [(1, None, "x"), (1, "", "x"), (None, f"<nav>{LINKS}</nav>", None), (2, "<p>a</p>" * 30_000, "x")]
     pages = constant_table(spark, pages, "page_id long, html string, text string")

@@ -75,6 +75,7 @@ def test_rules_find_what_plain_expressions_find(spark, tmp_path, job, rules, pie
 
 def test_long_runs_cost_neither_the_stack_nor_ages(spark):
     texts = ["7" * 300_000, "a" * 300_000 + " @ a@b.c", "1-" * 100_000, "a@" + "b." * 100_000 + "c", "a_" * 100_000]
+    texts.append("1 " * 200_000 + "1a")
     assert sorted(rows(find_personal_data(documents(spark, texts)), "doc_id", "kind")) == [(1, "email"), (3, "email")]
 
 
