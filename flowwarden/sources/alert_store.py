@@ -5,6 +5,7 @@ of the directory, so that one rename commits both. No batch ever changes another
 """
 
 from datetime import datetime
+from posixpath import dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from flowwarden.sources.filesystem import OwnFolder, join
 from flowwarden.sources.tables import constant_table, write_table
 from flowwarden.workspace import run_name
 
-_DIRECTORY = "_directory"
+# The underscore hides it from readers of the alerts.
+_DIRECTORY = "_directory/entries"
 _ENTRY_KEY = ("alert_date", "rule_attack_name", "src_ip", "dst_ip")
 _ENTRIES = (
     "alert_date date, rule_attack_name string, src_ip string, dst_ip string, row_count bigint, first_id bigint, "
@@ -99,7 +101,8 @@ class AlertStore:
             written = write_table(dated.hint("rebalance", "batch", "alert_date"), rows, ["batch", "alert_date"])
             _entries(written).write.partitionBy("batch").parquet(entries)
             for name in filesystem.list_names(self._spark, rows):
-                filesystem.publish(self._spark, join(entries, name), join(rows, name, _DIRECTORY))
+                filesystem.make_folder(self._spark, dirname(directory := join(rows, name, _DIRECTORY)))
+                filesystem.publish(self._spark, join(entries, name), directory)
                 filesystem.publish(self._spark, join(rows, name), join(self._path, name))
 
     def _all_entries(self) -> DataFrame:
