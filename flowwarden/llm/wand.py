@@ -1,9 +1,10 @@
 """An inverted index that answers many threshold queries at once by block-max WAND (Ding and Suel, 2011).
 
 Entries are numbered, and each posting list is cut into blocks at the same entry numbers, with the largest impact of
-each block noted. A query first adds up these maxima and skips every block that cannot reach the threshold. In the
-blocks that can, its cursors move by WAND's pivot rule, with the block maxima as upper bounds. The cursors of all
-queries move in step, as arrays. No entry that reaches the threshold is missed.
+each list and of each block noted. A query's longest lists, whose maxima together stay below the threshold, are never
+walked. The others point to blocks, and every block whose maxima cannot reach the threshold is skipped. In the rest the
+cursors move by WAND's pivot rule, with the block maxima as upper bounds. The cursors of all queries move in step, as
+arrays. No entry that reaches the threshold is missed.
 """
 
 from collections.abc import Iterator
@@ -13,12 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowwarden.llm.arrays import offsets_of, ranges, starts_run
+from flowwarden.llm.arrays import offsets_of, places_in_run, ranges, starts_run
 from flowwarden.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_CELLS_AT_ONCE = 1 << 20
+_BLOCKS_AT_ONCE, _COUNTERS = 1 << 17, 1 << 20
+# The more of the threshold is granted to lists that are not walked, the fewer blocks can be skipped.
+_UNWALKED_SHARE = 0.5
 # Sums that differ only in their rounding count as equal.
 _SLACK = 1e-9
 
@@ -27,18 +30,22 @@ class BlockMaxIndex:
     """Postings of term hashes, entry numbers and impacts. An entry's score is the sum of a query's terms' impacts."""
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_entries: int = 8) -> None:
+        # Terms are numbered from the longest list to the shortest.
+        hashes, terms, lengths = np.unique(terms, return_inverse=True, return_counts=True)
+        by_length = np.argsort(-lengths, kind="stable")
+        self.vocabulary, terms = hashes[by_length], np.argsort(by_length)[terms]
+
         order = np.lexsort((entries, terms))
         terms, self.entries, self.impacts = terms[order], entries[order], impacts[order]
-        self.block_count = int(entries.max(initial=0)) // block_entries + 1
-        self.block_entries = block_entries
+        self.block_entries, self.block_count = block_entries, int(entries.max(initial=0)) // block_entries + 1
 
         firsts = np.flatnonzero(starts_run(terms, self.entries // block_entries))
         self.posting_offsets = np.append(firsts, len(terms))
         self.block_numbers = self.entries[firsts] // block_entries
+        self.block_keys = terms[firsts] * self.block_count + self.block_numbers
         self.block_maxima = np.maximum.reduceat(self.impacts, firsts)
-
-        self.vocabulary, term_firsts = np.unique(terms[firsts], return_index=True)
-        self.block_offsets = np.append(term_firsts, len(firsts))
+        self.block_offsets = offsets_of(np.bincount(terms[firsts]))
+        self.list_maxima = np.maximum.reduceat(self.block_maxima, self.block_offsets[:-1])
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each term in the vocabulary, or -1."""
@@ -49,21 +56,39 @@ class BlockMaxIndex:
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[starts_run(pairs)]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
+        totals = np.cumsum(self.list_maxima[terms])
+        so_far = totals - (totals - self.list_maxima[terms])[np.arange(len(terms)) - places_in_run(queries)]
+        walked = np.where(so_far < _UNWALKED_SHARE * threshold, 0, np.diff(self.block_offsets)[terms])
+
         firsts = np.flatnonzero(starts_run(queries))
-        work = offsets_of(np.diff(self.block_offsets)[terms])[firsts] + queries[firsts] * self.block_count
-        for start, end in pairwise([*firsts[starts_run(work // _CELLS_AT_ONCE)], len(queries)]):
-            base = queries[start]
-            cells, blocks = self._live_blocks(queries[start:end] - base, terms[start:end], threshold - _SLACK)
-            for cell, entry, score in self._wand(cells, blocks, threshold - _SLACK):
-                yield base + cell // self.block_count, entry, score
-
-    def _live_blocks(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        for start, end in pairwise([*firsts[starts_run(offsets_of(walked)[firsts] // _BLOCKS_AT_ONCE)], len(queries)]):
+            live = self._live_blocks(queries[start:end], terms[start:end], walked[start:end], threshold - _SLACK)
+            for cell, entry, score in self._wand(*live, threshold - _SLACK):
+                yield cell // self.block_count, entry, score
+
+    def _live_blocks(
+        self, queries: np.ndarray, terms: np.ndarray, walked: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The blocks of postings to read, each with its cell: a query and a range of entries."""
-        counts = self.block_offsets[terms + 1] - self.block_offsets[terms]
-        blocks = ranges(self.block_offsets[terms], counts)
-        cells = np.repeat(queries * self.block_count, counts) + self.block_numbers[blocks]
-        live = np.flatnonzero((np.bincount(cells, self.block_maxima[blocks]) >= threshold)[cells])
-        return cells[live], blocks[live]
+        base, resting = queries[0], np.flatnonzero(walked == 0)
+        size = queries[-1] - base + 1
+        needed = threshold - np.bincount(queries[resting] - base, self.list_maxima[terms[resting]], size)
+        blocks, askers = ranges(self.block_offsets[terms], walked), np.repeat(queries - base, walked)
+        cells = askers * self.block_count + self.block_numbers[blocks]
+        # Cells that share a counter raise each other's bound, which costs a little time but loses nothing.
+        counters = cells & _COUNTERS - 1
+        live = np.flatnonzero(np.bincount(counters, self.block_maxima[blocks])[counters] >= needed[askers])
+
+        # The lists that were not walked jump straight to the live cells.
+        found, counts = np.unique(cells[live]), np.bincount(queries[resting] - base, minlength=size)
+        owners = found // self.block_count
+        more_cells = np.repeat(found, counts[owners])
+        keys = terms[resting[ranges(offsets_of(counts)[owners], counts[owners])]] * self.block_count
+        keys += more_cells % self.block_count
+        more_blocks = np.searchsorted(self.block_keys, keys)
+        exists = self.block_keys.take(more_blocks, mode="clip") == keys
+        cells = np.concatenate([cells[live], more_cells[exists]]) + base * self.block_count
+        return cells, np.concatenate([blocks[live], more_blocks[exists]])
 
     def _wand(self, cells: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         cursors = self.posting_offsets[blocks]
