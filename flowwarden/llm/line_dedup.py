@@ -6,6 +6,7 @@ some of their blocks (Manku et al., 2007), so joining on the blocks finds them a
 first occurrence stays.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
@@ -29,9 +30,8 @@ from flowwarden.workspace import checkpoint, step_store
 ship_with_tasks(__name__)
 
 _BITS = 64
-_LINES_PER_BUCKET = 64
-# Comparing two fingerprints takes nanoseconds, so tiles can be large.
-_TILE_ROWS = 16_384
+# Tasks divide a bucket further by themselves, so buckets can be large and a line need be sent to only a few.
+_LINES_PER_BUCKET, _TILE_ROWS = 4096, 65_536
 # These 128 bits stand for a normalised line.
 _FORM = ("digest", "simhash")
 # Clearing the top bit of the exponent turns random bits into a float of either sign, between 2**-126 and 2 in size.
@@ -42,9 +42,14 @@ _VOTE_BITS = np.uint32(0xBFFFFFFF)
 class LineSimilarity:
     """Linked lines have fingerprints within ``max_bits`` bits, and an edit similarity of ``percent`` or more."""
 
-    max_bits: int = 3
+    max_bits: int = 5
     percent: int = 80
 
+    def cell_keys(self, fingerprints: np.ndarray) -> list[np.ndarray]:
+        """One more run of adjacent bits than may differ. These cut across the buckets' interleaved blocks."""
+        width = min(_BITS // (self.max_bits + 1), 32)
+        return [fingerprints >> run * width & (1 << width) - 1 for run in range(self.max_bits + 1)]
+
     def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether each pair of fingerprints differs in few enough bits."""
         return np.bitwise_count(one ^ other) <= self.max_bits
@@ -85,14 +90,20 @@ def fingerprint_lines(texts: pa.Array) -> pa.ListArray:
 def block_masks(max_bits: int, lines: int) -> list[int]:
     """Masks such that two fingerprints which differ in at most ``max_bits`` bits agree under one of them.
 
-    With more blocks than differing bits, some blocks are untouched. More lines get more and finer blocks, and so more
-    and wider masks, which keeps buckets small. The pairs that are found stay the same.
+    The bits are divided into parts, one of which has at most its share of the differences, and each part into more
+    blocks than that share, so some blocks are untouched. Of all such divisions that keep the buckets of this many
+    lines small, that with the fewest masks is taken. The pairs that are found stay the same.
     """
-    count = max_bits + 1
-    while lines > _LINES_PER_BUCKET * 2 ** (_BITS * (count - max_bits) / count):
-        count += 1
-    blocks = [sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)]
-    return np.array([*map(sum, combinations(blocks, count - max_bits))], np.uint64).view(np.int64).tolist()
+    _, parts, count = min(
+        (parts * math.comb(count, max_bits // parts), parts, count)
+        for parts in range(1, max_bits + 2)
+        for count in range(max_bits // parts + 1, _BITS // parts + 1)
+        if lines <= _LINES_PER_BUCKET * 2 ** (_BITS / parts * (1 - max_bits // parts / count))
+    )
+    blocks = [sum(1 << bit for bit in range(first, _BITS, parts * count)) for first in range(parts * count)]
+    untouched = count - max_bits // parts
+    masks = [sum(some) for part in range(parts) for some in combinations(blocks[part::parts], untouched)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def repeated_lines(

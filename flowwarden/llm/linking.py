@@ -32,6 +32,7 @@ ship_with_tasks(__name__)
 
 Store = Callable[[DataFrame], DataFrame]
 
+_CROWD = 32
 _CHUNK_BYTES = 2 << 20
 _CONTENTS_PER_SLICE = 512
 _LINKS_PER_TASK = 1_000_000
@@ -40,6 +41,9 @@ _LINKS_PER_TASK = 1_000_000
 class Similarity(Protocol):
     """How items are compared: first by their sketches, then by their contents."""
 
+    def cell_keys(self, sketches: np.ndarray) -> Iterable[np.ndarray]:
+        """Keys of up to 32 bits such that close sketches agree on one of them. They divide a tile into cells."""
+
     def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether each pair of sketches could belong to a link."""
 
@@ -172,40 +176,62 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _close_pairs(rows: pa.RecordBatch, group: str, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Compare each row with the first, second, ... row of its tile, as far as its own group. Yields row numbers."""
-    sketches, places = _sketches(rows), places_in_run(*_tile_keys(rows))
-    reach = places - places_in_run(*_tile_keys(rows), rows[group].to_numpy())
-    order = np.argsort(-reach, kind="stable")
-    own, firsts = sketches[order], order - places[order]
-    for step, active in enumerate(np.searchsorted(-reach[order], -np.arange(reach.max())).tolist()):
-        found = np.flatnonzero(similarity.close(own[:active], sketches[step:].take(firsts[:active], axis=0)))
-        if len(found):
-            yield order[found], firsts[found] + step
+def _cells(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each way to divide the tiles: the row numbers cell by cell, still sorted, and their places in the cells."""
+    tiles = np.cumsum(starts_run(*_tile_keys(rows)))
+    for keys in similarity.cell_keys(_sketches(rows)):
+        cells = tiles << 32 | keys.astype(np.int64)
+        order = np.argsort(cells, kind="stable")
+        yield order, places_in_run(cells[order])
+
+
+def _compare(
+    rows: pa.RecordBatch, places: np.ndarray, group: str, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row may be close to one of another group in its cell, and the first earlier one that is, or itself.
+
+    A row is compared with the first, second, ... row of its cell, as far as its own group. One that is close to many
+    stops there, so that a crowd costs linear time, and all of its cell is then taken as possibly close.
+    """
+    sketches, least = _sketches(rows), np.arange(len(rows))
+    cells, hits, kept = least - places, np.zeros(len(rows), int), np.zeros(len(rows), bool)
+    reach = places - places_in_run(cells, rows[group].to_numpy())
+    askers = np.argsort(-reach)
+    for start in range(0, reach.max(), _CROWD):
+        askers = askers[(reach[askers] > start) & (hits[askers] < _CROWD)]
+        own, firsts, steps = sketches[askers], cells[askers], np.arange(start, start + _CROWD)
+        for step, active in zip(steps.tolist(), np.searchsorted(-reach[askers], -steps).tolist(), strict=True):
+            if not active:
+                break
+            found = np.flatnonzero(similarity.close(own[:active], sketches[step:].take(firsts[:active], axis=0)))
+            later, earlier = askers[found], firsts[found] + step
+            hits[later] += 1
+            least[later] = np.minimum(least[later], earlier)
+            kept[earlier] = True
+    return kept | (hits > 0) | np.isin(cells, cells[hits >= _CROWD]), least
 
 
 def _screen_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
         kept, least = rows["tile"].to_numpy() > 0, np.arange(len(rows))
-        for later, earlier in _close_pairs(rows, "id", similarity):
-            kept[later] = kept[earlier] = True
-            least[later] = np.minimum(least[later], earlier)
+        for order, places in _cells(rows, similarity):
+            close, firsts = _compare(rows.take(order), places, "id", similarity)
+            kept[order] |= close
+            least[order] = np.minimum(least[order], order[firsts])
         partners = rows["id"].take(pa.array(least, mask=least == np.arange(len(rows))))
         yield rows.drop_columns("tile").append_column("partner", partners).filter(kept)
 
 
 def _unsettled_in_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The items that are close to one of another group, in a new bucket that is named after the least such group.
+    """The items that are close to one of another group, in a new bucket named after the least such group of their cell.
 
     The many buckets around one crowd of copies so become one.
     """
     for rows in _whole_tiles(batches):
-        kept = np.zeros(len(rows), bool)
-        for one, other in _close_pairs(rows, "root", similarity):
-            kept[one] = kept[other] = True
-        found = rows.filter(kept)
-        least = found["root"].take(np.arange(len(found)) - places_in_run(*_tile_keys(found)))
-        yield pa.record_batch({"bucket": least, "id": found["id"], "root": found["root"]})
+        for order, places in _cells(rows, similarity):
+            at = np.flatnonzero(_compare(rows.take(order), places, "root", similarity)[0])
+            found = rows.select(["id", "root"]).take(order[at])
+            yield found.add_column(0, "bucket", found["root"].take(np.arange(len(at)) - places_in_run(at - places[at])))
 
 
 def _confirm_in_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

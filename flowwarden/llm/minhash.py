@@ -93,6 +93,10 @@ class MinHash:
         agreeing, chance = 1 - np.bitwise_count(differing).sum(axis=1) / self.permutations, 0.5**self.bits
         return (agreeing - chance) / (1 - chance)
 
+    def cell_keys(self, signatures: np.ndarray) -> list[np.ndarray]:
+        """One key for all: close signatures need not agree on any part but their band."""
+        return [np.zeros(len(signatures), int)]
+
     def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether each estimate is one that a linked pair could plausibly have."""
         similarity, chance = self.percent / 100, 0.5**self.bits

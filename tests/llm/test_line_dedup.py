@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from flowwarden.llm.edit_distance import are_similar
-from flowwarden.llm.line_dedup import block_masks, fingerprint_lines, remove_repeated_lines, repeated_lines
+from flowwarden.llm.line_dedup import (
+    LineSimilarity,
+    block_masks,
+    fingerprint_lines,
+    remove_repeated_lines,
+    repeated_lines,
+)
 from tests.llm.support import documents, least_of_group, made_up_words, prose
 from tests.support import assert_same_rows, rows
 
@@ -28,7 +34,7 @@ def test_one_occurrence_of_each_connected_group_stays(spark, nothing_is_small):
     lines += [" ".join(Random(turn).sample(made_up_words(30, seed=9), 30)) for turn in range(20)] + lines[:20]
     Random(1).shuffle(lines)
     prints, places = fingerprints(lines), range(len(lines))
-    close = ((a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= 3)
+    close = ((a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= 5)
     roots = least_of_group(places, ((a, b) for a, b in close if are_similar(lines[a], lines[b], 80)))
     expected = [(*divmod(place, 4), *divmod(root, 4)) for place, root in roots.items() if place != root]
     assert 100 < len(expected) <= len(lines) - 24
@@ -36,6 +42,14 @@ def test_one_occurrence_of_each_connected_group_stays(spark, nothing_is_small):
     assert_same_rows(repeated_lines(docs, tile_rows=8), expected)
 
 
+def test_crowd_of_near_copies_leaves_one_line_and_spares_a_stray(spark):
+    words = made_up_words(300, seed=1)
+    stray = documents(spark, [" ".join(words * 2)], [777]).select("doc_id", "text")
+    crowd = spark.range(1000, 6000).selectExpr("id AS doc_id", f"concat('{' '.join(words)} ', id) AS text")
+    removed = repeated_lines(crowd.union(stray)).selectExpr("count(*)", "min(doc_id)", "collect_set(kept_doc_id)")
+    assert rows(removed) == [(4999, 1001, [1000])]
+
+
 def test_other_lines_stay_byte_for_byte(spark):
     long = prose(40_000, seed=1)
     cases = {
@@ -61,11 +75,20 @@ def test_most_near_copies_have_close_fingerprints_and_strangers_do_not():
     originals = fingerprints([prose(40, seed) for seed in range(500)])
     copies = fingerprints([with_one_word_changed(40, seed, seed) for seed in range(500)])
     assert (np.bitwise_count(originals ^ copies) <= 3).mean() > 0.85
+    assert LineSimilarity().close(originals, copies).mean() > 0.97
     assert np.bitwise_count(originals[1:] ^ originals[:-1]).min() > 12
 
 
-@pytest.mark.parametrize(("lines", "tables"), [(10**6, 4), (10**9, 10), (10**11, 20)])
-def test_some_mask_avoids_any_three_differing_bits(lines, tables):
+@pytest.mark.parametrize("lines", [0, 10**8, 10**11])
+def test_some_mask_avoids_any_three_differing_bits(lines):
     masks = block_masks(3, lines)
-    assert len(masks) == tables
     assert all(any(not mask & sum(1 << bit for bit in bits) for mask in masks) for bits in combinations(range(64), 3))
+
+
+@pytest.mark.parametrize(("lines", "tables"), [(10**6, 6), (10**8, 12), (10**10, 30)])
+def test_close_fingerprints_share_a_bucket_and_a_cell_at_every_size(lines, tables):
+    random, masks = Random(1), np.array(block_masks(5, lines)).view(np.uint64)
+    differences = np.array([sum(1 << bit for bit in random.sample(range(64), 5)) for _ in range(50_000)], np.uint64)
+    assert len(masks) == tables
+    assert (differences & masks[:, None] == 0).any(axis=0).all()
+    assert (np.array(LineSimilarity().cell_keys(differences)) == 0).any(axis=0).all()
