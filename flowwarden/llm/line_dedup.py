@@ -154,17 +154,19 @@ def _repeated_lines(docs: DataFrame, similarity: LineSimilarity, tile_rows: int)
         )
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The documents without their ``repeated_lines``, whose sorted numbers are added as ``removed_lines``.
+def remove_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), numbers_as: str = "removed_lines"
+) -> DataFrame:
+    """The documents without their ``repeated_lines``, whose sorted numbers are added as the column ``numbers_as``.
 
     All other lines stay byte for byte. A null text stays null, and one that loses all its lines becomes empty. Other
-    columns pass through, but one already named ``removed_lines`` is replaced.
+    columns pass through, unless they have the name of the added one.
     """
-    docs = one_per_id(docs.drop("removed_lines"))
+    docs = one_per_id(docs.drop(numbers_as))
     repeats = _repeated_lines(docs.select("doc_id", "text"), similarity, _TILE_ROWS)
-    removals = checkpoint(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines")))
+    removals = checkpoint(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias(numbers_as)))
     name = unused_name(docs, "lines")
-    lines, removed = F.col(name), F.col("removed_lines")
+    lines, removed = F.col(name), F.col(numbers_as)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     text = F.when(removed.isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(staying, lambda line: F.get(lines, line)), "\n")
@@ -172,6 +174,6 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     return (
         join_by_id(docs, removals, "left")
         .withColumn(name, once(F.when(removed.isNotNull(), F.split("text", "\n"))))
-        .withColumns({"text": text, "removed_lines": F.coalesce(removed, F.array().cast("array<int>"))})
+        .withColumns({"text": text, numbers_as: F.coalesce(removed, F.array().cast("array<int>"))})
         .drop(name)
     )

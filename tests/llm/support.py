@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from flowwarden.sources.tables import constant_table
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = "id root count score size rate seed key row line lines place kind start words sketch weight a.b".split()
+CLASHING = (
+    "id root count score size rate seed key row line lines removed place kind start words sketch weight vector node a.b"
+).split()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
