@@ -51,6 +51,8 @@ def suit_to_flows(spark: SparkSession) -> None:
         # A stage over all flow columns can generate a method above the 8,000 bytes up to which the JVM compiles
         # one, and then runs four times slower. With this limit Spark splits the method instead.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Ten thousand rows that each hold a file or a text make a batch whose buffers both the JVM and Python keep.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
         # Otherwise Spark starts a task for every file of a stream's batch, only to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, spark.sparkContext.defaultParallelism)),
     }
