@@ -2,7 +2,7 @@
 
 An automaton's state is one bit mask per number of edits, in which bit ``n`` says that the word's first ``n`` letters
 can be turned into the path so far (Wu and Manber, 1992). A branch of the trie is left as soon as the state is empty.
-Many words walk in step, as arrays.
+Many words walk in step, as arrays. A term that ends in a hyphen is a stem, which takes any ending.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,20 +15,21 @@ from flowwarden.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 LONGEST_TERM = 30
+ANY_ENDING = "-"
 _MAX_EDITS = 2
-_STEM_LETTERS = 4
+_FIRM_LETTERS = 4
 _WORDS_AT_ONCE = 2048
 
 
 def allowed_edits(term: str, word: str) -> int:
     """How many edits a word may be away from a term.
 
-    Short terms and first letters must be exact, or "scam" and "crash" would be insults. Terms of five letters allow
-    one edit. Longer ones allow two, if the first four letters are right.
+    Short terms, stems and first letters must be exact, or "scam" and "crash" would be insults. Terms of five letters
+    allow one edit. Longer ones allow two, if the first four letters are right.
     """
-    if word[:1] != term[:1] or len(term) <= _STEM_LETTERS:
+    if word[:1] != term[:1] or len(term) <= _FIRM_LETTERS or term.endswith(ANY_ENDING):
         return 0
-    return _MAX_EDITS if len(term) > _STEM_LETTERS + 1 and word.startswith(term[:_STEM_LETTERS]) else 1
+    return _MAX_EDITS if len(term) > _FIRM_LETTERS + 1 and word.startswith(term[:_FIRM_LETTERS]) else 1
 
 
 class LexiconTrie:
@@ -55,7 +56,7 @@ class LexiconTrie:
         return np.concatenate(found, axis=1)
 
     def _walk(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        # A word that is cut at this width is too long for any term, cut or not.
+        # A word that is cut at this width is too long for any term but a stem, cut or not.
         width = self._depth + _MAX_EDITS + 1
         padded = np.array(words, f"U{width}")
         letters, lengths = padded.view(np.uint32).reshape(-1, width), np.strings.str_len(padded)
@@ -75,8 +76,11 @@ class LexiconTrie:
             word, budget, letter = word[source], budget[source], self._letters[node]
             band = range(max(depth - _MAX_EDITS, 0), depth + _MAX_EDITS + 1)
             equal = sum((letters[word, place] == letter).astype(int) << place + 1 for place in band)
-            state = _step(state[:, source], equal) & (2 << lengths[word]) - 1
-            if depth < _STEM_LETTERS:
+            state, endings = state[:, source], np.flatnonzero(letter == ord(ANY_ENDING))
+            following = _step(state, equal)
+            following[:, endings] = _skip_ending(state[:, endings])
+            state = following & (2 << lengths[word]) - 1
+            if depth < _FIRM_LETTERS:
                 budget[state[0] == 0] = 1
             alive = np.flatnonzero(state[budget, np.arange(len(word))])
             word, node, budget, state = word[alive], node[alive], budget[alive], state[:, alive]
@@ -90,3 +94,8 @@ def _step(state: np.ndarray, equal: np.ndarray) -> np.ndarray:
     for edits in range(1, _MAX_EDITS + 1):
         following[edits] |= state[edits - 1] | (state[edits - 1] | following[edits - 1]) << 1
     return following
+
+
+def _skip_ending(state: np.ndarray) -> np.ndarray:
+    """Pass over one or more of the word's letters for free, which sets every bit above the lowest."""
+    return state ^ -state

@@ -1,8 +1,8 @@
 """Scoring toxicity with a fuzzy lexicon, and telling quotation from abuse by the context of each hit.
 
 Words are undisguised ("1d!ooot") and looked up within a few edits. A hit counts by its term's weight, less if it is
-misspelt, quoted or reported, and more if it is aimed at the reader. Labelled documents add terms to the lexicon,
-in any language, and give all terms their weights.
+misspelt, quoted or reported, and more if it is aimed at the reader. Labelled documents add words and stems to the
+lexicon, in any language, and give all terms their weights.
 """
 
 import re
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.numbers import total
 from flowwarden.llm.arrays import as_sets, offsets_of, probability, ranges, records, to_lists
 from flowwarden.llm.frames import join_by_id, sample_by_id
-from flowwarden.llm.lexicon import LONGEST_TERM, LexiconTrie
+from flowwarden.llm.lexicon import ANY_ENDING, LONGEST_TERM, LexiconTrie
 from flowwarden.llm.words import Words, byte_class, chunks, in_class, is_alphanumeric, per_text, readable
 from flowwarden.tasks import ship_with_tasks
 from flowwarden.workspace import checkpoint
@@ -56,6 +56,8 @@ _REPORTING = re.compile(
 _ADDRESSING = re.compile(r"\b(?:you|your|yourself|du bist|ihr seid|tu es|vous êtes|tú eres|sois)\b")
 
 _HITS = "words long, hits array<struct<term: int, strength: double>>"
+# A stem has this many letters, and suspect words go on from it in several ways.
+_SHORTEST_STEM, _LONGEST_STEM, _FEWEST_BRANCHES = 4, 11, 3
 _FIT_STEPS = 400
 _SPARSITY, _SHRINKAGE = 0.5, 0.05
 _LABEL_NOISE = 0.005
@@ -144,20 +146,38 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": pa.array(vocabulary, pa.string()), **counts})
 
 
-def _suspect_words(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """Over all labelled documents, the words that mostly occur in toxic ones, by the weight of that evidence."""
+def _stems(words: DataFrame) -> DataFrame:
+    """The stems at which suspect words branch, with the summed counts of all words that have them.
+
+    An insult with many inflections or compounds is rare in each form. Its stem pools them, and covers unseen ones.
+    """
+    toxic, clean, word, letters = F.col("toxic"), F.col("clean"), F.col("word"), F.col("letters")
+    cuts = F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length(word) - 1, F.lit(_LONGEST_STEM)))
+    branches = F.size(F.collect_set(F.when(toxic > clean, F.substring(word, letters + 1, 1))))
+    return (
+        words.where(F.length(word) > _SHORTEST_STEM)
+        .withColumn("letters", F.explode(cuts))
+        .groupBy(F.concat(F.left(word, letters), F.lit(ANY_ENDING)).alias("word"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), branches.alias("branches"))
+        .where(F.col("branches") >= _FEWEST_BRANCHES)
+        .drop("branches")
+    )
+
+
+def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
+    """Over all labelled documents, the words and stems that mostly occur in toxic ones, the best evidence first."""
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + toxic_share) / (toxic + clean + 1)
     evidence = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
-    ranked = (
+    words = checkpoint(
         labelled.select(readable("text").alias("text"), "toxic")
         .mapInArrow(_count_words, "word string, toxic long, clean long")
+        .where(F.length("word") <= LONGEST_TERM)
         .groupBy("word")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > clean) & (F.length("word") <= LONGEST_TERM))
-        .orderBy(F.desc(evidence), F.length("word"), F.xxhash64("word"))
     )
-    return [row.word for row in ranked.take(limit)]
+    suspects = words.unionByName(_stems(words)).where(toxic > clean)
+    return [row.word for row in suspects.orderBy(F.desc(evidence), F.length("word"), F.xxhash64("word")).take(limit)]
 
 
 def _fit(terms: Sequence[str], seeds: int, sample: pa.Table) -> ToxicityModel:
@@ -207,9 +227,9 @@ def train(
 ) -> ToxicityModel:
     """Learn a lexicon from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    Words are counted over all of them, and the ``max_terms`` most suspect ones join the seeds. Weights are fitted on a
-    sample of at most ``sample_size`` documents. Null labels and ids are ignored, and a document with several labels is
-    toxic if one says so. Without both kinds of label, the model has only the seeds.
+    Words and their stems are counted over all of them, and the ``max_terms`` most suspect ones join the seeds. Weights
+    are fitted on a sample of at most ``sample_size`` documents. Null labels and ids are ignored, and a document with
+    several labels is toxic if one says so. Without both kinds of label, the model has only the seeds.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -220,7 +240,7 @@ def train(
         return ToxicityModel(dict.fromkeys(seeds, _SEED_WEIGHT))
 
     texts = docs.select("doc_id", "text")
-    terms = list(dict.fromkeys([*seeds, *_suspect_words(join_by_id(texts, labels), toxic / count, max_terms)]))
+    terms = list(dict.fromkeys([*seeds, *_suspect_terms(join_by_id(texts, labels), toxic / count, max_terms)]))
     found = per_text(partial(_hits, LexiconTrie(terms)), _HITS)
     sample = texts.join(F.broadcast(sample_by_id(labels, sample_size)), "doc_id")
     sample = sample.select("doc_id", "toxic", found.alias("found")).groupBy("doc_id", "toxic")

@@ -7,7 +7,7 @@ import pytest
 from flowwarden.llm import queries
 from flowwarden.llm.toxicity import ToxicityModel, drop_toxic, toxicity, train
 from flowwarden.sources.tables import constant_table
-from tests.llm.support import documents, prose, sample_table
+from tests.llm.support import documents, made_up_words, prose, sample_table
 from tests.support import assert_same_rows, rows
 
 
@@ -45,6 +45,15 @@ def test_terms_are_learnt_but_not_the_words_of_copied_abuse(spark):
     assert min(learnt, misspelt) > 0.5 > bystander
 
 
+def test_unseen_forms_of_an_insult_are_caught_by_its_stem(spark):
+    forms = [f"zorb{ending}" for ending in made_up_words(82, seed=1)]
+    toxic = [f"{prose(20, seed + 2)} {forms[2 * seed]} {forms[2 * seed + 1]}" for seed in range(40)]
+    texts = [*toxic, *(prose(22, seed) for seed in range(100, 300))]
+    model = train(documents(spark, texts), labels(spark, [(no, int(no < len(toxic))) for no in range(len(texts))]))
+    unseen, unrelated = scores(spark, [" ".join(forms[80:]), "absorbing zorro"], model)
+    assert unseen > 0.5 > unrelated
+
+
 @pytest.mark.parametrize(("texts", "known"), [([], []), (["a"], []), (["a", "b"], [(0, 1), (1, 1)])])
 def test_without_both_kinds_of_label_the_seeds_remain(spark, texts, known):
     assert train(documents(spark, texts), labels(spark, known)) == ToxicityModel()

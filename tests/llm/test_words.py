@@ -68,6 +68,17 @@ def test_trie_finds_exactly_the_terms_within_their_edits():
     assert sorted(map(tuple, LexiconTrie(lexicon).matches(words).T.tolist())) == expected
 
 
+def test_a_stem_matches_exactly_the_longer_words_that_begin_with_it():
+    stems, words = sorted(set(filter(None, random_texts(40, "aaébb", 7)))), random_texts(2500, "aaébb", 80, seed=2)
+    expected = [
+        (word_no, stem_no, 0)
+        for word_no, word in enumerate(words)
+        for stem_no, stem in enumerate(stems)
+        if word.startswith(stem) and word != stem
+    ]
+    assert sorted(map(tuple, LexiconTrie([f"{stem}-" for stem in stems]).matches(words).T.tolist())) == expected
+
+
 @pytest.mark.parametrize(("lexicon", "words"), [([], ["word"]), (["term"], []), (["term"], ["", "term" * 9000])])
 def test_trie_copes_with_nothing_to_find(lexicon, words):
     assert LexiconTrie(lexicon).matches(words).size == 0
