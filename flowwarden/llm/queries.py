@@ -9,6 +9,7 @@ from flowwarden.llm import decontamination, extraction, line_dedup, minhash, mix
 from flowwarden.llm.graph_search import nearest_neighbours
 from flowwarden.llm.neighbour_graph import build_graph
 from flowwarden.sources.tables import read_table
+from flowwarden.workspace import checkpoint
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +34,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights of 3, 1 and 2 in turn, to 150% of the corpus, taking no document more than twice.
 
     Per document: its ``size`` in words, its source's size and ``target``, the words ``taken`` and the ``copies``.
+    Rows that share an id, or have none, each report their own copies.
     """
     sizes = mixing.document_sizes(_documents(spark, data_dir))
     rates = mixing.source_rates(sizes)
-    emitted = mixing.repeat(sizes, rates).groupBy("doc_id").agg(F.max("copy").alias("copies"))
+    sizes = checkpoint(sizes.withColumn("row_no", F.monotonically_increasing_id()))
+    emitted = mixing.repeat(sizes, rates).groupBy("row_no").agg(F.max("copy").alias("copies"))
     return (
         mixing.with_rates(sizes, rates)
-        .join(emitted, "doc_id", "left")
+        .join(emitted, "row_no", "left")
         .fillna({"copies": 0})
         .withColumn("taken", F.col("size") * F.col("copies"))
         .select("doc_id", "size", "source_size", "target", "taken", "copies", "source")

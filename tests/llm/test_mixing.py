@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowwarden.llm import mixing, queries
-from flowwarden.sources.tables import constant_table
+from flowwarden.sources.tables import constant_table, write_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, read_records, rows
 
@@ -47,6 +47,14 @@ def test_odd_rows_have_a_defined_share(spark):
     assert rows(mixing.mix(corpus(spark, []))) == []
 
 
+def test_job_reports_the_copies_of_rows_with_a_shared_or_missing_id(spark, tmp_path):
+    # Source a is full at twice its 4 words, which leaves b exactly its own 4.
+    records = [(1, "a", "w"), (None, "a", "w w w"), (1, "b", "w w"), (1, "b", "w w")]
+    write_table(corpus(spark, records), str(tmp_path / "documents.parquet"))
+    taken = rows(queries.source_mix(spark, str(tmp_path)), "doc_id", "source", "taken")
+    assert_same_rows(taken, [(1, "a", 2), (None, "a", 6), (1, "b", 2), (1, "b", 2)])
+
+
 def test_job_takes_about_the_target_of_every_source(spark, sample_dir):
     result = queries.source_mix(spark, sample_dir).collect()
     sizes = {doc["doc_id"]: len(doc["text"].encode().split()) for doc in read_records(sample_dir, "documents")}
