@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import from_rows, places_in_run, starts_run
 from flowwarden.llm.frames import join_by_id
-from flowwarden.operators.components import connected_components, least_linked
+from flowwarden.operators.components import connected_components
 from flowwarden.operators.skew import lookup_join
 from flowwarden.tasks import ship_with_tasks
 from flowwarden.workspace import checkpoint, step_store
@@ -35,7 +35,6 @@ Store = Callable[[DataFrame], DataFrame]
 _CROWD = 32
 _CHUNK_BYTES = 2 << 20
 _CONTENTS_PER_SLICE = 512
-_LINKS_PER_TASK = 1_000_000
 
 
 class Similarity(Protocol):
@@ -252,16 +251,6 @@ def _confirm_in_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch])
         yield pa.record_batch({"id": roots, "root": united}).filter(roots != united)
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.concat_batches(batches)
-        ids, ends = np.unique(np.stack([links["id"], links["root"]]), return_inverse=True)
-        roots = ids[least_linked(*ends.reshape(2, -1), len(ids))]
-        yield pa.record_batch({"id": ids, "root": roots}).filter(roots < ids)
-
-
 def _roots(links: DataFrame) -> DataFrame:
-    """The least id connected to each other id. Links that are counted to be few need no iteration."""
-    if links.count() <= _LINKS_PER_TASK:
-        return links.coalesce(1).mapInArrow(_contract, "id long, root long")
+    """The least id connected to each other id."""
     return connected_components(links.toDF("src_ip", "dst_ip")).select(F.col("host").alias("id"), "root")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flowwarden.llm import linking, queries, statements
+from flowwarden.llm import queries, statements
 from flowwarden.llm.arrays import from_rows
 from flowwarden.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.support import documents, least_of_group, made_up_words, prose
@@ -50,8 +50,7 @@ def test_threshold_chains_and_odd_texts(spark):
     assert_same_rows(near_duplicates(documents(spark, texts), MinHash(shingle_words=2)), brute_force(texts, 2))
 
 
-def test_hot_group_loses_no_link_however_it_is_cut(spark, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(linking, "_LINKS_PER_TASK", 10)
+def test_hot_group_loses_no_link_however_it_is_cut(spark, nothing_is_small):
     texts = variants(150, range(2, 10)) + [prose(30, seed=5)] * 80
     expected = brute_force(texts, 2)
     assert 5 < len({root for _, _, root, _ in expected}) < 100
