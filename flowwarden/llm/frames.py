@@ -1,9 +1,13 @@
 """DataFrame steps that several operators share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.operators.skew import fits_broadcast
+from flowwarden.workspace import checkpoint
+
+# Spark's bitmaps have 4 kB each, so a key filter has at most 16 MB however many keys there are.
+_BITMAPS, _BITMAP_BITS = 4096, 32_768
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -28,8 +32,44 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 
 def join_by_id(rows: DataFrame, other: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
-    """Join on a key that is never hot. Wide rows stay where they are if ``other`` is measured to be small."""
-    joined = rows.join(F.broadcast(other) if fits_broadcast(other) else other, key, how)
+    """Join, ``inner``, ``left``, ``semi`` or ``anti``, on an integer or string key that is never hot.
+
+    Wide rows stay where they are if ``other`` is measured to be small. Otherwise only those are shuffled that pass a
+    filter of its keys. For a left or anti join ``rows`` is then read twice.
+    """
+    if fits_broadcast(other):
+        return _join(rows, F.broadcast(other), how, key)
+    possible, unmatched = split_by_keys(rows, other, key)
+    joined = _join(possible, other, how, key)
+    if how not in ("left", "anti"):
+        return joined
+    absent = (F.lit(None).cast(field.dataType) for field in joined.schema.fields[len(rows.columns) :])
+    return joined.union(unmatched.select("*", *absent))
+
+
+def split_by_keys(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``other``, and those whose key is not, by a Bloom filter with one hash.
+
+    It lets 7% of the unmatched rows through at ten million keys and half at a hundred million, and never loses a match.
+    """
+    number, bitmap = unused_name(rows, "bitmap_no"), unused_name(rows, "bitmap")
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    own_number, bit = F.pmod(F.shiftright(hashed, 32), F.lit(_BITMAPS)), F.pmod(hashed, F.lit(_BITMAP_BITS))
+    # The bits are shuffled, not the bitmaps, of which every task would otherwise build a full set.
+    bits = other.select(own_number.alias(number), bit.alias("bit")).repartition(number)
+    bitmaps = checkpoint(bits.groupBy(number).agg(F.bitmap_construct_agg("bit").alias(bitmap)))
+    probed = rows.withColumn(number, own_number).join(F.broadcast(bitmaps), number, "left")
+    passes = _is_set(F.col(bitmap), bit.cast("int"))
+    return probed.where(passes).drop(number, bitmap), probed.where(~passes).drop(number, bitmap)
+
+
+def _is_set(bitmap: Column, bit: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8).eqNullSafe(1)
+
+
+def _join(rows: DataFrame, other: DataFrame, how: str, key: str) -> DataFrame:
+    joined = rows.join(other, key, how)
     order = [*rows.columns, *joined.columns[len(rows.columns) :]]
     return joined.select(*("`" + name.replace("`", "``") + "`" for name in order))
 
