@@ -1,14 +1,16 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-A line is normalised to its lower-case letters and digits, word by word, and gets a 64-bit SimHash. Two lines are
-linked if their fingerprints differ in few bits and their edit similarity confirms it. Such fingerprints must agree on
-some of their blocks (Manku et al., 2007), so joining on the blocks finds them all. Of each connected group only the
-first occurrence stays.
+A line is normalised to its lower-case letters and digits, word by word. Two lines are linked by their edit similarity,
+and there are two independent ways for them to be compared. One is a 64-bit SimHash of their words that differs in few
+bits. Such fingerprints must agree on some of their blocks (Manku et al., 2007), so joining on the blocks finds them
+all. The other is to share many character n-grams, as short lines and those with many changed words still do. Of each
+connected group only the first occurrence stays.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +23,7 @@ from flowwarden.functions.evaluation import once
 from flowwarden.llm.arrays import GOLDEN, as_sets, mix, odd_multipliers, offsets_of, ranges, records, sums, to_lists
 from flowwarden.llm.edit_distance import are_similar
 from flowwarden.llm.frames import join_by_id, one_per_id, unused_name
+from flowwarden.llm.letter_grams import SKETCH_LONGS, gram_prints, may_be_similar
 from flowwarden.llm.linking import linked_groups
 from flowwarden.llm.words import chunks, per_text, readable, terms
 from flowwarden.operators.skew import lookup_join, salted_join
@@ -34,13 +37,17 @@ _BITS = 64
 _LINES_PER_BUCKET, _TILE_ROWS = 4096, 65_536
 # These 128 bits stand for a normalised line.
 _FORM = ("digest", "simhash")
+_GRAM_PRINTS = "array<struct<sketch: array<long>, bands: array<long>, typos: array<long>>>"
 # Clearing the top bit of the exponent turns random bits into a float of either sign, between 2**-126 and 2 in size.
 _VOTE_BITS = np.uint32(0xBFFFFFFF)
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Linked lines have fingerprints within ``max_bits`` bits, and an edit similarity of ``percent`` or more."""
+    """Linked lines have an edit similarity of ``percent`` or more.
+
+    Lines whose SimHashes are within ``max_bits`` bits are compared whatever their character n-grams say.
+    """
 
     max_bits: int = 5
     percent: int = 80
@@ -60,6 +67,30 @@ class LineSimilarity:
         return lambda line, others: np.array([are_similar(forms[line], forms[other], self.percent) for other in others])
 
 
+@dataclass(frozen=True)
+class _EitherSketch:
+    """Compares sketches of the same kind: of n-grams, which start with a length, or a SimHash that follows a 0."""
+
+    similarity: LineSimilarity
+
+    def cell_keys(self, sketches: np.ndarray) -> list[np.ndarray]:
+        """A bucket of n-gram sketches is one cell in the first division, and has no pairs in the others."""
+        of_grams, alone = sketches[:, 0] > 0, np.arange(len(sketches), dtype=np.uint64)
+        divisions = enumerate(self.similarity.cell_keys(sketches[:, 1]))
+        return [np.where(of_grams, alone if number else 0, keys) for number, keys in divisions]
+
+    def close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        by_words = self.similarity.close(one[:, 1], other[:, 1])
+        return np.where(one[:, 0] | other[:, 0], may_be_similar(one, other, self.similarity.percent), by_words)
+
+    def verifier(self, lines: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        return self.similarity.verifier(lines)
+
+
+def _gram_prints(percent: int, lines: pa.Array) -> pa.ListArray:
+    return gram_prints(terms(lines).joined(), percent)
+
+
 def simhash(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The fingerprint of each non-empty list of word hashes: bit by bit, the sign of its distinct words' votes.
 
@@ -129,16 +160,23 @@ def _repeated_lines(docs: DataFrame, similarity: LineSimilarity, tile_rows: int)
         )
         masks = map(F.lit, block_masks(similarity.max_bits, forms.count()))
         buckets = F.array(*(F.xxhash64(mask, F.col("simhash").bitwiseAND(mask)) for mask in masks))
-        items = forms.select("id", F.col("simhash").alias("sketch"), buckets.alias("buckets"))
+        sketch = F.array(F.lit(0), "simhash", *[F.lit(0)] * (SKETCH_LONGS - 2))
+        by_words = forms.select("id", sketch.alias("sketch"), buckets.alias("buckets"))
 
-        def contents(ids: DataFrame) -> DataFrame:
-            wanted = join_by_id(forms, ids, "semi", "id").groupBy("first.doc_id")
+        def texts_of(chosen: DataFrame) -> DataFrame:
+            wanted = chosen.groupBy("first.doc_id")
             wanted = store(wanted.agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")))
             split = join_by_id(docs, wanted).select("wanted", once(F.split("text", "\n")).alias("lines"))
             picked = F.transform("wanted", lambda form: F.struct(form["id"], readable(F.get("lines", form["line"]))))
             return split.select(F.inline(picked)).toDF("id", "content")
 
-        roots = linked_groups(items, contents, similarity, tile_rows)
+        def contents(ids: DataFrame) -> DataFrame:
+            return texts_of(join_by_id(forms, ids, "semi", "id"))
+
+        prints = per_text(partial(_gram_prints, similarity.percent), _GRAM_PRINTS, "content")
+        by_grams = texts_of(forms).select("id", prints.alias("prints")).select("id", F.inline("prints"))
+        by_grams = store(by_grams.select("id", "sketch", F.concat("bands", "typos").alias("buckets")))
+        roots = linked_groups(by_words.union(by_grams), contents, _EitherSketch(similarity), tile_rows)
         members = store(roots.union(roots.select("root", "root").distinct()))
         repeating = store(
             join_by_id(forms, members, "left", "id")

@@ -33,15 +33,30 @@ def test_one_occurrence_of_each_connected_group_stays(spark, nothing_is_small):
     lines = [with_one_word_changed(30, seed, change) for seed in range(4) for change in range(40)]
     lines += [" ".join(Random(turn).sample(made_up_words(30, seed=9), 30)) for turn in range(20)] + lines[:20]
     Random(1).shuffle(lines)
-    prints, places = fingerprints(lines), range(len(lines))
-    close = ((a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= 5)
-    roots = least_of_group(places, ((a, b) for a, b in close if are_similar(lines[a], lines[b], 80)))
+    places = range(len(lines))
+    roots = least_of_group(places, ((a, b) for a, b in combinations(places, 2) if are_similar(lines[a], lines[b], 80)))
     expected = [(*divmod(place, 4), *divmod(root, 4)) for place, root in roots.items() if place != root]
     assert 100 < len(expected) <= len(lines) - 24
     docs = documents(spark, ("\n".join(lines[start : start + 4]) for start in places[::4]))
     assert_same_rows(repeated_lines(docs, tile_rows=8), expected)
 
 
+def test_short_and_much_changed_lines_are_grouped_as_by_comparing_all_pairs(spark):
+    # The footers and typos are made up for the test.
+    lines, random = ["copyright 2023 acme", "copyright 2024 acme", "enble", "inble", "版权所有翻印必究", "版权所有复印必究"], Random(1)
+    for length in [*range(4, 60), 119, 120, 399, 400]:
+        line, place = prose(80, seed=length)[:length].strip(), random.randrange(length - 1)
+        lines += [line, f"{line[:place]}7{line[place + length % 2 :]}"]
+    for seed in range(500, 510):
+        words = made_up_words(12, seed)
+        lines += [" ".join(words), " ".join(word + "s" * (number % 2) for number, word in enumerate(words))]
+    places = range(len(lines))
+    roots = least_of_group(places, ((a, b) for a, b in combinations(places, 2) if are_similar(lines[a], lines[b], 80)))
+    expected = [(place, 0, root, 0) for place, root in roots.items() if place != root]
+    assert len(expected) > 70
+    assert_same_rows(repeated_lines(documents(spark, lines)), expected)
+
+
 def test_crowd_of_near_copies_leaves_one_line_and_spares_a_stray(spark):
     words = made_up_words(300, seed=1)
     stray = documents(spark, [" ".join(words * 2)], [777]).select("doc_id", "text")
