@@ -140,16 +140,12 @@ def _content_roots(page: Page, counts: _Counts) -> set[int]:
         if sums[best[element]] >= max(sums[best[parent := page.parents[element]]], math.ulp(0)):
             best[parent] = best[element]
 
-    # Where the page says how far its article reaches, dense text outside it is something else.
     headlines = [element for element, tag in enumerate(page.tags) if tag == "h1" and densities[element]]
     titled = [above for headline in headlines for above in page.path(headline) if page.tags[above] == "article"]
     heart = max((best[article] for article in titled), key=sums.__getitem__, default=best[0])
     if sums[heart] < _LEAST_SHARE * _LEAST_SHARE * sums[best[0]]:
         heart = best[0]
     path = page.path(heart)
-    if article := next((element for element in path if page.tags[element] == "article"), None):
-        return {article}
-
     threshold = min(densities[element] for element in path)
     dense = {next((element for element in path if page.tags[element] == "main"), 0)}
     roots, looks = {heart}, (page.tags[heart], page.attributes[heart].get("class"))
@@ -162,7 +158,27 @@ def _content_roots(page: Page, counts: _Counts) -> set[int]:
         is_like_heart = (tag, page.attributes[element].get("class")) == looks and (tag == "section" or looks[1])
         if parent == page.parents[heart] and (tag == "h1" or is_like_heart):
             roots.add(element)
-    return roots
+    return _within_articles(page, path, dense, roots)
+
+
+def _within_articles(page: Page, path: list[int], dense: set[int], roots: set[int]) -> set[int]:
+    """Where the page says how far its articles reach, dense text beyond them is something else.
+
+    The outermost article on the heart's path is content, and so are its dense siblings, also if each has a wrapper of
+    its own. Other roots count if they lie within the innermost element that holds all of these.
+    """
+    outermost = next((element for element in reversed(path) if page.tags[element] == "article"), None)
+    if outermost is None:
+        return roots
+    below, counterparts = {page.parents[element]: element for element in path[:-1]}, {0: 0}
+    for element in range(1, len(page.tags)):
+        step = below.get(counterparts.get(page.parents[element]))
+        if step and page.tags[step] == page.tags[element]:
+            counterparts[element] = step
+    articles = {outermost} | {element for element in dense if counterparts.get(element) == outermost}
+    bound = max(set(page.path(min(articles))).intersection(page.path(max(articles))))
+    end = next((element for element in range(bound + 1, len(page.tags)) if page.parents[element] < bound), math.inf)
+    return articles | {root for root in roots if bound <= root < end}
 
 
 def _content(page: Page) -> list[bool]:

@@ -47,6 +47,20 @@ def test_dense_parts_of_a_divided_article_are_all_kept():
     assert main_text(f"{first}<div>{LINKS}</div>{second}") == "\n".join(prose(70, seed) for seed in (1, -1, 2, -2))
 
 
+@pytest.mark.parametrize("outer", ["div", "main", "article"])
+@pytest.mark.parametrize("entry", ["<article>{}</article>", "<div><article>{}</article></div>"])
+def test_story_in_several_articles_is_kept_whole(outer, entry):
+    parts = [[prose(70, 10 * count + seed) for seed in range(count)] for count in (3, 7, 1)]
+    story = "".join(entry.format("".join(f"<p>{paragraph}</p>" for paragraph in part)) for part in parts)
+    page = f"<div>{LINKS}</div><{outer}>{story}</{outer}><div>{prose(200, seed=5)}</div>"
+    assert main_text(page).split("\n") == [paragraph for part in parts for paragraph in part]
+
+
+def test_sibling_article_below_the_threshold_is_left_out():
+    teaser = "<article><h2><a href=/next>Another story</a></h2><p>Read on</p></article>"
+    assert main_text(f"<div><article>{BODY}</article>{teaser}</div>").split("\n") == ["Title", *PARAGRAPHS]
+
+
 def test_blocks_are_decoded_and_tidied():
     page = (
         "<article><header><h1> A &amp;amp;\tB </h1></header><p>un<b>bro</b>ken <a href=x>link</a>&#x1F600;<!-- no -->\n"
