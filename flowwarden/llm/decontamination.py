@@ -42,7 +42,8 @@ class LeakRules:
     the piece itself would score. A word of an item overlaps if it is in a run of ``run_words`` words that the
     document has too. A question or answer is present if ``min_overlap`` of its words overlap. An item has leaked if
     its present parts overlap in ``min_words`` words, or in all words if it has fewer, or if ``long_run`` words in a row
-    overlap.
+    overlap. Question and answer are also judged as one text. Since an edit breaks all runs around it, each of the three
+    is judged by alignment too: all its words count, less one for each that the document replaces, omits or inserts.
     """
 
     piece_words: int = 10
@@ -112,6 +113,17 @@ def _weighted_pieces(items: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
+def _fewest_edits(words: np.ndarray, document: np.ndarray) -> int:
+    """The least edit distance, in words, to any stretch of the document (Sellers, 1980)."""
+    places = np.arange(len(document) + 1)
+    edits = np.zeros_like(places)
+    for word in words:
+        edits[1:] = np.minimum(edits[1:] + 1, edits[:-1] + (document != word))
+        edits[0] += 1
+        edits = np.minimum.accumulate(edits - places) + places
+    return int(edits.min())
+
+
 class _Shard:
     """The index and the words of a bounded number of items, which every task gets."""
 
@@ -159,9 +171,20 @@ class _Shard:
         marks = [self._overlapping_words(part, document) for part in parts]
         evidence = sum(part.count(1) for part in marks if part.count(1) >= self.rules.min_overlap * len(part))
         whole = b"".join(marks)
-        if evidence < min(self.rules.min_words, len(whole)) and b"\1" * self.rules.long_run not in whole:
-            return None
-        return [part.count(1) / len(part) if part else None for part in marks]
+        needed = min(self.rules.min_words, len(whole))
+        leaked = (
+            evidence >= needed
+            or whole.count(1) >= max(needed, self.rules.min_overlap * len(whole))
+            or b"\1" * self.rules.long_run in whole
+            or any(self._aligns(words, document, needed) for words in (*parts, np.concatenate(parts)))
+        )
+        return [part.count(1) / len(part) if part else None for part in marks] if leaked else None
+
+    def _aligns(self, words: np.ndarray, document: bytes, needed: int) -> bool:
+        """Whether enough of the words are left after the edits that make them a stretch of the document."""
+        spare = len(words) - max(needed, self.rules.min_overlap * len(words))
+        hashes = np.frombuffer(document, np.int64)
+        return np.isin(words, hashes, invert=True).sum() <= spare and _fewest_edits(words, hashes) <= spare
 
     def _overlapping_words(self, part: np.ndarray, document: bytes) -> bytearray:
         """A 1 for each word that overlaps. Runs are looked for as the bytes of their words' hashes."""

@@ -1,5 +1,7 @@
 """Finding leaked test items. All questions and answers are made up."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -62,6 +64,21 @@ def test_clean_documents_stay_with_all_their_columns(spark, nothing_is_small, sh
     assert_same_rows(rows(kept, "doc_id", "score"), [(2, "mine"), (3, "mine")])
 
 
+@pytest.mark.parametrize("edit", ["changed", "", "{} added"])
+def test_short_item_is_found_after_any_one_or_two_edits(spark, edit):
+    words = prose(15, seed=8).split()
+    # The edited copies are made up for the test.
+    edited = [
+        " ".join(edit.format(word) if place in places else word for place, word in enumerate(words))
+        for count in (1, 2)
+        for places in combinations(range(15), count)
+    ]
+    clean = [" ".join(words[10:]), " ".join(reversed(words)), " ".join(words[:6])]
+    docs = documents(spark, (f"{prose(no, seed=9)} {text} {prose(9, 10)}" for no, text in enumerate(edited + clean)))
+    found = find_leaks(docs, items(spark, (1, " ".join(words[:10]), " ".join(words[10:]))))
+    assert_same_rows(rows(found, "doc_id"), [(number,) for number in range(len(edited))])
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert rows(find_leaks(documents(spark, [QUESTION]), items(spark))) == []
     assert rows(find_leaks(documents(spark, []), items(spark, (1, QUESTION, ANSWER)))) == []
