@@ -164,7 +164,7 @@ def _stems(words: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
+def _suspect_terms(labelled: DataFrame, toxic_share: float) -> list[str]:
     """Over all labelled documents, the words and stems that mostly occur in toxic ones, the best evidence first."""
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + toxic_share) / (toxic + clean + 1)
@@ -177,7 +177,7 @@ def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> list[
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     )
     suspects = words.unionByName(_stems(words)).where(toxic > clean)
-    return [row.word for row in suspects.orderBy(F.desc(evidence), F.length("word"), F.xxhash64("word")).take(limit)]
+    return [row.word for row in suspects.orderBy(F.desc(evidence), F.length("word"), F.xxhash64("word")).collect()]
 
 
 def _fit(terms: Sequence[str], seeds: int, sample: pa.Table) -> ToxicityModel:
@@ -222,14 +222,13 @@ def train(
     labels: DataFrame,
     seeds: Sequence[str] = SEED_TERMS,
     *,
-    max_terms: int = 3000,
     sample_size: int = 10_000,
 ) -> ToxicityModel:
     """Learn a lexicon from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    Words and their stems are counted over all of them, and the ``max_terms`` most suspect ones join the seeds. Weights
-    are fitted on a sample of at most ``sample_size`` documents. Null labels and ids are ignored, and a document with
-    several labels is toxic if one says so. Without both kinds of label, the model has only the seeds.
+    Words and their stems are counted over all of them, and all that occur in more toxic than clean ones join the seeds.
+    Weights are fitted on a sample of at most ``sample_size`` documents. Null labels and ids are ignored, and a document
+    with several labels is toxic if one says so. Without both kinds of label, the model has only the seeds.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -240,7 +239,7 @@ def train(
         return ToxicityModel(dict.fromkeys(seeds, _SEED_WEIGHT))
 
     texts = docs.select("doc_id", "text")
-    terms = list(dict.fromkeys([*seeds, *_suspect_terms(join_by_id(texts, labels), toxic / count, max_terms)]))
+    terms = list(dict.fromkeys([*seeds, *_suspect_terms(join_by_id(texts, labels), toxic / count)]))
     found = per_text(partial(_hits, LexiconTrie(terms)), _HITS)
     sample = texts.join(F.broadcast(sample_by_id(labels, sample_size)), "doc_id")
     sample = sample.select("doc_id", "toxic", found.alias("found")).groupBy("doc_id", "toxic")

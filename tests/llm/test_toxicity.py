@@ -54,6 +54,14 @@ def test_unseen_forms_of_an_insult_are_caught_by_its_stem(spark):
     assert unseen > 0.5 > unrelated
 
 
+def test_every_term_of_a_large_vocabulary_is_learnt(spark):
+    insults = made_up_words(3200, seed=1)
+    texts = [*insults, *insults, *["fine"] * 3600]
+    model = train(documents(spark, texts), labels(spark, [(no, int(text != "fine")) for no, text in enumerate(texts)]))
+    hits = rows(documents(spark, insults).select(toxicity(model)["terms"]))
+    assert all(terms for (terms,) in hits)
+
+
 @pytest.mark.parametrize(("texts", "known"), [([], []), (["a"], []), (["a", "b"], [(0, 1), (1, 1)])])
 def test_without_both_kinds_of_label_the_seeds_remain(spark, texts, known):
     assert train(documents(spark, texts), labels(spark, known)) == ToxicityModel()
