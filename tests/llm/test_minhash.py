@@ -2,6 +2,7 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -50,8 +51,14 @@ def test_threshold_chains_and_odd_texts(spark):
     assert_same_rows(near_duplicates(documents(spark, texts), MinHash(shingle_words=2)), brute_force(texts, 2))
 
 
-def test_hot_group_loses_no_link_however_it_is_cut(spark, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(linking, "_LINKS_PER_TASK", 10)
+def test_few_links_are_grouped_in_the_same_distributed_way_as_many(spark, monkeypatch):
+    monkeypatch.setattr(linking, "connected_components", spy := Mock(wraps=linking.connected_components))
+    texts = [prose(50, seed=1), prose(51, seed=1), prose(50, seed=2)]
+    assert_same_rows(near_duplicates(documents(spark, texts), MinHash(shingle_words=2)), brute_force(texts, 2))
+    assert spy.called
+
+
+def test_hot_group_loses_no_link_however_it_is_cut(spark, nothing_is_small):
     texts = variants(150, range(2, 10)) + [prose(30, seed=5)] * 80
     expected = brute_force(texts, 2)
     assert 5 < len({root for _, _, root, _ in expected}) < 100
