@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from flowwarden.llm import graph_search
+from flowwarden.llm import graph_search, neighbour_graph
 from flowwarden.llm.graph_search import nearest_neighbours
 from flowwarden.llm.neighbour_graph import build_graph
 from flowwarden.sources.tables import constant_table
@@ -52,6 +52,32 @@ def test_beam_is_widened_until_recall_suffices(spark, graph, vectors, monkeypatc
     assert np.mean([(scores[row.query_id] > row.score + 1e-9).sum() < 20 for row in found]) >= 0.96
 
 
+def test_tasks_of_a_search_stay_small_and_find_the_same(spark, graph, vectors, monkeypatch):
+    queries = embeddings(spark, [(number, vectors[number].tolist()) for number in range(0, len(vectors), 10)])
+    expected, score = rows(nearest_neighbours(graph, queries, beam=64, min_recall=0)), graph_search._score
+
+    def within_bounds(requests, shard):
+        assert len(requests["candidates"].combine_chunks().flatten()) <= 10_000
+        return score(requests, shard)
+
+    monkeypatch.setattr(graph_search, "_VALUES_PER_TASK", 10_000)
+    monkeypatch.setattr(graph_search, "_score", within_bounds)
+    assert_same_rows(nearest_neighbours(graph, queries, beam=64, min_recall=0), expected)
+
+
+def test_few_vectors_visit_a_task_and_the_links_stay_the_same(spark, graph, vectors, monkeypatch):
+    introduce = neighbour_graph._introduce
+
+    def within_bounds(circles, visitors, degree):
+        assert len(visitors) <= 1000
+        return introduce(circles, visitors, degree)
+
+    monkeypatch.setattr(neighbour_graph, "_VISITING_VALUES", 1000 * vectors.shape[1])
+    monkeypatch.setattr(neighbour_graph, "_introduce", within_bounds)
+    divided = build_graph(embeddings(spark, enumerate(vectors.tolist())), degree=12, steps=4, shard_nodes=400)
+    assert dict(rows(divided.nodes, "node", "links")) == dict(rows(graph.nodes, "node", "links"))
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     usable = [(9, [1, 0]), (4, [1, 0]), (4, [1, 0]), (7, [1]), (5, [1, 3]), (2, [-2, 0]), (8, [0, 1])]
     unusable = [(10, None), (11, []), (12, [0, 0]), (13, [1, None]), (14, [1, math.nan]), (15, [math.inf, 1])]
