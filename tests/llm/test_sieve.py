@@ -1,5 +1,6 @@
 """Sieving the buckets of lines, and the bounds that spare most edit distances. All lines are made up."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -7,12 +8,20 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from flowwarden.llm import line_dedup, sieve
-from flowwarden.llm.edit_distance import are_similar
+from flowwarden.llm.edit_distance import are_similar, edit_distance
 from flowwarden.llm.line_partners import ShortLines
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, rows
 
 
+def by_full_table(one: str, other: str) -> int:
+    table = np.add.outer(range(len(one) + 1), range(len(other) + 1)).tolist()
+    for row, column in product(range(len(one)), range(len(other))):
+        replaced = table[row][column] + (one[row] != other[column])
+        table[row + 1][column + 1] = min(replaced, table[row][column + 1] + 1, table[row + 1][column] + 1)
+    return table[-1][-1]
+
+
 def edited_pairs(count: int, longest: int) -> list[tuple[str, str]]:
     random, pairs = Random(1), []
     for _ in range(count):
@@ -47,6 +56,18 @@ def test_crowd_is_kept_whole_with_its_members_in_other_tasks(spark, monkeypatch)
     assert sorted(rows(kept)) == [(tag, 32) for tag in [*range(100), 250]]
 
 
+def test_bounds_never_change_a_verdict():
+    for one, other in edited_pairs(600, 100):
+        distance, length = by_full_table(one, other), max(len(one), len(other))
+        assert edit_distance(one, other) == distance
+        for percent in range(0, 101, 5):
+            assert are_similar(one, other, percent) == (distance * 100 <= length * (100 - percent))
+
+
+def test_distance_is_given_up_beyond_its_limit():
+    assert 10 < edit_distance("a" * 1000, "b" * 1000, limit=10) < 100
+
+
 def test_letters_of_short_lines_rule_out_strangers_only():
     pairs, partners = edited_pairs(600, 50), ShortLines(80, 1)
     lines, _, fields = partners.entries(pa.record_batch({"form": [line for pair in pairs for line in pair]}))
