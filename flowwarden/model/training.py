@@ -1,5 +1,6 @@
 """Train the classifier: class numbering, feature list, scaling and random forest as one Spark ML pipeline."""
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from flowwarden.workspace import cached
 
 HOLD_OUT_EVERY = 5
 _SEED = 1883
+# A forest keeps one to two kB per row, and reads a task's rows again for every group of nodes.
+_ROWS_PER_TASK = 100_000
 
 
 class ForestSize(NamedTuple):
@@ -82,8 +85,8 @@ def train_forests(
 ) -> list[FlowClassifier]:
     """Train a classifier of each size on usable flows, side by side, preparing the flows only once.
 
-    Classes are numbered by falling frequency unless ``class_order`` fixes their numbers. The same flows in the same
-    number of ``partitions`` give the same forest.
+    Classes are numbered by falling frequency unless ``class_order`` fixes their numbers. The flows are divided among
+    at least ``partitions`` tasks, and among more if they are many. The same flows and setting give the same forest.
     """
     spark = flows.sparkSession
     row_count, has_one_class = flows.agg(F.count("*"), F.min("label") == F.max("label")).first()
@@ -93,7 +96,7 @@ def train_forests(
     # the machine, and the same again when a lost partition is recomputed.
     examples = (
         flows.select("record_id", "label", *feature_columns(flows))
-        .repartition(partitions, "record_id")
+        .repartition(max(partitions, math.ceil(row_count / _ROWS_PER_TASK)), "record_id")
         .sortWithinPartitions("record_id")
     )
     with cached(examples), ThreadPoolExecutor() as pool:

@@ -19,6 +19,7 @@ from flowwarden.model.classifier import FlowClassifier
 from flowwarden.model.store import ModelStore
 from flowwarden.operators import features
 from flowwarden.plans import detection, model, replays, sql
+from flowwarden.plans.catalog import JOBS
 from flowwarden.plans.deployment import deployed_classifier, deployed_model
 from flowwarden.schema import ALERT_SCHEMA, BENIGN, CLASSES, FEATURES, RECORD_COLUMNS, STANDARD_SCHEMA
 from flowwarden.settings import DEFAULTS, ConfigurationError, Settings, Thresholds
@@ -359,3 +360,36 @@ def test_whole_chain_equals_its_steps_done_apart(spark, sample_dir, compact, tmp
     expected = run_sql(predicted, sql.statement("rule_alerts"))
     assert expected.num_rows > 0
     assert_same_rows(detection.captures_to_model_alerts(spark, sample_dir, compact), expected)
+
+
+@pytest.mark.parametrize(("row_count", "tasks"), [(20, 2), (90, 5)])
+def test_more_flows_are_divided_among_more_tasks(spark, monkeypatch, row_count, tasks):
+    cached, seen = training.cached, []
+
+    def counting(examples):
+        seen.append(examples.rdd.getNumPartitions())
+        return cached(examples)
+
+    monkeypatch.setattr(training, "cached", counting)
+    monkeypatch.setattr(training, "_ROWS_PER_TASK", 20)
+    training.train(labelled(spark, *[BENIGN, CLASSES[-1]] * (row_count // 2)), TINY, partitions=2)
+    assert seen == [tasks]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "detection_backfill",
+    ],
+)
+def test_job_bounds_the_flows_of_a_training_task(spark, tmp_path, monkeypatch, name):
+    def stop_before_fitting(examples):
+        raise InterruptedError(f"{examples.rdd.getNumPartitions()} tasks")
+
+    monkeypatch.setattr(training, "cached", stop_before_fitting)
+    monkeypatch.setattr(training, "_ROWS_PER_TASK", 10)
+    flows = [
+        {"record_id": 5 * place + 1, "label": BENIGN, "timestamp": at(0 if place else 86_400)} for place in range(195)
+    ]
+    with pytest.raises(InterruptedError, match="^20 tasks$"):
+        JOBS[name](spark, write_tables(tmp_path, labeled_flows=flows))
