@@ -384,6 +384,7 @@ def test_more_flows_are_divided_among_more_tasks(spark, monkeypatch, row_count,
         "detector_bundle_build",
         "model_alert_agreement",
         "false_positive_curve",
+        "forest_size_tuning",
     ],
 )
 def test_job_bounds_the_flows_of_a_training_task(spark, tmp_path, monkeypatch, name):
