@@ -386,6 +386,7 @@ def test_more_flows_are_divided_among_more_tasks(spark, monkeypatch, row_count,
         "false_positive_curve",
         "forest_size_tuning",
         "train_flow_classifier",
+        "captures_to_model_alerts",
     ],
 )
 def test_job_bounds_the_flows_of_a_training_task(spark, tmp_path, monkeypatch, name):
