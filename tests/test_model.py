@@ -387,6 +387,7 @@ def test_more_flows_are_divided_among_more_tasks(spark, monkeypatch, row_count,
         "forest_size_tuning",
         "train_flow_classifier",
         "captures_to_model_alerts",
+        "model_metrics_by_scenario",
     ],
 )
 def test_job_bounds_the_flows_of_a_training_task(spark, tmp_path, monkeypatch, name):
