@@ -1,18 +1,27 @@
 """Group packets into two-way flows and compute their features.
 
-Only the summaries of ``slices`` are put in order per conversation and cut into flows, never its packets.
+Only the summaries of ``slices`` are put in order per conversation and cut into flows, never its packets. Gaps and bulks
+take three shuffles of wide rows in that way, which only a flood needs: other packets are shuffled once, as they are.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowwarden.functions.numbers import total
 from flowwarden.functions.times import MICROS, from_epoch_micros
 from flowwarden.operators.conversations import CONVERSATION, in_conversations
 from flowwarden.operators.flow_features import ALL_FEATURES, IDLE_SECONDS, Family
+from flowwarden.operators.skew import fits_broadcast
 from flowwarden.operators.slices import last_of_same_side, summarise_slices
 from flowwarden.schema import RECORD_COLUMNS
+from flowwarden.workspace import checkpoint
+
+# A conversation of more packets than this is a flood.
+_PACKETS_PER_TASK = 200_000
 
 
 def assemble_flows(
@@ -29,13 +38,17 @@ def assemble_flows(
     packets = in_conversations(packets).withColumn("conversation_hash", F.xxhash64(*keys[1:]))
     if per_file:
         # One task has read the whole file, so one can take it. No later step shuffles, so its flows stay together.
-        packets = packets.repartition("file_name")
+        shares = [packets.repartition("file_name")]
+    else:
+        shares = _apart_from_floods(packets) if features.needs_gaps or features.needs_bulks else [packets]
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in features.columns.items()]
     flows = (
-        _cut_into_flows(summarise_slices(packets, keys, features, timeout_seconds), keys, timeout_seconds)
+        _cut_into_flows(summarise_slices(share, keys, features, timeout_seconds), keys, timeout_seconds)
         .groupBy(*keys, "flow_first", "first_packet_id", "opened_by_a")
-        .agg(F.max("last").alias("flow_last"), *(F.expr(f"{sql} AS {name}") for name, sql in features.columns.items()))
+        .agg(F.max("last").alias("flow_last"), *columns)
+        for share in shares
     )
-    return flows.select(
+    return reduce(DataFrame.union, flows).select(
         *file,
         "first_packet_id",
         F.expr("if(opened_by_a, ip_a, ip_b) AS src_ip"),
@@ -56,6 +69,21 @@ def flow_records(packets: DataFrame, timeout_seconds: int | None, *, per_file: b
     return flows.withColumnRenamed("flow_start", "timestamp").select(*file, "first_packet_id", *RECORD_COLUMNS)
 
 
+def _apart_from_floods(packets: DataFrame) -> list[DataFrame]:
+    """The packets of ordinary conversations, each whole in a task of bounded size, and those of floods, if any."""
+    key, count = "conversation_hash", F.col("count")
+    sizes, is_flood = packets.groupBy(key).count(), count > _PACKETS_PER_TASK
+    ordinary, flood_count = sizes.agg(total(F.when(~is_flood, count)), F.count_if(is_flood)).first()
+    if not ordinary:
+        return [packets]
+    tasks = max(math.ceil(ordinary / _PACKETS_PER_TASK), packets.sparkSession.sparkContext.defaultParallelism)
+    if not flood_count:
+        return [packets.repartition(tasks, key)]
+    floods = checkpoint(sizes.where(is_flood).select(key))
+    floods = F.broadcast(floods) if fits_broadcast(floods) else floods
+    return [packets.join(floods, key, "anti").repartition(tasks, key), packets.join(floods, key, "semi")]
+
+
 def _cut_into_flows(slices: DataFrame, keys: Sequence[str], timeout_seconds: int | None) -> DataFrame:
     """Give every slice its flow, its direction and the pauses before it; see ``flow_features``."""
     in_order = Window.partitionBy(*keys).orderBy("first", "packet_id")

@@ -1,9 +1,11 @@
 """Flows from packets: a conversation worked out by hand, and random ones against SQL under other timeouts."""
 
+import re
 import statistics
 
 import pytest
 
+from flowwarden.operators import flows
 from flowwarden.operators.flows import flow_records
 from flowwarden.plans import sql
 from flowwarden.plans.catalog import JOBS
@@ -61,3 +63,16 @@ def test_other_timeouts(spark, tmp_path, name, timeout):
     data_dir = write_tables(tmp_path, packets=awkward_tables.build(seed=timeout + 1)["packets"])
     statement = sql.statement(name).replace("INTERVAL 120 SECOND", f"INTERVAL {timeout} SECOND")
     assert_same_rows(JOBS[name](spark, data_dir, Settings(flow_timeout_seconds=timeout)), run_sql(data_dir, statement))
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, awkward_dir, capsys):
+    JOBS["packet_flow_records"](spark, awkward_dir).explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 1
+
+
+def test_floods_beside_ordinary_conversations_give_the_same_records(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(flows, "_PACKETS_PER_TASK", 40)
+    records = JOBS["packet_flow_records"](spark, awkward_dir)
+    records.explain()
+    assert "Union" in capsys.readouterr().out
+    assert_same_rows(records, run_sql(awkward_dir, sql.statement("packet_flow_records")))
