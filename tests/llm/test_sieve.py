@@ -1,16 +1,17 @@
 """Sieving the buckets of lines, and the bounds that spare most edit distances. All lines are made up."""
 
-from itertools import product
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from flowwarden.llm import line_dedup, sieve
-from flowwarden.llm.edit_distance import are_similar, edit_distance
+from flowwarden.llm import line_dedup, linking, sieve
+from flowwarden.llm.edit_distance import _changed_passages, are_similar, edit_distance, similar_pairs
 from flowwarden.llm.line_partners import ShortLines
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, least_of_group, prose
 from tests.support import assert_same_rows, rows
 
 
@@ -75,3 +76,60 @@ def test_letters_of_short_lines_rule_out_strangers_only():
     firsts = np.searchsorted(lines, np.arange(2 * len(pairs)))
     assert partners.possible(entries, firsts[::2], firsts[1::2])[[are_similar(*pair, 80) for pair in pairs]].all()
     assert partners.possible(entries, firsts[:-2:2], firsts[2::2]).mean() < 0.05
+
+
+@pytest.mark.parametrize("longest", [5, 70, 200, 700])
+def test_pairs_in_bulk_get_the_verdicts_of_their_distances(longest):
+    pairs = edited_pairs(500, longest)
+    pairs += [(line, line[len(line) // 10 :] + "版" * (len(line) // 10)) for line, _ in pairs[:200]]
+    lines, ones = [line for pair in pairs for line in pair], np.arange(2 * len(pairs))
+    distances, lengths = np.repeat([(edit_distance(*pair), max(map(len, pair))) for pair in pairs], 2, axis=0).T
+    for percent in (0, 50, 80, 90, 100):
+        assert (similar_pairs(lines, ones, ones ^ 1, percent) == (distances * 100 <= lengths * (100 - percent))).all()
+
+
+def confirmed(lines: list[str], **columns: list) -> dict[int, int]:
+    """The group of each line. Unless the columns say otherwise, all meet in one tile with equal sketches."""
+    ids, zeros, always = list(range(len(lines))), [0] * len(lines), [True] * len(lines)
+    usual = {"bucket": zeros, "tile": zeros, "id": ids, "root": ids, "sketch": zeros, "asks": always, "answers": always}
+    tiles = pa.record_batch(usual | columns | {"content": lines})
+    (links,) = linking._confirm_in_tiles(line_dedup.LineSimilarity(), [tiles])
+    return least_of_group(ids, zip(*links.to_pydict().values(), strict=True))
+
+
+@pytest.fixture
+def judged_singly(monkeypatch) -> list:
+    judged = []
+
+    def counting(*pair):
+        judged.append(pair)
+        return _changed_passages(*pair)
+
+    monkeypatch.setattr("flowwarden.llm.edit_distance._changed_passages", counting)
+    return judged
+
+
+def test_strangers_that_share_a_passage_are_not_judged_one_by_one(judged_singly):
+    lines = [f"{prose(20, seed=0)} {prose(30, seed)}" for seed in range(1, 101)]
+    assert confirmed([*lines, f"{lines[70]}s"]) == {line: line for line in range(100)} | {100: 70}
+    assert len(judged_singly) < 300
+
+
+def test_crowd_on_both_sides_of_a_tile_takes_few_comparisons(judged_singly):
+    lines, asks = [f"{prose(20, seed=0)} {number}" for number in range(400)], [True, False] * 200
+    assert set(confirmed(lines, asks=asks, answers=asks[::-1]).values()) == {0}
+    assert len(judged_singly) < 2 * len(lines)
+
+
+@pytest.mark.parametrize("at_once", [7, 100_000])
+def test_lines_are_linked_just_where_one_asks_and_the_other_answers(monkeypatch, at_once):
+    monkeypatch.setattr(linking, "_SKETCH_PAIRS", at_once)
+    monkeypatch.setattr(linking, "_CONTENT_PAIRS", at_once)
+    random, ids = Random(1), range(300)
+    lines, tiles = ["".join(random.choices("ab", k=12)) for _ in ids], sorted(random.choices(range(20), k=len(ids)))
+    asks = [random.random() < 0.5 for _ in ids]
+    answers = [tile % 2 == 0 or not asking for tile, asking in zip(tiles, asks, strict=True)]
+    meeting = ((a, b) for a, b in permutations(ids, 2) if tiles[a] == tiles[b] and asks[a] and answers[b])
+    expected = least_of_group(ids, ((a, b) for a, b in meeting if are_similar(lines[a], lines[b], 80)))
+    assert 100 < len(set(expected.values())) < 280
+    assert confirmed(lines, tile=tiles, asks=asks, answers=answers) == expected
