@@ -22,8 +22,10 @@ from flowwarden.workspace import cached
 
 HOLD_OUT_EVERY = 5
 _SEED = 1883
-# A forest keeps one to two kB per row, and reads a task's rows again for every group of nodes.
+# For every group of nodes a forest reads a task's rows again: 0.8 kB each, or 2 kB if they remember their node in
+# every tree. That is faster and gives the same forest, so it is done as long as a task reads no more than a full one.
 _ROWS_PER_TASK = 100_000
+_NODE_CACHE_FACTOR = 2.5
 
 
 class ForestSize(NamedTuple):
@@ -92,17 +94,20 @@ def train_forests(
     row_count, has_one_class = flows.agg(F.count("*"), F.min("label") == F.max("label")).first()
     if not row_count:
         raise NoTrainingRowsError("no labelled flow is usable for training")
+    tasks = max(partitions, math.ceil(row_count / _ROWS_PER_TASK))
+    cache_nodes = row_count / tasks * _NODE_CACHE_FACTOR <= _ROWS_PER_TASK
     # Bootstrap samples are drawn per partition. Placing rows by id makes them independent of the file layout and of
     # the machine, and the same again when a lost partition is recomputed.
     examples = (
         flows.select("record_id", "label", *feature_columns(flows))
-        .repartition(max(partitions, math.ceil(row_count / _ROWS_PER_TASK)), "record_id")
+        .repartition(tasks, "record_id")
         .sortWithinPartitions("record_id")
     )
     with cached(examples), ThreadPoolExecutor() as pool:
         prepare = _preparation(class_order, has_one_class).fit(examples)
         vectors = prepare.transform(examples).select("class_no", "scaled")
-        fits = [pool.submit(inheritable_thread_target(spark)(_forest(size).fit), vectors) for size in sizes]
+        forests = [_forest(size, cache_nodes) for size in sizes]
+        fits = [pool.submit(inheritable_thread_target(spark)(forest.fit), vectors) for forest in forests]
         return [FlowClassifier(PipelineModel([*prepare.stages, fit.result()])) for fit in fits]
 
 
@@ -125,7 +130,7 @@ def _preparation(class_order: Sequence[str] | None, has_one_class: bool) -> Pipe
     return Pipeline(stages=[numbering, assembler, scaler])
 
 
-def _forest(size: ForestSize) -> RandomForestClassifier:
+def _forest(size: ForestSize, cache_nodes: bool) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="scaled",
         labelCol="class_no",
@@ -135,6 +140,6 @@ def _forest(size: ForestSize) -> RandomForestClassifier:
         impurity="gini",
         featureSubsetStrategy="sqrt",
         bootstrap=True,
-        cacheNodeIds=True,
+        cacheNodeIds=cache_nodes,
         seed=_SEED,
     )

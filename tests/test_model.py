@@ -401,3 +401,35 @@ def test_job_bounds_the_flows_of_a_training_task(spark, tmp_path, monkeypatch, n
     ]
     with pytest.raises(InterruptedError, match="^20 tasks$"):
         JOBS[name](spark, write_tables(tmp_path, labeled_flows=flows))
+
+
+def test_forest_is_the_same_whether_or_not_flows_remember_their_nodes(split, monkeypatch):
+    size = training.ForestSize(trees=3, depth=6)
+    remembering = training.train(split.training, size, partitions=2).forest
+    monkeypatch.setattr(training, "_ROWS_PER_TASK", split.training.count())
+    lean = training.train(split.training, size, partitions=2).forest
+    assert (remembering.getCacheNodeIds(), lean.getCacheNodeIds()) == (True, False)
+    assert lean.toDebugString.splitlines()[1:] == remembering.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "model_class_metrics",
+    ],
+)
+def test_job_with_full_training_tasks_keeps_no_node_per_flow_and_tree(spark, tmp_path, monkeypatch, name):
+    caching = set()
+
+    def stop_before_growing(forest, _):
+        caching.add(forest.getCacheNodeIds())
+        raise InterruptedError
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", stop_before_growing)
+    monkeypatch.setattr(training, "_ROWS_PER_TASK", 10)
+    flows = [
+        {"record_id": 5 * place + 1, "label": BENIGN, "timestamp": at(0 if place else 86_400)} for place in range(60)
+    ]
+    with pytest.raises(InterruptedError):
+        JOBS[name](spark, write_tables(tmp_path, labeled_flows=flows))
+    assert caching == {False}
