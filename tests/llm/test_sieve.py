@@ -9,8 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowwarden.llm import line_dedup, linking, sieve
-from flowwarden.llm.edit_distance import _changed_passages, are_similar, edit_distance, similar_pairs
+from flowwarden.llm.arrays import from_bytes, mix
+from flowwarden.llm.edit_distance import (
+    _changed_passages,
+    are_similar,
+    common_letters,
+    edit_distance,
+    letter_planes,
+    similar_pairs,
+)
+from flowwarden.llm.letter_grams import GRAM_LETTERS, agree, gram_prints, in_class, lengths_fit
 from flowwarden.llm.line_partners import ShortLines
+from flowwarden.llm.shared_keys import shared_keys
 from tests.llm.support import documents, least_of_group, prose
 from tests.support import assert_same_rows, rows
 
@@ -57,6 +67,84 @@ def test_crowd_is_kept_whole_with_its_members_in_other_tasks(spark, monkeypatch)
     assert sorted(rows(kept)) == [(tag, 32) for tag in [*range(100), 250]]
 
 
+def test_crowd_stays_one_bucket_however_it_is_dealt(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_CROWD", 20)
+    form = "if(id < 200 OR id = 250, 'the very same words in this line', md5(string(id))) AS form"
+    items = spark.range(300, numPartitions=3).selectExpr("id AS digest", form)
+    kept = sieve.with_partner(items, ShortLines(80, 1), entries=1_000_000).groupBy("bucket").count()
+    assert rows(kept, "count") == [(201,)] * 32
+
+
+def test_lone_lines_are_not_shuffled_and_strangers_with_a_common_passage_go_no_further(spark, monkeypatch):
+    with_partner, linked_groups, sent, linked = line_dedup.with_partner, line_dedup.linked_groups, [], []
+
+    def sending(items, partners, entries):
+        sent.append(entries * ("prints" in items.columns))
+        return with_partner(items, partners, entries)
+
+    def linking_items(items, *rest):
+        linked.append(items.select("id").distinct().count())
+        return linked_groups(items, *rest)
+
+    monkeypatch.setattr(line_dedup, "with_partner", sending)
+    monkeypatch.setattr(line_dedup, "linked_groups", linking_items)
+    lines = [f"{prose(20, seed // 2)[:50]} {prose(20, 500 + seed)[:40]}" for seed in range(200)]
+    lines += [prose(40, seed) for seed in range(1000, 2000)]
+    found = line_dedup.repeated_lines(documents(spark, [*lines, f"{lines[7]}s"]))
+    assert rows(found) == [(1200, 0, 7, 0)]
+    assert sum(sent) < 2 * len(lines)
+    assert linked[0] < 20
+
+
+def test_filter_passes_every_key_of_several_items_and_few_others(spark):
+    # Items come in pairs, as one crowd, alone, and last as repeats of the lone ones.
+    key = "CASE WHEN id < 200 THEN id % 100 WHEN id < 5000 THEN 100 ELSE digest END AS key"
+    items = spark.range(15_000).selectExpr("id", "if(id < 10000, id, id - 5000) AS digest").selectExpr("digest", key)
+    with shared_keys(items.repartition(4), lambda some: mix(some["key"].to_numpy().view("u8"))[None], 15_000) as shared:
+        passing = shared.passes(mix(np.arange(10_000, dtype=np.uint64)))
+    assert passing[:101].all()
+    assert passing[5000:].sum() < 100
+    assert 5000 <= shared.entries < 5200
+
+
+@pytest.mark.parametrize("longs", [1, 2, 3])
+def test_common_letters_are_those_of_the_full_table(longs):
+    def in_order(one: str, other: str) -> int:
+        table = np.zeros((len(one) + 1, len(other) + 1), int).tolist()
+        for row, column in product(range(len(one)), range(len(other))):
+            matched = table[row][column] + (one[row] == other[column])
+            table[row + 1][column + 1] = max(matched, table[row][column + 1], table[row + 1][column])
+        return table[-1][-1]
+
+    pairs = edited_pairs(100, 64 * longs)
+    one, other = ((letter_planes(side, 8, longs).T, np.array([*map(len, side)])) for side in zip(*pairs, strict=True))
+    assert common_letters(*one, *other).tolist() == [in_order(*pair) for pair in pairs]
+
+
+@pytest.mark.parametrize("percent", [20, 50, 80, 100])
+def test_lines_are_close_if_they_agree_in_any_class_that_they_share(percent):
+    ones = [prose(200, length)[:length].strip() for length in range(5, 600, 3)]
+    others = [line[: len(line) * 2 // 3] + "7" * (len(line) // (3 + len(line) % 4)) for line in ones]
+    either = line_dedup._EitherSketch(line_dedup.LineSimilarity(percent=percent))
+    sketches = (from_bytes(either.sketches(pa.array(side)), "u8").reshape(len(side), -1) for side in (ones, others))
+    close, lengths = either.close(*sketches), np.array([[*map(len, side)] for side in (ones, others)])
+    for number in range(len(GRAM_LETTERS)):
+        agreeing = agree(gram_prints(ones, number)[0].T, gram_prints(others, number)[0].T)
+        assert close[agreeing & in_class(lengths, number, percent).all(axis=0) & lengths_fit(*lengths, percent)].all()
+
+
+def test_sieve_keeps_just_the_entries_that_have_a_partner():
+    random, blocks = np.random.default_rng(1), line_dedup._Blocks(line_dedup.LineSimilarity(), [0x3F])
+    strangers = random.integers(0, 1 << 62, 3000)
+    copies = 1 << random.integers(6, 62, 400) | 1 << random.integers(6, 62, 400)
+    fingerprints = random.permutation(np.concatenate([strangers, strangers[:1000] ^ 1 << 40, copies]))
+    items = pa.record_batch({"digest": np.arange(len(fingerprints)), "simhash": fingerprints})
+    kept = pa.concat_batches(list(sieve._sift_parts(blocks, sieve._deal(blocks, 3, [items, items]))))
+    apart = (fingerprints ^ own for own in fingerprints)
+    partners = np.array([((bits & 0x3F == 0) & (np.bitwise_count(bits) <= 5)).sum() - 1 for bits in apart])
+    assert sorted(kept["tag"].to_pylist()) == np.flatnonzero(partners).tolist()
+
+
 def test_bounds_never_change_a_verdict():
     for one, other in edited_pairs(600, 100):
         distance, length = by_full_table(one, other), max(len(one), len(other))
@@ -88,6 +176,19 @@ def test_pairs_in_bulk_get_the_verdicts_of_their_distances(longest):
         assert (similar_pairs(lines, ones, ones ^ 1, percent) == (distances * 100 <= lengths * (100 - percent))).all()
 
 
+def test_letters_that_share_a_symbol_are_not_taken_for_each_other():
+    random, alphabet, lines = Random(1), [chr(0x4E00 + number) for number in range(200)], []
+    for _ in range(2000):
+        line = random.choices(alphabet, k=30)
+        lines.append("".join(line))
+        for place in random.sample(range(30), random.choice([6, 7])):
+            line[place] = random.choice(alphabet)
+        lines.append("".join(line))
+    ones = np.arange(0, len(lines), 2)
+    expected = [edit_distance(lines[one], lines[one + 1]) <= 6 for one in ones]
+    assert similar_pairs(lines, ones, ones + 1, 80).tolist() == expected
+
+
 def confirmed(lines: list[str], **columns: list) -> dict[int, int]:
     """The group of each line. Unless the columns say otherwise, all meet in one tile with equal sketches."""
     ids, zeros, always = list(range(len(lines))), [0] * len(lines), [True] * len(lines)
