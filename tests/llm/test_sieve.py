@@ -92,7 +92,8 @@ def test_lone_lines_are_not_shuffled_and_strangers_with_a_common_passage_go_no_f
     lines += [prose(40, seed) for seed in range(1000, 2000)]
     found = line_dedup.repeated_lines(documents(spark, [*lines, f"{lines[7]}s"]))
     assert rows(found) == [(1200, 0, 7, 0)]
-    assert sum(sent) < 2 * len(lines)
+    # The 201 lines that bring their letters go to all bands, the lone long ones to none.
+    assert sent == [201 * 32, 0]
     assert linked[0] < 20
 
 
