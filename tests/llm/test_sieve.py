@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowwarden.llm import line_dedup, linking, sieve
-from flowwarden.llm.arrays import from_bytes, mix
+from flowwarden.llm.arrays import from_bytes, mix, to_bytes
 from flowwarden.llm.edit_distance import (
     _changed_passages,
+    _Symbols,
     are_similar,
     common_letters,
     edit_distance,
@@ -19,7 +20,7 @@ from flowwarden.llm.edit_distance import (
     similar_pairs,
 )
 from flowwarden.llm.letter_grams import GRAM_LETTERS, agree, gram_prints, in_class, lengths_fit
-from flowwarden.llm.line_partners import ShortLines
+from flowwarden.llm.line_partners import LongerLines, ShortLines
 from flowwarden.llm.shared_keys import shared_keys
 from tests.llm.support import documents, least_of_group, prose
 from tests.support import assert_same_rows, rows
@@ -97,6 +98,30 @@ def test_lone_lines_are_not_shuffled_and_strangers_with_a_common_passage_go_no_f
     assert linked[0] < 20
 
 
+def test_lines_are_not_shuffled_to_meet_others_whose_length_does_not_fit(spark, monkeypatch):
+    with_partner, sent = line_dedup.with_partner, []
+
+    def sending(items, partners, entries):
+        sent.append(entries * ("prints" in items.columns))
+        return with_partner(items, partners, entries)
+
+    monkeypatch.setattr(line_dedup, "with_partner", sending)
+    lines = [prose(100, seed)[:length] for seed in range(100) for length in (200, 300)]
+    assert rows(line_dedup.repeated_lines(documents(spark, lines))) == []
+    assert sent == [0]
+
+
+@pytest.mark.parametrize("percent", [0, 50, 80, 100])
+def test_filter_passes_the_keys_of_all_lines_whose_lengths_just_fit(spark, percent):
+    partners, longer = LongerLines(percent, 4), np.geomspace(60, 1_000_000, 500).astype(int)
+    prints = np.zeros(2 * len(longer), partners._print)
+    prints["length"] = [*longer, *np.maximum(-(-longer * percent // 100), 1)]
+    prints["bands"] = np.arange(len(prints))[:, None] % len(longer)
+    items = pa.record_batch({"digest": np.arange(len(prints)), "prints": to_bytes(prints)})
+    with shared_keys(spark.createDataFrame(pa.table(items)), partners.keys, 3_000_000, partners.reach) as shared:
+        assert shared.passes(partners.entries(items)[1]).all()
+
+
 def test_filter_passes_every_key_of_several_items_and_few_others(spark):
     # Items come in pairs, as one crowd, alone, and last as repeats of the lone ones.
     key = "CASE WHEN id < 200 THEN id % 100 WHEN id < 5000 THEN 100 ELSE digest END AS key"
@@ -146,6 +171,13 @@ def test_sieve_keeps_just_the_entries_that_have_a_partner():
     assert sorted(kept["tag"].to_pylist()) == np.flatnonzero(partners).tolist()
 
 
+def test_items_may_share_a_row():
+    digests, counts = np.array([5, 7, 5, 9, 7, 1]), np.array([3, 1, 2])
+    packed = pa.record_batch({"digest": to_bytes(digests, counts), "prints": [b"aabbaa", b"cc", b"bbdd"]})
+    (items,) = sieve.distinct_items([packed])
+    assert items.to_pydict() == {"digest": [5, 7, 9, 1], "prints": [b"aa", b"bb", b"cc", b"dd"]}
+
+
 def test_bounds_never_change_a_verdict():
     for one, other in edited_pairs(600, 100):
         distance, length = by_full_table(one, other), max(len(one), len(other))
@@ -158,6 +190,14 @@ def test_distance_is_given_up_beyond_its_limit():
     assert 10 < edit_distance("a" * 1000, "b" * 1000, limit=10) < 100
 
 
+def test_distance_of_long_lines_is_exact_up_to_its_limit():
+    pairs = edited_pairs(12, 400)
+    for one, other in [*pairs, *((line, line[len(line) // 8 :] + "版" * (len(line) // 9)) for line, _ in pairs)]:
+        distance = by_full_table(one, other)
+        assert edit_distance(one, other) == edit_distance(one, other, distance) == distance
+        assert edit_distance(one, other, distance - 1) >= distance
+
+
 def test_letters_of_short_lines_rule_out_strangers_only():
     pairs, partners = edited_pairs(600, 50), ShortLines(80, 1)
     lines, _, fields = partners.entries(pa.record_batch({"form": [line for pair in pairs for line in pair]}))
@@ -217,6 +257,26 @@ def test_strangers_that_share_a_passage_are_not_judged_one_by_one(judged_singly)
     assert len(judged_singly) < 300
 
 
+def test_many_near_copies_are_not_judged_one_by_one(judged_singly):
+    lines = [f"{prose(20, seed)}{ending}" for seed in range(500) for ending in ("", "s")]
+    ones = np.arange(0, len(lines), 2)
+    assert similar_pairs(lines, ones, ones + 1, 80).all()
+    assert judged_singly == []
+
+
+def test_strangers_are_given_up_before_half_of_their_letters_are_read(monkeypatch):
+    read_block, letters = _Symbols._read_block, []
+
+    def counting(symbols, steps, own, read, *band):
+        letters.append(read.size)
+        read_block(symbols, steps, own, read, *band)
+
+    monkeypatch.setattr(_Symbols, "_read_block", counting)
+    lines, ones = [prose(300, seed)[:1000] for seed in range(400)], np.arange(0, 400, 2)
+    assert not similar_pairs(lines, ones, ones + 1, 80).any()
+    assert 0 < sum(letters) < 500 * len(ones)
+
+
 def test_crowd_on_both_sides_of_a_tile_takes_few_comparisons(judged_singly):
     lines, asks = [f"{prose(20, seed=0)} {number}" for number in range(400)], [True, False] * 200
     assert set(confirmed(lines, asks=asks, answers=asks[::-1]).values()) == {0}
